@@ -1,0 +1,103 @@
+"""Upserts on plain Parquet, at a cost that follows the change and not the table.
+
+A keyed table is a snapshot followed by numbered sets of changes. The rows that a set holds for a
+key replace all earlier rows of that key. A folder counts only once it has its marker, so a stopped
+write changes nothing. From time to time the changes are folded into a new snapshot.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filinglake.operators.skew import spread_join
+from filinglake.session import local_rows, union_all
+from filinglake.sources.tables import KeyedTable
+from filinglake.sources.warehouse import Warehouse
+
+CHANGES_PER_SNAPSHOT = 16
+
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+
+class Revisions:
+    """Reads and changes one keyed table. Keys are never null; a key may have many rows."""
+
+    def __init__(self, warehouse: Warehouse, table: KeyedTable):
+        self._spark = warehouse.spark
+        self._storage = warehouse.storage
+        self._path = warehouse.path(table)
+        self._keys = list(table.keys)
+        self._columns = table.columns
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that stood before a revision. At first there are none."""
+        snapshot, changes = self._live(before)
+        if snapshot is None:
+            base = local_rows(self._spark, [], self._columns)
+        else:
+            base = self._read(_SNAPSHOT, snapshot).drop("_removed")
+        if not changes:
+            return base
+        changed = union_all(
+            self._read(_CHANGES, number).withColumn("_revision", F.lit(number))
+            for number in changes
+        )
+        latest = changed.groupBy(self._keys).agg(F.max("_revision").alias("_latest"))
+        every_row = base.unionByName(changed, allowMissingColumns=True)
+        return (
+            spread_join(every_row, latest, self._keys, "left")
+            .where(F.col("_revision").eqNullSafe(F.col("_latest")) & F.col("_removed").isNull())
+            .select(base.columns)
+        )
+
+    def reset(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of the table, and return them as stored."""
+        return self._write(_SNAPSHOT, self._next_number(), rows)
+
+    def upsert(
+        self, rows: DataFrame, replacing: DataFrame | None = None, revision: int | None = None
+    ) -> DataFrame:
+        """Replace the keys that occur in ``rows``, and return these rows as stored.
+
+        Keys in ``replacing`` lose their earlier rows even if they get no new ones. A stream gives
+        its batch number as ``revision``, so that a repeated batch overwrites itself.
+        """
+        number = self._next_number() if revision is None else revision
+        if replacing is not None:
+            removed = replacing.select(*self._keys, F.lit(True).alias("_removed"))
+            rows = rows.unionByName(removed, allowMissingColumns=True)
+        stored = self._write(_CHANGES, number, rows)
+        _, changes = self._live()
+        if len(changes) >= CHANGES_PER_SNAPSHOT:
+            self._write(_SNAPSHOT, number, self.read())
+        return stored
+
+    def _live(self, before: int | None = None) -> tuple[int | None, list[int]]:
+        """The numbers of the latest finished snapshot and of the finished changes after it."""
+        names = (name.split("-") for name in self._storage.subfolders(self._path))
+        changes = []
+        for number, kind in sorted(((int(number), kind) for number, kind in names), reverse=True):
+            is_wanted = before is None or number < before
+            if is_wanted and self._storage.exists(self._marker(kind, number)):
+                if kind == _SNAPSHOT:
+                    return number, changes
+                changes.append(number)
+        return None, changes
+
+    def _next_number(self) -> int:
+        snapshot, changes = self._live()
+        return max([-1 if snapshot is None else snapshot, *changes]) + 1
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self._path}/{number:010d}-{kind}"
+
+    def _marker(self, kind: str, number: int) -> str:
+        return f"{self._folder(kind, number)}/_FINISHED"
+
+    def _read(self, kind: str, number: int) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._columns}, _removed boolean")
+        return reader.parquet(self._folder(kind, number))
+
+    def _write(self, kind: str, number: int, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(self._folder(kind, number))
+        self._storage.write_marker(self._marker(kind, number))
+        return self._read(kind, number).where(F.col("_removed").isNull()).drop("_removed")
