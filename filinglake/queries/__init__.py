@@ -6,3 +6,32 @@ query that stores tables does so in a new scratch warehouse, and returns rows re
 Beside most modules lies one with ``_sql`` in its name. It states the same results as plain DuckDB
 SQL, against which the tests compare the queries.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "loading",
+    "documents",
+    "models",
+    "quality",
+    "explorer",
+    "maintenance",
+    "analytics",
+    "streams",
+    "learning",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every area, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
