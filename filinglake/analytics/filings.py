@@ -5,7 +5,7 @@ Submissions that share an accession number are taken to be copies, and count onc
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.figures import all_present, greatest_value
@@ -24,6 +24,11 @@ AMENDMENT_SUFFIX = "/A"
 REPORT_KEY = ("cik", "period", "base_form")
 
 
+def base_form(form: Column | str) -> Column:
+    """The kind of report that a form is, or amends."""
+    return F.regexp_replace(form, rf"{AMENDMENT_SUFFIX}\z", "")
+
+
 def distinct_filings(sub: DataFrame, *columns: str) -> DataFrame:
     """``adsh`` and the given columns, once per filing."""
     return sub.select("adsh", *columns).dropDuplicates(["adsh"])
@@ -158,4 +163,4 @@ def filing_timeliness(sub: DataFrame) -> DataFrame:
 def _report_versions(sub: DataFrame) -> DataFrame:
     known = sub.where(all_present("cik", "period", "form"))
     filings = distinct_filings(known, "cik", "period", "form", "accepted")
-    return filings.withColumn("base_form", F.regexp_replace("form", rf"{AMENDMENT_SUFFIX}\z", ""))
+    return filings.withColumn("base_form", base_form("form"))

@@ -34,6 +34,11 @@ FLOWS = {
 }
 
 
+def periods_per_year() -> Column:
+    """The factor that turns the flows of a report with this ``form`` into a year's."""
+    return F.when(F.col("form") == ANNUAL_FORM, 1).otherwise(4)
+
+
 def with_key_figures(filings: DataFrame, num: DataFrame, *names: str) -> DataFrame:
     """Add the named key figures to distinct filings that have ``adsh``, ``period`` and ``form``.
 

@@ -1,8 +1,8 @@
 """Strict parsing of text fields.
 
-Spark's casts forgive too much for financial data: they trim, round, and accept exponents. These
-parsers take one spelling of each type and give null for any other, whatever the session's ANSI
-mode, time zone or parser policy.
+Spark's casts forgive too much for financial data: they trim, drop decimals, and accept exponents.
+These parsers take one spelling of each type and give null for any other, whatever the session's
+ANSI mode, time zone or parser policy.
 """
 
 from pyspark.sql import Column
@@ -10,42 +10,25 @@ from pyspark.sql import functions as F
 
 from filinglake.schemas import AMOUNT
 
-INTEGER_PATTERN = r"\A-?[0-9]+\z"
-AMOUNT_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,4}0*)?\z"
-DATE_PATTERN = r"\A(?!0000)[0-9]{8}\z"
-TIMESTAMP_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
-
-def parse_int(text: Column) -> Column:
-    """ASCII digits with an optional minus, within 32 bits."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
-
-
-def parse_bigint(text: Column) -> Column:
-    """ASCII digits with an optional minus, within 64 bits."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-
-
-def parse_amount(text: Column) -> Column:
-    """A plain decimal number that fits the amount type without rounding."""
-    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast(AMOUNT))
-
-
-def parse_date(text: Column) -> Column:
-    """A real day written ``yyyyMMdd``."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(DATE_PATTERN), dashed.try_cast("date"))
+# Plain integers and decimals, days as yyyyMMdd, and UTC times as yyyy-MM-dd HH:mm:ss.
+SPELLINGS = {
+    "int": r"\A-?[0-9]+\z",
+    "bigint": r"\A-?[0-9]+\z",
+    AMOUNT: r"\A-?[0-9]+(\.[0-9]{1,4}0*)?\z",
+    "date": r"\A(?!0000)[0-9]{8}\z",
+    "timestamp": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+}
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A real UTC time written ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(TIMESTAMP_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+def parse(text: Column, data_type: str) -> Column:
+    """The text as one of the types in ``SPELLINGS``; null if misspelled, unreal or out of range."""
+    return F.when(text.rlike(SPELLINGS[data_type]), convert(text, data_type))
 
 
-PARSERS = {
-    "int": parse_int,
-    "bigint": parse_bigint,
-    AMOUNT: parse_amount,
-    "date": parse_date,
-    "timestamp": parse_timestamp,
-}
+def convert(text: Column, data_type: str) -> Column:
+    """Like :func:`parse`, for text whose spelling has already been checked."""
+    if data_type == "date":
+        text = F.overlay(F.overlay(text, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
+    elif data_type == "timestamp":
+        text = F.concat(text, F.lit("Z"))
+    return text.try_cast(data_type)

@@ -17,26 +17,27 @@ def is_object(value: Column) -> Column:
 
 def array_at(value: Column, key: str) -> Column:
     """The elements of the array under a key, as variants."""
-    return F.try_variant_get(value, f"$.{key}", "array<variant>")
+    return _get(value, key, "array<variant>")
 
 
 def string_at(value: Column, key: str) -> Column:
-    """The string under a key, with its escapes decoded."""
-    return F.when(_type_at(value, key) == "STRING", F.try_variant_get(value, f"$.{key}", "string"))
+    """The string under a key, with its escapes decoded. No other JSON type converts to bytes."""
+    return _get(value, key, "binary").cast("string")
 
 
 def integer_at(value: Column, key: str, data_type: str = "bigint") -> Column:
     """The integer under a key, if it fits ``data_type``."""
-    return F.when(_type_at(value, key) == "BIGINT", F.try_variant_get(value, f"$.{key}", data_type))
+    is_integer = F.schema_of_variant(_get(value, key, "variant")) == "BIGINT"
+    return F.when(is_integer, _get(value, key, data_type))
 
 
 def amount_at(value: Column, key: str) -> Column:
-    """The number under a key, if it fits the amount type without rounding."""
-    is_number = F.substring_index(_type_at(value, key), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    amount = F.try_variant_get(value, f"$.{key}", AMOUNT)
-    unrounded = F.try_variant_get(value, f"$.{key}", "decimal(38,14)")
-    return F.when(is_number & (amount == unrounded), amount)
+    """The number under a key, if the amount type holds it exactly."""
+    text = _get(value, key, "string")
+    amount = text.try_cast(AMOUNT)
+    is_exact = amount == text.try_cast("decimal(38,14)")
+    return F.when(string_at(value, key).isNull() & is_exact, amount)
 
 
-def _type_at(value: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(value, f"$.{key}", "variant"))
+def _get(value: Column, key: str, data_type: str) -> Column:
+    return F.try_variant_get(value, f"$.{key}", data_type)

@@ -8,9 +8,10 @@ score combines its distances from the ordinary, and the largest is given as the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.analytics.filings import distinct_filings
-from filinglake.analytics.fundamentals import ANNUAL_FORM, with_key_figures
-from filinglake.functions.arithmetic import ratio
+from filinglake.analytics.filings import base_form, distinct_filings
+from filinglake.analytics.fundamentals import periods_per_year, with_key_figures
+from filinglake.functions.arithmetic import as_double, ratio
+from filinglake.functions.figures import is_company_wide
 from filinglake.operators.audits import presentation_coverage
 from filinglake.operators.ordering import with_running_sum
 from filinglake.operators.skew import spread_join
@@ -33,6 +34,8 @@ MIN_SPREADS = {
 }
 TRACKED_SIGNALS = ("size", "leverage", "margin")
 
+NOT_CURRENCIES = ("shares", "pure")
+
 # Fewer filings than these say too little about what is ordinary for a company or an industry.
 MIN_COMPANY_FILINGS = 3
 MIN_INDUSTRY_FILINGS = 30
@@ -71,28 +74,42 @@ def anomaly_scores(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFrame:
 
 
 def _describe_filings(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFrame:
-    """The signals that a filing has on its own. Open-ended ratios are damped by ``asinh``."""
+    """The signals that a filing has on its own. An amendment is read like its original."""
     filings = distinct_filings(sub, "cik", "sic", "form", "period", QUARTER)
+    as_original = filings.withColumns({"filed_as": F.col("form"), "form": base_form("form")})
     figures = ("assets", "liabilities", "equity", "cash", "revenues", "net_income")
-    periods_per_year = F.when(F.col("form") == ANNUAL_FORM, 1).otherwise(4)
     gap = F.col("assets") - F.col("liabilities") - F.col("equity")
     signals = {
-        "size": F.log10("assets"),
-        "leverage": F.asinh(ratio("liabilities", "assets")),
-        "turnover": F.asinh(ratio("revenues", "assets") * periods_per_year),
-        "margin": F.asinh(ratio("net_income", "revenues")),
-        "cash_share": F.asinh(ratio("cash", "assets")),
-        "imbalance": F.asinh(ratio(gap, "assets")),
+        "size": F.col("size"),
+        "leverage": _damped(ratio("liabilities", "assets")),
+        "turnover": _damped(ratio("revenues", "assets") * periods_per_year()),
+        "margin": _damped(ratio("net_income", "revenues")),
+        "cash_share": _damped(ratio("cash", "assets")),
+        "imbalance": _damped(ratio(gap, "assets")),
         "n_figures": F.log10(F.zeroifnull("n_figures") + 1),
         "unpresented_share": ratio("n_unpresented", "n_figures"),
     }
     return (
-        with_key_figures(filings, num, *figures)
+        with_key_figures(as_original, num, *figures)
         .join(presentation_coverage(num, pre), "adsh", "left")
-        .select(*filings.columns, *(signal.alias(name) for name, signal in signals.items()))
+        .join(_sizes(num), "adsh", "left")
+        .withColumns({**signals, "form": F.col("filed_as")})
+        .select(*filings.columns, *signals)
     )
 
 
+def _sizes(num: DataFrame) -> DataFrame:
+    """The typical number of digits in a filing's amounts, whatever their tags and currency."""
+    is_amount = is_company_wide() & ~F.col("uom").isin(*NOT_CURRENCIES) & (F.col("value") != 0)
+    digits = F.log10(F.abs(as_double("value")))
+    return num.where(is_amount).groupBy("adsh").agg(F.round(F.avg(digits), 6).alias("size"))
+
+
+def _damped(value: Column) -> Column:
+    """Nearly the value itself around zero, and its logarithm far from it."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def _with_history(filings: DataFrame) -> DataFrame:
     """Add each tracked signal's distance from the company's own median.
 

@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.analytics.filings import distinct_filings
-from filinglake.analytics.fundamentals import ANNUAL_FORM, PERIODIC_FORMS, with_key_figures
+from filinglake.analytics.fundamentals import (
+    ANNUAL_FORM,
+    PERIODIC_FORMS,
+    periods_per_year,
+    with_key_figures,
+)
 from filinglake.functions.arithmetic import ratio
 from filinglake.functions.figures import all_present
 from filinglake.operators.ordering import with_running_sum
@@ -42,7 +47,8 @@ def predict_losses(num: DataFrame, sub: DataFrame, cutoff: date) -> DataFrame:
     """Fit a logistic regression to the reports filed before ``cutoff``, and score all others."""
     examples = materialize(loss_examples(num, sub), "examples")
     training = examples.where(F.col("filed") < cutoff).select(
-        array_to_vector("features").alias("features"), F.col("is_loss").cast("double").alias("label")
+        array_to_vector("features").alias("features"),
+        F.col("is_loss").cast("double").alias("label"),
     )
     n_examples, n_losses = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < n_losses < n_examples:
@@ -68,9 +74,8 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_loss")).alias("profits"),
         F.sum(error * error).alias("squared_error"),
     )
-    ranked = with_running_sum(
-        levels.withColumn("is_scored", F.col("level").isNotNull()), ["is_scored"], ["level"], "profits"
-    )
+    scored = levels.withColumn("is_scored", F.col("level").isNotNull())
+    ranked = with_running_sum(scored, ["is_scored"], ["level"], "profits")
     profits_below = F.col("running") - F.col("profits") / 2
     n_losses, n_profits = F.sum("losses"), F.sum("profits")
     return ranked.agg(
@@ -86,11 +91,10 @@ def _track_records(reports: DataFrame) -> DataFrame:
 
     Reports are averaged per day first, so a company's window holds at most one row per day.
     """
-    periods_per_year = F.when(F.col("form") == ANNUAL_FORM, 1).otherwise(4)
     signals = {
         "loss": F.when(F.col("is_loss"), 1.0).otherwise(-1.0),
         "margin": _squash(ratio("net_income", "revenues"), typical=0.2),
-        "return": _squash(ratio("net_income", "assets") * periods_per_year, typical=0.2),
+        "return": _squash(ratio("net_income", "assets") * periods_per_year(), typical=0.2),
         "leverage": _squash(ratio("liabilities", "assets") - 0.5, typical=1.0),
     }
     days = reports.groupBy("cik", "filed").agg(

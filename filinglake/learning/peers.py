@@ -54,5 +54,7 @@ def peer_clusters(num: DataFrame, sub: DataFrame, k: int = 8, seed: int = 0) ->
         for axis, (mean, deviation) in zip(axes, moments, strict=True)
     ]
     features = profiles.select("cik", "adsh", array_to_vector(F.array(*scaled)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=60, tol=1e-3, predictionCol="cluster_id").fit(features)
-    return model.transform(features).drop("features")
+
+    # The default solver fails where there are fewer distinct profiles than clusters.
+    means = KMeans(k=k, seed=seed, maxIter=60, tol=1e-3, solver="row", predictionCol="cluster_id")
+    return means.fit(features).transform(features).drop("features")

@@ -2,150 +2,195 @@
 
 A tag is described by features: the words of its name, labels and definition, and the statements
 on which it is shown. Features are weighted by TF-IDF, with the standard tags as the documents,
-and tags are compared by cosine through an inverted index. Only tags that measure the same kind of
-thing are compared, and a custom tag meets only the standard tags that share one of its features.
-The standard taxonomy does not grow with the filings, so the work is linear in the custom tags.
+and tags that measure the same kind of thing are compared by cosine.
+
+Candidates come from prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search",
+2007). A custom tag looks up only its most telling features in an inverted index. The others are
+together too weak to reach the least similarity that counts, so no match is missed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.operators.ordering import top_per_group
 from filinglake.operators.skew import spread_join
 from filinglake.schemas import QUARTER
 from filinglake.scratch import materialize
 
 # How much each source of features counts. Names are written with care; definitions ramble.
-WEIGHTS = {"name": 1.0, "label": 1.0, "shown_label": 0.5, "statement": 0.5, "definition": 0.15}
+WEIGHTS = {"tag": 1.0, "tlabel": 1.0, "plabel": 0.5, "stmt": 0.5, "doc": 0.15}
 
-# A standard tag keeps the features that at least this share of its mentions have.
-MIN_FEATURE_SHARE = 0.05
+# Tags that are less alike than this differ in more than they share.
+MIN_SIMILARITY = 0.5
+
+# A feature weaker than this is one filer's whim, and does not describe the tag.
+MIN_STRENGTH = 0.025
 
 WORD_PATTERN = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|\p{Lo}+"
 
+KEY = ["tag", "version"]
+
 
-def map_custom_tags(pre: DataFrame, tag: DataFrame) -> DataFrame:
-    """One row per custom tag and version: its ``standard_tag``, their ``similarity`` from 0 to 1,
-    and the ``runner_up`` with the ``margin`` by which it lost. A small margin asks for review.
+def map_custom_tags(
+    pre: DataFrame, tag: DataFrame, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """One row per custom tag and version: the closest ``standard_tag`` and their ``similarity``,
+    and likewise the ``runner_up``. A close runner-up means that the choice is doubtful.
 
-    A tag that has nothing in common with any comparable standard tag stays unmapped.
+    Standard tags below ``min_similarity`` do not count, so a tag may stay unmapped.
     """
-    described = ["custom", "abstract", "datatype", "iord", "tlabel", "doc"]
-    definitions = materialize(
-        tag.groupBy("tag", "version")
-        .agg(F.max(F.struct(QUARTER, *described)).alias("latest"))
-        .select("tag", "version", "latest.*")
-        .where(F.col("custom").isin("0", "1")),
-        "definitions",
-    )
+    definitions = materialize(_latest_definitions(tag), "definitions")
     features = materialize(_features(pre, definitions), "tag-features")
-    is_custom = F.col("custom") == "1"
+    is_custom = F.col("is_custom")
     index = _standard_index(features.where(~is_custom), definitions.where(~is_custom))
-    customs = definitions.where(is_custom)
-
-    key = ["tag", "version"]
-    similar = _similarities(features.where(is_custom), customs, materialize(index, "tag-index"))
-    top_two = top_per_group(similar, key, [F.desc("similarity"), F.asc("standard_tag")], 2, "rank")
+    matches = _matches(features.where(is_custom), materialize(index, "tag-index"), min_similarity)
 
-    def at(rank: int, column: str) -> Column:
-        return F.max(F.when(F.col("rank") == rank, F.col(column)))
+    def is_comparable(match: Column) -> Column:
+        agrees = F.zip_with("kind", match["kind"], lambda own, other: own == other)
+        return F.forall(F.array_compact(agrees), lambda same: same)
 
-    best = top_two.groupBy(key).agg(
-        at(1, "standard_tag").alias("standard_tag"),
-        at(1, "similarity").alias("similarity"),
-        at(2, "standard_tag").alias("runner_up"),
-        (at(1, "similarity") - F.zeroifnull(at(2, "similarity"))).alias("margin"),
+    best, second = F.get("matches", 0), F.get("matches", 1)
+    return (
+        definitions.where(is_custom)
+        .join(matches, KEY, "left")
+        .withColumn("matches", F.filter("matches", is_comparable))
+        .select(
+            *KEY,
+            "tlabel",
+            best["standard_tag"].alias("standard_tag"),
+            best["similarity"].alias("similarity"),
+            second["standard_tag"].alias("runner_up"),
+            second["similarity"].alias("runner_up_similarity"),
+        )
     )
-    return customs.select(*key, "tlabel").join(best, key, "left")
 
 
-def _words(text: str) -> Column:
-    """The distinct lower-case words of prose or of a CamelCase name."""
-    words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
-    return F.array_distinct(F.transform(words, F.lower))
+def _latest_definitions(tag: DataFrame) -> DataFrame:
+    """A tag's ``kind`` is whether it is a heading, its data type, and instant or duration."""
+    kind = F.array("abstract", "datatype", "iord").alias("kind")
+    is_custom = (F.col("custom") == "1").alias("is_custom")
+    return (
+        tag.where(F.col("custom").isin("0", "1"))
+        .groupBy(KEY)
+        .agg(F.max(F.struct(QUARTER, is_custom, kind, "tlabel", "doc")).alias("latest"))
+        .select(*KEY, "latest.*")
+    )
 
 
 def _features(pre: DataFrame, definitions: DataFrame) -> DataFrame:
-    """The ``strength`` of each ``feature`` of each tag. A standard tag's versions are pooled."""
-    key = ["tag", "version"]
-    lines = spread_join(pre.select(*key, "stmt", "plabel"), definitions.select(*key, "custom"), key)
-    defined = {"name": _words("tag"), "label": _words("tlabel"), "definition": _words("doc")}
-    shown = {
-        "shown_label": _words("plabel"),
-        "statement": F.array_compact(F.array(F.concat(F.lit("stmt="), "stmt"))),
-    }
-    pooled = F.when(F.col("custom") == "1", F.col("version")).otherwise("").alias("version")
-
-    def mentions(rows: DataFrame, sources: dict[str, Column]) -> DataFrame:
-        entries = (
-            F.struct(
-                F.lit(name).alias("source"),
-                F.lit(WEIGHTS[name]).alias("weight"),
-                found.alias("features"),
-            )
+    """The ``strength`` of each ``feature`` of each tag. A standard tag's versions are pooled.
+
+    A source of features counts with its weight, times the share of the tag's definitions or lines
+    in which it has the feature.
+    """
+    described = ["is_custom", *KEY]
+    pooled = F.when(F.col("is_custom"), F.col("version")).otherwise("").alias("version")
+
+    def mentions(rows: DataFrame, origin: str, sources: Mapping[str, Column]) -> DataFrame:
+        weighted = (
+            F.struct(F.lit(WEIGHTS[name]).alias("weight"), found.alias("features"))
             for name, found in sources.items()
         )
-        return rows.select("custom", "tag", pooled, F.inline(F.array(*entries)))
-
-    # The empty feature, which every mention has, counts the mentions in the same pass.
-    source = ["custom", *key, "source"]
-    counts = materialize(
-        mentions(definitions, defined)
-        .unionByName(mentions(lines, shown))
-        .withColumn("feature", F.explode(F.array_append("features", "")))
-        .groupBy(*source, "weight", "feature")
-        .count(),
-        "feature-counts",
+        listed = F.array(*weighted).alias("sources")
+        return rows.select("is_custom", "tag", pooled, F.lit(origin).alias("origin"), "n", listed)
+
+    lines = pre.groupBy(*KEY, "stmt", "plabel").agg(F.count("*").alias("n"))
+    lines = spread_join(lines, definitions.select(described), KEY, skewed_like=pre)
+    shown = {"plabel": _words("plabel"), "stmt": F.array(F.concat(F.lit("stmt="), "stmt"))}
+    defined = {name: _words(name) for name in ("tag", "tlabel", "doc")}
+    mentioned = mentions(definitions.withColumn("n", F.lit(1)), "definition", defined).unionByName(
+        mentions(lines, "line", shown)
     )
-    totals = counts.where(F.col("feature") == "").select(*source, F.col("count").alias("total"))
-    share = F.col("count") / F.col("total")
+    mentioned = materialize(mentioned, "tag-mentions")
+    totals = mentioned.groupBy(*described, "origin").agg(F.sum("n").alias("total"))
     return (
-        spread_join(counts.where(F.col("feature") != ""), totals, source)
-        .where(share >= MIN_FEATURE_SHARE)
-        .groupBy("custom", *key, "feature")
-        .agg(F.sum(F.col("weight") * share).alias("strength"))
+        spread_join(mentioned, totals, [*described, "origin"])
+        .select(*described, (F.col("n") / F.col("total")).alias("share"), F.inline("sources"))
+        .withColumn("feature", F.explode("features"))
+        .where(F.col("feature") != "")
+        .groupBy(*described, "feature")
+        .agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("strength"))
+        .where(F.col("strength") >= MIN_STRENGTH)
     )
 
 
-def _kind() -> Column:
-    """What a tag measures: heading or amount, its data type, and instant or duration."""
-    return F.array("abstract", "datatype", "iord")
+def _words(text: str) -> Column:
+    """The distinct lower-case words of prose or of a CamelCase name."""
+    words = F.array_join(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), " ")
+    return F.array_distinct(F.split(F.lower(words), " "))
 
 
 def _standard_index(features: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Per feature, its ``rarity`` and its ``postings``: the standard tags with unit weights."""
-    kinds = definitions.groupBy("tag").agg(
-        F.max_by(_kind(), F.struct(QUARTER, "version")).alias("standard_kind")
-    )
+    """One row per standard tag and feature, with the feature's ``rarity``, and the tag's ``kind``
+    and whole vector. The standard taxonomy, and so this index, does not grow with the filings.
+    """
+    latest_kind = F.max_by("kind", F.struct(QUARTER, "version")).alias("kind")
+    kinds = definitions.groupBy("tag").agg(latest_kind)
     n_tags = kinds.agg(F.count("*")).scalar()
-    n_holders = F.count("*").over(Window.partitionBy("feature"))
-    weight = F.col("strength") * F.col("rarity")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("tag")))
-    posting = F.struct(F.col("tag").alias("standard_tag"), "standard_kind", "unit_weight")
+    rarities = features.groupBy("feature").count()
+    rarities = rarities.select("feature", F.log((n_tags + 1) / F.col("count")).alias("rarity"))
     return (
-        features.join(kinds, "tag")
-        .withColumn("rarity", F.log((n_tags + 1) / n_holders))
-        .withColumn("unit_weight", weight / norm)
-        .groupBy("feature", "rarity")
-        .agg(F.collect_list(posting).alias("postings"))
+        _vectors(features, rarities)
+        .join(kinds, "tag")
+        .select(
+            F.col("tag").alias("standard_tag"),
+            "kind",
+            F.map_from_arrays("vector.feature", "vector.weight").alias("standard_weights"),
+            F.col("length").alias("standard_length"),
+            F.explode("vector.feature").alias("feature"),
+        )
+        .join(rarities, "feature")
     )
 
 
-def _similarities(features: DataFrame, customs: DataFrame, index: DataFrame) -> DataFrame:
-    """The cosine between each custom tag and each comparable standard tag that it meets.
+def _vectors(features: DataFrame, rarities: DataFrame) -> DataFrame:
+    """Each tag's ``vector`` of weighted features, weakest first, and its Euclidean ``length``.
 
-    Features that no standard tag has, such as the filer's own name, play no part.
+    Features that no standard tag has, such as a filer's own name, play no part. So the standard
+    vocabulary bounds the size of a vector.
     """
-    key = ["tag", "version"]
     weight = F.col("strength") * F.col("rarity")
-    matched = spread_join(features.drop("custom"), index, ["feature"])
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    conflicts = F.zip_with("kind", "standard_kind", lambda own, other: own != other)
+    entries = F.collect_list(F.struct(weight.alias("weight"), "feature"))
+    return (
+        spread_join(features, rarities, ["feature"])
+        .groupBy(KEY)
+        .agg(F.sort_array(entries).alias("vector"), F.sqrt(F.sum(weight * weight)).alias("length"))
+    )
+
+
+def _matches(features: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
+    """Per custom tag, its ``matches``: all standard tags that are similar enough, best first."""
+
+    def add_product(total: Column, own: Column) -> Column:
+        other = F.try_element_at("standard_weights", own["feature"])
+        return total + own["weight"] * F.zeroifnull(other)
+
+    vectors = _vectors(features, index.select("feature", "rarity").distinct())
+    lookups = vectors.withColumn("feature", F.explode(_telling_features(min_similarity)))
+    product = F.aggregate("vector", F.lit(0.0), add_product)
+    similarity = F.col("similarity")
+    match = F.struct((-similarity).alias("order"), "standard_tag", "kind", similarity)
+    close_enough = F.collect_set(F.when(similarity >= min_similarity, match))
     return (
-        matched.join(customs.select(*key, _kind().alias("kind")), key)
-        .withColumn("own_weight", weight / norm)
-        .select(*key, "kind", "own_weight", F.inline("postings"))
-        .where(~F.array_contains(F.array_compact(conflicts), True))
-        .groupBy(*key, "standard_tag")
-        .agg(F.round(F.sum(F.col("own_weight") * F.col("unit_weight")), 9).alias("similarity"))
+        spread_join(lookups, index, ["feature"], skewed_like=features)
+        .withColumn("similarity", F.round(product / F.col("length") / F.col("standard_length"), 9))
+        .groupBy(KEY)
+        .agg(F.sort_array(close_enough).alias("matches"))
     )
+
+
+def _telling_features(min_similarity: float) -> Column:
+    """A vector's features, less as many of the weakest as are together shorter than the share
+    ``min_similarity`` of its length. By Cauchy-Schwarz, sharing only those is never enough.
+    """
+    allowance = F.pow(F.col("length") * min_similarity, 2)
+
+    def skip_if_allowed(skipped: Column, entry: Column) -> Column:
+        squares = skipped["squares"] + entry["weight"] * entry["weight"]
+        n_skipped = skipped["n"] + (squares < allowance).cast("int")
+        return F.struct(squares.alias("squares"), n_skipped.alias("n"))
+
+    none = F.struct(F.lit(0.0).alias("squares"), F.lit(0).alias("n"))
+    n_weak = F.aggregate("vector", none, skip_if_allowed)["n"]
+    return F.slice("vector.feature", n_weak + 1, F.size("vector"))

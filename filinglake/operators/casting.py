@@ -7,17 +7,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.parsing import PARSERS
+from filinglake.functions.parsing import SPELLINGS, convert, parse
 from filinglake.schemas import QUARTER
 
 ColumnTypes = Mapping[str, str]
 
 
-def typed_column(name: str, data_type: str) -> Column:
-    """A raw column parsed to its type; null where it cannot be."""
-    return PARSERS[data_type](F.col(name)).alias(name) if data_type in PARSERS else F.col(name)
-
-
 def is_accepted(types: ColumnTypes) -> Column:
     """Whether every field of a raw row can be typed."""
     return reduce(and_, (~failed for failed in _failures(types).values()), F.lit(True))
@@ -25,7 +20,7 @@ def is_accepted(types: ColumnTypes) -> Column:
 
 def accepted_rows(raw: DataFrame, types: ColumnTypes, *carried: str) -> DataFrame:
     """The rows that can be typed: their typed columns, then the ``carried`` ones."""
-    typed = (typed_column(name, data_type) for name, data_type in types.items())
+    typed = (convert(F.col(name), data_type).alias(name) for name, data_type in types.items())
     return raw.where(is_accepted(types)).select(*typed, *carried)
 
 
@@ -56,7 +51,7 @@ def rejected_fields(rejected: DataFrame, table_name: str) -> DataFrame:
 
 def _failures(types: ColumnTypes) -> dict[str, Column]:
     return {
-        name: F.col(name).isNotNull() & PARSERS[data_type](F.col(name)).isNull()
+        name: F.col(name).isNotNull() & parse(F.col(name), data_type).isNull()
         for name, data_type in types.items()
-        if data_type in PARSERS
+        if data_type in SPELLINGS
     }

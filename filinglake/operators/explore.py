@@ -1,10 +1,14 @@
 """The analyst's standard requests: previews, facts with company names, and company search."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.text import contains_pattern
-from filinglake.operators.skew import grid_join
+from filinglake.operators.facts import pair_with_lines, statement_lines
+from filinglake.operators.skew import grid_join, prefilter
+from filinglake.scratch import with_true_size
 
 DEFAULT_SEARCH = "APPLE"
 
@@ -33,14 +37,20 @@ def matching_companies(sub: DataFrame, *searches: str) -> DataFrame:
     texts = [text or DEFAULT_SEARCH for text in searches or [DEFAULT_SEARCH]]
     hits = F.array(*(F.when(contains_pattern("company_name", text), text) for text in texts))
     matches = all_companies(sub).withColumn("search_text", F.explode(hits))
-    return matches.where(F.col("search_text").isNotNull())
+    return with_true_size(matches.where(F.col("search_text").isNotNull()))
 
 
-def with_company(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Pair facts or statement lines with their filing's companies; rows without one drop out."""
-    return grid_join(rows, companies, ["adsh"])
+def company_view(facts: DataFrame, companies: DataFrame, limit: int | None = None) -> DataFrame:
+    """Stored facts under the names of the given companies; facts of no such company drop out."""
+    return preview(grid_join(facts, companies, ["adsh"]).select(*COMPANY_VIEW), limit)
 
 
-def company_view(facts: DataFrame, companies: DataFrame, limit: int | None = None) -> DataFrame:
-    """Stored facts under the names of the given companies."""
-    return preview(with_company(facts, companies).select(*COMPANY_VIEW), limit)
+def facts_of_companies(
+    num: DataFrame, pre: DataFrame, companies: DataFrame, statements: Sequence[str]
+) -> DataFrame:
+    """The given companies' facts with all their columns, straight from the typed tables.
+
+    Companies are joined to the lines first, so that only their own facts are ever formed.
+    """
+    lines = grid_join(statement_lines(pre, statements), companies, ["adsh"])
+    return pair_with_lines(prefilter(num, companies.select("adsh")), lines)

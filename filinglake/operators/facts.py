@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.operators.skew import grid_join
+from filinglake.operators.skew import grid_join, prefilter, spread_join
 from filinglake.operators.staging import staged_value
-from filinglake.schemas import QUARTER, STATEMENTS
+from filinglake.schemas import QUARTER, STATEMENTS, TOTAL
 
 PAIRING_KEY = ["adsh", "tag"]
 
@@ -56,26 +56,35 @@ def statement_totals(
     """Per filing and statement: ``n_facts``, their ``total_value``, and the ``last_quarter`` that
     brought one of their figures.
 
-    No fact is formed. Each side shrinks to one row per filing and tag before it is shuffled, and
-    their counts are multiplied, so the join has no hot keys.
+    No fact is formed: the figures shrink to one subtotal per filing, tag and release before they
+    are shuffled, and each line then counts its tag's subtotals once.
     """
-    figures = num.groupBy(*PAIRING_KEY).agg(
-        F.count("*").alias("n_figures"),
-        F.sum(staged_value()).alias("subtotal"),
-        F.max(QUARTER).alias(QUARTER),
+    subtotals = num.groupBy(*PAIRING_KEY, QUARTER).agg(
+        F.count("*").alias("n_figures"), F.sum(staged_value()).alias("subtotal")
     )
-    lines = statement_lines(pre, statements).groupBy(*PAIRING_KEY, "stmt").count()
+    lines = statement_lines(pre, statements).drop("plabel")
     return (
-        figures.join(lines, PAIRING_KEY)
+        spread_join(prefilter(lines, num.select("adsh")), subtotals, PAIRING_KEY)
         .groupBy("adsh", "stmt")
         .agg(
-            F.sum(F.col("n_figures") * F.col("count")).alias("n_facts"),
-            F.sum(F.col("subtotal") * F.col("count")).alias("total_value"),
+            F.sum("n_figures").alias("n_facts"),
+            F.sum("subtotal").alias("total_value"),
             F.max(QUARTER).alias("last_quarter"),
         )
     )
 
 
+def sum_totals(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The :func:`statement_totals` in ``added``, each combined with its ``earlier`` one if any."""
+    key = ["adsh", "stmt"]
+    return added.join(earlier, key, "left").select(
+        *key,
+        (added.n_facts + F.zeroifnull(earlier.n_facts)).alias("n_facts"),
+        (added.total_value + F.zeroifnull(earlier.total_value)).cast(TOTAL).alias("total_value"),
+        F.greatest(added.last_quarter, earlier.last_quarter).alias("last_quarter"),
+    )
+
+
 def size_aggregates() -> list[Column]:
     """The control totals of a table of figures or facts: rows, filings and the sum of values."""
     return [

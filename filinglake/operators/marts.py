@@ -1,6 +1,8 @@
 """The marts: each balance-sheet line's share of its filing, and the three statements abreast."""
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,11 +85,15 @@ def wide_mart(facts: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
         F.collect_list(F.when(F.col("stmt") == code, F.struct(*_wide_columns(code)))).alias(code)
         for code in WIDE_PREFIXES
     ]
+
+    # A slice may be dealt no facts by chance. Unlike a missing statement, it must give no nulls.
+    is_filled = [(F.size(code) > 0) | F.col("tile")[code].isNull() for code in WIDE_PREFIXES]
     wide = (
         _deal_into_tiles(facts.select("adsh", "stmt", "tag", "value"), large, tile_side)
         .repartition(n_tasks, "adsh", "tile")
         .groupBy("adsh", "tile")
         .agg(*sides)
+        .where(reduce(and_, is_filled))
         .drop("tile")
     )
     for code, expand in (("BS", F.inline), ("IS", F.inline_outer), ("CF", F.inline_outer)):
@@ -114,7 +120,10 @@ def _wide_sizes(rows: DataFrame, n_facts: Column) -> DataFrame:
 
 
 def _deal_into_tiles(facts: DataFrame, large: DataFrame, tile_side: int) -> DataFrame:
-    """Copy each fact to every ``tile`` that includes its slice. Most filings are a single tile."""
+    """Copy each fact to every ``tile`` that includes its slice. Most filings are a single tile.
+
+    A tile names one slice of each statement, or null for a statement that is not sliced.
+    """
     # Numbering tells identical facts apart. Sorting first makes a retried task number them alike.
     dealt = (
         spread_join(facts, large, ["adsh"], "left")
@@ -122,9 +131,9 @@ def _deal_into_tiles(facts: DataFrame, large: DataFrame, tile_side: int) -> Data
         .withColumn("number", F.monotonically_increasing_id())
     )
     for code, count in COUNT_COLUMNS.items():
-        n_slices = F.greatest(F.ceil(F.col(count) / tile_side), F.lit(1))
+        n_slices = F.ceil(F.col(count) / tile_side)
         own_slice = F.array(F.pmod(F.xxhash64("number"), n_slices))
         all_slices = F.sequence(F.lit(0), n_slices - 1)
         slices = F.when(F.col("stmt") == code, own_slice).otherwise(all_slices)
-        dealt = dealt.withColumn(code, F.explode(slices))
+        dealt = dealt.withColumn(code, F.explode_outer(F.when(n_slices > 1, slices)))
     return dealt.select(*facts.columns, F.struct(*COUNT_COLUMNS).alias("tile"))

@@ -68,7 +68,7 @@ def nearest_neighbours(
 def _assign_cells(
     places: DataFrame, dimensions: int, cell_size: int
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each place a ``cell``, the path of slabs leading to it; also return each level's cuts."""
+    """Give each place a ``cell``, the path of slabs that leads to it; also return all cuts."""
     places = materialize(places.withColumn("cell", F.lit("")), "cells")
     levels = []
     while True:
@@ -84,7 +84,7 @@ def _assign_cells(
 
 
 def _cuts(places: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
-    """For each crowded cell, the ``axis`` along which its places spread most, and ``cuts`` on it."""
+    """For each crowded cell, the ``axis`` on which its places spread most, and its ``cuts``."""
     fractions = [step / MAX_SLABS for step in range(1, MAX_SLABS)]
 
     def spread(axis: int) -> Column:

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinglake.operators.skew import hot_keys, is_small
-from filinglake.session import shuffle_partitions
+from filinglake.operators.skew import hot_keys
 from filinglake.scratch import materialize
+from filinglake.session import shuffle_partitions
+from filinglake.sizing import is_small
 
 BLOCKS_PER_PARTITION = 4
 

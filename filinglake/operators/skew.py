@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key, such as a fund's filing, holds much of a table.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
-not so when one of them is an aggregate on the join key. These joins therefore find the hot keys
+A side that passes the size check is broadcast, which makes skew harmless. Otherwise both sides are
+shuffled. Adaptive execution splits a skewed join only if both come straight from that shuffle,
+which is not so when one is an aggregate on the join key. These joins therefore find the hot keys
 in a sample and salt just those. The sample steers the partitioning and never the result.
 """
 
@@ -12,30 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.session import local_rows, shuffle_partitions
+from filinglake.sizing import MIB, fits_broadcast, fits_hash_tables, input_bytes, is_small
 
-# Inputs up to this many bytes fit one task, so that no key in them needs splitting.
-SMALL_INPUT_SETTING = "spark.filinglake.smallInputBytes"
-SMALL_INPUT_BYTES = 16 * 1024**2
-
-SAMPLE_BYTES = 1024**2
+SAMPLE_BYTES = MIB // 4
 MIN_SAMPLE_FRACTION = 1e-5
 
 # A hot key is cut into pieces that are this many times smaller than an average partition.
 PIECES_PER_PARTITION = 8
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that a DataFrame reads, from file metadata alone."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame reads is known to fit one task."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    return input_bytes(rows) <= limit
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to the number of pieces into which it should be cut.
 
@@ -71,34 +57,51 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be spread, since lookup rows are copied")
-    sampled = rows if skewed_like is None else skewed_like
-    if is_small(sampled) or _will_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
-    rows, lookup, salts = _salt(rows, lookup, keys, hot_keys(sampled, keys), "_salt")
-    return rows.join(lookup, [*keys, *salts], how).drop(*salts)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    is_hashed = fits_hash_tables(lookup)
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    rows, lookup, salts = _salt(rows, lookup, keys, hot, "_salt")
+    return _shuffle_join(rows, lookup, [*keys, *salts], how, is_hashed).drop(*salts)
 
 
 def grid_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], right_like: DataFrame | None = None
 ) -> DataFrame:
-    """A many-to-many inner join in which either side may have hot keys.
+    """A many-to-many inner join in which either side may have hot keys. ``right`` is the smaller.
 
     A key that is hot on both sides is spread over a grid: each piece of its left rows meets each
     piece of its right rows exactly once. ``right_like`` is sampled in place of a costly ``right``.
     """
-    if (is_small(left) and is_small(right)) or _will_broadcast(right) or _will_broadcast(left):
-        return left.join(right, list(keys))
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, list(keys))
+    is_hashed = fits_hash_tables(right)
     hot_left = hot_keys(left, keys)
     hot_right = hot_keys(right if right_like is None else right_like, keys)
     left, right, across = _salt(left, right, keys, hot_left, "_left_salt")
     right, left, down = _salt(right, left, keys, hot_right, "_right_salt")
-    return left.join(right, [*keys, *across, *down]).drop(*across, *down)
+    salts = [*across, *down]
+    return _shuffle_join(left, right, [*keys, *salts], "inner", is_hashed).drop(*salts)
 
 
-def _will_broadcast(side: DataFrame) -> bool:
-    """Whether Spark's own size check lets it broadcast a side, in which case skew is harmless."""
-    threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Ahead of a join, keep just the rows that match ``wanted`` on all of its columns.
+
+    This saves shuffling a stored table for the sake of a small batch. If ``wanted`` is too large
+    to broadcast there is nothing to save, and all rows are returned for the join to sort out.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+
+
+def _shuffle_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, is_hashed: bool
+) -> DataFrame:
+    """Hashing the right side spares sorting both; otherwise the method is left to Spark."""
+    return left.join(right.hint("shuffle_hash") if is_hashed else right, keys, how)
 
 
 def _salt(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from filinglake.plans.loading import land_archives, load_raw
 from filinglake.schemas import KINDS, QUARTER
-from filinglake.session import local_rows
+from filinglake.session import local_rows, no_rows
 from filinglake.sources.archives import manifests, member_blocks
 from filinglake.sources.tables import BACKFILL_PROGRESS
 from filinglake.sources.warehouse import Warehouse, quarters_of
@@ -37,31 +37,36 @@ class Backfill:
         """Load every unfinished quarter that has a usable archive, and return those quarters."""
         pending = self.start()
         for first in range(0, len(pending), quarters_per_wave):
-            wave = pending[first : first + quarters_per_wave]
+            wave = self.land(pending[first : first + quarters_per_wave])
             self.load(wave)
             self.finish(wave)
-        return pending
+        return sorted(self._n_archives)
 
     def start(self) -> list[str]:
-        """Record the run, land the unfinished quarters, and list those with a usable archive."""
+        """Record the run, and list the quarters that no earlier run has finished."""
         last_run, finished = (
             progress(self._warehouse).agg(F.max("run_no"), F.collect_set(QUARTER)).first()
         )
         self._run_no = (last_run or 0) + 1
         self._record([(self._run_no, "started", None, None)])
-        if pending := [name for name in quarters_of(self._archives) if name not in finished]:
-            self._landed = land_archives(self._warehouse, self._archives, pending)
-            usable = manifests(self._landed).where(F.col("status") == "ok")
-            self._n_archives = dict(usable.groupBy(QUARTER).count().take(len(pending)))
-        return sorted(self._n_archives)
+        return [name for name in quarters_of(self._archives) if name not in finished]
+
+    def land(self, quarters: Sequence[str]) -> list[str]:
+        """Unpack the quarters' archives, and list those quarters that have a usable one."""
+        self._landed = land_archives(self._warehouse, self._archives, quarters)
+        usable = manifests(self._landed).where(F.col("status") == "ok")
+        n_archives = dict(usable.groupBy(QUARTER).count().take(len(quarters)))
+        self._n_archives.update(n_archives)
+        return sorted(n_archives)
 
     def load(self, quarters: Sequence[str], kinds: Sequence[str] = KINDS) -> None:
-        """Write raw tables for some of the quarters that :meth:`start` listed."""
+        """Write raw tables for some of the quarters that were last landed."""
         load_raw(self._warehouse, member_blocks(self._landed), quarters, kinds)
 
     def finish(self, quarters: Sequence[str]) -> None:
         """Record that the quarters are fully loaded, so that no later run loads them again."""
-        self._record([(self._run_no, "finished", name, self._n_archives[name]) for name in quarters])
+        events = [(self._run_no, "finished", name, self._n_archives[name]) for name in quarters]
+        self._record(events)
 
     def _record(self, events: Sequence[tuple]) -> None:
         rows = local_rows(self._warehouse.spark, events, PROGRESS_COLUMNS)
@@ -71,5 +76,5 @@ class Backfill:
 def progress(warehouse: Warehouse) -> DataFrame:
     """The record of all runs: a ``started`` event each, and a ``finished`` event per quarter."""
     if not warehouse.exists(BACKFILL_PROGRESS):
-        return local_rows(warehouse.spark, [], PROGRESS_COLUMNS)
+        return no_rows(warehouse.spark, PROGRESS_COLUMNS)
     return warehouse.read(BACKFILL_PROGRESS, StructType.fromDDL(PROGRESS_COLUMNS))

@@ -71,12 +71,13 @@ def verify_documents(
 def load_document_facts(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace the files' quarters in the table of JSON facts, and set broken files aside."""
     quarters = quarters_of(files)
+    facts = document_facts(read_documents(files))
     steps = [
-        partial(warehouse.replace, tables.JSON_FACTS, document_facts(read_documents(files)), quarters),
+        partial(warehouse.replace, tables.JSON_FACTS, facts, quarters),
         partial(_quarantine_broken, warehouse, files, quarters),
     ]
-    facts, _ = run_together(warehouse.spark, steps)
-    return facts
+    stored, _ = run_together(warehouse.spark, steps)
+    return stored
 
 
 def export_json(warehouse: Warehouse, named: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -88,7 +89,9 @@ def export_json(warehouse: Warehouse, named: Mapping[str, DataFrame]) -> dict[st
     return dict(zip(named, run_together(warehouse.spark, writes), strict=True))
 
 
-def _quarantine_broken(warehouse: Warehouse, files: DataFrame, quarters: Sequence[str]) -> DataFrame:
+def _quarantine_broken(
+    warehouse: Warehouse, files: DataFrame, quarters: Sequence[str]
+) -> DataFrame:
     broken = warehouse.replace(tables.BROKEN_JSON_FILES, broken_files(files), quarters)
     if n_broken := broken.count():
         report = warehouse.path(tables.BROKEN_JSON_FILES)

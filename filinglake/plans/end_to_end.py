@@ -37,4 +37,5 @@ def rebuild_models(warehouse: Warehouse) -> Marts:
     """Rebuild and check the facts, then the marts, from the warehouse's typed tables."""
     build = build_and_test(warehouse, *warehouse.read_typed("num", "pre", "sub"))
     facts = {code: build.models[name] for code, name in FACT_NAMES.items()}
-    return Marts(rebuild_metrics_mart(warehouse, facts["BS"]), define_wide_view(facts), build.report)
+    metrics = rebuild_metrics_mart(warehouse, facts["BS"])
+    return Marts(metrics, define_wide_view(facts), build.report)

@@ -1,5 +1,6 @@
-"""An analyst's requests: SQL in a chosen namespace, and results exported with their statistics."""
+"""An analyst's requests: SQL in a chosen namespace, searches, exports, and models of their own."""
 
+import re
 import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -8,13 +9,17 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from filinglake.operators.explore import DEFAULT_SEARCH, company_view, matching_companies
 from filinglake.operators.profiling import count_rows, describe
-from filinglake.plans.models import STAGING, define_staging_view, define_wide_view
+from filinglake.plans.models import STAGING, define_staging_view, define_wide_view, stored_facts
 from filinglake.sources import tables
 from filinglake.sources.exports import write_csv
 from filinglake.sources.revisions import Revisions
 from filinglake.sources.warehouse import Warehouse
 
+# The folder, in each namespace, of the tables that analysts save.
+SAVED = "saved"
+
 # The current database belongs to the session, so requests take turns while they are resolved.
 _NAMESPACE_LOCK = threading.Lock()
 
@@ -34,7 +39,12 @@ class Export:
 
 def publish_tables(warehouse: Warehouse) -> None:
     """Offer all that has been built to SQL. Keyed tables and unstored models become views."""
-    for table in filter(warehouse.exists, tables.QUERYABLE):
+    saved = [
+        _own_model(name, namespace)
+        for namespace in tables.NAMESPACES
+        for name in warehouse.storage.subfolders(f"{warehouse.root}/{namespace}/{SAVED}")
+    ]
+    for table in filter(warehouse.exists, [*tables.QUERYABLE, *saved]):
         if isinstance(table, tables.KeyedTable):
             Revisions(warehouse, table).read().createOrReplaceTempView(table.name)
         else:
@@ -43,7 +53,7 @@ def publish_tables(warehouse: Warehouse) -> None:
         if warehouse.exists(tables.TYPED[kind]):
             define_staging_view(kind, *warehouse.read_typed(kind))
     if all(map(warehouse.exists, tables.FACTS.values())):
-        define_wide_view({code: warehouse.read(table) for code, table in tables.FACTS.items()})
+        define_wide_view(stored_facts(warehouse))
 
 
 def run_sql(
@@ -71,7 +81,48 @@ def run_sql(
             catalog.setCurrentDatabase(earlier)
 
 
+def search_facts(
+    warehouse: Warehouse, statement: str, text: str = DEFAULT_SEARCH, limit: int | None = None
+) -> DataFrame:
+    """A statement's stored facts of the companies whose name contains the text."""
+    companies = matching_companies(*warehouse.read_typed("sub"), text)
+    return company_view(warehouse.read(tables.FACTS[statement]), companies, limit)
+
+
 def export_result(result: DataFrame, folder: str) -> Export:
     """Write a result as CSV to a new folder, and summarise exactly the rows that were written."""
     exported = write_csv(result, folder)
     return Export(exported, count_rows(exported), describe(exported))
+
+
+def save_view(
+    warehouse: Warehouse, name: str, sql: str, namespace: str = tables.FACT_NAMESPACE
+) -> DataFrame:
+    """Create or replace a view, which stores no rows and lasts as long as the catalog does."""
+    view = _own_model(name, namespace)
+    run_sql(warehouse, f"CREATE OR REPLACE VIEW {view.name} AS {sql}", namespace)
+    return warehouse.spark.table(f"{warehouse.catalog.database(namespace)}.{view.name}")
+
+
+def save_table(
+    warehouse: Warehouse, name: str, sql: str, namespace: str = tables.FACT_NAMESPACE
+) -> DataFrame:
+    """Rebuild a table in full from a request, and offer it to later ones."""
+    table = _own_model(name, namespace)
+
+    # Without its entry, the request cannot read the very files that it is about to replace.
+    warehouse.catalog.forget(table)
+    try:
+        return warehouse.rebuild(table, run_sql(warehouse, sql, namespace))
+    finally:
+        if warehouse.exists(table):
+            warehouse.publish(table)
+
+
+def _own_model(name: str, namespace: str) -> tables.Table:
+    name = name.lower()
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+        raise RequestError(f"A name has only letters, digits and _, unlike {name!r}")
+    if any(name == table.name for table in tables.QUERYABLE):
+        raise RequestError(f"The name {name} belongs to a table that the jobs build")
+    return tables.Table(namespace.lower(), name, folder=f"{SAVED}/{name}")

@@ -38,6 +38,7 @@ def reload_quarters(warehouse: Warehouse, raw_num: DataFrame) -> list[str]:
     def replace() -> list[str]:
         accepted = accepted_rows(raw_num, COLUMN_TYPES["num"], QUARTER)
         quarters = quarters_of(accepted)
+        warehouse.recover(FIGURES)
         warehouse.replace(FIGURES, accepted, quarters)
         return quarters
 
@@ -75,8 +76,8 @@ def merge_figures(warehouse: Warehouse, raw_num: DataFrame, load_id: str) -> Dat
 
     untouched = spread_join(affected, filings, ["adsh"], "left_anti")
     warehouse.rewrite(FIGURES, untouched.unionByName(incoming), quarters)
-    log = warehouse.read(tables.FIGURE_CHANGES, changes.schema)
-    return log.where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+    log = warehouse.read_partitions(tables.FIGURE_CHANGES, {LOAD_ID: [load_id]}, changes.schema)
+    return log.drop(LOAD_ID)
 
 
 def seed_submissions(warehouse: Warehouse, sub: DataFrame) -> None:

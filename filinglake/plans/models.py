@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filinglake.operators.audits import PUBLISHED, with_outcome
 from filinglake.operators.checks import MODEL_CHECKS, Check, quality_report
 from filinglake.operators.facts import pair_with_lines, statement_facts, statement_lines
 from filinglake.operators.marts import percent_of_total, wide_mart, wide_view
 from filinglake.operators.staging import stage_figures, stage_filings, stage_lines
-from filinglake.schemas import FACT_NAMES, QUARTER, STATEMENTS
+from filinglake.schemas import FACT_NAMES, FACT_TYPES, QUARTER, STATEMENTS, ddl
 from filinglake.session import union_all
 from filinglake.sources import tables
 from filinglake.sources.warehouse import Warehouse
@@ -67,7 +68,15 @@ def rebuild_fact_tables(
     """Rebuild all three fact tables from one join and one write; returns them by statement."""
     facts = statement_facts(num, pre)
     warehouse.rebuild(tables.ALL_FACTS, facts.withColumn(tables.STATEMENT, F.col("stmt")))
-    return {code: warehouse.create(table, facts.schema) for code, table in tables.FACTS.items()}
+    for table in tables.FACTS.values():
+        warehouse.create(table, facts.schema)
+    return stored_facts(warehouse)
+
+
+def stored_facts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The three fact tables, by statement."""
+    schema = StructType.fromDDL(ddl(FACT_TYPES))
+    return {code: warehouse.read(table, schema) for code, table in tables.FACTS.items()}
 
 
 def rebuild_metrics_mart(warehouse: Warehouse, balance_sheet: DataFrame) -> DataFrame:
@@ -112,7 +121,8 @@ def publish_validated(
     judged = with_outcome(num, sub)
     verdict = F.when(F.col("outcome") == PUBLISHED, "valid").otherwise("quarantined")
     figures = warehouse.rebuild(tables.JUDGED_FIGURES, judged.withColumn("verdict", verdict))
-    warehouse.create(tables.QUARANTINED_FIGURES, judged.schema)
-    valid = warehouse.create(tables.VALID_FIGURES, judged.schema)
+    for table in (tables.QUARANTINED_FIGURES, tables.VALID_FIGURES):
+        warehouse.create(table, judged.schema)
+    valid = warehouse.read(tables.VALID_FIGURES, judged.schema)
     facts = pair_with_lines(valid, statement_lines(pre), QUARTER)
     return Publication(figures.drop("verdict"), warehouse.rebuild(tables.PUBLISHED_FACTS, facts))

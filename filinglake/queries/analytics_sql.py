@@ -222,7 +222,8 @@ LOSS_STREAKS = f"""
 
 _ANNUAL_REPORTS = f"""
     FROM ({KEY_FIGURES}) WHERE form = '10-K' AND cik IS NOT NULL AND fy IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY cik, fy ORDER BY accepted DESC NULLS LAST, adsh DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY cik, fy ORDER BY accepted DESC NULLS LAST, adsh DESC) = 1
 """
 
 INDUSTRY_BENCHMARKS = f"""

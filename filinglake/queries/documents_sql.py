@@ -6,7 +6,8 @@ JSON_EXPORT = "SELECT * FROM raw_num"
 
 JSON_RECORDS = f"""
     SELECT '{{"adsh":' || to_json(adsh) || ',"tag":' || to_json(tag) || ',"value":' || value
-           || ',"stmt":"CF","plabel":' || coalesce(to_json(plabel)::VARCHAR, 'null') || '}}' AS record
+           || ',"stmt":"CF","plabel":' || coalesce(to_json(plabel)::VARCHAR, 'null')
+           || '}}' AS record
     FROM ({FACTS}) WHERE stmt = 'CF'
 """
 
@@ -18,5 +19,6 @@ FILING_DOCUMENTS = f"""
           AND ddate IS NOT NULL AND qtrs IS NOT NULL AND uom IS NOT NULL AND value IS NOT NULL)
     SELECT adsh, cik, name, form, period, coalesce(figures, []) AS figures
     FROM ({FILINGS})
-    LEFT JOIN (SELECT adsh, list_sort(list(figure)) AS figures FROM shown GROUP BY adsh) USING (adsh)
+    LEFT JOIN (SELECT adsh, list_sort(list(figure)) AS figures FROM shown GROUP BY adsh)
+        USING (adsh)
 """

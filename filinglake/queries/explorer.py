@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import csv_record
 from filinglake.operators import explore, profiling
-from filinglake.operators.facts import pair_with_lines, statement_lines
-from filinglake.plans.explorer import export_result, run_sql
+from filinglake.plans.explorer import export_result, run_sql, save_table, save_view
 from filinglake.plans.models import rebuild_fact_tables
 from filinglake.queries import models
-from filinglake.schemas import KINDS, STATEMENTS
+from filinglake.schemas import STATEMENTS
 from filinglake.scratch import scratch_path
 from filinglake.session import run_together, union_all
 from filinglake.sources import tables
@@ -31,6 +30,15 @@ EXAMPLE_REQUEST = """
     GROUP BY s.sic, s.fy
 """
 
+EXAMPLE_VIEW = """
+    SELECT dataset_quarter, uom, count(*) AS n_figures, count(value) AS n_values
+    FROM num GROUP BY dataset_quarter, uom
+"""
+
+EXAMPLE_TABLE = """
+    SELECT tag, count(*) AS n_facts, sum(value) AS total_value FROM fact_cashflow GROUP BY tag
+"""
+
 OFFERED_TABLES = (*tables.RAW.values(), *tables.TYPED.values(), *tables.FACTS.values())
 
 
@@ -47,6 +55,16 @@ def adhoc_sql(
     return run_sql(_offer_tables(spark, data_dir), sql, namespace)
 
 
+def materialize_view(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_VIEW) -> DataFrame:
+    """Keep an analyst's SQL as a view in the catalog; the example counts figures by unit."""
+    return save_view(_offer_tables(spark, data_dir), "own_view", sql)
+
+
+def materialize_table(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_TABLE) -> DataFrame:
+    """Store the result of an analyst's SQL as a table; the example sums cash flows by tag."""
+    return save_table(_offer_tables(spark, data_dir), "own_table", sql)
+
+
 def result_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request each offered table by its unqualified name, and count the result."""
     warehouse = _offer_tables(spark, data_dir)
@@ -76,8 +94,8 @@ def company_facts(
     limit: int | None = None,
 ) -> DataFrame:
     """Facts under the name of their company."""
-    companies = explore.all_companies(*read_typed(spark, data_dir, "sub"))
-    named = _facts_of(companies, data_dir, statements)
+    num, pre, sub = read_typed(spark, data_dir, "num", "pre", "sub")
+    named = explore.facts_of_companies(num, pre, explore.all_companies(sub), statements)
     return explore.preview(named.select(*explore.COMPANY_VIEW), limit)
 
 
@@ -89,8 +107,9 @@ def company_search(
     limit: int | None = None,
 ) -> DataFrame:
     """For each search, a statement's facts of the companies whose name contains the text."""
-    companies = explore.matching_companies(*read_typed(spark, data_dir, "sub"), *searches)
-    found = _facts_of(companies, data_dir, (statement,))
+    num, pre, sub = read_typed(spark, data_dir, "num", "pre", "sub")
+    companies = explore.matching_companies(sub, *searches)
+    found = explore.facts_of_companies(num, pre, companies, [statement])
     return explore.preview(found.select("search_text", *explore.COMPANY_VIEW), limit)
 
 
@@ -132,18 +151,14 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.distinct_counts(*read_typed(spark, data_dir, "num"))
 
 
-def _facts_of(companies: DataFrame, data_dir: str, statements: tuple[str, ...]) -> DataFrame:
-    """Companies are joined to the lines first, so that only their own facts are ever formed."""
-    num, pre = read_typed(companies.sparkSession, data_dir, "num", "pre")
-    return pair_with_lines(num, explore.with_company(statement_lines(pre, statements), companies))
-
-
 def _offer_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse with fresh fact tables, whose raw and typed tables are the dataset's own."""
     warehouse = Warehouse.scratch(spark)
-    for kind in KINDS:
-        for table, name in ((tables.RAW[kind], f"raw_{kind}"), (tables.TYPED[kind], f"base_{kind}")):
-            location = Storage(spark, data_dir).qualified(table_path(data_dir, name))
+    storage = Storage(spark, data_dir)
+    for stage, offered in (("raw", tables.RAW), ("base", tables.TYPED)):
+        for kind, table in offered.items():
+            name = f"{stage}_{kind}"
+            location = storage.qualified(table_path(data_dir, name))
             warehouse.catalog.register(table, location, read_table(spark, data_dir, name).schema)
     facts = rebuild_fact_tables(warehouse, *read_typed(spark, data_dir, "num", "pre"))
     for code, rows in facts.items():

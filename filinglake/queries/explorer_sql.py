@@ -9,6 +9,16 @@ ADHOC_SQL = f"""
     WHERE stmt = 'IS' AND tag = 'Revenues' AND form = '10-K' GROUP BY sic, fy
 """
 
+MATERIALIZE_VIEW = """
+    SELECT dataset_quarter, uom, count(*) AS n_figures, count(value) AS n_values
+    FROM base_num GROUP BY ALL
+"""
+
+MATERIALIZE_TABLE = f"""
+    SELECT tag, count(*) AS n_facts, sum(value) AS total_value
+    FROM ({FACTS}) WHERE stmt = 'CF' GROUP BY tag
+"""
+
 RESULT_COUNT = " UNION ALL ".join(
     f"SELECT '{namespace}' AS schema_name, '{name}' AS table_name, count(*) AS n_rows FROM {rows}"
     for namespace, name, rows in [

@@ -4,7 +4,8 @@ from filinglake.queries.shared_sql import KEY_FIGURES
 
 COMPANY_PROFILES = f"""
     SELECT cik, adsh, [log10(assets::DOUBLE), liabilities::DOUBLE / assets::DOUBLE,
-                       revenues::DOUBLE / assets::DOUBLE, net_income::DOUBLE / assets::DOUBLE] AS point
+                       revenues::DOUBLE / assets::DOUBLE,
+                       net_income::DOUBLE / assets::DOUBLE] AS point
     FROM ({KEY_FIGURES})
     WHERE form = '10-K' AND cik IS NOT NULL AND assets > 0
       AND liabilities IS NOT NULL AND revenues IS NOT NULL AND net_income IS NOT NULL
@@ -21,3 +22,18 @@ NEAREST_PEERS = f"""
           FROM profiles a JOIN profiles b ON a.cik <> b.cik)
     QUALIFY peer_rank <= 5
 """
+
+# The reports that the loss model scores, with their true outcome.
+LATER_REPORTS = f"""
+    SELECT adsh, cik, net_income < 0 AS is_loss FROM ({KEY_FIGURES})
+    WHERE form IN ('10-K', '10-Q') AND cik IS NOT NULL AND net_income IS NOT NULL
+      AND filed >= DATE '2023-01-01'
+"""
+
+# Every company's part in the sector model.
+SECTOR_SUBSETS = """
+    SELECT cik, CASE WHEN max(sic) IS NULL THEN 'unknown' WHEN cik % 5 = 0 THEN 'holdout'
+                     ELSE 'training' END AS subset,
+           floor(max(sic) / 1000)::INTEGER AS known_sector
+    FROM base_sub WHERE cik IS NOT NULL GROUP BY cik
+"""

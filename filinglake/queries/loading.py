@@ -50,15 +50,17 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files, and count files, rows, filings and tags per quarter and table."""
     load = load_raw(Warehouse.scratch(spark), _landed_blocks(spark, data_dir))
     key = [QUARTER, "table_name"]
-    contents = union_all(_identifiers(load, kind) for kind in KINDS).groupBy(key).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("adsh").alias("n_filings"),
-        F.count_distinct("tag").alias("n_tags"),
-    )
-    table_name = F.coalesce(
-        *(F.when(F.col("file_name") == name, _table_name(kind)) for kind, name in FILE_NAMES.items())
+    contents = (
+        union_all(_identifiers(load, kind) for kind in KINDS)
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("adsh").alias("n_filings"),
+            F.count_distinct("tag").alias("n_tags"),
+        )
     )
-    files = load.log.withColumn("table_name", table_name).groupBy(key)
+    routes = (F.when(F.col("file_name") == FILE_NAMES[kind], _table_name(kind)) for kind in KINDS)
+    files = load.log.withColumn("table_name", F.coalesce(*routes)).groupBy(key)
     return files.agg(F.count("*").alias("n_files")).join(contents, key, "left").fillna(0)
 
 
@@ -70,7 +72,7 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     fetched = read_table(spark, data_dir, "quarter_archives")
     abandoned = Backfill(warehouse, fetched)
-    quarters = abandoned.start()
+    quarters = abandoned.land(abandoned.start())
     abandoned.load(quarters[:-1])
     abandoned.finish(quarters[:-1])
     abandoned.load(quarters[-1:], kinds=["num"])
@@ -181,8 +183,9 @@ def quarter_scan(
 ) -> DataFrame:
     """Store the figures in one folder per quarter, and read one quarter back."""
     warehouse, table = Warehouse.scratch(spark), tables.TYPED["num"]
-    stored = warehouse.write_partitions(table, read_table(spark, data_dir, "base_num"))
-    return warehouse.read_quarter(table, year, quarter, stored.schema)
+    num = read_table(spark, data_dir, "base_num")
+    warehouse.write_partitions(table, num)
+    return warehouse.read_quarter(table, year, quarter, num.schema)
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ FIGURE_MERGE = f"""
 
 SUBMISSION_UPSERT = f"""
     WITH usable AS (
-        SELECT adsh, try_cast(cik AS BIGINT) AS cik, name, try_cast(sic AS INTEGER) AS sic, loaded_at
+        SELECT adsh, try_cast(cik AS BIGINT) AS cik, name, try_cast(sic AS INTEGER) AS sic,
+               loaded_at
         FROM raw_sub r
         WHERE adsh IS NOT NULL AND (r.cik IS NULL OR {IS_TYPABLE["bigint"].format("r.cik")})
           AND (r.sic IS NULL OR {IS_TYPABLE["int"].format("r.sic")})),

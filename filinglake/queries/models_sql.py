@@ -43,7 +43,8 @@ FILING_TOTAL = f"SELECT * EXCLUDE (percentage_of_total) FROM ({PERCENT_OF_TOTAL}
 TOP_BALANCE_SHEET_LINES = f"""
     SELECT adsh,
            (row_number() OVER (PARTITION BY adsh
-               ORDER BY abs(value) DESC, value DESC, tag, plabel NULLS FIRST))::INTEGER AS line_rank,
+               ORDER BY abs(value) DESC, value DESC, tag, plabel NULLS FIRST))::INTEGER
+               AS line_rank,
            tag, plabel, value, percentage_of_total
     FROM ({PERCENT_OF_TOTAL}) QUALIFY line_rank <= 5
 """
@@ -60,7 +61,8 @@ STATEMENTS_WIDE = f"""
 WIDE_FANOUT_AUDIT = f"""
     SELECT *, wide_rows / nullif(sum(wide_rows) OVER (), 0) AS share_of_mart FROM (
         SELECT adsh, count(*) FILTER (stmt = 'BS') AS n_balance_sheet,
-               count(*) FILTER (stmt = 'IS') AS n_income, count(*) FILTER (stmt = 'CF') AS n_cashflow,
+               count(*) FILTER (stmt = 'IS') AS n_income,
+               count(*) FILTER (stmt = 'CF') AS n_cashflow,
                n_balance_sheet * greatest(n_income, 1) * greatest(n_cashflow, 1) AS wide_rows
         FROM ({FACTS}) GROUP BY adsh)
 """

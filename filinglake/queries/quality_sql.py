@@ -55,7 +55,8 @@ QUALITY_REPORT = f"""
         SELECT d.table_name, 'adsh', 'unique', count(value)
         FROM unnest(['stg_num', 'stg_sub', 'fact_balance_sheet']) d(table_name)
         LEFT JOIN ({CHECK_UNIQUE}) USING (table_name) GROUP BY d.table_name
-        UNION ALL SELECT 'stg_num', 'qtrs', 'accepted_values', count(*) FROM ({CHECK_ACCEPTED_VALUES})
+        UNION ALL SELECT 'stg_num', 'qtrs', 'accepted_values', count(*)
+            FROM ({CHECK_ACCEPTED_VALUES})
         UNION ALL SELECT 'stg_num', 'adsh', 'references', count(*) FROM ({CHECK_REFERENCES})
         UNION ALL SELECT 'stg_sub', 'sic', 'column_exists', 0)
     SELECT *, CASE WHEN failures = 0 THEN 'pass'

@@ -80,7 +80,14 @@ REQUIRED_COLUMNS = {
 # The statement codes that have a fact table.
 FACT_NAMES = {"BS": "fact_balance_sheet", "IS": "fact_income_statement", "CF": "fact_cashflow"}
 STATEMENTS = tuple(FACT_NAMES)
-FACT_COLUMNS = ("adsh", "tag", "value", "stmt", "plabel")
+FACT_TYPES = {
+    "adsh": "string",
+    "tag": "string",
+    "value": AMOUNT,
+    "stmt": "string",
+    "plabel": "string",
+}
+FACT_COLUMNS = tuple(FACT_TYPES)
 
 # What tells one figure from another.
 FIGURE_KEY = ("adsh", "tag", "version", "ddate", "qtrs", "uom", "segments", "coreg")

@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filinglake.sizing import fits_broadcast
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,8 +31,9 @@ def _single_machine_folder() -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/filinglake/{label}-{uuid.uuid4().hex}"
+    """An unused path in the application's own part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/filinglake/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,3 +46,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def with_true_size(selection: DataFrame) -> DataFrame:
+    """Store a selection from a large table, which Spark would take to be as large as that table.
+
+    If it then turns out small, joins broadcast it, and their other side is never shuffled.
+    """
+    return selection if fits_broadcast(selection) else materialize(selection, "selection")

@@ -9,6 +9,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,13 +66,19 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
-def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as an inline table, whose size Spark knows and which needs no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table with the given columns."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(struct).alias("row")).select("row.*")
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack DataFrames by column name. With ``fill_missing``, an absent column is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), frames)

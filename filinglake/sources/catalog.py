@@ -12,7 +12,7 @@ from filinglake.sources.tables import NAMESPACES, Table
 
 
 class Catalog:
-    """The warehouse's part of the session catalog. It adds entries and never drops any."""
+    """The warehouse's part of the session catalog. It changes entries, and never their files."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         if not re.fullmatch(r"[a-z0-9_]*", prefix):
@@ -53,6 +53,14 @@ class Catalog:
         if partition_by:
             self._spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
+    def forget(self, table: Table) -> None:
+        """Take an external table's entry out of the catalog, which leaves its files in place."""
+        name, catalog = f"{self.database(table.namespace)}.{table.name}", self._spark.catalog
+        if catalog.tableExists(name):
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists, and is not one of the warehouse's tables")
+            self._spark.sql(f"DROP TABLE {name}")
+
 
 def _column_list(fields: Sequence[StructField]) -> str:
     return ddl({field.name: field.dataType.simpleString() for field in fields})

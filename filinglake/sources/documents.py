@@ -8,10 +8,11 @@ which keeps unknown keys and exact decimals and needs no pass to infer a schema.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.parsing import parse_date
+from filinglake.functions.parsing import parse
 from filinglake.functions.variants import amount_at, array_at, integer_at, is_object, string_at
 from filinglake.schemas import QUARTER, STATEMENTS
 from filinglake.session import session_settings
+from filinglake.sizing import across_idle_cores
 
 # JSON allows a key to be repeated within an object, and the last one wins.
 PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -27,8 +28,9 @@ def split_documents(files: DataFrame) -> DataFrame:
     # The parser stops after the first value. Parsing the text as one element of an array that
     # must end with a mark proves that nothing follows that value.
     enclosed = F.concat(F.lit("["), F.col("content").cast("string"), F.lit(f',"{END_MARK}"]'))
+    parts = F.try_parse_json(enclosed).try_cast("array<variant>")
     with session_settings(files.sparkSession, PARSER_SETTINGS):
-        parsed = files.withColumn("_parts", F.try_parse_json(enclosed).try_cast("array<variant>"))
+        parsed = across_idle_cores(files).withColumn("_parts", parts)
     is_whole = (F.size("_parts") == 2) & (F.get("_parts", 1).try_cast("string") == END_MARK)
     value = F.when(is_whole, F.get("_parts", 0))
     elements = F.coalesce(value.try_cast("array<variant>"), F.array(value))
@@ -90,7 +92,7 @@ def document_facts(documents: DataFrame) -> DataFrame:
             "stmt",
             string_at(figure, "tag").alias("tag"),
             string_at(figure, "plabel").alias("plabel"),
-            parse_date(string_at(figure, "ddate")).alias("ddate"),
+            parse(string_at(figure, "ddate"), "date").alias("ddate"),
             integer_at(figure, "qtrs", "int").alias("qtrs"),
             string_at(figure, "uom").alias("uom"),
             amount_at(figure, "value").alias("value"),

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from filinglake.operators.skew import spread_join
 from filinglake.schemas import FILE_NAMES, QUARTER
 from filinglake.scratch import materialize
-from filinglake.sources.delimited import FILE_COLUMNS
+from filinglake.sizing import MIB
+from filinglake.sources.delimited import FILE_COLUMNS, file_blocks
 
 DATA_FILE_GLOB = "{" + ",".join(FILE_NAMES.values()) + "}"
 
+# Text files up to this size are read in one piece; larger ones are split among tasks.
+WHOLE_FILE_BYTES = 32 * MIB
+
 # By default a file stream ignores files that are a week older than the newest it has seen.
 FILE_STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -41,32 +45,38 @@ def watch_data_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream with one row per newly landed data file, each of at most 2 GiB."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(pathGlobFilter=DATA_FILE_GLOB, **FILE_STREAM_OPTIONS)
-    return _as_file_table(reader.load(folder))
+    return _with_file_columns(reader.load(folder), F.col("content"))
 
 
 def read_text_blocks(
-    spark: SparkSession, folder: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The data files of a folder as blocks of one line, for files of any size.
+    """The data files of a folder as blocks, for files of any size.
 
-    Large files are split among tasks, so a first pass finds each file's header, and line numbers
-    are unknown. With ``columns``, fields are bound by position and the headers are only skipped.
+    With ``columns``, fields are bound by position and the files' own headers are only skipped.
     """
+    files = _read_whole(spark, folder, DATA_FILE_GLOB)
+    blocks = file_blocks(files.where(F.col("length") <= whole_file_bytes))
+    if not files.where(F.col("length") > whole_file_bytes).isEmpty():
+        blocks = blocks.unionByName(_read_lines(spark, folder, larger_than=whole_file_bytes))
+    return blocks if columns is None else blocks.withColumn("header", F.lit("\t".join(columns)))
+
+
+def _read_lines(spark: SparkSession, folder: str, larger_than: int) -> DataFrame:
+    """Blocks of one line each. A first pass finds the headers, and line numbers stay unknown."""
     text = spark.read.text(
         folder, lineSep="\n", pathGlobFilter=DATA_FILE_GLOB, recursiveFileLookup=True
     )
-    path = F.col("_metadata.file_path")
-    lines = text.where(_release(path) != "").select(
-        path.alias("path"),
-        _release(path).alias(QUARTER),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        "value",
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    lines = (
+        _with_file_columns(text, split_start, F.col("value"))
+        .where(F.col("length") > larger_than)
+        .withColumn("line_id", F.monotonically_increasing_id())
     )
-    own_header = F.regexp_replace(F.make_valid_utf8(F.min_by("value", "line_id")), r"\r\z", "")
-    header = own_header if columns is None else F.lit("\t".join(columns))
+    header = F.regexp_replace(F.make_valid_utf8(F.min_by("value", "line_id")), r"\r\z", "")
     first_lines = (
         lines.where(F.col("split_start") == 0)
         .groupBy("path")
@@ -84,19 +94,17 @@ def read_text_blocks(
 
 def _read_whole(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(pathGlobFilter=glob, recursiveFileLookup=True)
-    return _as_file_table(reader.load(folder))
+    return _with_file_columns(reader.load(folder), F.col("content"))
 
 
-def _as_file_table(files: DataFrame) -> DataFrame:
-    path = F.col("path")
-    return files.where(_release(path) != "").select(
-        path,
-        _release(path).alias(QUARTER),
+def _with_file_columns(scan: DataFrame, *own: Column) -> DataFrame:
+    """These come from file metadata, so a filter on release or length skips whole files unread."""
+    path = F.col("_metadata.file_path")
+    return scan.select(
+        path.alias("path"),
+        F.regexp_extract(path, r".*([0-9]{4}q[1-4])", 1).alias(QUARTER),
         F.substring_index(path, "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        "content",
-    )
-
-
-def _release(path: Column) -> Column:
-    return F.regexp_extract(path, r".*([0-9]{4}q[1-4])", 1)
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_size").alias("length"),
+        *own,
+    ).where(F.col(QUARTER) != "")

@@ -1,57 +1,73 @@
-"""Upserts on plain Parquet, at a cost that follows the change and not the table.
+"""Upserts on plain Parquet, which write as much as has changed and not the whole table.
 
 A keyed table is a snapshot followed by numbered sets of changes. The rows that a set holds for a
-key replace all earlier rows of that key. A folder counts only once it has its marker, so a stopped
-write changes nothing. From time to time the changes are folded into a new snapshot.
+key replace all earlier rows of that key. A folder counts only once it is marked with its number,
+so a stopped write changes nothing. From time to time the changes are folded into a new snapshot.
+Folders are reused when they are long out of date, so a table never takes up ever more room.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.operators.skew import spread_join
-from filinglake.session import local_rows, union_all
+from filinglake.operators.skew import prefilter, spread_join
+from filinglake.session import no_rows, union_all
 from filinglake.sources.tables import KeyedTable
 from filinglake.sources.warehouse import Warehouse
 
 CHANGES_PER_SNAPSHOT = 16
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# The snapshot before the latest is kept with its changes, since a repeated batch starts from it.
+SNAPSHOTS_KEPT = 2
+
+
+@dataclass(frozen=True, order=True)
+class _Revision:
+    number: int
+    is_snapshot: bool
+    folder: str
 
 
 class Revisions:
     """Reads and changes one keyed table. Keys are never null; a key may have many rows."""
 
-    def __init__(self, warehouse: Warehouse, table: KeyedTable):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: KeyedTable,
+        changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
+    ):
         self._spark = warehouse.spark
         self._storage = warehouse.storage
         self._path = warehouse.path(table)
         self._keys = list(table.keys)
         self._columns = table.columns
+        self._changes_per_snapshot = changes_per_snapshot
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that stood before a revision. At first there are none."""
-        snapshot, changes = self._live(before)
-        if snapshot is None:
-            base = local_rows(self._spark, [], self._columns)
-        else:
-            base = self._read(_SNAPSHOT, snapshot).drop("_removed")
-        if not changes:
-            return base
-        changed = union_all(
-            self._read(_CHANGES, number).withColumn("_revision", F.lit(number))
-            for number in changes
-        )
-        latest = changed.groupBy(self._keys).agg(F.max("_revision").alias("_latest"))
-        every_row = base.unionByName(changed, allowMissingColumns=True)
-        return (
-            spread_join(every_row, latest, self._keys, "left")
-            .where(F.col("_revision").eqNullSafe(F.col("_latest")) & F.col("_removed").isNull())
-            .select(base.columns)
-        )
+    def read(self, before: int | None = None, needed: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that stood before a revision. At first there are none.
+
+        With ``needed``, a DataFrame of key columns, rows that match none of it may be left out.
+        """
+        live = self._live(before)
+        parts = {revision: self._rows(revision.folder) for revision in live}
+        if needed is not None:
+            parts = {revision: prefilter(rows, needed) for revision, rows in parts.items()}
+        if len(live) < 2:
+            return _present(parts[live[0]]) if live else no_rows(self._spark, self._columns)
+
+        def stacked(revisions: list[_Revision]) -> DataFrame:
+            return union_all(parts[r].withColumn("_revision", F.lit(r.number)) for r in revisions)
+
+        latest = stacked(live[1:]).groupBy(self._keys).agg(F.max("_revision").alias("_latest"))
+        is_current = F.col("_latest").isNull() | (F.col("_revision") == F.col("_latest"))
+        current = spread_join(stacked(live), latest, self._keys, "left").where(is_current)
+        return _present(current.select(parts[live[0]].columns))
 
     def reset(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        return self._write(_SNAPSHOT, self._next_number(), rows)
+        return self._write(rows, self._next_number(), is_snapshot=True)
 
     def upsert(
         self, rows: DataFrame, replacing: DataFrame | None = None, revision: int | None = None
@@ -65,39 +81,48 @@ class Revisions:
         if replacing is not None:
             removed = replacing.select(*self._keys, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removed, allowMissingColumns=True)
-        stored = self._write(_CHANGES, number, rows)
-        _, changes = self._live()
-        if len(changes) >= CHANGES_PER_SNAPSHOT:
-            self._write(_SNAPSHOT, number, self.read())
+        stored = self._write(rows, number, is_snapshot=False)
+        if sum(not live.is_snapshot for live in self._live()) >= self._changes_per_snapshot:
+            self._write(self.read(), number, is_snapshot=True)
         return stored
 
-    def _live(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The numbers of the latest finished snapshot and of the finished changes after it."""
-        names = (name.split("-") for name in self._storage.subfolders(self._path))
-        changes = []
-        for number, kind in sorted(((int(number), kind) for number, kind in names), reverse=True):
-            is_wanted = before is None or number < before
-            if is_wanted and self._storage.exists(self._marker(kind, number)):
-                if kind == _SNAPSHOT:
-                    return number, changes
-                changes.append(number)
-        return None, changes
+    def _finished(self) -> list[_Revision]:
+        """Every folder that was written to its end, oldest first."""
+        return sorted(
+            _Revision(int(number), folder.startswith("snapshot"), folder)
+            for folder in self._storage.subfolders(self._path)
+            if (number := self._storage.read_marker(self._marker(folder)))
+        )
 
-    def _next_number(self) -> int:
-        snapshot, changes = self._live()
-        return max([-1 if snapshot is None else snapshot, *changes]) + 1
+    def _live(self, before: int | None = None) -> list[_Revision]:
+        """The latest snapshot, if there is one, and the changes after it."""
+        found = [r for r in self._finished() if before is None or r.number < before]
+        return found[max((i for i, r in enumerate(found) if r.is_snapshot), default=0) :]
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self._path}/{number:010d}-{kind}"
+    def _next_number(self) -> int:
+        return max((revision.number + 1 for revision in self._finished()), default=0)
 
-    def _marker(self, kind: str, number: int) -> str:
-        return f"{self._folder(kind, number)}/_FINISHED"
+    def _marker(self, folder: str) -> str:
+        return f"{self._path}/{folder}/_REVISION"
 
-    def _read(self, kind: str, number: int) -> DataFrame:
+    def _rows(self, folder: str) -> DataFrame:
         reader = self._spark.read.schema(f"{self._columns}, _removed boolean")
-        return reader.parquet(self._folder(kind, number))
+        return reader.parquet(f"{self._path}/{folder}")
+
+    def _write(self, rows: DataFrame, number: int, is_snapshot: bool) -> DataFrame:
+        """Use the folder that has this number already, or else a free one, or else the oldest."""
+        kind, each = ("snapshot", 1) if is_snapshot else ("changes", self._changes_per_snapshot)
+        held = {revision.folder: revision.number for revision in self._finished()}
+        folder = min(
+            (f"{kind}-{slot}" for slot in range(SNAPSHOTS_KEPT * each)),
+            key=lambda name: (held.get(name) != number, held.get(name, -1)),
+        )
+        if folder in held:
+            self._storage.write_marker(self._marker(folder))
+        rows.write.mode("overwrite").parquet(f"{self._path}/{folder}")
+        self._storage.write_marker(self._marker(folder), str(number))
+        return _present(self._rows(folder))
+
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(self._folder(kind, number))
-        self._storage.write_marker(self._marker(kind, number))
-        return self._read(kind, number).where(F.col("_removed").isNull()).drop("_removed")
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_removed").isNull()).drop("_removed")

@@ -28,8 +28,10 @@ class Storage:
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return sorted(filter(_is_visible, names))
 
-    def any_file(self, folder: str) -> str | None:
-        """The path of one visible file in a folder, found without listing all of it."""
+    def any_entry(self, folder: str) -> str | None:
+        """The path of something visible in a folder, if any, found without listing all of it."""
+        if not self.exists(folder):
+            return None
         entries = self._files.listStatusIterator(self._path(folder))
         while entries.hasNext():
             name = entries.next().getPath().getName()

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from filinglake.schemas import AMOUNT, FACT_NAMES, KINDS, QUARTER, TOTAL
+from filinglake.schemas import FACT_NAMES, FACT_TYPES, KINDS, QUARTER, TOTAL, ddl
 
 RAW_NAMESPACE = "raw_staging"
 FACT_NAMESPACE = "fact_table_staging"
@@ -17,12 +17,16 @@ STATEMENT = "statement"
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files, named after the table unless ``folder`` says otherwise."""
+    """A folder of Parquet files, named after the table unless ``folder`` says otherwise.
+
+    The files of a table that ``is_evolving`` differ in their columns, as the delivered ones do.
+    """
 
     namespace: str
     name: str
     partition_by: tuple[str, ...] = ()
     folder: str | None = None
+    is_evolving: bool = False
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -38,8 +42,13 @@ LANDING = Table(RAW_NAMESPACE, "landing", (QUARTER, "file_name"))
 UNUSABLE_ARCHIVES = Table(RAW_NAMESPACE, "unusable_archives", (QUARTER,))
 LOAD_LOG = Table(RAW_NAMESPACE, "load_log", (QUARTER, LOAD_ID))
 BACKFILL_PROGRESS = Table(RAW_NAMESPACE, "backfill_progress")
-RAW = {kind: Table(RAW_NAMESPACE, f"raw_{kind}", (QUARTER, LOAD_ID)) for kind in KINDS}
-REJECTED = {kind: Table(RAW_NAMESPACE, f"rejected_{kind}", (QUARTER,)) for kind in KINDS}
+RAW = {
+    kind: Table(RAW_NAMESPACE, f"raw_{kind}", (QUARTER, LOAD_ID), is_evolving=True)
+    for kind in KINDS
+}
+REJECTED = {
+    kind: Table(RAW_NAMESPACE, f"rejected_{kind}", (QUARTER,), is_evolving=True) for kind in KINDS
+}
 TYPED = {kind: Table(FACT_NAMESPACE, kind, (QUARTER,)) for kind in KINDS}
 
 # JSON filings
@@ -76,7 +85,6 @@ LOSS_PREDICTIONS = Table(FACT_NAMESPACE, "loss_predictions")
 LOSS_MODEL_REPORT = Table(FACT_NAMESPACE, "loss_model_report")
 
 # Corrections and refreshes
-_FACT_COLUMNS = f"adsh string, tag string, value {AMOUNT}, stmt string, plabel string"
 FIGURE_CHANGES = Table(FACT_NAMESPACE, "figure_changes", (LOAD_ID,))
 UNUSABLE_SUBMISSIONS = Table(RAW_NAMESPACE, "unusable_submissions", (LOAD_ID,))
 UNMERGED_FIGURES = Table(RAW_NAMESPACE, "unmerged_figures", (LOAD_ID,))
@@ -87,13 +95,13 @@ SUBMISSIONS = KeyedTable(
     columns="adsh string, cik bigint, name string, sic int, action string",
 )
 REFRESHED_BALANCE_SHEET = KeyedTable(
-    FACT_NAMESPACE, "refreshed_balance_sheet", keys=("adsh",), columns=_FACT_COLUMNS
+    FACT_NAMESPACE, "refreshed_balance_sheet", keys=("adsh",), columns=ddl(FACT_TYPES)
 )
 REFRESHED_METRICS = KeyedTable(
     FACT_NAMESPACE,
     "refreshed_metrics",
     keys=("adsh",),
-    columns=f"{_FACT_COLUMNS}, total_value {TOTAL}, percentage_of_total double",
+    columns=f"{ddl(FACT_TYPES)}, total_value {TOTAL}, percentage_of_total double",
 )
 
 # Streams

@@ -5,9 +5,10 @@ Every write can be repeated, so the answer to any failure is to run the job agai
 """
 
 import json
+import re
 import uuid
-from collections.abc import Collection
-from urllib.parse import unquote
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from filinglake.functions.periods import quarter_label
 from filinglake.schemas import COLUMN_TYPES, QUARTER, ddl
-from filinglake.sources.catalog import Catalog
 from filinglake.scratch import scratch_path
+from filinglake.session import no_rows, run_together
+from filinglake.sources.catalog import Catalog
 from filinglake.sources.storage import Storage
-from filinglake.sources.tables import TYPED, Table
+from filinglake.sources.tables import LOAD_ID, TYPED, Table
 
 # A thousand years of releases. More distinct values mean that the column holds something else.
 MAX_QUARTERS = 4_000
 
+# The characters that Spark writes as %XX in the name of a partition's folder.
+ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
+
+# For some partition columns, the values that are wanted.
+Selection = Mapping[str, Collection[str]]
+
 
 def quarters_of(rows: DataFrame) -> list[str]:
     """The releases that occur in the rows, in order."""
@@ -36,7 +44,7 @@ class Warehouse:
     """Reads and writes the tables of :mod:`filinglake.sources.tables`.
 
     ``catalog_prefix`` goes before the names of its databases, so that several warehouses can
-    share a catalog. Methods that write return the stored rows, read back from the table.
+    share a catalog. What a write returns is read back from the files that it stored.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
@@ -56,50 +64,59 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been written."""
-        return self.storage.exists(self.path(table))
+        return self.storage.any_entry(self.path(table)) is not None
 
     def read(self, table: Table, schema: StructType | None = None) -> DataFrame:
         """A table's rows. Without ``schema`` it has every column that any load gave it."""
-        path = self.path(table)
-        schema = schema or self.spark.read.parquet(path, mergeSchema=True).schema
-        fields = [field for field in schema if field.name not in table.partition_by]
-        fields += [StructField(name, StringType()) for name in table.partition_by]
-        return self.spark.read.schema(StructType(fields)).parquet(path)
+        return self._read(table, [self.path(table)], schema)
 
-    def read_typed(self, *kinds: str) -> list[DataFrame]:
-        """The typed tables of the given kinds, such as ``"num"`` and ``"pre"``, in that order."""
-        return [self.read(TYPED[kind], StructType.fromDDL(ddl(COLUMN_TYPES[kind]))) for kind in kinds]
+    def read_partitions(
+        self, table: Table, selection: Selection, schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        if folders := self._folders(table, selection):
+            return self._read(table, folders, schema)
+        return no_rows(self.spark, _stored_schema(table, schema or self.read(table).schema))
 
     def read_quarter(
         self, table: Table, year: int, quarter: int, schema: StructType | None = None
     ) -> DataFrame:
-        """One release of a table that is stored by quarter. No other release's rows are read."""
-        return self.read(table, schema).where(F.col(QUARTER) == quarter_label(year, quarter))
+        """One release of a table that is stored by quarter."""
+        return self.read_partitions(table, {QUARTER: [quarter_label(year, quarter)]}, schema)
+
+    def read_typed(self, *kinds: str) -> list[DataFrame]:
+        """The typed tables of the given kinds, such as ``"num"`` and ``"pre"``, in that order."""
+        schemas = {kind: StructType.fromDDL(ddl(COLUMN_TYPES[kind])) for kind in kinds}
+        return [self.read(TYPED[kind], schemas[kind]) for kind in kinds]
 
     def publish(self, table: Table, schema: StructType | None = None) -> None:
         """Create the table in the catalog if it is absent, and bring its entry up to date."""
         schema = schema or self.read(table).schema
         self.catalog.register(table, self.path(table), schema, table.partition_by)
 
-    def create(self, table: Table, schema: StructType) -> DataFrame:
-        """The table's rows; if nothing was ever written to it, it is first created empty."""
-        path = self.path(table)
-        if not (self.storage.subfolders(path) if table.partition_by else self.exists(table)):
+    def create(self, table: Table, schema: StructType) -> None:
+        """Create a table empty, unless it has been written."""
+        if not self.exists(table):
             placeholder = "".join(f"/{column}=none" for column in table.partition_by)
-            self._write_no_rows(table, schema, path + placeholder)
-        return self.read(table, schema)
+            self._empty_folder(table, schema, self.path(table) + placeholder)
 
     def rebuild(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all of a table."""
-        return self._overwrite(table, rows, "static")
+        self._overwrite(table, rows, "static")
+        return self.read(table, rows.schema)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. Unlike every other write, this adds them again if repeated."""
         rows.write.mode("append").partitionBy(*table.partition_by).parquet(self.path(table))
 
-    def write_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
+    def write_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace just those innermost partitions for which there are rows."""
-        return self._overwrite(table, rows, "dynamic")
+        self._overwrite(table, rows, "dynamic")
+
+    def add_load(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
+        """Add rows under the id of their load, so that adding them again overwrites them."""
+        self.write_partitions(table, rows.withColumn(LOAD_ID, F.lit(load_id)))
+        return self.read_partitions(table, {LOAD_ID: [load_id]}, rows.schema)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """Replace the given outermost partitions, usually quarters, and keep the others.
@@ -108,21 +125,20 @@ class Warehouse:
         would leave it as it was, so one earlier file of each folder is watched: where that file
         survives, the folder is stale.
         """
-        watched = {
-            folder: self.storage.any_file(folder) for folder in self._folders(table, partitions)
-        }
+        selection = {table.partition_by[0]: partitions}
+        watched = {path: self.storage.any_entry(path) for path in self._folders(table, selection)}
         self.write_partitions(table, rows)
-        for folder, file in watched.items():
-            if file and self.storage.exists(file):
-                self._write_no_rows(table, rows.schema, folder)
-        return self.read(table, rows.schema).where(F.col(table.partition_by[0]).isin(*partitions))
+        stale = [path for path, file in watched.items() if file and self.storage.exists(file)]
+        empty = partial(self._empty_folder, table, rows.schema)
+        run_together(self.spark, (partial(empty, path) for path in stale))
+        return self.read_partitions(table, selection, rows.schema)
 
     def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
         """Like :meth:`replace`, for rows that are computed from the partitions they replace.
 
         A stop between dropping a partition and moving in its successor would lose rows that exist
-        nowhere else, so they are stored aside first. Call :meth:`recover` before reading the
-        table for a rewrite.
+        nowhere else, so they are stored aside first. Call :meth:`recover` before any later
+        change to the table.
         """
         rows.write.mode("overwrite").parquet(f"{self._pending(table)}/rows")
         self.storage.write_marker(f"{self._pending(table)}/todo", json.dumps(sorted(partitions)))
@@ -139,27 +155,40 @@ class Warehouse:
     def _pending(self, table: Table) -> str:
         return f"{self.root}/_pending/{table.namespace}.{table.name}"
 
-    def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
+    def _read(self, table: Table, folders: list[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.options(basePath=self.path(table), mergeSchema=table.is_evolving)
+        schema = schema or reader.parquet(*folders).schema
+        return reader.schema(_stored_schema(table, schema)).parquet(*folders)
+
+    def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
-        return self.create(table, rows.schema)
-
-    def _folders(self, table: Table, partitions: Collection[str]) -> list[str]:
-        """The innermost folders under the given outermost partitions."""
-        path = self.path(table)
-        folders = [
-            f"{path}/{name}"
-            for name in self.storage.subfolders(path)
-            if unquote(name.partition("=")[2]) in partitions
-        ]
-        for _ in table.partition_by[1:]:
-            folders = [f"{f}/{name}" for f in folders for name in self.storage.subfolders(f)]
+        self.create(table, rows.schema)
+
+    def _folders(self, table: Table, selection: Selection) -> list[str]:
+        """The innermost folders that exist of the selected partitions."""
+
+        def children(folder: str, column: str) -> list[str]:
+            if column not in selection:
+                return [f"{folder}/{name}" for name in self.storage.subfolders(folder)]
+            wanted = sorted({f"{folder}/{column}={_escaped(value)}" for value in selection[column]})
+            return list(filter(self.storage.exists, wanted))
+
+        folders = [self.path(table)]
+        for column in table.partition_by:
+            folders = [child for folder in folders for child in children(folder, column)]
         return folders
 
-    def _write_no_rows(self, table: Table, schema: StructType, folder: str) -> None:
-        columns = [
-            F.lit(None).cast(field.dataType).alias(field.name)
-            for field in schema
-            if field.name not in table.partition_by
-        ]
-        self.spark.range(0).select(columns).write.mode("overwrite").parquet(folder)
+    def _empty_folder(self, table: Table, schema: StructType, folder: str) -> None:
+        nothing = no_rows(self.spark, schema).drop(*table.partition_by)
+        nothing.write.mode("overwrite").parquet(folder)
+
+
+def _stored_schema(table: Table, schema: StructType) -> StructType:
+    """Partition columns come last, and are text whatever their values look like."""
+    fields = [field for field in schema if field.name not in table.partition_by]
+    return StructType(fields + [StructField(name, StringType()) for name in table.partition_by])
+
+
+def _escaped(value: str) -> str:
+    return ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", value)

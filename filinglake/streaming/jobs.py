@@ -16,12 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.analytics.filings import latest_filings
 from filinglake.functions.figures import all_present, has_bad_qtrs, has_null_key
-from filinglake.functions.parsing import parse_int
+from filinglake.functions.parsing import parse
 from filinglake.functions.periods import utc_day, utc_hour
 from filinglake.operators.casting import is_accepted
-from filinglake.operators.facts import pair_with_lines, statement_lines, statement_totals
+from filinglake.operators.facts import (
+    pair_with_lines,
+    statement_lines,
+    statement_totals,
+    sum_totals,
+)
 from filinglake.plans.loading import append_raw
-from filinglake.schemas import COLUMN_TYPES, QUARTER, TOTAL
+from filinglake.schemas import COLUMN_TYPES, QUARTER
 from filinglake.session import session_settings
 from filinglake.sources import tables
 from filinglake.sources.delimited import file_blocks
@@ -50,8 +55,8 @@ def append_facts(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         facts = pair_with_lines(batch, statement_lines(pre), QUARTER)
-        placed = {tables.STATEMENT: F.col("stmt"), tables.LOAD_ID: F.lit(_load_id(batch_id))}
-        warehouse.write_partitions(tables.ALL_LIVE_FACTS, facts.withColumns(placed))
+        routed = facts.withColumn(tables.STATEMENT, F.col("stmt"))
+        warehouse.add_load(tables.ALL_LIVE_FACTS, routed, _load_id(batch_id))
         for table in tables.LIVE_FACTS.values():
             warehouse.create(table, facts.schema)
 
@@ -67,17 +72,10 @@ def update_filing_totals(
     batch is reduced to subtotals, which are added to the totals as they stood before that batch.
     """
     totals = Revisions(warehouse, tables.FILING_TOTALS)
-    key = list(tables.FILING_TOTALS.keys)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        added, earlier = statement_totals(batch, pre), totals.read(before=batch_id)
-        summed = added.join(earlier, key, "left").select(
-            *key,
-            (added.n_facts + F.zeroifnull(earlier.n_facts)).alias("n_facts"),
-            (added.total_value + F.zeroifnull(earlier.total_value)).cast(TOTAL).alias("total_value"),
-            F.greatest(added.last_quarter, earlier.last_quarter).alias("last_quarter"),
-        )
-        totals.upsert(summed, revision=batch_id)
+        earlier = totals.read(before=batch_id, needed=batch.select("adsh"))
+        totals.upsert(sum_totals(statement_totals(batch, pre), earlier), revision=batch_id)
 
     return _start(warehouse, tables.FILING_TOTALS.name, num, add, interval)
 
@@ -118,7 +116,7 @@ def monitor_rejects(
             F.count("*").alias("n_rows"),
             F.count_if(~accepted).alias("n_rejected"),
             F.count_if(accepted & has_null_key()).alias("n_null_key"),
-            F.count_if(accepted & has_bad_qtrs(parse_int(F.col("qtrs")))).alias("n_bad_qtrs"),
+            F.count_if(accepted & has_bad_qtrs(parse(F.col("qtrs"), "int"))).alias("n_bad_qtrs"),
         )
     )
     return _upsert(warehouse, tables.HOURLY_REJECTS, counts, interval)

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from filinglake.operators.skew import SMALL_INPUT_SETTING
 from filinglake.session import build_session, session_settings
+from filinglake.sizing import SMALL_INPUT_SETTING
 from filinglake.sources.warehouse import Warehouse
 from tests.builders import write_dataset
 from tests.hostile_data import hostile_tables
