@@ -2,12 +2,14 @@
 
 import io
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.schemas import AMOUNT
@@ -58,14 +60,52 @@ def zip_bytes(members: Mapping[str, bytes], compression: int = zipfile.ZIP_DEFLA
 def release_files(adsh: str, assets: str = "100") -> dict[str, bytes]:
     """The four files of a release with one made-up filing that has one balance-sheet figure."""
     return {
-        "num.txt": f"adsh\ttag\tddate\tqtrs\tvalue\n{adsh}\tAssets\t20231231\t0\t{assets}\n".encode(),
+        "num.txt": f"adsh\ttag\tddate\tvalue\n{adsh}\tAssets\t20231231\t{assets}\n".encode(),
         "pre.txt": f"adsh\tstmt\ttag\tplabel\n{adsh}\tBS\tAssets\tTotal assets\n".encode(),
         "sub.txt": f"adsh\tcik\tname\tsic\n{adsh}\t1\tCrabapple Co\t1000\n".encode(),
         "tag.txt": b"tag\tversion\nAssets\tgaap/2023\n",
     }
 
 
+def archives(spark: SparkSession, *releases: tuple[str, Mapping[str, bytes]]) -> DataFrame:
+    """One archive for each pair of a quarter and its members."""
+    rows = [
+        (f"archives/{number}/{quarter}.zip", quarter, zip_bytes(members))
+        for number, (quarter, members) in enumerate(releases)
+    ]
+    return table(spark, "quarter_archives", "path dataset_quarter content", *rows)
+
+
+def write_files(folder: Path, files: Mapping[str, bytes]) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+
+
+class Stop(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_at(stored: Table) -> Iterator[None]:
+    """Run a job, and stop it when it is about to write the given table."""
+    original = Warehouse._overwrite
+
+    def overwrite(warehouse: Warehouse, target: Table, *arguments) -> None:
+        if target == stored:
+            raise Stop
+        original(warehouse, target, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Warehouse, "_overwrite", overwrite)
+        yield
+
+
+def local_folder(warehouse: Warehouse, stored: Table) -> Path:
+    return Path(warehouse.path(stored).removeprefix("file:"))
+
+
 def data_files(warehouse: Warehouse, stored: Table) -> set[str]:
     """The Parquet files of a table, relative to its folder. A rewrite gives them new names."""
-    folder = Path(warehouse.path(stored).removeprefix("file:"))
+    folder = local_folder(warehouse, stored)
     return {str(file.relative_to(folder)) for file in folder.rglob("*.parquet")}

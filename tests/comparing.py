@@ -1,7 +1,9 @@
 """Comparing results as multisets of rows: exactly, except that doubles may differ by rounding."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -24,6 +26,13 @@ def run_reference_sql(sql: str, data_dir: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows of a result as tuples, in an order that depends on their values alone."""
     if isinstance(result, DataFrame):

@@ -291,8 +291,8 @@ def _json_files(chance: random.Random) -> list[dict]:
     ]
     precise = '{"statements": [{"stmt": "BS", "figures": [{"value": 98765432109876543.2101}, 3]}]}'
     texts += [precise, "{}", ' \n{"adsh": "first", "adsh": "last"}\n']
-    texts += ["", " ", "null", "7", '"text"', "<html>", "[{}, 1]", "[{}, null]", "[[{}]]", "{'a': 1}"]
-    texts += [texts[-20][:-2], "{} x", "{}{}", "{},{}", "{}]", '{"cik": NaN}']
+    texts += ["", " ", "null", "7", '"text"', "<html>", "[{}, 1]", "[{}, null]", "[[{}]]"]
+    texts += [texts[-20][:-2], "{} x", "{}{}", "{},{}", "{}]", '{"cik": NaN}', "{'a': 1}"]
     return [
         {"path": f"json/{number}.json", "dataset_quarter": chance.choice(QUARTERS), "content": text}
         for number, text in enumerate(texts)
