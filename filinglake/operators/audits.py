@@ -1,7 +1,7 @@
 """Audits that know the data: keys, definitions, presentation, accounting rules and loads.
 
-Each reduces its tables to one row per key before anything is joined, so hot keys cost no more
-than others.
+Wherever it can, an audit reduces its tables to one row per key before anything is joined, so that
+hot keys cost no more than others.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from filinglake.functions.figures import (
 from filinglake.operators.casting import accepted_rows, is_accepted
 from filinglake.operators.skew import spread_join
 from filinglake.schemas import COLUMN_TYPES, FIGURE_KEY, QUARTER, STATEMENTS, TOTAL
+from filinglake.scratch import materialize
 
 # For each rule, the tag of the reported total and the tags that must add up to it.
 ACCOUNTING_RULES = {
@@ -46,9 +47,16 @@ def with_outcome(num: DataFrame, sub: DataFrame) -> DataFrame:
 
 
 def repeated_figures(num: DataFrame) -> DataFrame:
-    """Figures stored more than once under their key; ``conflict`` if their values differ."""
+    """Figures stored more than once under their key; ``conflict`` if their values differ.
+
+    Nearly all keys are unique. Counting their hashes rules those out far more cheaply than
+    grouping by eight columns, and the exact comparison is left with the rest.
+    """
+    hashed = num.select(*FIGURE_KEY, "value", F.xxhash64(*FIGURE_KEY).alias("key_hash"))
+    suspects = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        num.groupBy(*FIGURE_KEY, "value")
+        spread_join(hashed, materialize(suspects, "repeated-keys"), ["key_hash"], "left_semi")
+        .groupBy(*FIGURE_KEY, "value")
         .count()
         .groupBy(*FIGURE_KEY)
         .agg(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import contains_pattern
 from filinglake.operators.facts import pair_with_lines, statement_lines
-from filinglake.operators.skew import grid_join, prefilter
-from filinglake.scratch import with_true_size
+from filinglake.operators.skew import grid_join
+from filinglake.scratch import materialize
 
 DEFAULT_SEARCH = "APPLE"
 
@@ -32,12 +32,13 @@ def matching_companies(sub: DataFrame, *searches: str) -> DataFrame:
     """Like :func:`all_companies`, once for each ``search_text`` that a name contains.
 
     Case is ignored, ``%`` and ``_`` are wildcards, and an empty search means the default one.
-    However many searches there are, the submissions are read once.
+    However many searches there are, the submissions are read once. The matches are stored, so that
+    joins know how few they are.
     """
     texts = [text or DEFAULT_SEARCH for text in searches or [DEFAULT_SEARCH]]
     hits = F.array(*(F.when(contains_pattern("company_name", text), text) for text in texts))
     matches = all_companies(sub).withColumn("search_text", F.explode(hits))
-    return with_true_size(matches.where(F.col("search_text").isNotNull()))
+    return materialize(matches.where(F.col("search_text").isNotNull()), "matches")
 
 
 def company_view(facts: DataFrame, companies: DataFrame, limit: int | None = None) -> DataFrame:
@@ -53,4 +54,4 @@ def facts_of_companies(
     Companies are joined to the lines first, so that only their own facts are ever formed.
     """
     lines = grid_join(statement_lines(pre, statements), companies, ["adsh"])
-    return pair_with_lines(prefilter(num, companies.select("adsh")), lines)
+    return pair_with_lines(num, lines)

@@ -18,8 +18,11 @@ from filinglake.sizing import MIB, fits_broadcast, fits_hash_tables, input_bytes
 SAMPLE_BYTES = MIB // 4
 MIN_SAMPLE_FRACTION = 1e-5
 
-# A hot key is cut into pieces that are this many times smaller than an average partition.
-PIECES_PER_PARTITION = 8
+# A key that the sample shows less often than this may have come up by chance.
+MIN_SIGHTINGS = 8
+
+# Hashing deals a few large pieces unevenly, so an average partition has room for this many.
+PIECES_PER_PARTITION = 64
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -37,9 +40,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     counts = {row["key"]: row["count"] for row in largest}
     partition_size = counts.pop(None, 0) / partitions
     return {
-        key: math.ceil(PIECES_PER_PARTITION * count / partition_size)
+        key: min(count, math.ceil(PIECES_PER_PARTITION * count / partition_size))
         for key, count in counts.items()
-        if count > partition_size / 2
+        if count > partition_size / 2 and count >= MIN_SIGHTINGS
     }
 
 
@@ -59,10 +62,8 @@ def spread_join(
         raise ValueError(f"A {how} join cannot be spread, since lookup rows are copied")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    is_hashed = fits_hash_tables(lookup)
     hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
-    rows, lookup, salts = _salt(rows, lookup, keys, hot, "_salt")
-    return _shuffle_join(rows, lookup, [*keys, *salts], how, is_hashed).drop(*salts)
+    return _shuffle_join(rows, lookup, keys, how, hot, hot_right={})
 
 
 def grid_join(
@@ -77,13 +78,8 @@ def grid_join(
         return left.join(F.broadcast(right), list(keys))
     if fits_broadcast(left):
         return F.broadcast(left).join(right, list(keys))
-    is_hashed = fits_hash_tables(right)
-    hot_left = hot_keys(left, keys)
     hot_right = hot_keys(right if right_like is None else right_like, keys)
-    left, right, across = _salt(left, right, keys, hot_left, "_left_salt")
-    right, left, down = _salt(right, left, keys, hot_right, "_right_salt")
-    salts = [*across, *down]
-    return _shuffle_join(left, right, [*keys, *salts], "inner", is_hashed).drop(*salts)
+    return _shuffle_join(left, right, keys, "inner", hot_keys(left, keys), hot_right)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -98,10 +94,21 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _shuffle_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, is_hashed: bool
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_left: dict[int, int],
+    hot_right: dict[int, int],
 ) -> DataFrame:
-    """Hashing the right side spares sorting both; otherwise the method is left to Spark."""
-    return left.join(right.hint("shuffle_hash") if is_hashed else right, keys, how)
+    """Join with the hot keys salted. Hashing a side that fits spares sorting both."""
+    one, other, across = _salt(left, right, keys, hot_left, "_left_salt")
+    other, one, down = _salt(other, one, keys, hot_right, "_right_salt")
+    if fits_hash_tables(right):
+        other = other.hint("shuffle_hash")
+    elif how == "inner" and fits_hash_tables(left):
+        one = one.hint("shuffle_hash")
+    return one.join(other, [*keys, *across, *down], how).drop(*across, *down)
 
 
 def _salt(

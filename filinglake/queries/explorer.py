@@ -1,5 +1,6 @@
 """What analysts do with the tables: SQL, previews, searches, statistics and exports."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import csv_record
 from filinglake.operators import explore, profiling
+from filinglake.operators.skew import prefilter
 from filinglake.plans.explorer import export_result, run_sql, save_table, save_view
 from filinglake.plans.models import rebuild_fact_tables
 from filinglake.queries import models
@@ -78,12 +80,17 @@ def result_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(count, OFFERED_TABLES))
 
 
-def table_preview(spark: SparkSession, data_dir: str, table: str = "base_num") -> DataFrame:
-    """Any 100 and any 10 rows of a table, each under the name of its preview template."""
+def table_preview(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "base_num",
+    row_counts: Mapping[str, int] = explore.PREVIEW_ROWS,
+) -> DataFrame:
+    """Any rows of a table, as many as each named template asks for: by default 100 and 10."""
     rows = read_table(spark, data_dir, table)
     return union_all(
         explore.preview(rows, n).select(F.lit(template).alias("template"), "*")
-        for template, n in explore.PREVIEW_ROWS.items()
+        for template, n in row_counts.items()
     )
 
 
@@ -109,7 +116,8 @@ def company_search(
     """For each search, a statement's facts of the companies whose name contains the text."""
     num, pre, sub = read_typed(spark, data_dir, "num", "pre", "sub")
     companies = explore.matching_companies(sub, *searches)
-    found = explore.facts_of_companies(num, pre, companies, [statement])
+    figures = prefilter(num, companies.select("adsh"))
+    found = explore.facts_of_companies(figures, pre, companies, [statement])
     return explore.preview(found.select("search_text", *explore.COMPANY_VIEW), limit)
 
 

@@ -25,14 +25,14 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three live fact tables current as figures stream in; gives all their rows."""
     warehouse = Warehouse.scratch(spark)
-    num, pre = read_typed(spark, data_dir, "num", "pre")
+    num, pre = _figures_and_lines(spark, data_dir)
     replay(num, partial(jobs.append_facts, warehouse, pre=pre))
     return warehouse.read(tables.ALL_LIVE_FACTS).select(*FACT_COLUMNS, QUARTER)
 
 
 def stream_filing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each filing's total per statement current as figures stream in, late ones too."""
-    num, pre = read_typed(spark, data_dir, "num", "pre")
+    num, pre = _figures_and_lines(spark, data_dir)
     return _final_state(tables.FILING_TOTALS, num, partial(jobs.update_filing_totals, pre=pre))
 
 
@@ -54,6 +54,11 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_state(tables.HOURLY_REJECTS, raw_num, jobs.monitor_rejects)
 
 
+def _figures_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    num, pre = read_typed(spark, data_dir, "num", "pre")
+    return num.select("adsh", "tag", "value", QUARTER), pre
+
+
 def _final_state(
     table: tables.KeyedTable, rows: DataFrame, job: Callable[[Warehouse, DataFrame], StreamingQuery]
 ) -> DataFrame:

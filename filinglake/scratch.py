@@ -6,8 +6,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.sizing import fits_broadcast
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,11 +44,3 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def with_true_size(selection: DataFrame) -> DataFrame:
-    """Store a selection from a large table, which Spark would take to be as large as that table.
-
-    If it then turns out small, joins broadcast it, and their other side is never shuffled.
-    """
-    return selection if fits_broadcast(selection) else materialize(selection, "selection")
