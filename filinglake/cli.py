@@ -6,17 +6,21 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.operators import explore, profiling
-from filinglake.plans import documents, end_to_end, explorer, loading, models
+from filinglake.plans import documents, end_to_end, explorer, loading, maintenance, models
 from filinglake.plans.backfill import QUARTERS_PER_WAVE, Backfill
 from filinglake.plans.reports import REPORTS, run_report
 from filinglake.queries import all_queries
 from filinglake.schemas import KINDS, STATEMENTS
 from filinglake.session import build_session
+from filinglake.sizing import size_shuffles
 from filinglake.sources import exports, folders, tables
+from filinglake.sources.delimited import raw_rows
+from filinglake.sources.revisions import Revisions
+from filinglake.sources.storage import Storage
 from filinglake.sources.warehouse import Warehouse
 from filinglake.streaming.jobs import load_files
 
@@ -93,6 +97,26 @@ def _build(options: argparse.Namespace) -> int:
     return _exit_status(marts.report)
 
 
+def _correct(options: argparse.Namespace) -> None:
+    """Merge a folder of corrected filings into the typed figures and the list of submissions."""
+    warehouse = _warehouse(options)
+    blocks = folders.read_text_blocks(warehouse.spark, options.folder)
+    maintenance.merge_figures(warehouse, raw_rows(blocks, "num"), options.load_id)
+    if not Revisions(warehouse, tables.SUBMISSIONS).exists():
+        maintenance.seed_submissions(warehouse, *warehouse.read_typed("sub"))
+    maintenance.upsert_submissions(warehouse, raw_rows(blocks, "sub"), options.load_id)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Update refreshed_metrics for the filings that new quarters touch; at first, build it all."""
+    warehouse = _warehouse(options)
+    num, pre = warehouse.read_typed("num", "pre")
+    if Revisions(warehouse, tables.REFRESHED_METRICS).exists():
+        maintenance.refresh_metrics(warehouse, num, pre, options.quarters)
+    else:
+        maintenance.seed_metrics(warehouse, num, pre)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL over everything that has been built."""
     warehouse = _warehouse(options)
@@ -117,11 +141,20 @@ def _report(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Try any job or analysis on a dataset of Parquet tables, without changing it."""
-    _deliver(all_queries()[options.name](build_session(), options.dataset), options)
+    spark = _session(options.dataset)
+    _deliver(all_queries()[options.name](spark, options.dataset), options)
+
+
+def _session(*inputs: str) -> SparkSession:
+    spark = build_session()
+    size_shuffles(spark, sum(Storage(spark, folder).size(folder) for folder in inputs))
+    return spark
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, options.catalog_prefix)
+    delivered = [options.folder] if "folder" in options else []
+    spark = _session(options.warehouse, *delivered)
+    return Warehouse(spark, options.warehouse, options.catalog_prefix)
 
 
 def _exit_status(report: DataFrame) -> int:
@@ -168,6 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     typing.add_argument("--quarters", nargs="+", metavar="YYYYqN", help="by default, all")
     build = add(_build, warehouse)
     build.add_argument("--store-wide-mart", action="store_true", help="otherwise it is a view")
+    correct = add(_correct, warehouse, source)
+    correct.add_argument("load_id", help="names the load in the change log; reuse it for a rerun")
+    refresh = add(_refresh, warehouse)
+    refresh.add_argument("quarters", nargs="+", metavar="YYYYqN")
     sql = add(_sql, warehouse, output)
     sql.add_argument("text")
     sql.add_argument("--namespace", default=tables.RAW_NAMESPACE, help=", ".join(tables.NAMESPACES))

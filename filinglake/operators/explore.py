@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import contains_pattern
 from filinglake.operators.facts import pair_with_lines, statement_lines
-from filinglake.operators.skew import grid_join
+from filinglake.operators.skew import grid_join, prefilter
 from filinglake.scratch import materialize
 
 DEFAULT_SEARCH = "APPLE"
@@ -55,3 +55,10 @@ def facts_of_companies(
     """
     lines = grid_join(statement_lines(pre, statements), companies, ["adsh"])
     return pair_with_lines(num, lines)
+
+
+def facts_of_matches(
+    num: DataFrame, pre: DataFrame, matches: DataFrame, statements: Sequence[str]
+) -> DataFrame:
+    """:func:`facts_of_companies` for a search's matches. Other figures are not shuffled."""
+    return facts_of_companies(prefilter(num, matches.select("adsh")), pre, matches, statements)

@@ -92,9 +92,10 @@ def upsert_submissions(warehouse: Warehouse, raw_sub: DataFrame, load_id: str) -
     Only rows that differ are written. ``action`` tells what last happened to a row.
     """
     submissions = Revisions(warehouse, tables.SUBMISSIONS)
+    changes = submission_changes(submissions.read(needed=raw_sub.select("adsh")), raw_sub)
     unusable = unusable_submissions(raw_sub)
     steps = [
-        partial(submissions.upsert, submission_changes(submissions.read(), raw_sub)),
+        partial(submissions.upsert, changes),
         partial(_store_for_load, warehouse, tables.UNUSABLE_SUBMISSIONS, unusable, load_id),
     ]
     run_together(warehouse.spark, steps)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import csv_record
 from filinglake.operators import explore, profiling
-from filinglake.operators.skew import prefilter
 from filinglake.plans.explorer import export_result, run_sql, save_table, save_view
 from filinglake.plans.models import rebuild_fact_tables
 from filinglake.queries import models
 from filinglake.schemas import STATEMENTS
-from filinglake.scratch import scratch_path
+from filinglake.scratch import materialize, scratch_path
 from filinglake.session import run_together, union_all
 from filinglake.sources import tables
 from filinglake.sources.dataset import read_table, read_typed, table_path
@@ -33,8 +32,8 @@ EXAMPLE_REQUEST = """
 """
 
 EXAMPLE_VIEW = """
-    SELECT dataset_quarter, uom, count(*) AS n_figures, count(value) AS n_values
-    FROM num GROUP BY dataset_quarter, uom
+    SELECT tag, count(*) AS n_facts, count_if(value < 0) AS n_negative
+    FROM fact_balance_sheet GROUP BY tag
 """
 
 EXAMPLE_TABLE = """
@@ -58,7 +57,7 @@ def adhoc_sql(
 
 
 def materialize_view(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_VIEW) -> DataFrame:
-    """Keep an analyst's SQL as a view in the catalog; the example counts figures by unit."""
+    """Keep an analyst's SQL as a view in the catalog; the example counts negative balances."""
     return save_view(_offer_tables(spark, data_dir), "own_view", sql)
 
 
@@ -115,9 +114,8 @@ def company_search(
 ) -> DataFrame:
     """For each search, a statement's facts of the companies whose name contains the text."""
     num, pre, sub = read_typed(spark, data_dir, "num", "pre", "sub")
-    companies = explore.matching_companies(sub, *searches)
-    figures = prefilter(num, companies.select("adsh"))
-    found = explore.facts_of_companies(figures, pre, companies, [statement])
+    matches = explore.matching_companies(sub, *searches)
+    found = explore.facts_of_matches(num, pre, matches, [statement])
     return explore.preview(found.select("search_text", *explore.COMPANY_VIEW), limit)
 
 
@@ -128,9 +126,12 @@ def explorer_search_export(
     search: str = explore.DEFAULT_SEARCH,
 ) -> DataFrame:
     """Search each statement by company name and export it; gives the size and statistics."""
+    num, pre, sub = read_typed(spark, data_dir, "num", "pre", "sub")
+    matches = explore.matching_companies(sub, search)
+    found = materialize(explore.facts_of_matches(num, pre, matches, statements), "found")
 
     def answer(statement: str) -> DataFrame:
-        result = company_search(spark, data_dir, statement, (search,)).drop("search_text")
+        result = found.where(F.col("stmt") == statement).select(*explore.COMPANY_VIEW)
         export = export_result(result, scratch_path(spark, f"search-{statement}"))
         labels = F.lit(statement).alias("stmt"), export.count.scalar().alias("n_rows")
         return export.statistics.select(*labels, *profiling.STATISTICS)

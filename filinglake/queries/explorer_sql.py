@@ -9,9 +9,9 @@ ADHOC_SQL = f"""
     WHERE stmt = 'IS' AND tag = 'Revenues' AND form = '10-K' GROUP BY sic, fy
 """
 
-MATERIALIZE_VIEW = """
-    SELECT dataset_quarter, uom, count(*) AS n_figures, count(value) AS n_values
-    FROM base_num GROUP BY ALL
+MATERIALIZE_VIEW = f"""
+    SELECT tag, count(*) AS n_facts, count(*) FILTER (value < 0) AS n_negative
+    FROM ({FACTS}) WHERE stmt = 'BS' GROUP BY tag
 """
 
 MATERIALIZE_TABLE = f"""

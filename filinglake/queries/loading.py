@@ -112,9 +112,8 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tsv_scan(spark: SparkSession, data_dir: str, kind: str = "num") -> DataFrame:
     """All landed files of one kind as one table of strings, whatever their layouts."""
-    blocks = _landed_blocks(spark, data_dir).where(F.col("file_name") == FILE_NAMES[kind])
-    names = REQUIRED_COLUMNS[kind]
-    return delimited.bind_fields(blocks, names, "path").select("path", *names)
+    rows = delimited.raw_rows(_landed_blocks(spark, data_dir), kind)
+    return rows.select("path", *REQUIRED_COLUMNS[kind])
 
 
 def tsv_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # Results never depend on these settings; they only make the jobs faster or leaner.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,7 +55,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,8 +1,8 @@
-"""How large a DataFrame is, judged from file metadata alone. Nothing here runs a job."""
+"""Choices that depend on the size of the data, judged from file metadata. No job runs here."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.session import shuffle_partitions
+from filinglake.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 
 MIB = 1024**2
 
@@ -17,10 +17,13 @@ EXPANSION_IN_MEMORY = 16
 # The most that one task is asked to hold in a hash table, which cannot spill.
 HASH_TABLE_BYTES = 64 * MIB
 
-# Spark gives a task at least the first of these many stored bytes; parsing warrants the second.
+# Spark splits files no finer than this, though far less JSON is enough to keep a task busy.
 SMALLEST_SPLIT_BYTES = 4 * MIB
 PARSED_BYTES_PER_TASK = MIB // 8
 
+STORED_BYTES_PER_PARTITION = 32 * MIB
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that a DataFrame reads."""
@@ -58,5 +61,13 @@ def across_idle_cores(files: DataFrame) -> DataFrame:
     return files.repartition(n_tasks, "path") if n_tasks >= 2 * n_splits else files
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Give a session enough shuffle partitions for so much data, unless it has chosen a number."""
+    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, max(needed, cores))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

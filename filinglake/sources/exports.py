@@ -30,22 +30,22 @@ NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 JSON_DIALECT = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT}
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
-    """Write UTF-8 CSV files, each with a header, and return their records as read back.
+def write_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Write UTF-8 CSV files with headers to a new folder, and return their records as read back.
 
     Nested values are written as JSON. CSV cannot tell empty text from null; both read as null.
     """
     nested = [field.name for field in rows.schema if isinstance(field.dataType, NESTED_TYPES)]
     flat = rows.withColumns({name: F.to_json(rows[name], JSON_DIALECT) for name in nested})
-    writer = flat.write.mode(mode).option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
+    writer = flat.write.option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
     writer.options(**CSV_DIALECT, **CSV_WRITER_OPTIONS).csv(folder)
     reader = rows.sparkSession.read.schema(flat.schema)
     return reader.options(**CSV_DIALECT, multiLine=True).csv(folder)
 
 
-def write_json(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write one JSON object per row and line; see :func:`json_records`."""
-    json_records(rows).write.mode(mode).text(folder)
+def write_json(rows: DataFrame, folder: str) -> None:
+    """Write one JSON object per row and line to a new folder; see :func:`json_records`."""
+    json_records(rows).write.text(folder)
 
 
 def write_json_by_quarter(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:

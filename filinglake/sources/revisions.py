@@ -45,6 +45,10 @@ class Revisions:
         self._columns = table.columns
         self._changes_per_snapshot = changes_per_snapshot
 
+    def exists(self) -> bool:
+        """Whether any write to the table has finished."""
+        return bool(self._finished())
+
     def read(self, before: int | None = None, needed: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that stood before a revision. At first there are none.
 

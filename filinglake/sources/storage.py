@@ -20,6 +20,12 @@ class Storage:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes stored at or under a path, which need not exist."""
+        if not self.exists(path):
+            return 0
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def subfolders(self, folder: str) -> list[str]:
         """The names of the visible folders directly inside a folder, which need not exist."""
         if not self.exists(folder):

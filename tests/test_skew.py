@@ -12,8 +12,13 @@ from filinglake.operators.profiling import BRACKET_MIN_ROWS, describe
 from filinglake.operators.quantiles import exact_quantiles
 from filinglake.operators.skew import grid_join, hot_keys, prefilter, spread_join
 from filinglake.scratch import materialize
-from filinglake.session import local_rows, session_settings
-from filinglake.sizing import input_bytes
+from filinglake.session import (
+    SHUFFLE_PARTITIONS_SETTING,
+    local_rows,
+    session_settings,
+    shuffle_partitions,
+)
+from filinglake.sizing import input_bytes, size_shuffles
 from tests.comparing import assert_same_rows, plan_of
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -75,6 +80,15 @@ def test_a_side_that_is_small_only_when_compressed_is_not_broadcast(spark, skewe
         assert "BroadcastHashJoin" not in plan_of(spread_join(skewed, stored, ["key"], "left"))
 
 
+def test_shuffles_grow_with_the_data_unless_their_number_is_set(spark):
+    session = spark.newSession()
+    size_shuffles(session, 1024**4)
+    assert shuffle_partitions(session) == shuffle_partitions(spark)
+    session.conf.unset(SHUFFLE_PARTITIONS_SETTING)
+    size_shuffles(session, 1024**4)
+    assert shuffle_partitions(session) == 32_768
+
+
 def test_a_prefilter_narrows_only_where_it_can_broadcast(spark, skewed):
     wanted = local_rows(spark, [(7,), (7,), (None,)], "key bigint")
     assert prefilter(skewed, wanted).count() == skewed.where("key = 7").count()
