@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.operators.skew import grid_join, prefilter, spread_join
+from filinglake.operators.skew import grid_join, spread_join
 from filinglake.operators.staging import staged_value
 from filinglake.schemas import QUARTER, STATEMENTS, TOTAL
 
@@ -64,7 +64,7 @@ def statement_totals(
     )
     lines = statement_lines(pre, statements).drop("plabel")
     return (
-        spread_join(prefilter(lines, num.select("adsh")), subtotals, PAIRING_KEY)
+        spread_join(lines, subtotals, PAIRING_KEY)
         .groupBy("adsh", "stmt")
         .agg(
             F.sum("n_figures").alias("n_facts"),

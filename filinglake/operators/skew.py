@@ -24,6 +24,9 @@ MIN_SIGHTINGS = 8
 # Hashing deals a few large pieces unevenly, so an average partition has room for this many.
 PIECES_PER_PARTITION = 64
 
+# 32 million bits. With a million keys wanted, three in a hundred of the other rows pass.
+BITMAP_WORDS = 2**19
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to the number of pieces into which it should be cut.
@@ -83,14 +86,20 @@ def grid_join(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Ahead of a join, keep just the rows that match ``wanted`` on all of its columns.
+    """Ahead of a join, drop most rows that match nothing in ``wanted``, without a shuffle.
 
-    This saves shuffling a stored table for the sake of a small batch. If ``wanted`` is too large
-    to broadcast there is nothing to save, and all rows are returned for the join to sort out.
+    This saves shuffling a stored table for the sake of a batch or a search. The wanted keys are
+    hashed into a bitmap of fixed size, which can be broadcast however many they are. A row that
+    passes by chance is left for the join to sort out. Both sides must have the same key types.
     """
-    if not fits_broadcast(wanted):
+    if is_small(rows) or input_bytes(wanted) >= input_bytes(rows):
         return rows
-    return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    key_hash = F.xxhash64(*wanted.columns)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _shuffle_join(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from filinglake.operators.explore import DEFAULT_SEARCH, company_view, matching_companies
 from filinglake.operators.profiling import count_rows, describe
+from filinglake.operators.skew import prefilter
 from filinglake.plans.models import STAGING, define_staging_view, define_wide_view, stored_facts
 from filinglake.sources import tables
 from filinglake.sources.exports import write_csv
@@ -86,7 +87,8 @@ def search_facts(
 ) -> DataFrame:
     """A statement's stored facts of the companies whose name contains the text."""
     companies = matching_companies(*warehouse.read_typed("sub"), text)
-    return company_view(warehouse.read(tables.FACTS[statement]), companies, limit)
+    facts = prefilter(warehouse.read(tables.FACTS[statement]), companies.select("adsh"))
+    return company_view(facts, companies, limit)
 
 
 def export_result(result: DataFrame, folder: str) -> Export:

@@ -6,7 +6,7 @@ so a stopped write changes nothing. From time to time the changes are folded int
 Folders are reused when they are long out of date, so a table never takes up ever more room.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,7 @@ CHANGES_PER_SNAPSHOT = 16
 SNAPSHOTS_KEPT = 2
 
 
-@dataclass(frozen=True, order=True)
-class _Revision:
+class _Revision(NamedTuple):
     number: int
     is_snapshot: bool
     folder: str
@@ -55,19 +54,15 @@ class Revisions:
         With ``needed``, a DataFrame of key columns, rows that match none of it may be left out.
         """
         live = self._live(before)
-        parts = {revision: self._rows(revision.folder) for revision in live}
-        if needed is not None:
-            parts = {revision: prefilter(rows, needed) for revision, rows in parts.items()}
-        if len(live) < 2:
-            return _present(parts[live[0]]) if live else no_rows(self._spark, self._columns)
-
-        def stacked(revisions: list[_Revision]) -> DataFrame:
-            return union_all(parts[r].withColumn("_revision", F.lit(r.number)) for r in revisions)
-
-        latest = stacked(live[1:]).groupBy(self._keys).agg(F.max("_revision").alias("_latest"))
-        is_current = F.col("_latest").isNull() | (F.col("_revision") == F.col("_latest"))
-        current = spread_join(stacked(live), latest, self._keys, "left").where(is_current)
-        return _present(current.select(parts[live[0]].columns))
+        if not live:
+            return no_rows(self._spark, self._columns)
+        rows = self._rows(live) if needed is None else prefilter(self._rows(live), needed)
+        if later := live[1:]:
+            latest = self._rows(later).groupBy(self._keys).agg(F.max("_revision").alias("_latest"))
+            is_current = F.col("_latest").isNull() | (F.col("_revision") == F.col("_latest"))
+            joined = spread_join(rows, latest, self._keys, "left")
+            rows = joined.where(is_current).select(rows.columns)
+        return _present(rows)
 
     def reset(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
@@ -109,9 +104,12 @@ class Revisions:
     def _marker(self, folder: str) -> str:
         return f"{self._path}/{folder}/_REVISION"
 
-    def _rows(self, folder: str) -> DataFrame:
+    def _rows(self, revisions: list[_Revision]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._columns}, _removed boolean")
-        return reader.parquet(f"{self._path}/{folder}")
+        return union_all(
+            reader.parquet(f"{self._path}/{folder}").withColumn("_revision", F.lit(number))
+            for number, _, folder in revisions
+        )
 
     def _write(self, rows: DataFrame, number: int, is_snapshot: bool) -> DataFrame:
         """Use the folder that has this number already, or else a free one, or else the oldest."""
@@ -125,8 +123,8 @@ class Revisions:
             self._storage.write_marker(self._marker(folder))
         rows.write.mode("overwrite").parquet(f"{self._path}/{folder}")
         self._storage.write_marker(self._marker(folder), str(number))
-        return _present(self._rows(folder))
+        return _present(self._rows([_Revision(number, is_snapshot, folder)]))
 
 
 def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_removed").isNull()).drop("_removed")
+    return rows.where(F.col("_removed").isNull()).drop("_removed", "_revision")

@@ -20,6 +20,7 @@ class Table:
     """A folder of Parquet files, named after the table unless ``folder`` says otherwise.
 
     The files of a table that ``is_evolving`` differ in their columns, as the delivered ones do.
+    A table whose rows repeat their amounts names a stronger ``compression`` than the session's.
     """
 
     namespace: str
@@ -27,6 +28,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     folder: str | None = None
     is_evolving: bool = False
+    compression: str | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -64,7 +66,7 @@ FACTS = {
     for code, name in FACT_NAMES.items()
 }
 FINANCIAL_METRICS = Table(FACT_NAMESPACE, "financial_metrics")
-STATEMENTS_WIDE = Table(FACT_NAMESPACE, "statements_wide")
+STATEMENTS_WIDE = Table(FACT_NAMESPACE, "statements_wide", compression="zstd")
 FACTS_DENORMALIZED = Table(FACT_NAMESPACE, "facts_denormalized")
 COMPANY_HISTORY = Table(FACT_NAMESPACE, "company_history")
 TAG_DICTIONARY = Table(FACT_NAMESPACE, "tag_dictionary")

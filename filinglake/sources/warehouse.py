@@ -162,7 +162,8 @@ class Warehouse:
 
     def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(*table.partition_by).parquet(self.path(table))
+        writer = writer.partitionBy(*table.partition_by)
+        writer.parquet(self.path(table), compression=table.compression)
         self.create(table, rows.schema)
 
     def _folders(self, table: Table, selection: Selection) -> list[str]:

@@ -9,6 +9,7 @@ arrived and stops, and the next start carries on from there.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from filinglake.operators.facts import (
     statement_totals,
     sum_totals,
 )
+from filinglake.operators.skew import prefilter
 from filinglake.plans.loading import append_raw
 from filinglake.schemas import COLUMN_TYPES, QUARTER
 from filinglake.session import session_settings
@@ -54,7 +56,7 @@ def append_facts(
     """Pair streamed figures with the stored lines, and append to the three live fact tables."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        facts = pair_with_lines(batch, statement_lines(pre), QUARTER)
+        facts = pair_with_lines(batch, statement_lines(_lines_for(batch, pre)), QUARTER)
         routed = facts.withColumn(tables.STATEMENT, F.col("stmt"))
         warehouse.add_load(tables.ALL_LIVE_FACTS, routed, _load_id(batch_id))
         for table in tables.LIVE_FACTS.values():
@@ -75,7 +77,8 @@ def update_filing_totals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         earlier = totals.read(before=batch_id, needed=batch.select("adsh"))
-        totals.upsert(sum_totals(statement_totals(batch, pre), earlier), revision=batch_id)
+        added = statement_totals(batch, _lines_for(batch, pre))
+        totals.upsert(sum_totals(added, earlier), revision=batch_id)
 
     return _start(warehouse, tables.FILING_TOTALS.name, num, add, interval)
 
@@ -126,7 +129,12 @@ def _load_id(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def _state_on_disk(warehouse: Warehouse):
+def _lines_for(batch: DataFrame, pre: DataFrame) -> DataFrame:
+    """A batch concerns few filings, so the lines of the others are not shuffled for it."""
+    return prefilter(pre, batch.select("adsh"))
+
+
+def _state_on_disk(warehouse: Warehouse) -> AbstractContextManager:
     """State that grows with the data is kept off the heap, unless the session chose otherwise."""
     provider = warehouse.spark.conf.get(STATE_STORE_SETTING, None) or ROCKSDB_STATE_STORE
     return session_settings(warehouse.spark, {STATE_STORE_SETTING: provider})

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.operators.facts import statement_facts
@@ -29,6 +29,12 @@ RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Write off the executor's files as the scheduler would, but leave the session in order."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @pytest.mark.parametrize("name", RESULTS)
 def test_recomputed_rows_go_to_the_same_partitions(spark, hostile_data, as_if_large, name):
     def shuffle_files() -> set[Path]:
@@ -37,10 +43,7 @@ def test_recomputed_rows_go_to_the_same_partitions(spark, hostile_data, as_if_la
     with session_settings(spark, UNMERGED_PARTITIONS):
         result = RESULTS[name](statement_facts(*read_typed(spark, hostile_data, "num", "pre")))
         placed = result.withColumn("partition", F.spark_partition_id())
-        of_other_jobs = shuffle_files()
-        first = rows_of(placed)
-        lost = shuffle_files() - of_other_jobs
-        for file in lost:
-            file.unlink()
+        first, files_before = rows_of(placed), shuffle_files()
+        lose_shuffle_output(spark)
         assert rows_of(placed) == first
-        assert lost and shuffle_files() - of_other_jobs
+        assert shuffle_files() - files_before

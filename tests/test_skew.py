@@ -89,11 +89,13 @@ def test_shuffles_grow_with_the_data_unless_their_number_is_set(spark):
     assert shuffle_partitions(session) == 32_768
 
 
-def test_a_prefilter_narrows_only_where_it_can_broadcast(spark, skewed):
-    wanted = local_rows(spark, [(7,), (7,), (None,)], "key bigint")
-    assert prefilter(skewed, wanted).count() == skewed.where("key = 7").count()
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert prefilter(skewed, wanted) is skewed
+def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, as_if_large):
+    rows, wanted = spark.range(-100_000, 100_000), spark.range(-100_000, 100_000, 10)
+    kept = prefilter(rows, wanted)
+    assert wanted.exceptAll(kept).isEmpty()
+    assert kept.count() < 1.02 * wanted.count()
+    assert "hashpartitioning(id" not in plan_of(kept)
+    assert prefilter(wanted, rows) is wanted
 
 
 def test_the_previous_row_is_found_across_blocks(skewed, as_if_large):
