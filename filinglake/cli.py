@@ -15,8 +15,8 @@ from filinglake.plans.backfill import QUARTERS_PER_WAVE, Backfill
 from filinglake.plans.reports import REPORTS, run_report
 from filinglake.queries import all_queries
 from filinglake.schemas import KINDS, STATEMENTS
-from filinglake.session import build_session
-from filinglake.sizing import size_shuffles
+from filinglake.session import SHUFFLE_PARTITIONS_SETTING, build_session
+from filinglake.sizing import partitions_for
 from filinglake.sources import exports, folders, tables
 from filinglake.sources.delimited import raw_rows
 from filinglake.sources.revisions import Revisions
@@ -120,7 +120,7 @@ def _refresh(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL over everything that has been built."""
     warehouse = _warehouse(options)
-    explorer.publish_tables(warehouse)
+    explorer.publish_tables(warehouse, named_in=options.text)
     if options.save_as:
         result = explorer.save_table(warehouse, options.save_as, options.text, options.namespace)
     else:
@@ -147,7 +147,8 @@ def _query(options: argparse.Namespace) -> None:
 
 def _session(*inputs: str) -> SparkSession:
     spark = build_session()
-    size_shuffles(spark, sum(Storage(spark, folder).size(folder) for folder in inputs))
+    stored_bytes = sum(Storage(spark, folder).size(folder) for folder in inputs)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions_for(spark, stored_bytes))
     return spark
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.operators.skew import spread_join
+from filinglake.operators.skew import repeat_rows
 from filinglake.schemas import ACCEPTED_QTRS
 from filinglake.session import union_all
 
@@ -85,16 +85,16 @@ class References(Check):
     parent: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        children = tables[self.table].select(self.column)
-        return spread_join(children, self._parents(tables), [self.column], "left_anti")
+        return repeat_rows(self._orphan_keys(tables), "n_rows")
 
     def tally(self, tables: Tables) -> tuple[DataFrame, Column]:
-        per_key = tables[self.table].groupBy(self.column).agg(F.count("*").alias("n_rows"))
-        orphans = per_key.join(self._parents(tables), self.column, "left_anti")
-        return orphans, F.zeroifnull(F.sum("n_rows"))
+        return self._orphan_keys(tables), F.zeroifnull(F.sum("n_rows"))
 
-    def _parents(self, tables: Tables) -> DataFrame:
-        return tables[self.parent].select(self.column).distinct()
+    def _orphan_keys(self, tables: Tables) -> DataFrame:
+        """Rows are counted per key first, so that only distinct keys are shuffled and joined."""
+        keys = tables[self.table].groupBy(self.column).agg(F.count("*").alias("n_rows"))
+        parents = tables[self.parent].select(self.column).distinct()
+        return keys.join(parents, self.column, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,8 @@ PIECES_PER_PARTITION = 64
 # 32 million bits. With a million keys wanted, three in a hundred of the other rows pass.
 BITMAP_WORDS = 2**19
 
+COPIES_PER_SHARE = 100_000
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to the number of pieces into which it should be cut.
@@ -102,6 +104,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its positive ``count`` says. Many tasks share a large count."""
+    shares = F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-COPIES_PER_SHARE)))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_SHARE))))
+    n_tasks = counted.sparkSession.sparkContext.defaultParallelism
+    shared_out = counted.withColumn("_left", shares).repartition(n_tasks, *counted.columns, "_left")
+    return shared_out.withColumn("_copy", copies).drop(count, "_left", "_copy")
+
+
 def _shuffle_join(
     left: DataFrame,
     right: DataFrame,

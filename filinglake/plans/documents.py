@@ -13,9 +13,11 @@ from filinglake.schemas import QUARTER
 from filinglake.session import run_together, session_settings
 from filinglake.sources import tables
 from filinglake.sources.documents import (
+    VARIANT_SETTINGS,
     broken_files,
     document_facts,
-    read_documents,
+    parse_files,
+    sound_documents,
     with_document_summary,
 )
 from filinglake.sources.exports import write_json_by_quarter
@@ -23,9 +25,6 @@ from filinglake.sources.warehouse import Warehouse, quarters_of
 
 logger = logging.getLogger(__name__)
 
-# Documents are read whole, so splitting them into inferred Parquet columns would only cost time.
-WRITER_SETTINGS = {"spark.sql.variant.inferShreddingSchema": "false"}
-
 
 @dataclass(frozen=True)
 class DocumentLoad:
@@ -41,27 +40,27 @@ def load_documents(warehouse: Warehouse, files: DataFrame) -> DocumentLoad:
 
     Each document is kept whole as a variant, so SQL can reach any key in it: ``document:form``.
     """
-    quarters = quarters_of(files)
-    rows = with_document_summary(read_documents(files))
-    with session_settings(warehouse.spark, WRITER_SETTINGS):
-        stored = warehouse.replace(tables.JSON_DOCUMENTS, rows, quarters)
+    quarters, parsed = quarters_of(files), parse_files(files)
+    source = sound_documents(parsed)
     steps = [
-        partial(_quarantine_broken, warehouse, files, quarters),
-        partial(verify_documents, warehouse, files, stored, quarters),
+        partial(warehouse.replace, tables.JSON_DOCUMENTS, with_document_summary(source), quarters),
+        partial(_quarantine_broken, warehouse, parsed, quarters),
     ]
-    return DocumentLoad(stored, *run_together(warehouse.spark, steps))
+    with session_settings(warehouse.spark, VARIANT_SETTINGS):
+        stored, broken = run_together(warehouse.spark, steps)
+    return DocumentLoad(stored, broken, verify_documents(warehouse, source, stored, quarters))
 
 
 def verify_documents(
-    warehouse: Warehouse, files: DataFrame, stored: DataFrame, quarters: Sequence[str]
+    warehouse: Warehouse, source: DataFrame, stored: DataFrame, quarters: Sequence[str]
 ) -> DataFrame:
-    """Compare stored documents with a fresh reading of their files, and store the outcome."""
+    """Compare stored documents with those of their files, and store the outcome per quarter."""
 
     def fingerprints(documents: DataFrame) -> DataFrame:
         digest = F.xxhash64(F.to_json("document")).alias("digest")
         return documents.select(QUARTER, "path", "doc_index", digest)
 
-    compared = reconcile(fingerprints(read_documents(files)), fingerprints(stored), [QUARTER])
+    compared = reconcile(fingerprints(source), fingerprints(stored), [QUARTER])
     report = warehouse.replace(tables.JSON_VERIFICATION, compared, quarters)
     if differing := quarters_of(report.where(F.col("missing") + F.col("extra") > 0)):
         logger.error("Stored documents differ from their files in %s", ", ".join(differing))
@@ -70,11 +69,11 @@ def verify_documents(
 
 def load_document_facts(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace the files' quarters in the table of JSON facts, and set broken files aside."""
-    quarters = quarters_of(files)
-    facts = document_facts(read_documents(files))
+    quarters, parsed = quarters_of(files), parse_files(files)
+    facts = document_facts(sound_documents(parsed))
     steps = [
         partial(warehouse.replace, tables.JSON_FACTS, facts, quarters),
-        partial(_quarantine_broken, warehouse, files, quarters),
+        partial(_quarantine_broken, warehouse, parsed, quarters),
     ]
     stored, _ = run_together(warehouse.spark, steps)
     return stored
@@ -90,9 +89,9 @@ def export_json(warehouse: Warehouse, named: Mapping[str, DataFrame]) -> dict[st
 
 
 def _quarantine_broken(
-    warehouse: Warehouse, files: DataFrame, quarters: Sequence[str]
+    warehouse: Warehouse, parsed: DataFrame, quarters: Sequence[str]
 ) -> DataFrame:
-    broken = warehouse.replace(tables.BROKEN_JSON_FILES, broken_files(files), quarters)
+    broken = warehouse.replace(tables.BROKEN_JSON_FILES, broken_files(parsed), quarters)
     if n_broken := broken.count():
         report = warehouse.path(tables.BROKEN_JSON_FILES)
         logger.error("%d JSON files are broken; each is kept in %s", n_broken, report)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from filinglake.operators.explore import DEFAULT_SEARCH, company_view, matching_companies
 from filinglake.operators.profiling import count_rows, describe
 from filinglake.operators.skew import prefilter
-from filinglake.plans.models import STAGING, define_staging_view, define_wide_view, stored_facts
+from filinglake.plans import models
 from filinglake.sources import tables
 from filinglake.sources.exports import write_csv
 from filinglake.sources.revisions import Revisions
@@ -38,23 +38,24 @@ class Export:
     statistics: DataFrame
 
 
-def publish_tables(warehouse: Warehouse) -> None:
-    """Offer all that has been built to SQL. Keyed tables and unstored models become views."""
-    saved = [
-        _own_model(name, namespace)
-        for namespace in tables.NAMESPACES
-        for name in warehouse.storage.subfolders(f"{warehouse.root}/{namespace}/{SAVED}")
-    ]
-    for table in filter(warehouse.exists, [*tables.QUERYABLE, *saved]):
-        if isinstance(table, tables.KeyedTable):
-            Revisions(warehouse, table).read().createOrReplaceTempView(table.name)
-        else:
-            warehouse.publish(table)
-    for kind in STAGING:
-        if warehouse.exists(tables.TYPED[kind]):
-            define_staging_view(kind, *warehouse.read_typed(kind))
-    if all(map(warehouse.exists, tables.FACTS.values())):
-        define_wide_view(stored_facts(warehouse))
+def publish_tables(warehouse: Warehouse, named_in: str = "") -> None:
+    """Offer all that has been built to SQL. Keyed tables and unstored models become views.
+
+    This lists each table's files. If the request ``named_in`` names some, the others are skipped.
+    """
+    stored = [*tables.QUERYABLE, *_saved_tables(warehouse)]
+    staged = {f"stg_{kind}": kind for kind in models.STAGING}
+    names = {*(table.name for table in stored), *staged, models.WIDE_VIEW}
+    wanted = names.intersection(re.findall(r"\w+", named_in.lower())) or names
+
+    for table in stored:
+        if table.name in wanted and warehouse.exists(table):
+            _publish(warehouse, table)
+    for name, kind in staged.items():
+        if name in wanted and warehouse.exists(tables.TYPED[kind]):
+            models.define_staging_view(kind, *warehouse.read_typed(kind))
+    if models.WIDE_VIEW in wanted and all(map(warehouse.exists, tables.FACTS.values())):
+        models.define_wide_view(models.stored_facts(warehouse))
 
 
 def run_sql(
@@ -121,6 +122,21 @@ def save_table(
             warehouse.publish(table)
 
 
+def _publish(warehouse: Warehouse, table: tables.Table) -> None:
+    if isinstance(table, tables.KeyedTable):
+        Revisions(warehouse, table).read().createOrReplaceTempView(table.name)
+    else:
+        warehouse.publish(table)
+
+
+def _saved_tables(warehouse: Warehouse) -> list[tables.Table]:
+    return [
+        _own_model(name, namespace)
+        for namespace in tables.NAMESPACES
+        for name in warehouse.storage.subfolders(f"{warehouse.root}/{namespace}/{SAVED}")
+    ]
+
+
 def _own_model(name: str, namespace: str) -> tables.Table:
     name = name.lower()
     if not re.fullmatch(r"[a-z][a-z0-9_]*", name):

@@ -8,13 +8,13 @@ from filinglake.plans.documents import export_json, load_document_facts, load_do
 from filinglake.schemas import QUARTER
 from filinglake.sources import exports, tables
 from filinglake.sources.dataset import read_table, read_typed
-from filinglake.sources.documents import document_keys, read_documents
+from filinglake.sources.documents import document_keys, parse_files, sound_documents
 from filinglake.sources.warehouse import Warehouse
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every JSON file, and count the documents per quarter, top-level key and JSON type."""
-    return document_keys(read_documents(read_table(spark, data_dir, "json_files")))
+    return document_keys(sound_documents(parse_files(read_table(spark, data_dir, "json_files"))))
 
 
 def json_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,12 +61,11 @@ def across_idle_cores(files: DataFrame) -> DataFrame:
     return files.repartition(n_tasks, "path") if n_tasks >= 2 * n_splits else files
 
 
-def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
-    """Give a session enough shuffle partitions for so much data, unless it has chosen a number."""
-    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
-        needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, max(needed, cores))
+def partitions_for(spark: SparkSession, stored_bytes: int) -> int:
+    """The shuffle partitions that suit so much data, unless the session has chosen a number."""
+    needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None)
+    return int(chosen or max(needed, spark.sparkContext.defaultParallelism))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -11,47 +11,55 @@ from pyspark.sql import functions as F
 from filinglake.functions.parsing import parse
 from filinglake.functions.variants import amount_at, array_at, integer_at, is_object, string_at
 from filinglake.schemas import QUARTER, STATEMENTS
+from filinglake.scratch import materialize
 from filinglake.session import session_settings
 from filinglake.sizing import across_idle_cores
 
-# JSON allows a key to be repeated within an object, and the last one wins.
-PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# JSON allows a key to be repeated within an object, and the last one wins. Documents are read
+# whole, so splitting them into inferred Parquet columns would only cost time.
+VARIANT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
 
 END_MARK = "end of file"
 
 
-def split_documents(files: DataFrame) -> DataFrame:
-    """The columns of ``files`` with ``doc_index`` and ``document``, one row per document.
+def parse_files(files: DataFrame) -> DataFrame:
+    """Parse the files once, into one row per ``document`` with its ``doc_index`` in its file.
 
-    A broken file gives a single row whose ``document`` is null, however much of it is readable.
+    A broken file gives a single row with its ``content`` and no document, however much of it is
+    readable. The rows are stored, so that what reads them does not depend on any setting.
     """
     # The parser stops after the first value. Parsing the text as one element of an array that
     # must end with a mark proves that nothing follows that value.
     enclosed = F.concat(F.lit("["), F.col("content").cast("string"), F.lit(f',"{END_MARK}"]'))
-    parts = F.try_parse_json(enclosed).try_cast("array<variant>")
-    with session_settings(files.sparkSession, PARSER_SETTINGS):
-        parsed = across_idle_cores(files).withColumn("_parts", parts)
-    is_whole = (F.size("_parts") == 2) & (F.get("_parts", 1).try_cast("string") == END_MARK)
-    value = F.when(is_whole, F.get("_parts", 0))
-    elements = F.coalesce(value.try_cast("array<variant>"), F.array(value))
-    documents = F.when(F.forall("_elements", is_object), F.col("_elements")).otherwise(
-        F.array(F.lit(None).cast("variant"))
-    )
-    return parsed.withColumn("_elements", elements).select(
-        *files.columns, F.posexplode(documents).alias("doc_index", "document")
-    )
+    is_whole = (F.size("parts") == 2) & (F.get("parts", 1).try_cast("string") == END_MARK)
+    value = F.when(is_whole, F.get("parts", 0))
+    no_document = F.array(F.lit(None).cast("variant"))
+    documents = F.when(F.col("is_sound"), F.col("elements")).otherwise(no_document)
+    numbered = F.posexplode(documents).alias("doc_index", "document")
+    with session_settings(files.sparkSession, VARIANT_SETTINGS):
+        parsed = (
+            across_idle_cores(files)
+            .withColumn("parts", F.try_parse_json(enclosed).try_cast("array<variant>"))
+            .withColumn("elements", F.coalesce(value.try_cast("array<variant>"), F.array(value)))
+            .withColumn("is_sound", F.forall("elements", is_object))
+            .withColumn("content", F.when(~F.col("is_sound"), F.col("content")))
+            .select("path", QUARTER, "content", numbered)
+        )
+        return materialize(parsed, "json")
 
 
-def read_documents(files: DataFrame) -> DataFrame:
-    """Every document of the files that are not broken."""
-    documents = split_documents(files).where(F.col("document").isNotNull())
+def sound_documents(parsed: DataFrame) -> DataFrame:
+    """Every document among the rows of :func:`parse_files`."""
+    documents = parsed.where(F.col("document").isNotNull())
     return documents.select("path", "doc_index", QUARTER, "document")
 
 
-def broken_files(files: DataFrame) -> DataFrame:
+def broken_files(parsed: DataFrame) -> DataFrame:
     """The files that are neither one object nor an array of objects, with their text."""
-    broken = split_documents(files).where(F.col("document").isNull())
-    return broken.select("path", QUARTER, "content")
+    return parsed.where(F.col("content").isNotNull()).select("path", QUARTER, "content")
 
 
 def with_document_summary(documents: DataFrame) -> DataFrame:

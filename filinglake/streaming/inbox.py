@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from filinglake.scratch import scratch_path
+from filinglake.session import SHUFFLE_PARTITIONS_SETTING, session_settings
+from filinglake.sizing import input_bytes, partitions_for
 from filinglake.sources.folders import FILE_STREAM_OPTIONS
 from filinglake.sources.storage import Storage
 
@@ -35,6 +37,11 @@ def replay(
     if not storage.subfolders(waiting):
         rows.write.parquet(f"{waiting}/delivery=empty")
     storage.make_folder(inbox)
+
+    # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
+    partitions = {SHUFFLE_PARTITIONS_SETTING: str(partitions_for(spark, input_bytes(rows)))}
     for name in storage.subfolders(waiting):
         storage.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        start_job(watch_inbox(spark, inbox, rows.schema)).awaitTermination()
+        with session_settings(spark, partitions):
+            job = start_job(watch_inbox(spark, inbox, rows.schema))
+        job.awaitTermination()

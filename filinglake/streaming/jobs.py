@@ -35,8 +35,12 @@ from filinglake.sources.delimited import file_blocks
 from filinglake.sources.revisions import Revisions
 from filinglake.sources.warehouse import Warehouse
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def load_files(
@@ -136,8 +140,9 @@ def _lines_for(batch: DataFrame, pre: DataFrame) -> DataFrame:
 
 def _state_on_disk(warehouse: Warehouse) -> AbstractContextManager:
     """State that grows with the data is kept off the heap, unless the session chose otherwise."""
-    provider = warehouse.spark.conf.get(STATE_STORE_SETTING, None) or ROCKSDB_STATE_STORE
-    return session_settings(warehouse.spark, {STATE_STORE_SETTING: provider})
+    spark = warehouse.spark
+    chosen = {key: spark.conf.get(key, None) or value for key, value in STATE_ON_DISK.items()}
+    return session_settings(spark, chosen)
 
 
 def _upsert(

@@ -16,6 +16,7 @@ from filinglake.plans.loading import ingest_quarter, type_tables
 from filinglake.schemas import KINDS, QUARTER
 from filinglake.sources import tables
 from filinglake.sources.dataset import read_table
+from filinglake.sources.documents import parse_files, sound_documents
 from tests.builders import (
     SOME_TIME,
     archives,
@@ -197,11 +198,17 @@ def test_documents_are_kept_whole_once_and_verified(spark, warehouse, caplog):
     assert rows_of(load.verification) == [(1, 1, 0, 0, "2023q4")]
 
     altered = load.documents.withColumn("document", F.parse_json(F.lit("{}")))
-    report = documents.verify_documents(warehouse, files, altered, ["2023q4"])
+    report = documents.verify_documents(warehouse, load.documents, altered, ["2023q4"])
     assert rows_of(report) == [(1, 1, 1, 1, "2023q4")]
     assert "differ from their files in 2023q4" in caplog.text
 
 
+def test_a_repeated_json_key_reads_alike_in_every_use_of_a_result(spark):
+    files = table(spark, "json_files", "path content", ("a", '{"n": 1, "n": 2}'))
+    found = sound_documents(parse_files(files)).select(F.to_json("document"))
+    assert rows_of(found.union(found)) == [('{"n":2}',)] * 2
+
+
 def test_exporting_again_replaces_the_json_copy(spark, warehouse):
     columns = f"adsh {QUARTER}"
     documents.export_json(warehouse, {"raw": table(spark, "raw_sub", columns, ("A", "2023q1"))})

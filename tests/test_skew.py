@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filinglake.operators.ordering import with_previous, with_running_sum
 from filinglake.operators.profiling import BRACKET_MIN_ROWS, describe
 from filinglake.operators.quantiles import exact_quantiles
-from filinglake.operators.skew import grid_join, hot_keys, prefilter, spread_join
+from filinglake.operators.skew import grid_join, hot_keys, prefilter, repeat_rows, spread_join
 from filinglake.scratch import materialize
 from filinglake.session import (
     SHUFFLE_PARTITIONS_SETTING,
@@ -18,7 +18,7 @@ from filinglake.session import (
     session_settings,
     shuffle_partitions,
 )
-from filinglake.sizing import input_bytes, size_shuffles
+from filinglake.sizing import input_bytes, partitions_for
 from tests.comparing import assert_same_rows, plan_of
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -82,11 +82,9 @@ def test_a_side_that_is_small_only_when_compressed_is_not_broadcast(spark, skewe
 
 def test_shuffles_grow_with_the_data_unless_their_number_is_set(spark):
     session = spark.newSession()
-    size_shuffles(session, 1024**4)
-    assert shuffle_partitions(session) == shuffle_partitions(spark)
+    assert partitions_for(session, 1024**4) == shuffle_partitions(spark)
     session.conf.unset(SHUFFLE_PARTITIONS_SETTING)
-    size_shuffles(session, 1024**4)
-    assert shuffle_partitions(session) == 32_768
+    assert partitions_for(session, 1024**4) == 32_768
 
 
 def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, as_if_large):
@@ -98,6 +96,14 @@ def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, as_if_large):
     assert prefilter(wanted, rows) is wanted
 
 
+def test_the_copies_of_a_hot_row_are_made_by_many_tasks(spark):
+    counts = [(None, 1), ("even", 200_000), ("hot", 3_000_001)]
+    repeated = repeat_rows(local_rows(spark, counts, "key string, n bigint"), "n")
+    assert_same_rows(repeated.groupBy("key").count(), counts)
+    tasks = repeated.where("key = 'hot'").select(F.spark_partition_id()).distinct()
+    assert tasks.count() >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_the_previous_row_is_found_across_blocks(skewed, as_if_large):
     found = with_previous(skewed, ["key"], ["id"], ["id"]).select("key", "id", "previous.id")
     before = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
