@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.operators import explore, profiling
+from filinglake.operators.casting import repaired_rows
 from filinglake.plans import documents, end_to_end, explorer, loading, maintenance, models
 from filinglake.plans.backfill import QUARTERS_PER_WAVE, Backfill
 from filinglake.plans.reports import REPORTS, run_report
 from filinglake.queries import all_queries
-from filinglake.schemas import KINDS, STATEMENTS
+from filinglake.schemas import COLUMN_TYPES, KINDS, STATEMENTS
 from filinglake.session import SHUFFLE_PARTITIONS_SETTING, build_session
 from filinglake.sizing import partitions_for
 from filinglake.sources import exports, folders, tables
@@ -85,6 +86,8 @@ def _type(options: argparse.Namespace) -> None:
     """Turn the raw tables into typed ones, setting bad rows aside."""
     warehouse = _warehouse(options)
     raw = {kind: warehouse.read(tables.RAW[kind]) for kind in KINDS}
+    if options.repair:
+        raw = {kind: repaired_rows(rows, COLUMN_TYPES[kind]) for kind, rows in raw.items()}
     loading.type_tables(warehouse, raw, options.quarters)
 
 
@@ -200,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_load_json, warehouse, source)
     typing = add(_type, warehouse)
     typing.add_argument("--quarters", nargs="+", metavar="YYYYqN", help="by default, all")
+    typing.add_argument("--repair", action="store_true", help="accept (1,250.00) and the like")
     build = add(_build, warehouse)
     build.add_argument("--store-wide-mart", action="store_true", help="otherwise it is a view")
     correct = add(_correct, warehouse, source)

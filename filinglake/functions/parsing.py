@@ -19,6 +19,20 @@ SPELLINGS = {
     "timestamp": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 
+# Other ways of writing that leave no doubt, as patterns with their replacements, applied in order.
+_WHOLE_NUMBER = [(r"\A(-?[0-9]+)\.0{1,2}\z", "$1")]
+RESPELLINGS = {
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    AMOUNT: [
+        (r"\A\(([^-()]+)\)\z", "-$1"),
+        (r"\A(-?)\$", "$1"),
+        (r"(?<=[0-9]),(?=[0-9]{3}(,[0-9]{3})*\.[0-9]+\z)", ""),
+    ],
+    "date": [(r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$1$2$3")],
+    "timestamp": [(r"(?<=[0-9])T(?=[0-9])", " "), (r"Z\z", "")],
+}
+
 
 def parse(text: Column, data_type: str) -> Column:
     """The text as one of the types in ``SPELLINGS``; null if misspelled, unreal or out of range."""
@@ -32,3 +46,11 @@ def convert(text: Column, data_type: str) -> Column:
     elif data_type == "timestamp":
         text = F.concat(text, F.lit("Z"))
     return text.try_cast(data_type)
+
+
+def respell(text: Column, data_type: str) -> Column:
+    """The accepted spelling of text such as ``(1,250.00)``; null where that would be a guess."""
+    text = F.trim(text)
+    for pattern, replacement in RESPELLINGS[data_type]:
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.when(parse(text, data_type).isNotNull(), text)

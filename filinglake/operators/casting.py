@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.parsing import SPELLINGS, convert, parse
+from filinglake.functions.parsing import SPELLINGS, convert, parse, respell
 from filinglake.schemas import QUARTER
 
 ColumnTypes = Mapping[str, str]
@@ -49,6 +49,15 @@ def rejected_fields(rejected: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def repaired_rows(raw: DataFrame, types: ColumnTypes) -> DataFrame:
+    """Raw rows with each bad field respelled, if its meaning is certain. All else is unchanged."""
+    repairs = {
+        name: F.coalesce(F.when(failed, respell(F.col(name), types[name])), F.col(name))
+        for name, failed in _failures(types).items()
+    }
+    return raw.withColumns(repairs)
+
+
 def _failures(types: ColumnTypes) -> dict[str, Column]:
     return {
         name: F.col(name).isNotNull() & parse(F.col(name), data_type).isNull()

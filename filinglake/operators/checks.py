@@ -85,7 +85,7 @@ class References(Check):
     parent: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        return repeat_rows(self._orphan_keys(tables), "n_rows")
+        return repeat_rows(self._orphan_keys(tables), "n_rows").drop("copy")
 
     def tally(self, tables: Tables) -> tuple[DataFrame, Column]:
         return self._orphan_keys(tables), F.zeroifnull(F.sum("n_rows"))

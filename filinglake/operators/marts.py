@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.arithmetic import percentage, ratio
 from filinglake.operators.ordering import top_per_group
-from filinglake.operators.skew import spread_join
+from filinglake.operators.skew import repeat_rows, spread_join
 from filinglake.schemas import FACT_COLUMNS
 from filinglake.scratch import materialize
 
@@ -75,12 +75,13 @@ def wide_mart(facts: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     into slices, and each combination of three slices is a tile of bounded size. Only facts are
     shuffled; a tile's rows come into being in the task that writes them.
     """
-    sizes = materialize(_wide_sizes(facts, F.lit(1)), "wide-sizes")
+    sizes = _wide_sizes(facts, F.lit(1))
     n_rows = sizes.agg(F.sum(F.col("wide_rows").cast("double"))).first()[0] or 0
     n_tasks = max(
         facts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / WIDE_ROWS_PER_TASK)
     )
-    large = sizes.where(F.greatest(*COUNT_COLUMNS.values()) > tile_side).drop("wide_rows")
+    is_large = F.greatest(*COUNT_COLUMNS.values()) > tile_side
+    large = materialize(sizes.where(is_large).drop("wide_rows"), "large-filings")
     sides = [
         F.collect_list(F.when(F.col("stmt") == code, F.struct(*_wide_columns(code)))).alias(code)
         for code in WIDE_PREFIXES
@@ -124,16 +125,20 @@ def _deal_into_tiles(facts: DataFrame, large: DataFrame, tile_side: int) -> Data
 
     A tile names one slice of each statement, or null for a statement that is not sliced.
     """
+    slices, n_copies = [], F.lit(1)
+    for code, count in COUNT_COLUMNS.items():
+        is_own = F.col("stmt") == code
+        n_slices = F.greatest(F.ceil(F.col(count) / tile_side), F.lit(1))
+
+        # The copies count through the other statements' slices like the wheels of a meter.
+        turn = F.when(is_own, F.xxhash64("number")).otherwise(F.floor(F.col("copy") / n_copies))
+        slices.append(F.when(n_slices > 1, F.pmod(turn, n_slices)).alias(code))
+        n_copies = n_copies * F.when(is_own, 1).otherwise(n_slices)
+
     # Numbering tells identical facts apart. Sorting first makes a retried task number them alike.
-    dealt = (
+    numbered = (
         spread_join(facts, large, ["adsh"], "left")
         .sortWithinPartitions(*facts.columns)
-        .withColumn("number", F.monotonically_increasing_id())
+        .withColumns({"number": F.monotonically_increasing_id(), "n_copies": n_copies})
     )
-    for code, count in COUNT_COLUMNS.items():
-        n_slices = F.ceil(F.col(count) / tile_side)
-        own_slice = F.array(F.pmod(F.xxhash64("number"), n_slices))
-        all_slices = F.sequence(F.lit(0), n_slices - 1)
-        slices = F.when(F.col("stmt") == code, own_slice).otherwise(all_slices)
-        dealt = dealt.withColumn(code, F.explode_outer(F.when(n_slices > 1, slices)))
-    return dealt.select(*facts.columns, F.struct(*COUNT_COLUMNS).alias("tile"))
+    return repeat_rows(numbered, "n_copies").select(*facts.columns, F.struct(*slices).alias("tile"))

@@ -125,7 +125,10 @@ def _inner_cell(slab: Column) -> Column:
 def _visits(
     places: DataFrame, found: DataFrame, levels: list[DataFrame], dimensions: int, k: int
 ) -> DataFrame:
-    """Each place with every other cell that could hold one of its ``k`` nearest."""
+    """Each place with every other cell that could hold one of its ``k`` nearest.
+
+    A place starts at the root of its own path, and descends into each slab within its reach.
+    """
     radius = F.when(F.count("*") == k, F.max("distance")).otherwise(float("inf"))
     reach = found.groupBy("place").agg((F.pow(radius, 2) * (1 + 1e-9)).alias("reach"))
     visits = places.join(reach, "place").select(
@@ -133,7 +136,7 @@ def _visits(
         "point",
         "reach",
         F.col("cell").alias("home"),
-        F.lit("").alias("cell"),
+        F.substring_index("cell", "/", 1).alias("cell"),
         F.array_repeat(F.lit(0.0), dimensions).alias("gaps"),
     )
 

@@ -27,7 +27,7 @@ PIECES_PER_PARTITION = 64
 # 32 million bits. With a million keys wanted, three in a hundred of the other rows pass.
 BITMAP_WORDS = 2**19
 
-COPIES_PER_SHARE = 100_000
+COPIES_PER_SHARE = 500_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -105,12 +105,19 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
-    """Each row as often as its positive ``count`` says. Many tasks share a large count."""
-    shares = F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-COPIES_PER_SHARE)))
-    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_SHARE))))
-    n_tasks = counted.sparkSession.sparkContext.defaultParallelism
-    shared_out = counted.withColumn("_left", shares).repartition(n_tasks, *counted.columns, "_left")
-    return shared_out.withColumn("_copy", copies).drop(count, "_left", "_copy")
+    """Each row as often as its positive ``count`` says, numbered from 0 in ``copy``.
+
+    A large count is cut into shares, which different tasks expand.
+    """
+    first, last = F.col("_first"), F.col(count) - 1
+    shares = F.sequence(F.lit(0), last, F.lit(COPIES_PER_SHARE))
+    copies = F.sequence(first, F.least(first + COPIES_PER_SHARE - 1, last))
+    return (
+        counted.withColumn("_first", F.explode(shares))
+        .repartition(shuffle_partitions(counted.sparkSession), *counted.columns, first)
+        .withColumn("copy", F.explode(copies))
+        .drop(count, "_first")
+    )
 
 
 def _shuffle_join(

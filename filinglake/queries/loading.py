@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.periods import quarter_label
 from filinglake.operators import audits
-from filinglake.operators.casting import rejected_fields
+from filinglake.operators.casting import accepted_rows, rejected_fields, repaired_rows
 from filinglake.operators.profiling import fill_profile
 from filinglake.plans import end_to_end
 from filinglake.plans.backfill import Backfill, progress
@@ -19,7 +19,7 @@ from filinglake.plans.loading import (
     quarantine_rejects,
     type_tables,
 )
-from filinglake.schemas import FILE_NAMES, KINDS, QUARTER, REQUIRED_COLUMNS
+from filinglake.schemas import COLUMN_TYPES, FILE_NAMES, KINDS, QUARTER, REQUIRED_COLUMNS
 from filinglake.session import run_together, union_all
 from filinglake.sources import archives, delimited, tables
 from filinglake.sources.dataset import read_table
@@ -166,6 +166,13 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, (partial(bad_fields, kind) for kind in kinds_with_types)))
 
 
+def repair_rejects(spark: SparkSession, data_dir: str, kind: str = "num") -> DataFrame:
+    """Respell the quarantined rows' bad fields where that is safe; gives those rescued, typed."""
+    raw, types = read_table(spark, data_dir, f"raw_{kind}"), COLUMN_TYPES[kind]
+    rejected = quarantine_rejects(Warehouse.scratch(spark), raw, kind)
+    return accepted_rows(repaired_rows(rejected, types), types, QUARTER)
+
+
 def quarter_write(
     spark: SparkSession, data_dir: str, year: int = 2023, quarter: int = 4
 ) -> DataFrame:

@@ -25,6 +25,22 @@ LOAD_REJECTS = " UNION ALL ".join(
     ]
 )
 
+_RESPELLED = r"""
+    SELECT * EXCLUDE (signed) REPLACE (
+        regexp_replace(trim(ddate), '^(\d{4})-(\d\d)-(\d\d)$', '\1\2\3') AS ddate,
+        regexp_replace(trim(qtrs), '^(-?\d+)\.00?$', '\1') AS qtrs,
+        if(regexp_full_match(signed, '-?\d+(,\d{3})+\.\d+'), replace(signed, ',', ''), signed)
+            AS value)
+    FROM (SELECT *, regexp_replace(regexp_replace(trim(value), '^\(([^-()]+)\)$', '-\1'),
+                                   '^(-?)\$', '\1') AS signed
+          FROM raw_num)
+"""
+
+REPAIR_REJECTS = f"""
+    {ACCEPTED_FIGURES.replace("FROM raw_num", f"FROM ({_RESPELLED})")}
+    EXCEPT ALL {ACCEPTED_FIGURES}
+"""
+
 QUARTER_WRITE = "SELECT dataset_quarter, count(*) AS n_rows FROM base_pre GROUP BY ALL"
 
 QUARTER_SCAN = "SELECT * FROM base_num WHERE dataset_quarter = '2023q4'"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglake.analytics.fundamentals import scale_jumps
 from filinglake.operators import audits, checks
 from filinglake.operators.facts import statement_facts
-from filinglake.operators.profiling import profile_columns
+from filinglake.operators.profiling import profile_columns, release_drift
 from filinglake.plans.models import STAGING, build_and_test
 from filinglake.schemas import FACT_NAMES, KINDS
 from filinglake.session import union_all
@@ -71,8 +71,16 @@ def check_scale_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and longest text of every column of the typed tables."""
-    names = [f"base_{kind}" for kind in KINDS]
-    return profile_columns({name: read_table(spark, data_dir, name) for name in names})
+    return profile_columns(_typed(spark, data_dir))
+
+
+def check_release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's share of nulls per release, flagged where it jumps from the release before."""
+    return release_drift(_typed(spark, data_dir))
+
+
+def _typed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {f"base_{kind}": read_table(spark, data_dir, f"base_{kind}") for kind in KINDS}
 
 
 def _staging(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

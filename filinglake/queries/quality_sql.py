@@ -142,3 +142,25 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for kind, types in COLUMN_TYPES.items()
     for column, data_type in {**types, QUARTER: "string"}.items()
 )
+
+_NULLS_BY_RELEASE = " UNION ALL ".join(
+    f"""
+    SELECT 'base_{kind}' AS table_name, '{column}' AS column_name, dataset_quarter,
+           count(*) AS n_rows, count(*) - count("{column}") AS n_null
+    FROM base_{kind} GROUP BY dataset_quarter
+    """
+    for kind, columns in COLUMN_TYPES.items()
+    for column in columns
+)
+
+CHECK_RELEASE_DRIFT = f"""
+    SELECT * EXCLUDE (n_null, pooled),
+           coalesce(abs(null_share - previous_null_share) >= greatest(
+               0.05, 4 * sqrt(pooled * (1 - pooled) * (1 / n_rows + 1 / previous_rows))), false)
+               AS has_drifted
+    FROM (SELECT *, lag(n_rows) OVER releases AS previous_rows, n_null / n_rows AS null_share,
+                 lag(n_null / n_rows) OVER releases AS previous_null_share,
+                 (n_null + lag(n_null) OVER releases) / (n_rows + previous_rows) AS pooled
+          FROM ({_NULLS_BY_RELEASE})
+          WINDOW releases AS (PARTITION BY table_name, column_name ORDER BY dataset_quarter))
+"""

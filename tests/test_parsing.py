@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from filinglake.functions.parsing import parse
+from filinglake.functions.parsing import parse, respell
 from filinglake.functions.periods import quarter_label
 from filinglake.schemas import AMOUNT
 from filinglake.session import local_rows, session_settings
@@ -46,6 +46,21 @@ def test_spellings(spark, data_type, settings):
         assert dict(rows_of(texts.select("text", parse(F.col("text"), data_type)))) == expected
 
 
+@pytest.mark.parametrize(
+    ("data_type", "expected"),
+    [
+        ("int", {"1.0": "1", " -7 ": "-7", "1.5": None, "1.000": None, "FY23": None}),
+        (AMOUNT, {"($1,250,000.50)": "-1250000.50", "$90": "90", "(500)": "-500"}),
+        (AMOUNT, dict.fromkeys(["1,250", "1.250,00", "12,34.00", "(-5)", "12.5.1", "1.23456"])),
+        ("date", {"2023-12-31": "20231231", "2023-02-31": None, "01/02/2023": None}),
+        ("timestamp", {"2023-01-01T10:00:00Z": "2023-01-01 10:00:00", "pending": None}),
+    ],
+)
+def test_only_unambiguous_text_is_respelled(spark, data_type, expected):
+    texts = local_rows(spark, [(text,) for text in expected], "text string")
+    assert dict(rows_of(texts.select("text", respell(F.col("text"), data_type)))) == expected
+
+
 @pytest.mark.parametrize(("year", "quarter"), [(2023, 0), (2023, 5), (23, 4)])
 def test_a_release_that_cannot_exist_is_refused(year, quarter):
     with pytest.raises(ValueError, match="No such release"):

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from filinglake.operators.ordering import with_previous, with_running_sum
 from filinglake.operators.profiling import BRACKET_MIN_ROWS, describe
 from filinglake.operators.quantiles import exact_quantiles
-from filinglake.operators.skew import grid_join, hot_keys, prefilter, repeat_rows, spread_join
+from filinglake.operators.skew import (
+    COPIES_PER_SHARE,
+    grid_join,
+    hot_keys,
+    prefilter,
+    repeat_rows,
+    spread_join,
+)
 from filinglake.scratch import materialize
 from filinglake.session import (
     SHUFFLE_PARTITIONS_SETTING,
@@ -97,11 +104,11 @@ def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, as_if_large):
 
 
 def test_the_copies_of_a_hot_row_are_made_by_many_tasks(spark):
-    counts = [(None, 1), ("even", 200_000), ("hot", 3_000_001)]
+    counts = [(None, 1), ("even", 2 * COPIES_PER_SHARE), ("hot", 8 * COPIES_PER_SHARE + 1)]
     repeated = repeat_rows(local_rows(spark, counts, "key string, n bigint"), "n")
-    assert_same_rows(repeated.groupBy("key").count(), counts)
-    tasks = repeated.where("key = 'hot'").select(F.spark_partition_id()).distinct()
-    assert tasks.count() >= min(spark.sparkContext.defaultParallelism, 2)
+    summary = repeated.groupBy("key").agg(F.count("*"), F.sum("copy"))
+    assert_same_rows(summary, [(key, n, sum(range(n))) for key, n in counts])
+    assert repeated.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 3
 
 
 def test_the_previous_row_is_found_across_blocks(skewed, as_if_large):
