@@ -9,23 +9,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filinglake.functions.periods import quarter_label
 from filinglake.operators import explore, profiling
 from filinglake.operators.casting import repaired_rows
 from filinglake.plans import documents, end_to_end, explorer, loading, maintenance, models
 from filinglake.plans.backfill import QUARTERS_PER_WAVE, Backfill
 from filinglake.plans.reports import REPORTS, run_report
 from filinglake.queries import all_queries
-from filinglake.schemas import COLUMN_TYPES, KINDS, STATEMENTS
+from filinglake.schemas import COLUMN_TYPES, KINDS, QUARTER, STATEMENTS
 from filinglake.session import SHUFFLE_PARTITIONS_SETTING, build_session
 from filinglake.sizing import partitions_for
 from filinglake.sources import exports, folders, tables
 from filinglake.sources.delimited import raw_rows
 from filinglake.sources.revisions import Revisions
 from filinglake.sources.storage import Storage
-from filinglake.sources.warehouse import Warehouse
+from filinglake.sources.warehouse import MissingTableError, Warehouse
 from filinglake.streaming.jobs import load_files
 
-CHECKS_FAILED, BAD_REQUEST = 1, 2
+# Exit statuses. A crash gives 1, as in any Python program.
+BAD_REQUEST, CHECKS_FAILED = 2, 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -35,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except explorer.RequestError as error:
+    except (explorer.RequestError, MissingTableError) as error:
         print(error, file=sys.stderr)
         return BAD_REQUEST
 
@@ -43,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(options: argparse.Namespace) -> int:
     """Go all the way from a folder of archives to checked facts and marts."""
     warehouse = _warehouse(options)
-    archives = folders.read_archives(warehouse.spark, options.folder)
+    archives = _at_least_one(folders.read_archives(warehouse.spark, options.folder))
     return _exit_status(end_to_end.archives_to_marts(warehouse, archives).report)
 
 
@@ -51,20 +53,22 @@ def _ingest(options: argparse.Namespace) -> None:
     """Load one quarter's archives into the raw tables."""
     warehouse = _warehouse(options)
     archives = folders.read_archives(warehouse.spark, options.folder)
-    loading.ingest_quarter(warehouse, archives, options.year, options.quarter)
+    of_quarter = archives.where(F.col(QUARTER) == quarter_label(options.year, options.quarter))
+    loading.ingest_quarter(warehouse, _at_least_one(of_quarter), options.year, options.quarter)
 
 
 def _backfill(options: argparse.Namespace) -> None:
     """Load the archives of every quarter that no earlier backfill has finished."""
     warehouse = _warehouse(options)
-    archives = folders.read_archives(warehouse.spark, options.folder)
+    archives = _at_least_one(folders.read_archives(warehouse.spark, options.folder))
     Backfill(warehouse, archives).run(options.quarters_per_wave)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Load a folder of extracted text files, replacing their quarters in the raw tables."""
     warehouse = _warehouse(options)
-    loading.load_raw(warehouse, folders.read_text_blocks(warehouse.spark, options.folder))
+    blocks = _at_least_one(folders.read_text_blocks(warehouse.spark, options.folder))
+    loading.load_raw(warehouse, blocks)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -77,7 +81,7 @@ def _watch(options: argparse.Namespace) -> None:
 def _load_json(options: argparse.Namespace) -> None:
     """Load a folder of JSON filings as documents and as facts."""
     warehouse = _warehouse(options)
-    files = folders.read_json_files(warehouse.spark, options.folder)
+    files = _at_least_one(folders.read_json_files(warehouse.spark, options.folder))
     documents.load_documents(warehouse, files)
     documents.load_document_facts(warehouse, files)
 
@@ -103,7 +107,7 @@ def _build(options: argparse.Namespace) -> int:
 def _correct(options: argparse.Namespace) -> None:
     """Merge a folder of corrected filings into the typed figures and the list of submissions."""
     warehouse = _warehouse(options)
-    blocks = folders.read_text_blocks(warehouse.spark, options.folder)
+    blocks = _at_least_one(folders.read_text_blocks(warehouse.spark, options.folder))
     maintenance.merge_figures(warehouse, raw_rows(blocks, "num"), options.load_id)
     if not Revisions(warehouse, tables.SUBMISSIONS).exists():
         maintenance.seed_submissions(warehouse, *warehouse.read_typed("sub"))
@@ -161,6 +165,13 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.catalog_prefix)
 
 
+def _at_least_one(files: DataFrame) -> DataFrame:
+    """A mistyped folder must not pass for a load, let alone replace a quarter with nothing."""
+    if files.isEmpty():
+        raise explorer.RequestError("The folder has no such files whose path names the quarter")
+    return files
+
+
 def _exit_status(report: DataFrame) -> int:
     return 0 if report.where(F.col("status").isin("fail", "error")).isEmpty() else CHECKS_FAILED
 

@@ -95,7 +95,7 @@ def run_checks(
     """Run every check on the named models and store the report. Violations undo nothing."""
     report = warehouse.rebuild(tables.QUALITY_REPORT, quality_report(models, checks))
     for row in report.where(F.col("status") != "pass").take(len(checks)):
-        logger.info("%(status)s: %(check_name)s on %(table_name)s.%(column_name)s", row.asDict())
+        logger.warning("%s.%s: check %s has %s failures (%s)", *row)
     return report
 
 

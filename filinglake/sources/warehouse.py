@@ -32,6 +32,10 @@ ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 Selection = Mapping[str, Collection[str]]
 
 
+class MissingTableError(LookupError):
+    """A table is read before any job has written it."""
+
+
 def quarters_of(rows: DataFrame) -> list[str]:
     """The releases that occur in the rows, in order."""
     found = rows.select(QUARTER).distinct().orderBy(QUARTER).take(MAX_QUARTERS + 1)
@@ -68,6 +72,8 @@ class Warehouse:
 
     def read(self, table: Table, schema: StructType | None = None) -> DataFrame:
         """A table's rows. Without ``schema`` it has every column that any load gave it."""
+        if not self.exists(table):
+            raise MissingTableError(f"The table {table.name} has not been built in {self.root}")
         return self._read(table, [self.path(table)], schema)
 
     def read_partitions(
