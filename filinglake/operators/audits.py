@@ -11,15 +11,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.figures import (
-    all_present,
-    greatest_value,
-    has_bad_qtrs,
-    has_null_key,
-    is_company_wide,
-)
+from filinglake.functions.figures import all_present, greatest_value, is_company_wide
 from filinglake.operators.casting import accepted_rows, is_accepted
-from filinglake.operators.skew import spread_join
+from filinglake.operators.skew import pick_rows, spread_join
 from filinglake.schemas import COLUMN_TYPES, FIGURE_KEY, QUARTER, STATEMENTS, TOTAL
 from filinglake.scratch import materialize
 
@@ -29,22 +23,6 @@ ACCOUNTING_RULES = {
     "cash_flow": ("CashChange", ("OperatingCashFlow", "InvestingCashFlow", "FinancingCashFlow")),
 }
 
-PUBLISHED = "published"
-
-
-def with_outcome(num: DataFrame, sub: DataFrame) -> DataFrame:
-    """Add ``outcome``: the first check that a figure breaks, or ``published`` if it breaks none."""
-    filings = sub.groupBy("adsh").agg(F.bool_and(all_present("cik", "sic")).alias("is_complete"))
-    outcome = (
-        F.when(has_null_key(), "null_key")
-        .when(has_bad_qtrs(F.col("qtrs")), "bad_qtrs")
-        .when(F.col("is_complete").isNull(), "no_submission")
-        .when(~F.col("is_complete"), "incomplete_submission")
-        .otherwise(PUBLISHED)
-    )
-    judged = spread_join(num, filings, ["adsh"], "left")
-    return judged.select(*num.columns, outcome.alias("outcome"))
-
 
 def repeated_figures(num: DataFrame) -> DataFrame:
     """Figures stored more than once under their key; ``conflict`` if their values differ.
@@ -55,7 +33,7 @@ def repeated_figures(num: DataFrame) -> DataFrame:
     hashed = num.select(*FIGURE_KEY, "value", F.xxhash64(*FIGURE_KEY).alias("key_hash"))
     suspects = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        spread_join(hashed, materialize(suspects, "repeated-keys"), ["key_hash"], "left_semi")
+        pick_rows(hashed, materialize(suspects, "repeated-keys"))
         .groupBy(*FIGURE_KEY, "value")
         .count()
         .groupBy(*FIGURE_KEY)

@@ -104,6 +104,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def pick_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that match ``wanted`` on all of its columns, where these are few."""
+    candidates = rows if fits_broadcast(wanted) else prefilter(rows, wanted)
+    return spread_join(candidates, wanted, wanted.columns, "left_semi")
+
+
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive ``count`` says, numbered from 0 in ``copy``.
 

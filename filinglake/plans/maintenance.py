@@ -16,7 +16,7 @@ from filinglake.operators.changes import (
 )
 from filinglake.operators.facts import statement_facts
 from filinglake.operators.marts import percent_of_total
-from filinglake.operators.skew import prefilter, spread_join
+from filinglake.operators.skew import pick_rows, spread_join
 from filinglake.plans.loading import quarantine_rejects
 from filinglake.schemas import COLUMN_TYPES, QUARTER
 from filinglake.scratch import materialize
@@ -68,7 +68,7 @@ def merge_figures(warehouse: Warehouse, raw_num: DataFrame, load_id: str) -> Dat
     quarters = quarters_of(homes.unionByName(incoming.select("adsh", QUARTER)))
     affected = stored.where(F.col(QUARTER).isin(*quarters))
 
-    changes = figure_changes(_rows_of(affected, filings), incoming)
+    changes = figure_changes(pick_rows(affected, filings), incoming)
     logged = f"{warehouse.path(tables.FIGURE_CHANGES)}/_logged/{load_id}"
     if not warehouse.storage.exists(logged):
         _store_for_load(warehouse, tables.FIGURE_CHANGES, changes, load_id)
@@ -133,7 +133,8 @@ def refresh_metrics(
     )
     revisited = materialize(touched.where("has_earlier").select("adsh"), "revisited")
     figures, lines = (
-        rows.where(is_new).unionByName(_rows_of(rows.where(~is_new), revisited)) for rows in inputs
+        rows.where(is_new).unionByName(pick_rows(rows.where(~is_new), revisited))
+        for rows in inputs
     )
     facts = Revisions(warehouse, tables.REFRESHED_BALANCE_SHEET)
     recomputed = facts.upsert(statement_facts(figures, lines, ["BS"]), replacing=touched)
@@ -142,9 +143,5 @@ def refresh_metrics(
     return mart.read()
 
 
-def _rows_of(stored: DataFrame, filings: DataFrame) -> DataFrame:
-    return spread_join(prefilter(stored, filings), filings, ["adsh"], "left_semi")
-
-
 def _store_for_load(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str) -> None:
     warehouse.replace(table, rows.withColumn(LOAD_ID, F.lit(load_id)), [load_id])

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filinglake.operators.audits import PUBLISHED, with_outcome
 from filinglake.operators.checks import MODEL_CHECKS, Check, quality_report
-from filinglake.operators.facts import pair_with_lines, statement_facts, statement_lines
+from filinglake.operators.facts import statement_facts
 from filinglake.operators.marts import percent_of_total, wide_mart, wide_view
 from filinglake.operators.staging import stage_figures, stage_filings, stage_lines
-from filinglake.schemas import FACT_NAMES, FACT_TYPES, QUARTER, STATEMENTS, ddl
+from filinglake.operators.validation import failing_figures, faulty_filings, passing_facts
+from filinglake.schemas import FACT_NAMES, FACT_TYPES, STATEMENTS, ddl
+from filinglake.scratch import materialize
 from filinglake.session import union_all
 from filinglake.sources import tables
 from filinglake.sources.warehouse import Warehouse
@@ -34,9 +35,9 @@ class ModelBuild:
 
 @dataclass(frozen=True)
 class Publication:
-    """Every figure with its outcome, and the facts of those that passed, as stored."""
+    """The failing figures with their outcome, and the facts of all others, as stored."""
 
-    figures: DataFrame
+    quarantined: DataFrame
     facts: DataFrame
 
 
@@ -118,11 +119,7 @@ def publish_validated(
     warehouse: Warehouse, num: DataFrame, pre: DataFrame, sub: DataFrame
 ) -> Publication:
     """Quarantine the figures that break a check, then publish facts from the others alone."""
-    judged = with_outcome(num, sub)
-    verdict = F.when(F.col("outcome") == PUBLISHED, "valid").otherwise("quarantined")
-    figures = warehouse.rebuild(tables.JUDGED_FIGURES, judged.withColumn("verdict", verdict))
-    for table in (tables.QUARANTINED_FIGURES, tables.VALID_FIGURES):
-        warehouse.create(table, judged.schema)
-    valid = warehouse.read(tables.VALID_FIGURES, judged.schema)
-    facts = pair_with_lines(valid, statement_lines(pre), QUARTER)
-    return Publication(figures.drop("verdict"), warehouse.rebuild(tables.PUBLISHED_FACTS, facts))
+    faulty = materialize(faulty_filings(num, sub), "faulty-filings")
+    quarantined = warehouse.rebuild(tables.QUARANTINED_FIGURES, failing_figures(num, faulty))
+    facts = warehouse.rebuild(tables.PUBLISHED_FACTS, passing_facts(num, pre, faulty))
+    return Publication(quarantined, facts)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filinglake.analytics.statements import denormalized_facts
 from filinglake.functions.periods import quarter_label
 from filinglake.operators import facts, marts
-from filinglake.operators.audits import PUBLISHED
+from filinglake.operators.validation import PUBLISHED
 from filinglake.plans import models
 from filinglake.schemas import AMOUNT, QUARTER, STATEMENTS
 from filinglake.session import union_all
@@ -120,14 +120,25 @@ def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failing figures and publish the rest; gives the count per quarter and outcome."""
-    typed = read_typed(spark, data_dir, "num", "pre", "sub")
-    publication = models.publish_validated(Warehouse.scratch(spark), *typed)
-    key = [QUARTER, "outcome"]
-    published = publication.facts.groupBy(QUARTER, F.lit(PUBLISHED).alias("outcome")).agg(
+    num, pre, sub = read_typed(spark, data_dir, "num", "pre", "sub")
+    publication = models.publish_validated(Warehouse.scratch(spark), num, pre, sub)
+    key, n_figures = [QUARTER, "outcome"], F.count("*").alias("n_figures")
+    as_published = F.lit(PUBLISHED).alias("outcome")
+    failed = publication.quarantined.groupBy(key).agg(n_figures)
+
+    # Whatever is not in quarantine has been published.
+    passed = (
+        num.groupBy(QUARTER)
+        .agg(n_figures)
+        .union(failed.select(QUARTER, -F.col("n_figures")))
+        .groupBy(QUARTER, as_published)
+        .agg(F.sum("n_figures").alias("n_figures"))
+        .where(F.col("n_figures") > 0)
+    )
+    stored = publication.facts.groupBy(QUARTER, as_published).agg(
         F.count("*").alias("n_facts"), F.sum("value").alias("sum_value")
     )
-    judged = publication.figures.groupBy(key).agg(F.count("*").alias("n_figures"))
-    return judged.join(published, key, "left").fillna(0, ["n_facts"])
+    return failed.unionByName(passed).join(stored, key, "left").fillna(0, ["n_facts"])
 
 
 def _fact_table(warehouse: Warehouse, data_dir: str, statement: str) -> DataFrame:

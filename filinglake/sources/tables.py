@@ -73,11 +73,7 @@ TAG_DICTIONARY = Table(FACT_NAMESPACE, "tag_dictionary")
 QUALITY_REPORT = Table(FACT_NAMESPACE, "quality_report")
 
 # Validation before publishing
-JUDGED_FIGURES = Table(FACT_NAMESPACE, "judged_figures", ("verdict",))
-VALID_FIGURES = Table(FACT_NAMESPACE, "valid_figures", folder="judged_figures/verdict=valid")
-QUARANTINED_FIGURES = Table(
-    FACT_NAMESPACE, "quarantined_figures", folder="judged_figures/verdict=quarantined"
-)
+QUARANTINED_FIGURES = Table(FACT_NAMESPACE, "quarantined_figures")
 PUBLISHED_FACTS = Table(FACT_NAMESPACE, "published_facts")
 
 # Learned models

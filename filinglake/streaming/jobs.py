@@ -5,7 +5,8 @@ batch that is repeated after a failure overwrites itself, so no row is lost or c
 are no watermarks: filings arrive months late, and none may be dropped for that.
 
 With ``interval``, such as ``"5 minutes"``, a job keeps running. Without, it works off what has
-arrived and stops, and the next start carries on from there.
+arrived and stops, and the next start carries on from there. A job sees the stored statement lines
+as they were when it was started.
 """
 
 from collections.abc import Callable
@@ -49,7 +50,12 @@ def load_files(
     """Append each newly landed file to its raw table, exactly once."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_raw(warehouse, file_blocks(batch), _load_id(batch_id))
+        # Five tables are written from the batch, and its files should be fetched only once.
+        batch.persist()
+        try:
+            append_raw(warehouse, file_blocks(batch), _load_id(batch_id))
+        finally:
+            batch.unpersist()
 
     return _start(warehouse, "load_files", files, load, interval)
 
