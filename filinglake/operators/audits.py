@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.figures import all_present, greatest_value, is_company_wide
 from filinglake.operators.casting import accepted_rows, is_accepted
-from filinglake.operators.skew import pick_rows, spread_join
+from filinglake.operators.selection import pick_rows
+from filinglake.operators.skew import spread_join
 from filinglake.schemas import COLUMN_TYPES, FIGURE_KEY, QUARTER, STATEMENTS, TOTAL
 from filinglake.scratch import materialize
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.text import contains_pattern
-from filinglake.operators.facts import pair_with_lines, statement_lines
-from filinglake.operators.skew import grid_join, prefilter
+from filinglake.operators.facts import figures_for, pair_with_lines, statement_lines
+from filinglake.operators.selection import prefilter
+from filinglake.operators.skew import grid_join
 from filinglake.scratch import materialize
 
 DEFAULT_SEARCH = "APPLE"
@@ -54,7 +55,7 @@ def facts_of_companies(
     Companies are joined to the lines first, so that only their own facts are ever formed.
     """
     lines = grid_join(statement_lines(pre, statements), companies, ["adsh"])
-    return pair_with_lines(num, lines)
+    return pair_with_lines(figures_for(num, pre, statements), lines)
 
 
 def facts_of_matches(

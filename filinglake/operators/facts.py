@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.operators.selection import prefilter
 from filinglake.operators.skew import grid_join, spread_join
 from filinglake.operators.staging import staged_value
 from filinglake.schemas import QUARTER, STATEMENTS, TOTAL
@@ -23,6 +24,16 @@ def statement_lines(pre: DataFrame, statements: Sequence[str] = STATEMENTS) -> D
     return pre.where(F.col("stmt").isin(*statements)).select(*PAIRING_KEY, "stmt", "plabel")
 
 
+def figures_for(num: DataFrame, pre: DataFrame, statements: Sequence[str]) -> DataFrame:
+    """At least the figures that the statements show.
+
+    Most tags belong to a single statement, so the figures of the others need not be shuffled.
+    """
+    if set(statements) == set(STATEMENTS):
+        return num
+    return prefilter(num, statement_lines(pre, statements).select("tag"))
+
+
 def pair_with_lines(num: DataFrame, lines: DataFrame, *carried: str) -> DataFrame:
     """``adsh``, ``tag``, ``value``, the lines' other columns, and the figures' ``carried`` ones.
 
@@ -39,7 +50,7 @@ def statement_facts(
     num: DataFrame, pre: DataFrame, statements: Sequence[str] = STATEMENTS
 ) -> DataFrame:
     """The facts of the given statements, from typed or staged tables, in one join."""
-    return pair_with_lines(num, statement_lines(pre, statements))
+    return pair_with_lines(figures_for(num, pre, statements), statement_lines(pre, statements))
 
 
 def quarter_facts(

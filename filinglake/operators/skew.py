@@ -8,11 +8,12 @@ in a sample and salt just those. The sample steers the partitioning and never th
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.session import local_rows, shuffle_partitions
+from filinglake.session import local_rows, run_together, shuffle_partitions
 from filinglake.sizing import MIB, fits_broadcast, fits_hash_tables, input_bytes, is_small
 
 SAMPLE_BYTES = MIB // 4
@@ -24,9 +25,6 @@ MIN_SIGHTINGS = 8
 # Hashing deals a few large pieces unevenly, so an average partition has room for this many.
 PIECES_PER_PARTITION = 64
 
-# 32 million bits. With a million keys wanted, three in a hundred of the other rows pass.
-BITMAP_WORDS = 2**19
-
 COPIES_PER_SHARE = 500_000
 
 
@@ -83,31 +81,9 @@ def grid_join(
         return left.join(F.broadcast(right), list(keys))
     if fits_broadcast(left):
         return F.broadcast(left).join(right, list(keys))
-    hot_right = hot_keys(right if right_like is None else right_like, keys)
-    return _shuffle_join(left, right, keys, "inner", hot_keys(left, keys), hot_right)
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Ahead of a join, drop most rows that match nothing in ``wanted``, without a shuffle.
-
-    This saves shuffling a stored table for the sake of a batch or a search. The wanted keys are
-    hashed into a bitmap of fixed size, which can be broadcast however many they are. A row that
-    passes by chance is left for the join to sort out. Both sides must have the same key types.
-    """
-    if is_small(rows) or input_bytes(wanted) >= input_bytes(rows):
-        return rows
-    key_hash = F.xxhash64(*wanted.columns)
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
-def pick_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Exactly the rows that match ``wanted`` on all of its columns, where these are few."""
-    candidates = rows if fits_broadcast(wanted) else prefilter(rows, wanted)
-    return spread_join(candidates, wanted, wanted.columns, "left_semi")
+    sampled = (left, right if right_like is None else right_like)
+    hot = run_together(left.sparkSession, (partial(hot_keys, side, keys) for side in sampled))
+    return _shuffle_join(left, right, keys, "inner", *hot)
 
 
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.figures import all_present, has_bad_qtrs, has_null_key
 from filinglake.operators.facts import pair_with_lines, statement_lines
-from filinglake.operators.skew import prefilter, spread_join
+from filinglake.operators.selection import prefilter
+from filinglake.operators.skew import spread_join
 from filinglake.schemas import QUARTER
 
 PUBLISHED = "published"

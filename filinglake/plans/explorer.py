@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from filinglake.operators.explore import DEFAULT_SEARCH, company_view, matching_companies
 from filinglake.operators.profiling import count_rows, describe
-from filinglake.operators.skew import prefilter
+from filinglake.operators.selection import prefilter
 from filinglake.plans import models
 from filinglake.sources import tables
 from filinglake.sources.exports import write_csv

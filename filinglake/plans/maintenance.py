@@ -16,7 +16,8 @@ from filinglake.operators.changes import (
 )
 from filinglake.operators.facts import statement_facts
 from filinglake.operators.marts import percent_of_total
-from filinglake.operators.skew import pick_rows, spread_join
+from filinglake.operators.selection import pick_rows
+from filinglake.operators.skew import spread_join
 from filinglake.plans.loading import quarantine_rejects
 from filinglake.schemas import COLUMN_TYPES, QUARTER
 from filinglake.scratch import materialize

@@ -31,10 +31,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame reads is known to fit one task."""
+def is_small(rows: DataFrame, n_tasks: int = 1) -> bool:
+    """Whether all that a DataFrame reads is known to fit so many tasks."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= n_tasks * limit
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.operators.skew import prefilter, spread_join
+from filinglake.operators.selection import prefilter
+from filinglake.operators.skew import spread_join
 from filinglake.session import no_rows, union_all
 from filinglake.sources.tables import KeyedTable
 from filinglake.sources.warehouse import Warehouse

@@ -27,7 +27,7 @@ from filinglake.operators.facts import (
     statement_totals,
     sum_totals,
 )
-from filinglake.operators.skew import prefilter
+from filinglake.operators.selection import prefilter
 from filinglake.plans.loading import append_raw
 from filinglake.schemas import COLUMN_TYPES, QUARTER
 from filinglake.session import session_settings

@@ -23,7 +23,9 @@ def test_salted_facts_read_three_columns_of_the_figures(spark, hostile_data, as_
     assert "_left_salt" in plan
     assert "ReadSchema: struct<adsh:string,tag:string,value:decimal(28,4)>" in plan
     assert "EqualTo(stmt,BS)" in plan
-    assert plan.count("hashpartitioning") == 2
+
+    # Each side is shuffled once, and so is the bitmap of the statement's tags.
+    assert sorted(re.findall(r"hashpartitioning\((\w+)", plan)) == ["_word", "adsh", "adsh"]
 
 
 def test_a_quarters_facts_prune_the_other_partitions(warehouse, num_and_pre):

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from filinglake.operators.ordering import with_previous, with_running_sum
 from filinglake.operators.profiling import BRACKET_MIN_ROWS, describe
 from filinglake.operators.quantiles import exact_quantiles
+from filinglake.operators.selection import pick_rows, prefilter
 from filinglake.operators.skew import (
     COPIES_PER_SHARE,
     grid_join,
     hot_keys,
-    prefilter,
     repeat_rows,
     spread_join,
 )
@@ -101,6 +101,7 @@ def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, as_if_large):
     assert kept.count() < 1.02 * wanted.count()
     assert "hashpartitioning(id" not in plan_of(kept)
     assert prefilter(wanted, rows) is wanted
+    assert_same_rows(pick_rows(rows, wanted), wanted)
 
 
 def test_the_copies_of_a_hot_row_are_made_by_many_tasks(spark):
