@@ -22,6 +22,9 @@ CSV_DIALECT = {
 # as that mark turns the habit off.
 CSV_WRITER_OPTIONS = {"emptyValue": "", "comment": '"'}
 
+# The reader takes NUL beside a quote for an escape, unless the quote itself is named as that.
+CSV_READER_OPTIONS = {"multiLine": True, "charToEscapeQuoteEscaping": '"'}
+
 # CSV with line breaks inside quotes cannot be split, so the size of a file bounds a reader's task.
 RECORDS_PER_CSV_FILE = 2_000_000
 
@@ -40,7 +43,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     writer = flat.write.option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
     writer.options(**CSV_DIALECT, **CSV_WRITER_OPTIONS).csv(folder)
     reader = rows.sparkSession.read.schema(flat.schema)
-    return reader.options(**CSV_DIALECT, multiLine=True).csv(folder)
+    return reader.options(**CSV_DIALECT, **CSV_READER_OPTIONS).csv(folder)
 
 
 def write_json(rows: DataFrame, folder: str) -> None:
