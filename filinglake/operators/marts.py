@@ -76,10 +76,6 @@ def wide_mart(facts: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     shuffled; a tile's rows come into being in the task that writes them.
     """
     sizes = _wide_sizes(facts, F.lit(1))
-    n_rows = sizes.agg(F.sum(F.col("wide_rows").cast("double"))).first()[0] or 0
-    n_tasks = max(
-        facts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / WIDE_ROWS_PER_TASK)
-    )
     is_large = F.greatest(*COUNT_COLUMNS.values()) > tile_side
     large = materialize(sizes.where(is_large).drop("wide_rows"), "large-filings")
     sides = [
@@ -91,7 +87,7 @@ def wide_mart(facts: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     is_filled = [(F.size(code) > 0) | F.col("tile")[code].isNull() for code in WIDE_PREFIXES]
     wide = (
         _deal_into_tiles(facts.select("adsh", "stmt", "tag", "value"), large, tile_side)
-        .repartition(n_tasks, "adsh", "tile")
+        .repartition(_wide_tasks(sizes), "adsh", "tile")
         .groupBy("adsh", "tile")
         .agg(*sides)
         .where(reduce(and_, is_filled))
@@ -120,6 +116,13 @@ def _wide_sizes(rows: DataFrame, n_facts: Column) -> DataFrame:
     return rows.groupBy("adsh").agg(*counts).withColumn("wide_rows", product)
 
 
+def _wide_tasks(sizes: DataFrame) -> int:
+    """Enough tasks for the mart's rows, in whole waves, so that the last one idles no core."""
+    n_rows = sizes.agg(F.sum(F.col("wide_rows").cast("double"))).first()[0] or 1
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(n_rows / WIDE_ROWS_PER_TASK / cores)
+
+
 def _deal_into_tiles(facts: DataFrame, large: DataFrame, tile_side: int) -> DataFrame:
     """Copy each fact to every ``tile`` that includes its slice. Most filings are a single tile.
 

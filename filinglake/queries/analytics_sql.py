@@ -39,7 +39,8 @@ FILING_TIMELINESS = f"""
     SELECT filed_quarter, form, count(*) AS n_filings, quantile_cont(days, 0.5) AS median_days,
            quantile_cont(days, 0.9) AS p90_days, max(days)::INTEGER AS max_days,
            count(*) FILTER (dataset_quarter > filed_quarter) AS n_late_release
-    FROM (SELECT *, filed - period AS days, year(filed) || 'q' || quarter(filed) AS filed_quarter
+    FROM (SELECT *, filed - period AS days,
+                 strftime(filed, '%Yq') || quarter(filed) AS filed_quarter
           FROM ({FILINGS}))
     WHERE form IS NOT NULL AND days IS NOT NULL GROUP BY filed_quarter, form
 """
