@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def merge_figures(warehouse: Warehouse, raw_num: DataFrame, load_id: str) -> Dat
     affected = stored.where(F.col(QUARTER).isin(*quarters))
 
     changes = figure_changes(pick_rows(affected, filings), incoming)
-    logged = f"{warehouse.path(tables.FIGURE_CHANGES)}/_logged/{load_id}"
+    logged = f"{warehouse.path(tables.FIGURE_CHANGES)}/_logged/load-{quote_plus(load_id)}"
     if not warehouse.storage.exists(logged):
         _store_for_load(warehouse, tables.FIGURE_CHANGES, changes, load_id)
         warehouse.storage.write_marker(logged)
@@ -118,6 +119,9 @@ def refresh_metrics(
     ``num`` and ``pre`` hold all releases, the new ones included. Most touched filings are new
     altogether. Only the few that get late rows need their earlier rows, so the earlier releases
     are filtered by a short list, and neither joined nor written again.
+
+    A filing that a republished release has withdrawn leaves no row by which to find it. After
+    such a release, use :func:`seed_metrics`.
     """
     is_new = F.col(QUARTER).isin(*new_quarters)
     inputs = [

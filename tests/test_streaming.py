@@ -112,6 +112,8 @@ def test_a_job_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     try:
         for _ in range(2):
             load.write.mode("append").parquet(str(tmp_path))
+
+            # The first wait may end with a look at the folder that began before the write.
             query.processAllAvailable()
             query.processAllAvailable()
     finally:
