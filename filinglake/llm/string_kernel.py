@@ -6,17 +6,18 @@ into a word weakens the match but does not break it. The start and end of a word
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 
 from filinglake.llm.texts import Texts, run_offsets
 
-MAX_SKIPPED = 2
-DECAY = 0.8
+MAX_SKIPPED = 3
+DECAY = 0.95
 
 # The normalised kernel is raised to this power, so that unrelated words have next to no likeness.
-SHARPNESS = 4
+SHARPNESS = 6
 
 _WORDS_AT_ONCE = 256
 _BOUNDARY = ord(" ")
@@ -38,10 +39,10 @@ class Landmarks:
     def __len__(self) -> int:
         return self._table.shape[1]
 
-    def project(self, words: Texts, weights: np.ndarray) -> np.ndarray:
+    def project(self, words: Texts, weights: np.ndarray, dtype: type = np.float32) -> np.ndarray:
         """The kernel between each word and the landmarks, times a vector or matrix."""
         weights = weights.astype(np.float32)
-        result = np.zeros((len(words.offsets) - 1, *weights.shape[1:]), np.float32)
+        result = np.zeros((len(words.offsets) - 1, *weights.shape[1:]), dtype)
         for at, codes, skipped, norms in _subsequences(words):
             rows = self._codes.searchsorted(codes)
             rows[self._codes.take(rows, mode="clip") != codes] = len(self._codes)
@@ -51,7 +52,9 @@ class Landmarks:
                 for column in np.flatnonzero(skipped == n_skipped):
                     kernel += self._table.take(rows[:, column], axis=0)
             kernel /= norms[:, None].astype(np.float32)
-            result[at] = np.multiply.reduce([kernel] * SHARPNESS) @ weights
+            kernel = reduce(np.multiply, [kernel] * SHARPNESS)
+            # Unlike a matrix product, a sum by rows rounds alike whichever words come together.
+            result[at] = kernel @ weights if weights.ndim > 1 else (kernel * weights).sum(axis=1)
         return result
 
     def whitening(self) -> np.ndarray:

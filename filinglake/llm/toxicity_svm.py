@@ -2,10 +2,12 @@
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean.
 Within a toxic text, the sentences that hold its most suspicious words are taken as the toxic ones.
+Some of these are also shown with a character put into the insult, so that this disguise is learned.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +18,29 @@ from filinglake.llm.string_kernel import Landmarks
 from filinglake.llm.texts import Texts
 
 LANDMARKS = 384
-REGULARISATION = 0.3
+REGULARISATION = 0.02
 
 # Each pass adds this many clean sentences to the training set: those that score highest so far.
 CLEAN_SENTENCES_PER_PASS = 3_000
 MINING_PASSES = 3
 MAX_TOXIC_SENTENCES = 8_000
 
+DISGUISED_SHARE = 0.5
+INSERTED_BYTES = (ascii_lowercase + digits).encode()
+
 # Words are also suspected by their stems of this many bytes, since one form may be too rare.
 STEM_BYTES = 5
-SUSPICION_PASSES = 12
+SUSPICION_PASSES = 80
+
+# A word with this chance of making a text toxic is taken to be an insult.
+SUSPECT = 0.3
 
 # A text's score depends on this many of its highest sentence margins.
 TOP_SENTENCES = 2
 
+# A margin beyond this says no more about a sentence.
+SURE_MARGIN = 1.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -53,7 +64,7 @@ class ToxicityModel:
         rank = np.arange(len(text)) - np.searchsorted(text, text)
         top = rank < TOP_SENTENCES
         evidence = np.full((len(sentences.text_offsets) - 1, TOP_SENTENCES + 1), -1.0)
-        evidence[text[top], rank[top]] = margins[top]
+        evidence[text[top], rank[top]] = np.minimum(margins[top], SURE_MARGIN)
         evidence[:, -1] = 1
         return evidence
 
@@ -80,27 +91,56 @@ def train(
     worst_word = sentences.pool(suspicion, np.maximum)
     worst_in_text = np.zeros(len(texts))
     np.maximum.at(worst_in_text, text_of, worst_word)
-    toxic = np.flatnonzero(in_toxic & (worst_word >= np.minimum(0.5, worst_in_text[text_of])))
+    toxic = np.flatnonzero(in_toxic & (worst_word >= np.minimum(SUSPECT, worst_in_text[text_of])))
     random = np.random.default_rng(0)
     toxic = random.permutation(toxic)[:MAX_TOXIC_SENTENCES]
     clean = np.flatnonzero(~in_toxic)
 
     landmarks, word_margins = _choose_landmarks(sentences, in_toxic, blame, n_landmarks)
     whitening = landmarks.whitening()
-    chosen = np.union1d(toxic, random.permutation(clean)[:CLEAN_SENTENCES_PER_PASS])
+    embedded = landmarks.project(Texts.of(sentences.words), whitening, np.float16)
+    sure = toxic[worst_word[toxic] >= SUSPECT]
+    disguised = _disguise(sentences, sure[: int(DISGUISED_SHARE * len(sure))], suspicion, random)
+    features = disguised.pool(landmarks.project(Texts.of(disguised.words), whitening))
+    targets = np.ones(len(features), bool)
+
+    is_used = np.zeros(len(text_of), bool)
+    wanted = np.append(toxic, random.permutation(clean)[:CLEAN_SENTENCES_PER_PASS])
     for _ in range(MINING_PASSES):
         hardest = np.argsort(-sentences.pool(word_margins)[clean])[:CLEAN_SENTENCES_PER_PASS]
-        chosen = np.union1d(chosen, clean[hardest])
-        parts = map(sentences.select, np.array_split(chosen, len(chosen) // 2_000 + 1))
-        features = [part.pool(landmarks.project(Texts.of(part.words), whitening)) for part in parts]
-        *weights, bias = _fit_svm(np.concatenate(features), in_toxic[chosen])
-        model = ToxicityModel(landmarks, whitening @ weights, bias, np.zeros(TOP_SENTENCES + 1))
-        word_margins = model.word_margins(sentences.words)
-
+        wanted = np.union1d(wanted, clean[hardest])
+        new = wanted[~is_used[wanted]]
+        is_used[new] = True
+        parts = (sentences.select(part).pool(embedded) for part in _slices(new))
+        features, targets = np.concatenate([features, *parts]), np.append(targets, in_toxic[new])
+        weights, bias = _fit_svm(features, targets)
+        word_margins = np.concatenate([part @ weights for part in _slices(embedded)])
+
+    model = ToxicityModel(landmarks, whitening @ weights, bias, np.zeros(TOP_SENTENCES + 1))
     evidence = model.evidence(sentences, word_margins)
     return replace(model, calibration=_calibrate(evidence, is_toxic, toxic_share))
 
 
+def _slices(values: np.ndarray, size: int = 1_000) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))
+
+
+def _disguise(
+    sentences: Sentences, chosen: np.ndarray, suspicion: np.ndarray, random: np.random.Generator
+) -> Sentences:
+    """Copies of sentences in whose worst word a character is doubled, or another is put in."""
+    texts = []
+    for start, end in zip(sentences.sentence_offsets[chosen], sentences.sentence_offsets[chosen + 1]):
+        tokens = sentences.tokens[start:end]
+        words, worst = sentences.words.take(tokens).to_pylist(), suspicion[tokens].argmax()
+        word = words[worst]
+        at = random.integers(1, max(len(word), 2))
+        inserted = word[at - 1] if random.random() < 0.5 else random.choice(list(INSERTED_BYTES))
+        words[worst] = word[:at] + bytes([inserted]) + word[at:]
+        texts.append(b" ".join(words))
+    return Sentences.of(texts)
+
+
 def _suspect_words(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per word, the chance that it makes a text toxic, and the number of texts blamed on it."""
     text = np.repeat(sentences.texts(), np.diff(sentences.sentence_offsets))
@@ -122,6 +162,8 @@ def _noisy_or(text: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> np.nda
     for _ in range(SUSPICION_PASSES):
         explained = -np.expm1(np.bincount(text, np.log1p(-chance[cue])))
         chance = np.bincount(cue, chance[cue] / explained[text], n_cues) / sightings
+        still_possible = chance[cue] > 1e-12
+        text, cue = text[still_possible], cue[still_possible]
     return chance
 
 
@@ -139,8 +181,8 @@ def _choose_landmarks(
     return Landmarks(Texts.of(sentences.words.take(chosen))), likeness
 
 
-def _fit_svm(features: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Weights and then the bias under the squared hinge loss, by Newton steps in the primal."""
+def _fit_svm(features: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights and the bias under the squared hinge loss, by Newton steps in the primal."""
     sign = np.where(is_toxic, 1, -1).astype(np.float32)[:, None]
     signed = np.hstack([features * sign, sign])
     ridge = REGULARISATION * np.eye(signed.shape[1])
@@ -151,7 +193,7 @@ def _fit_svm(features: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
         earlier, support = support, signed @ weights.astype(np.float32) < 1
         if (support == earlier).all() or not support.any():
             break
-    return weights
+    return weights[:-1].astype(np.float32), float(weights[-1])
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
