@@ -2,7 +2,7 @@
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean.
 Within a toxic text, the sentences that hold its most suspicious words are taken as the toxic ones.
-Some of these are also shown with a character put into the insult, so that this disguise is learned.
+Those words are also put into clean sentences with a character inserted, to learn that disguise.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ CLEAN_SENTENCES_PER_PASS = 3_000
 MINING_PASSES = 3
 MAX_TOXIC_SENTENCES = 8_000
 
-DISGUISED_SHARE = 0.5
+DISGUISED_SENTENCES = 2_000
 INSERTED_BYTES = (ascii_lowercase + digits).encode()
 
 # Words are also suspected by their stems of this many bytes, since one form may be too rare.
@@ -38,8 +38,8 @@ SUSPECT = 0.3
 # A text's score depends on this many of its highest sentence margins.
 TOP_SENTENCES = 2
 
-# A margin beyond this says no more about a sentence.
-SURE_MARGIN = 1.0
+# What a sure insult adds to a margin: it takes a sentence from a clean -1 to a toxic 1.
+ONE_INSULT = 2.0
 
 
 @dataclass(frozen=True)
@@ -56,15 +56,19 @@ class ToxicityModel:
         return self.landmarks.project(Texts.of(words), self.weights)
 
     def evidence(self, sentences: Sentences, word_margins: np.ndarray) -> np.ndarray:
-        """Per text, its highest sentence margins, no lower than a clean -1, and a constant 1."""
-        margins = sentences.pool(word_margins) + self.bias
+        """Per text, its highest sentence margins, held between -1 and 1, and a constant 1.
+
+        What a sentence has beyond one insult counts as another sentence.
+        """
+        margins = sentences.pool(np.minimum(word_margins, ONE_INSULT)) + self.bias
+        margins = np.stack([margins, margins - ONE_INSULT], axis=1).ravel()
         raised = np.flatnonzero(margins > -1)
-        margins, text = margins[raised], sentences.texts()[raised]
+        margins, text = margins[raised], sentences.texts()[raised // 2]
         margins = margins[np.lexsort((-margins, text))]
         rank = np.arange(len(text)) - np.searchsorted(text, text)
         top = rank < TOP_SENTENCES
         evidence = np.full((len(sentences.text_offsets) - 1, TOP_SENTENCES + 1), -1.0)
-        evidence[text[top], rank[top]] = np.minimum(margins[top], SURE_MARGIN)
+        evidence[text[top], rank[top]] = np.minimum(margins[top], 1)
         evidence[:, -1] = 1
         return evidence
 
@@ -94,18 +98,19 @@ def train(
     toxic = np.flatnonzero(in_toxic & (worst_word >= np.minimum(SUSPECT, worst_in_text[text_of])))
     random = np.random.default_rng(0)
     toxic = random.permutation(toxic)[:MAX_TOXIC_SENTENCES]
-    clean = np.flatnonzero(~in_toxic)
+    clean = random.permutation(np.flatnonzero(~in_toxic))
 
     landmarks, word_margins = _choose_landmarks(sentences, in_toxic, blame, n_landmarks)
     whitening = landmarks.whitening()
     embedded = landmarks.project(Texts.of(sentences.words), whitening, np.float16)
-    sure = toxic[worst_word[toxic] >= SUSPECT]
-    disguised = _disguise(sentences, sure[: int(DISGUISED_SHARE * len(sure))], suspicion, random)
+    insults = sentences.select(toxic).tokens
+    insults = insults[suspicion[insults] >= SUSPECT]
+    disguised = _disguise(sentences, insults, np.resize(clean, DISGUISED_SENTENCES), random)
     features = disguised.pool(landmarks.project(Texts.of(disguised.words), whitening))
     targets = np.ones(len(features), bool)
 
     is_used = np.zeros(len(text_of), bool)
-    wanted = np.append(toxic, random.permutation(clean)[:CLEAN_SENTENCES_PER_PASS])
+    wanted = np.append(toxic, clean[:CLEAN_SENTENCES_PER_PASS])
     for _ in range(MINING_PASSES):
         hardest = np.argsort(-sentences.pool(word_margins)[clean])[:CLEAN_SENTENCES_PER_PASS]
         wanted = np.union1d(wanted, clean[hardest])
@@ -126,18 +131,16 @@ def _slices(values: np.ndarray, size: int = 1_000) -> list[np.ndarray]:
 
 
 def _disguise(
-    sentences: Sentences, chosen: np.ndarray, suspicion: np.ndarray, random: np.random.Generator
+    sentences: Sentences, insults: np.ndarray, hosts: np.ndarray, random: np.random.Generator
 ) -> Sentences:
-    """Copies of sentences in whose worst word a character is doubled, or another is put in."""
-    texts = []
-    for start, end in zip(sentences.sentence_offsets[chosen], sentences.sentence_offsets[chosen + 1]):
-        tokens = sentences.tokens[start:end]
-        words, worst = sentences.words.take(tokens).to_pylist(), suspicion[tokens].argmax()
-        word = words[worst]
+    """Each host sentence with one of the insults, in which a character is doubled or put in."""
+    texts, offsets = [], sentences.sentence_offsets
+    for host in hosts if len(insults) else ():
+        word = sentences.words[random.choice(insults)].as_py()
         at = random.integers(1, max(len(word), 2))
-        inserted = word[at - 1] if random.random() < 0.5 else random.choice(list(INSERTED_BYTES))
-        words[worst] = word[:at] + bytes([inserted]) + word[at:]
-        texts.append(b" ".join(words))
+        inserted = word[at - 1] if random.random() < 0.25 else random.choice(list(INSERTED_BYTES))
+        words = sentences.words.take(sentences.tokens[offsets[host] : offsets[host + 1]])
+        texts.append(b" ".join([word[:at] + bytes([inserted]) + word[at:], *words.to_pylist()[1:]]))
     return Sentences.of(texts)
 
 
