@@ -35,15 +35,19 @@ def lose_shuffle_output(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The block manager knows its folders; the environment can override the setting."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = map(Path, disk.localDirsString())
+    return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+
 @pytest.mark.parametrize("name", RESULTS)
 def test_recomputed_rows_go_to_the_same_partitions(spark, hostile_data, as_if_large, name):
-    def shuffle_files() -> set[Path]:
-        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
-
     with session_settings(spark, UNMERGED_PARTITIONS):
         result = RESULTS[name](statement_facts(*read_typed(spark, hostile_data, "num", "pre")))
         placed = result.withColumn("partition", F.spark_partition_id())
-        first, files_before = rows_of(placed), shuffle_files()
+        first, files_before = rows_of(placed), shuffle_files(spark)
         lose_shuffle_output(spark)
         assert rows_of(placed) == first
-        assert shuffle_files() - files_before
+        assert shuffle_files(spark) - files_before
