@@ -65,11 +65,10 @@ def predict_losses(num: DataFrame, sub: DataFrame, cutoff: date) -> DataFrame:
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row: the reports, the losses among them, the area under the ROC curve and Brier score.
 
-    The area is the share of (loss, profit) pairs that are ranked rightly. Probabilities count as
-    tied when they agree to four decimals, which bounds the rows that have to be ordered.
+    The area is the share of (loss, profit) pairs that are ranked rightly, a tie counting as half.
     """
     error = F.col("loss_probability") - F.col("is_loss").cast("double")
-    levels = predictions.groupBy(F.round("loss_probability", 4).alias("level")).agg(
+    levels = predictions.groupBy(F.col("loss_probability").alias("level")).agg(
         F.count_if("is_loss").alias("losses"),
         F.count_if(~F.col("is_loss")).alias("profits"),
         F.sum(error * error).alias("squared_error"),

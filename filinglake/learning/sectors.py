@@ -4,7 +4,7 @@ The model is multinomial naive Bayes on the set of a company's tags. Custom tags
 vocabulary grow with the data, so the model is a table that is joined, and is never collected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.analytics.filings import with_filer
@@ -21,10 +21,13 @@ SMOOTHING = 0.5
 MIN_COMPANIES_PER_TAG = 2
 
 
-def impute_sectors(num: DataFrame, sub: DataFrame) -> DataFrame:
+def impute_sectors(
+    num: DataFrame, sub: DataFrame, min_companies_per_tag: int = MIN_COMPANIES_PER_TAG
+) -> DataFrame:
     """A ``predicted_sector`` for each company whose ``subset`` is ``unknown`` or ``holdout``.
 
-    A company without any informative tag gets the commonest sector.
+    A tag is informative if at least ``min_companies_per_tag`` training companies report it; 1 keeps
+    them all. A company without any informative tag gets the commonest sector.
     """
     subset = (
         F.when(F.col("known_sector").isNull(), "unknown")
@@ -43,7 +46,7 @@ def impute_sectors(num: DataFrame, sub: DataFrame) -> DataFrame:
 
     is_training = F.col("subset") == "training"
     priors = companies.where(is_training).groupBy(F.col("known_sector").alias("sector")).count()
-    model = materialize(_tag_counts(used.where(is_training)), "sector-model")
+    model = materialize(_tag_counts(used.where(is_training), min_companies_per_tag), "sector-model")
     likeliest = _likeliest_sectors(used.where(~is_training).select("cik", "tag"), model, priors)
     commonest = priors.agg(F.max(F.struct("count", "sector"))["sector"]).scalar()
     return (
@@ -61,7 +64,7 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _tag_counts(training: DataFrame) -> DataFrame:
+def _tag_counts(training: DataFrame, min_companies: int) -> DataFrame:
     """Per informative tag, ``users``: how many companies of each sector report it."""
     return (
         training.groupBy("tag", F.col("known_sector").alias("sector"))
@@ -71,13 +74,13 @@ def _tag_counts(training: DataFrame) -> DataFrame:
             F.collect_list(F.struct("sector", "n_users")).alias("users"),
             F.sum("n_users").alias("n_companies"),
         )
-        .where(F.col("n_companies") >= MIN_COMPANIES_PER_TAG)
+        .where(F.col("n_companies") >= min_companies)
         .drop("n_companies")
     )
 
 
 def _likeliest_sectors(used: DataFrame, model: DataFrame, priors: DataFrame) -> DataFrame:
-    """Each company's likeliest ``sector`` among those that share a tag with it.
+    """Each company's likeliest ``sector``, among all of the few that training has seen.
 
     Every tag is first charged as if the sector had never used it, and the sector is then credited
     for the tags it does use. So only the pairs that training has seen are ever formed.
@@ -87,11 +90,12 @@ def _likeliest_sectors(used: DataFrame, model: DataFrame, priors: DataFrame) ->
         model.select(F.inline("users"))
         .groupBy("sector")
         .agg(F.sum("n_users").alias("n_mentions"))
-        .join(priors, "sector")
+        .join(priors, "sector", "right")
+        .fillna(0, ["n_mentions"])
         .select(
             "sector",
             F.log("count").alias("prior"),
-            F.log(SMOOTHING / (F.col("n_mentions") + SMOOTHING * n_tags)).alias("charge"),
+            (-F.log(F.col("n_mentions") / SMOOTHING + n_tags)).alias("charge"),
         )
     )
     known = spread_join(used, model, ["tag"])
@@ -99,11 +103,16 @@ def _likeliest_sectors(used: DataFrame, model: DataFrame, priors: DataFrame) ->
         known.select("cik", F.inline("users"))
         .groupBy("cik", "sector")
         .agg(F.sum(F.log1p(F.col("n_users") / SMOOTHING)).alias("credit"))
-        .join(known.groupBy("cik").agg(F.count("*").alias("n_known")), "cik")
-    )
-    score = F.col("prior") + F.col("n_known") * F.col("charge") + F.col("credit")
-    return (
-        spread_join(credits, sectors, ["sector"])
         .groupBy("cik")
-        .agg(F.max(F.struct(F.round(score, 9), "sector"))["sector"].alias("sector"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("sector", "credit"))).alias("credits"))
+        .join(known.groupBy("cik").agg(F.count("*").alias("n_known")), "cik")
+        .withColumn("sectors", sectors.agg(F.collect_list(F.struct(sectors.columns))).scalar())
     )
+
+    def scored(own: Column) -> Column:
+        credit = F.zeroifnull(F.try_element_at("credits", own["sector"]))
+        score = own["prior"] + F.col("n_known") * own["charge"] + credit
+        return F.struct(F.round(score, 9).alias("score"), own["sector"].alias("sector"))
+
+    best = F.array_max(F.transform("sectors", scored))
+    return credits.select("cik", best["sector"].alias("sector"))

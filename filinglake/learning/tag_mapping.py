@@ -4,16 +4,18 @@ A tag is described by features: the words of its name, labels and definition, an
 on which it is shown. Features are weighted by TF-IDF, with the standard tags as the documents,
 and tags that measure the same kind of thing are compared by cosine.
 
-Candidates come from prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search",
-2007). A custom tag looks up only its most telling features in an inverted index. The others are
-together too weak to reach the least similarity that counts, so no match is missed.
+An inverted index gives each custom tag its product with every standard tag that shares a feature
+with it. The standard taxonomy does not grow with the filings, so neither does the work per tag.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.operators.ordering import top_per_group
 from filinglake.operators.skew import spread_join
 from filinglake.schemas import QUARTER
 from filinglake.scratch import materialize
@@ -21,54 +23,36 @@ from filinglake.scratch import materialize
 # How much each source of features counts. Names are written with care; definitions ramble.
 WEIGHTS = {"tag": 1.0, "tlabel": 1.0, "plabel": 0.5, "stmt": 0.5, "doc": 0.15}
 
-# Tags that are less alike than this differ in more than they share.
-MIN_SIMILARITY = 0.5
-
-# A feature weaker than this is one filer's whim, and does not describe the tag.
-MIN_STRENGTH = 0.025
-
 WORD_PATTERN = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|\p{Lo}+"
 
 KEY = ["tag", "version"]
+KIND_COLUMNS = ["abstract", "datatype", "iord"]
 
 
-def map_custom_tags(
-    pre: DataFrame, tag: DataFrame, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def map_custom_tags(pre: DataFrame, tag: DataFrame) -> DataFrame:
     """One row per custom tag and version: the closest ``standard_tag`` and their ``similarity``,
-    and likewise the ``runner_up``. A close runner-up means that the choice is doubtful.
+    and likewise the ``runner_up``. A low score or a close runner-up makes the choice doubtful.
 
-    Standard tags below ``min_similarity`` do not count, so a tag may stay unmapped.
+    A tag stays unmapped only if it shares no feature with any standard tag of its kind.
     """
     definitions = materialize(_latest_definitions(tag), "definitions")
     features = materialize(_features(pre, definitions), "tag-features")
     is_custom = F.col("is_custom")
-    index = _standard_index(features.where(~is_custom), definitions.where(~is_custom))
-    matches = _matches(features.where(is_custom), materialize(index, "tag-index"), min_similarity)
-
-    def is_comparable(match: Column) -> Column:
-        agrees = F.zip_with("kind", match["kind"], lambda own, other: own == other)
-        return F.forall(F.array_compact(agrees), lambda same: same)
+    standard = features.where(~is_custom)
+    n_standard = definitions.where(~is_custom).select("tag").distinct().count()
+    users = materialize(standard.groupBy("feature").count(), "feature-users")
+    standard_vectors = _unit_vectors(standard, users, n_standard)
+    index = _standard_index(standard_vectors, definitions.where(~is_custom))
 
-    best, second = F.get("matches", 0), F.get("matches", 1)
-    return (
-        definitions.where(is_custom)
-        .join(matches, KEY, "left")
-        .withColumn("matches", F.filter("matches", is_comparable))
-        .select(
-            *KEY,
-            "tlabel",
-            best["standard_tag"].alias("standard_tag"),
-            best["similarity"].alias("similarity"),
-            second["standard_tag"].alias("runner_up"),
-            second["similarity"].alias("runner_up_similarity"),
-        )
-    )
+    custom = definitions.where(is_custom)
+    vectors = _unit_vectors(features.where(is_custom), users, n_standard)
+    matches = _best_matches(vectors.join(custom.select(*KEY, "kind"), KEY), index)
+    return custom.select(*KEY, "tlabel").join(matches, KEY, "left")
 
 
 def _latest_definitions(tag: DataFrame) -> DataFrame:
     """A tag's ``kind`` is whether it is a heading, its data type, and instant or duration."""
-    kind = F.array("abstract", "datatype", "iord").alias("kind")
+    kind = F.array(KIND_COLUMNS).alias("kind")
     is_custom = (F.col("custom") == "1").alias("is_custom")
     return (
         tag.where(F.col("custom").isin("0", "1"))
@@ -110,8 +94,7 @@ def _features(pre: DataFrame, definitions: DataFrame) -> DataFrame:
         .withColumn("feature", F.explode("features"))
         .where(F.col("feature") != "")
         .groupBy(*described, "feature")
-        .agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("strength"))
-        .where(F.col("strength") >= MIN_STRENGTH)
+        .agg(F.sum(F.col("weight") * F.col("share")).alias("strength"))
     )
 
 
@@ -121,76 +104,53 @@ def _words(text: str) -> Column:
     return F.array_distinct(F.split(F.lower(words), " "))
 
 
-def _standard_index(features: DataFrame, definitions: DataFrame) -> DataFrame:
-    """One row per standard tag and feature, with the feature's ``rarity``, and the tag's ``kind``
-    and whole vector. The standard taxonomy, and so this index, does not grow with the filings.
-    """
-    latest_kind = F.max_by("kind", F.struct(QUARTER, "version")).alias("kind")
-    kinds = definitions.groupBy("tag").agg(latest_kind)
-    n_tags = kinds.agg(F.count("*")).scalar()
-    rarities = features.groupBy("feature").count()
-    rarities = rarities.select("feature", F.log((n_tags + 1) / F.col("count")).alias("rarity"))
-    return (
-        _vectors(features, rarities)
-        .join(kinds, "tag")
-        .select(
-            F.col("tag").alias("standard_tag"),
-            "kind",
-            F.map_from_arrays("vector.feature", "vector.weight").alias("standard_weights"),
-            F.col("length").alias("standard_length"),
-            F.explode("vector.feature").alias("feature"),
-        )
-        .join(rarities, "feature")
-    )
-
+def _unit_vectors(features: DataFrame, users: DataFrame, n_standard: int) -> DataFrame:
+    """Each feature's TF-IDF ``weight`` in its tag's vector of length 1.
 
-def _vectors(features: DataFrame, rarities: DataFrame) -> DataFrame:
-    """Each tag's ``vector`` of weighted features, weakest first, and its Euclidean ``length``.
-
-    Features that no standard tag has, such as a filer's own name, play no part. So the standard
-    vocabulary bounds the size of a vector.
+    A feature that no standard tag has weighs as much as the rarest, so that unrelated words lower
+    every similarity of their tag.
     """
-    weight = F.col("strength") * F.col("rarity")
-    entries = F.collect_list(F.struct(weight.alias("weight"), "feature"))
-    return (
-        spread_join(features, rarities, ["feature"])
-        .groupBy(KEY)
-        .agg(F.sort_array(entries).alias("vector"), F.sqrt(F.sum(weight * weight)).alias("length"))
+    rarity = F.log((n_standard + 1) / F.coalesce("count", F.lit(1)))
+    weighted = spread_join(features, users, ["feature"], "left")
+    weighted = weighted.select(*KEY, "feature", (F.col("strength") * rarity).alias("weight"))
+    lengths = weighted.groupBy(KEY).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    scaled = spread_join(weighted, lengths, KEY, skewed_like=features)
+    return scaled.withColumn("weight", F.try_divide("weight", "length")).drop("length")
+
+
+def _standard_index(vectors: DataFrame, definitions: DataFrame) -> DataFrame:
+    """One row per standard tag and feature, with its weight and the tag's latest kind."""
+    latest_kind = F.max_by("kind", F.struct(QUARTER, "version")).alias("standard_kind")
+    index = vectors.join(definitions.groupBy("tag").agg(latest_kind), "tag").select(
+        "feature",
+        F.col("tag").alias("standard_tag"),
+        F.col("weight").alias("standard_weight"),
+        "standard_kind",
     )
+    return materialize(index, "tag-index")
 
 
-def _matches(features: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
-    """Per custom tag, its ``matches``: all standard tags that are similar enough, best first."""
+def _best_matches(vectors: DataFrame, index: DataFrame) -> DataFrame:
+    """Per custom tag, the two closest standard tags whose kind does not contradict its own."""
+    agrees = (F.col("kind")[n] == F.col("standard_kind")[n] for n in range(len(KIND_COLUMNS)))
+    similarities = (
+        spread_join(materialize(vectors, "tag-vectors"), index, ["feature"])
+        .where(F.coalesce(reduce(and_, agrees), F.lit(True)))
+        .groupBy(*KEY, "standard_tag")
+        .agg(F.round(F.sum(F.col("weight") * F.col("standard_weight")), 9).alias("similarity"))
+    )
 
-    def add_product(total: Column, own: Column) -> Column:
-        other = F.try_element_at("standard_weights", own["feature"])
-        return total + own["weight"] * F.zeroifnull(other)
+    def at_rank(rank: int, column: str) -> Column:
+        return F.max(F.when(F.col("rank") == rank, F.col(column)))
 
-    vectors = _vectors(features, index.select("feature", "rarity").distinct())
-    lookups = vectors.withColumn("feature", F.explode(_telling_features(min_similarity)))
-    product = F.aggregate("vector", F.lit(0.0), add_product)
-    similarity = F.col("similarity")
-    match = F.struct((-similarity).alias("order"), "standard_tag", "kind", similarity)
-    close_enough = F.collect_set(F.when(similarity >= min_similarity, match))
+    closest = [F.desc("similarity"), F.asc("standard_tag")]
     return (
-        spread_join(lookups, index, ["feature"], skewed_like=features)
-        .withColumn("similarity", F.round(product / F.col("length") / F.col("standard_length"), 9))
+        top_per_group(similarities, KEY, closest, 2, "rank")
         .groupBy(KEY)
-        .agg(F.sort_array(close_enough).alias("matches"))
+        .agg(
+            at_rank(1, "standard_tag").alias("standard_tag"),
+            at_rank(1, "similarity").alias("similarity"),
+            at_rank(2, "standard_tag").alias("runner_up"),
+            at_rank(2, "similarity").alias("runner_up_similarity"),
+        )
     )
-
-
-def _telling_features(min_similarity: float) -> Column:
-    """A vector's features, less as many of the weakest as are together shorter than the share
-    ``min_similarity`` of its length. By Cauchy-Schwarz, sharing only those is never enough.
-    """
-    allowance = F.pow(F.col("length") * min_similarity, 2)
-
-    def skip_if_allowed(skipped: Column, entry: Column) -> Column:
-        squares = skipped["squares"] + entry["weight"] * entry["weight"]
-        n_skipped = skipped["n"] + (squares < allowance).cast("int")
-        return F.struct(squares.alias("squares"), n_skipped.alias("n"))
-
-    none = F.struct(F.lit(0.0).alias("squares"), F.lit(0).alias("n"))
-    n_weak = F.aggregate("vector", none, skip_if_allowed)["n"]
-    return F.slice("vector.feature", n_weak + 1, F.size("vector"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filinglake.learning import anomalies, losses, peers, sectors
-from filinglake.learning.tag_mapping import MIN_SIMILARITY, map_custom_tags
+from filinglake.learning.tag_mapping import map_custom_tags
 from filinglake.plans import predictions
 from filinglake.queries import learning
 from filinglake.queries.learning_sql import COMPANY_PROFILES, LATER_REPORTS, SECTOR_SUBSETS
@@ -34,7 +34,7 @@ def test_losses_are_foreseen_in_later_reports(spark, warehouse, larger_data):
     )
     assert area >= 0.75
     report = warehouse.read(tables.LOSS_MODEL_REPORT).first()
-    assert (report["n_reports"], report["roc_auc"]) == (len(scored), pytest.approx(area, abs=1e-3))
+    assert (report["n_reports"], report["roc_auc"]) == (len(scored), pytest.approx(area, abs=1e-12))
 
 
 def test_every_later_report_gets_a_probability(spark, dataset):
@@ -87,6 +87,18 @@ def test_held_out_sectors_never_reach_the_model(spark, dataset):
     assert rows_of(again) == [(cik, guess) for cik, *_, guess in predicted]
 
 
+def test_a_sector_that_shares_no_tag_can_still_be_the_likeliest(spark):
+    large = [cik for cik in range(11, 130) if cik % sectors.HOLDOUT_EVERY]
+    codes = {1: 1_000, 2: 1_000, 3: None} | dict.fromkeys(large, 2_000)
+    used = [(1, "Rare"), (2, "Rare"), (3, "Rare"), (11, "Other"), (12, "Other")]
+    filings = [(str(cik), cik, sic) for cik, sic in codes.items()]
+    predicted = sectors.impute_sectors(
+        table(spark, "base_num", "adsh tag", *((str(cik), tag) for cik, tag in used)),
+        table(spark, "base_sub", "adsh cik sic", *filings),
+    )
+    assert rows_of(predicted) == [(3, "unknown", None, 2)]
+
+
 def test_clusters_are_tight_and_settled(spark, larger_data):
     clustered = rows_of(learning.peer_clusters(spark, larger_data))
     profiles = rows_of(run_reference_sql(COMPANY_PROFILES, larger_data))
@@ -137,15 +149,44 @@ def test_standard_tags_are_recognised_under_a_filers_own_name(spark, given_data)
     assert mean(origin == found for origin, found in mapped) >= 0.95
 
 
-def test_looking_up_only_telling_features_misses_no_match(spark, dataset):
-    def if_close(name: str | None, similarity: float | None) -> tuple:
-        return (name, similarity) if similarity and similarity >= MIN_SIMILARITY else (None, None)
+def test_reworded_tags_are_mapped_and_unrelated_ones_score_low(spark, given_data):
+    pre, tag = read_typed(spark, given_data, "pre", "tag")
+    reworded = {
+        "CurrentAssetsTotal": "AssetsCurrent",
+        "IncomeNet": "NetIncome",
+        "RevenueCost": "CostOfRevenue",
+        "CashFlowFromOperating": "OperatingCashFlow",
+    }
+    unrelated = ["CashSurrenderBonusForZookeepers", "MoonBaseOxygenAssetsLottery"]
+    rows = [(name, "own", "1") for name in (*reworded, *unrelated)]
+    custom = table(spark, "base_tag", "tag version custom", *rows)
+    mapping = map_custom_tags(pre, tag.where("custom = '0'").union(custom))
+    mapped = {row.tag: row for row in mapping.collect()}
+    assert {name: mapped[name].standard_tag for name in reworded} == reworded
+    assert min(mapped[name].similarity for name in reworded) > 0.5
+    # One known word beside three or more unknown ones cannot be half of a vector's length.
+    assert all(0 < mapped[name].similarity < 0.5 for name in unrelated)
+
+
+def test_a_similarity_is_the_cosine_over_all_words(spark):
+    rows = [("Cash", "gaap", "0"), ("CashChange", "gaap", "0"), ("ZooCash", "A", "1")]
+    tag = table(spark, "base_tag", "tag version custom", *rows)
+    cash, rare = np.log(3 / 2), np.log(3)
+    share = cash / np.hypot(cash, rare)
+    assert_same_rows(
+        map_custom_tags(table(spark, "base_pre", "adsh"), tag),
+        [("ZooCash", "A", None, "Cash", round(share, 9), "CashChange", round(share**2, 9))],
+    )
+
 
-    pre, tag = read_typed(spark, dataset, "pre", "tag")
-    exhaustive = rows_of(map_custom_tags(pre, tag, min_similarity=0))
-    expected = [(*row[:3], *if_close(*row[3:5]), *if_close(*row[5:])) for row in exhaustive]
-    assert any(row[3] for row in expected)
-    assert_same_rows(learning.custom_tag_mapping(spark, dataset), expected)
+def test_every_custom_tag_has_a_row_with_its_candidates_in_order(spark, dataset):
+    (tag,) = read_typed(spark, dataset, "tag")
+    mapped = learning.custom_tag_mapping(spark, dataset).collect()
+    always_custom = tag.groupBy("tag", "version").agg(F.min("custom")).where("`min(custom)` = '1'")
+    assert {row[:2] for row in rows_of(always_custom)} <= {row[:2] for row in mapped}
+    contested = [row for row in mapped if row.runner_up]
+    assert contested
+    assert all(0 < row.runner_up_similarity <= row.similarity <= 1 for row in contested)
 
 
 def test_a_tag_maps_only_to_one_that_measures_the_same(spark):
