@@ -7,14 +7,10 @@ These accessors give null unless the value has the type that is asked for.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from filinglake.functions.parsing import parse
 from filinglake.schemas import AMOUNT
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object, the only kind of value that converts to a struct."""
-    return F.try_variant_get(value, "$", "struct<any_key:string>").isNotNull()
-
-
 def array_at(value: Column, key: str) -> Column:
     """The elements of the array under a key, as variants."""
     return _get(value, key, "array<variant>")
@@ -33,10 +29,9 @@ def integer_at(value: Column, key: str, data_type: str = "bigint") -> Column:
 
 def amount_at(value: Column, key: str) -> Column:
     """The number under a key, if the amount type holds it exactly."""
-    text = _get(value, key, "string")
-    amount = text.try_cast(AMOUNT)
-    is_exact = amount == text.try_cast("decimal(38,14)")
-    return F.when(string_at(value, key).isNull() & is_exact, amount)
+    number = _get(value, key, "variant")
+    is_exact = F.schema_of_variant(number).rlike("^(BIGINT|DECIMAL)")
+    return F.when(is_exact, parse(F.to_json(number), AMOUNT))
 
 
 def _get(value: Column, key: str, data_type: str) -> Column:

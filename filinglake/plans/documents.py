@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.operators.audits import reconcile
+from filinglake.operators.skew import spread_join
 from filinglake.schemas import QUARTER
 from filinglake.session import run_together, session_settings
 from filinglake.sources import tables
@@ -16,6 +17,7 @@ from filinglake.sources.documents import (
     VARIANT_SETTINGS,
     broken_files,
     document_facts,
+    expected_documents,
     parse_files,
     sound_documents,
     with_document_summary,
@@ -48,19 +50,32 @@ def load_documents(warehouse: Warehouse, files: DataFrame) -> DocumentLoad:
     ]
     with session_settings(warehouse.spark, VARIANT_SETTINGS):
         stored, broken = run_together(warehouse.spark, steps)
-    return DocumentLoad(stored, broken, verify_documents(warehouse, source, stored, quarters))
+    report = verify_documents(warehouse, files, parsed, stored, quarters)
+    return DocumentLoad(stored, broken, report)
 
 
 def verify_documents(
-    warehouse: Warehouse, source: DataFrame, stored: DataFrame, quarters: Sequence[str]
+    warehouse: Warehouse,
+    files: DataFrame,
+    parsed: DataFrame,
+    stored: DataFrame,
+    quarters: Sequence[str],
 ) -> DataFrame:
-    """Compare stored documents with those of their files, and store the outcome per quarter."""
+    """Compare stored documents with those of their files, and store the outcome per quarter.
+
+    Which documents there should be is counted from the files again, so one that parsing lost is
+    missing too. Only files that have been set aside whole are expected to give none.
+    """
 
     def fingerprints(documents: DataFrame) -> DataFrame:
         digest = F.xxhash64(F.to_json("document")).alias("digest")
         return documents.select(QUARTER, "path", "doc_index", digest)
 
-    compared = reconcile(fingerprints(source), fingerprints(stored), [QUARTER])
+    set_aside = broken_files(parsed).where(F.col("doc_index").isNull()).select("path")
+    counted = spread_join(expected_documents(files), set_aside, ["path"], "left_anti", parsed)
+    found = fingerprints(parsed.where(F.col("doc_index").isNotNull()))
+    source = counted.join(found, [QUARTER, "path", "doc_index"], "full")
+    compared = reconcile(source, fingerprints(stored), [QUARTER])
     report = warehouse.replace(tables.JSON_VERIFICATION, compared, quarters)
     if differing := quarters_of(report.where(F.col("missing") + F.col("extra") > 0)):
         logger.error("Stored documents differ from their files in %s", ", ".join(differing))
@@ -94,5 +109,5 @@ def _quarantine_broken(
     broken = warehouse.replace(tables.BROKEN_JSON_FILES, broken_files(parsed), quarters)
     if n_broken := broken.count():
         report = warehouse.path(tables.BROKEN_JSON_FILES)
-        logger.error("%d JSON files are broken; each is kept in %s", n_broken, report)
+        logger.error("%d JSON files or documents are broken; each is kept in %s", n_broken, report)
     return broken

@@ -7,13 +7,15 @@ which keeps unknown keys and exact decimals and needs no pass to infer a schema.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from filinglake.functions.parsing import parse
-from filinglake.functions.variants import amount_at, array_at, integer_at, is_object, string_at
+from filinglake.functions.variants import amount_at, array_at, integer_at, string_at
 from filinglake.schemas import QUARTER, STATEMENTS
 from filinglake.scratch import materialize
 from filinglake.session import session_settings
 from filinglake.sizing import across_idle_cores
+from filinglake.sources import json_text
 
 # JSON allows a key to be repeated within an object, and the last one wins. Documents are read
 # whole, so splitting them into inferred Parquet columns would only cost time.
@@ -22,35 +24,39 @@ VARIANT_SETTINGS = {
     "spark.sql.variant.inferShreddingSchema": "false",
 }
 
-END_MARK = "end of file"
+UNSTORABLE = "A document is too large or too deeply nested to be stored"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Parse the files once, into one row per ``document`` with its ``doc_index`` in its file.
 
-    A broken file gives a single row with its ``content`` and no document, however much of it is
-    readable. The rows are stored, so that what reads them does not depend on any setting.
+    A broken file gives a single row with its ``content`` and ``problem`` and no document, however
+    much of it is readable. A document beyond Spark's limit of 128 MiB gives such a row for itself
+    alone. The rows are stored, so that what reads them does not depend on any setting.
     """
-    # The parser stops after the first value. Parsing the text as one element of an array that
-    # must end with a mark proves that nothing follows that value.
-    enclosed = F.concat(F.lit("["), F.col("content").cast("string"), F.lit(f',"{END_MARK}"]'))
-    is_whole = (F.size("parts") == 2) & (F.get("parts", 1).try_cast("string") == END_MARK)
-    value = F.when(is_whole, F.get("parts", 0))
-    no_document = F.array(F.lit(None).cast("variant"))
-    documents = F.when(F.col("is_sound"), F.col("elements")).otherwise(no_document)
-    numbered = F.posexplode(documents).alias("doc_index", "document")
+    content = F.col("content").cast("binary")
+    texts = (
+        across_idle_cores(files)
+        .select("path", QUARTER, content)
+        .mapInArrow(json_text.split_files, from_arrow_schema(json_text.SCHEMA))
+    )
+    has_failed = F.col("document").isNull()
     with session_settings(files.sparkSession, VARIANT_SETTINGS):
         parsed = (
-            across_idle_cores(files)
-            .withColumn("parts", F.try_parse_json(enclosed).try_cast("array<variant>"))
-            .withColumn("elements", F.coalesce(value.try_cast("array<variant>"), F.array(value)))
-            .withColumn("is_sound", F.forall("elements", is_object))
-            .withColumn("content", F.when(~F.col("is_sound"), F.col("content")))
-            .select("path", QUARTER, "content", numbered)
+            texts.withColumn("document", F.when(F.isnull("problem"), F.try_parse_json("content")))
+            .withColumn("problem", F.when(has_failed, F.coalesce("problem", F.lit(UNSTORABLE))))
+            .withColumn("content", F.when(has_failed, F.col("content")))
         )
         return materialize(parsed, "json")
 
 
+def expected_documents(files: DataFrame) -> DataFrame:
+    """``path`` and ``doc_index`` of the documents in sound files, by another parser's count."""
+    n_documents = F.coalesce(F.json_array_length(F.col("content").cast("string")), F.lit(1))
+    indexes = F.posexplode(F.array_repeat(F.lit(0), n_documents)).alias("doc_index", "zero")
+    return files.select("path", QUARTER, indexes).drop("zero")
+
+
 def sound_documents(parsed: DataFrame) -> DataFrame:
     """Every document among the rows of :func:`parse_files`."""
     documents = parsed.where(F.col("document").isNotNull())
@@ -58,8 +64,12 @@ def sound_documents(parsed: DataFrame) -> DataFrame:
 
 
 def broken_files(parsed: DataFrame) -> DataFrame:
-    """The files that are neither one object nor an array of objects, with their text."""
-    return parsed.where(F.col("content").isNotNull()).select("path", QUARTER, "content")
+    """The files that are neither one object nor an array of objects, with their text and problem.
+
+    A single document that cannot be stored is listed too, with its ``doc_index``.
+    """
+    broken = parsed.where(F.col("problem").isNotNull())
+    return broken.select("path", "doc_index", "problem", "content", QUARTER)
 
 
 def with_document_summary(documents: DataFrame) -> DataFrame:
