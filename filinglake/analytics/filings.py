@@ -5,11 +5,11 @@ Submissions that share an accession number are taken to be copies, and count onc
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinglake.functions.figures import all_present, greatest_value
-from filinglake.functions.periods import calendar_quarter
+from filinglake.functions.figures import all_present, greatest_value, is_company_wide
+from filinglake.functions.periods import calendar_quarter, month_number
 from filinglake.operators.components import component_roots
 from filinglake.operators.ordering import with_previous, with_running_sum
 from filinglake.operators.skew import spread_join
@@ -20,6 +20,11 @@ FILING_ORDER = ("accepted", "adsh")
 
 AMENDMENT_SUFFIX = "/A"
 
+# The annual and the quarterly report, with their amendments.
+REPORT_FORMS = ("10-K", "10-Q", "10-K/A", "10-Q/A")
+
+MONTHS_PER_QUARTER = 3
+
 # An original and its amendments are versions of one report.
 REPORT_KEY = ("cik", "period", "base_form")
 
@@ -50,6 +55,35 @@ def with_filer(figures: DataFrame, sub: DataFrame) -> DataFrame:
     return spread_join(figures, filings, ["adsh"])
 
 
+def filing_gaps(num: DataFrame, sub: DataFrame) -> DataFrame:
+    """Successive reported periods of a company that lie more than a quarter apart.
+
+    ``n_recoverable`` counts the distinct company-wide figures dated within the gap that any of the
+    company's filings give, usually for comparison.
+    """
+    reports = sub.where(F.col("form").isin(*REPORT_FORMS) & all_present("cik", "period"))
+    periods = reports.select("cik", F.col("period").alias("next_period")).distinct()
+    # A company has at most one period per day, which bounds its window.
+    previous = F.lag("next_period").over(Window.partitionBy("cik").orderBy("next_period"))
+    months = month_number("next_period") - month_number("previous_period")
+    gaps = (
+        periods.select("cik", previous.alias("previous_period"), "next_period")
+        .withColumn("n_missing", F.floor((months - 1) / MONTHS_PER_QUARTER).cast("int"))
+        .where(F.col("n_missing") > 0)
+    )
+
+    key = ["tag", "ddate", "qtrs", "uom"]
+    figures = num.where(all_present(*key, "value") & is_company_wide()).select("adsh", *key)
+    reported, day = with_filer(figures, sub).select("cik", *key).distinct(), F.col("ddate")
+    per_day = reported.groupBy("cik", day).count()
+    is_within = (day > F.col("previous_period")) & (day < F.col("next_period"))
+    return (
+        gaps.join(per_day, "cik", "left")
+        .groupBy(gaps.columns)
+        .agg(F.sum(F.when(is_within, F.col("count")).otherwise(0)).alias("n_recoverable"))
+    )
+
+
 def current_filings(sub: DataFrame) -> DataFrame:
     """Per company, period and kind of report: the filing that now stands, and the first one."""
     version = F.struct(*FILING_ORDER, "form")

@@ -12,6 +12,7 @@ REPORTS = {
     "amendment_changes": (filings.amendment_changes, "num", "sub"),
     "check_accounting_identities": (audits.broken_identities, "num"),
     "check_figure_key": (audits.repeated_figures, "num"),
+    "check_filing_gaps": (filings.filing_gaps, "num", "sub"),
     "check_presentation_coverage": (audits.presentation_coverage, "num", "pre"),
     "check_scale_jumps": (fundamentals.scale_jumps, "num", "sub"),
     "check_tag_references": (audits.undefined_tags, "num", "pre", "tag"),

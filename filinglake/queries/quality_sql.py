@@ -164,3 +164,23 @@ CHECK_RELEASE_DRIFT = f"""
           FROM ({_NULLS_BY_RELEASE})
           WINDOW releases AS (PARTITION BY table_name, column_name ORDER BY dataset_quarter))
 """
+
+CHECK_FILING_GAPS = """
+    WITH periods AS (
+        SELECT DISTINCT cik, period FROM base_sub
+        WHERE cik IS NOT NULL AND period IS NOT NULL
+          AND form IN ('10-K', '10-Q', '10-K/A', '10-Q/A')),
+    gaps AS (
+        SELECT cik, lag(period) OVER (PARTITION BY cik ORDER BY period) AS previous_period,
+               period AS next_period, date_diff('month', previous_period, period) AS months
+        FROM periods QUALIFY months > 3),
+    figures AS (
+        SELECT DISTINCT cik, tag, ddate, qtrs, uom FROM base_num JOIN base_sub USING (adsh)
+        WHERE tag IS NOT NULL AND qtrs IS NOT NULL AND uom IS NOT NULL AND value IS NOT NULL
+          AND segments IS NULL AND coreg IS NULL)
+    SELECT cik, previous_period, next_period, ((months - 1) // 3)::INTEGER AS n_missing,
+           (SELECT count(*) FROM figures f
+            WHERE f.cik = gaps.cik AND ddate > previous_period AND ddate < next_period)
+               AS n_recoverable
+    FROM gaps
+"""
