@@ -1,9 +1,13 @@
-"""Declared data-quality checks. A check returns its violations; no rows means that it passed."""
+"""Declared data-quality checks. A check returns its violations; no rows means that it passed.
+
+A table may be given *counted*: as rows that each stand for so many, in the column ``COPIES``.
+"""
 
 import logging
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
@@ -12,12 +16,15 @@ from pyspark.sql import functions as F
 
 from filinglake.operators.skew import repeat_rows
 from filinglake.schemas import ACCEPTED_QTRS
-from filinglake.session import union_all
+from filinglake.scratch import materialize
+from filinglake.session import run_together, union_all
 
 logger = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -51,7 +58,7 @@ class NotNull(Check):
 
     def tally(self, tables: Tables) -> tuple[DataFrame, Column]:
         rows = tables[self.table]
-        return rows, F.count_if(rows[self.column].isNull())
+        return rows, F.zeroifnull(F.sum(F.when(rows[self.column].isNull(), _copies(rows))))
 
 
 @dataclass(frozen=True)
@@ -92,7 +99,7 @@ class References(Check):
 
     def _orphan_keys(self, tables: Tables) -> DataFrame:
         """Rows are counted per key first, so that only distinct keys are shuffled and joined."""
-        keys = tables[self.table].groupBy(self.column).agg(F.count("*").alias("n_rows"))
+        keys = _value_counts(tables[self.table], self.column).toDF(self.column, "n_rows")
         parents = tables[self.parent].select(self.column).distinct()
         return keys.join(parents, self.column, "left_anti")
 
@@ -110,6 +117,8 @@ class ColumnExists(Check):
         return one_if_missing.select(F.lit(self.column).alias("column_name"))
 
 
+_COUNTABLE = (NotNull, Unique, AcceptedValues, References)
+
 # A filing has many figures and facts, so those two uniqueness checks only warn.
 MODEL_CHECKS = (
     NotNull("stg_num", "adsh"),
@@ -140,13 +149,16 @@ def quality_report(tables: Tables, checks: Sequence[Check] = MODEL_CHECKS) -> Da
     """One row per check, with its number of ``failures`` and its ``status``.
 
     The status is ``pass``, or else the check's severity. A check that cannot run, because its
-    table or column is missing, has the status ``error`` and holds up no other.
+    table or column is missing, has the status ``error`` and holds up no other. Each table is read
+    once, however many checks it has.
     """
-    no_rows = next(iter(tables.values())).sparkSession.range(0)
+    spark = next(iter(tables.values())).sparkSession
+    steps = (partial(_counted, name, rows, checks) for name, rows in tables.items())
+    counted, no_rows = dict(zip(tables, run_together(spark, steps), strict=True)), spark.range(0)
     outcomes_by_input = defaultdict(list)
     for check in checks:
         try:
-            rows, failures = check.tally(tables)
+            rows, failures = check.tally(counted if isinstance(check, _COUNTABLE) else tables)
         except (AnalysisException, KeyError) as error:
             logger.error("Cannot run %s: %s", check, error)
             rows, failures = no_rows, F.max("id")
@@ -168,8 +180,29 @@ def violations_of(
             yield check.violations(tables).select(*_labels(check), "*")
 
 
+def _counted(name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """A table counted by the columns whose values checks need, and by the others' being null.
+
+    If only nulls are checked, one pass does that anyway, and the table stays as it is.
+    """
+    by_value, by_null = set(), set()
+    for check in checks:
+        if isinstance(check, _COUNTABLE) and name in (check.table, getattr(check, "parent", None)):
+            (by_null if isinstance(check, NotNull) else by_value).add(check.column.lower())
+    keys = [rows[column] for column in rows.columns if column.lower() in by_value]
+    if not keys:
+        return rows
+    nulls = (column for column in rows.columns if column.lower() in by_null - by_value)
+    keys += [F.when(rows[column].isNotNull(), True).alias(column) for column in nulls]
+    return materialize(rows.groupBy(keys).agg(F.sum(_copies(rows)).alias(COPIES)), "counted")
+
+
+def _copies(rows: DataFrame) -> Column:
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_rows"))
+    return rows.groupBy(F.col(column).alias("value")).agg(F.sum(_copies(rows)).alias("n_rows"))
 
 
 def _labels(check: Check) -> list[Column]:

@@ -55,7 +55,7 @@ def facts_of_companies(
     Companies are joined to the lines first, so that only their own facts are ever formed.
     """
     lines = grid_join(statement_lines(pre, statements), companies, ["adsh"])
-    return pair_with_lines(figures_for(num, pre, statements), lines)
+    return pair_with_lines(figures_for(num, pre, statements), lines, skewed_like=num)
 
 
 def facts_of_matches(

@@ -9,13 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.operators.selection import prefilter
 from filinglake.operators.skew import grid_join, spread_join
 from filinglake.operators.staging import staged_value
-from filinglake.schemas import QUARTER, STATEMENTS, TOTAL
+from filinglake.schemas import QUARTER, STATEMENTS
+from filinglake.sizing import is_small
 
 PAIRING_KEY = ["adsh", "tag"]
 
+# Room for a whole standard taxonomy, whose tags have nearly all the figures.
+COMMON_TAGS = 50_000
+
+# Less input than this is shuffled sooner than the common tags are found.
+TASKS_WORTH_A_FILTER = 4
+
 
 def statement_lines(pre: DataFrame, statements: Sequence[str] = STATEMENTS) -> DataFrame:
     """The lines of the given statements. Codes match exactly: ``bs`` is not ``BS``."""
@@ -27,22 +33,28 @@ def statement_lines(pre: DataFrame, statements: Sequence[str] = STATEMENTS) -> D
 def figures_for(num: DataFrame, pre: DataFrame, statements: Sequence[str]) -> DataFrame:
     """At least the figures that the statements show.
 
-    Most tags belong to a single statement, so the figures of the others need not be shuffled.
+    Most tags belong to a single statement. The commonest of those that these statements never show
+    are broadcast, and their figures are not shuffled. Custom tags are too rare to matter.
     """
-    if set(statements) == set(STATEMENTS):
+    if set(statements) == set(STATEMENTS) or is_small(num, TASKS_WORTH_A_FILTER):
         return num
-    return prefilter(num, statement_lines(pre, statements).select("tag"))
+    n_shown = F.count_if(F.col("stmt").isin(*statements)).alias("n_shown")
+    uses = pre.groupBy("tag").agg(F.count("*").alias("n_lines"), n_shown)
+    elsewhere = uses.where("n_shown = 0").orderBy(F.desc("n_lines"), "tag").limit(COMMON_TAGS)
+    return num.join(F.broadcast(elsewhere.select("tag")), "tag", "left_anti")
 
 
-def pair_with_lines(num: DataFrame, lines: DataFrame, *carried: str) -> DataFrame:
+def pair_with_lines(
+    num: DataFrame, lines: DataFrame, *carried: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """``adsh``, ``tag``, ``value``, the lines' other columns, and the figures' ``carried`` ones.
 
     Lines are far fewer than facts, so anything that describes a filing or tag is best joined to
-    ``lines`` beforehand.
+    ``lines`` beforehand. If ``num`` is costly, hot keys are looked for in ``skewed_like``.
     """
     figures = num.select(*PAIRING_KEY, staged_value().alias("value"), *carried)
     described = [name for name in lines.columns if name not in PAIRING_KEY]
-    pairs = grid_join(figures, lines, PAIRING_KEY)
+    pairs = grid_join(figures, lines, PAIRING_KEY, left_like=skewed_like)
     return pairs.select(*PAIRING_KEY, "value", *described, *carried)
 
 
@@ -50,7 +62,8 @@ def statement_facts(
     num: DataFrame, pre: DataFrame, statements: Sequence[str] = STATEMENTS
 ) -> DataFrame:
     """The facts of the given statements, from typed or staged tables, in one join."""
-    return pair_with_lines(figures_for(num, pre, statements), statement_lines(pre, statements))
+    lines = statement_lines(pre, statements)
+    return pair_with_lines(figures_for(num, pre, statements), lines, skewed_like=num)
 
 
 def quarter_facts(
@@ -85,17 +98,6 @@ def statement_totals(
     )
 
 
-def sum_totals(added: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The :func:`statement_totals` in ``added``, each combined with its ``earlier`` one if any."""
-    key = ["adsh", "stmt"]
-    return added.join(earlier, key, "left").select(
-        *key,
-        (added.n_facts + F.zeroifnull(earlier.n_facts)).alias("n_facts"),
-        (added.total_value + F.zeroifnull(earlier.total_value)).cast(TOTAL).alias("total_value"),
-        F.greatest(added.last_quarter, earlier.last_quarter).alias("last_quarter"),
-    )
-
-
 def size_aggregates() -> list[Column]:
     """The control totals of a table of figures or facts: rows, filings and the sum of values."""
     return [

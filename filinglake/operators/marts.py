@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.arithmetic import percentage, ratio
 from filinglake.operators.ordering import top_per_group
-from filinglake.operators.skew import repeat_rows, spread_join
+from filinglake.operators.skew import fan_out, repeat_rows, spread_join
 from filinglake.schemas import FACT_COLUMNS
 from filinglake.scratch import materialize
 
@@ -55,16 +55,17 @@ def wide_fanout(totals: DataFrame) -> DataFrame:
 
 
 def wide_view(balance_sheet: DataFrame, income: DataFrame, cashflow: DataFrame) -> DataFrame:
-    """The wide mart as plain joins: every combination of a filing's facts, one per statement.
+    """The wide mart as joins: every combination of a filing's facts, one per statement.
 
-    A filter on ``adsh`` reaches all three scans, so this suits looking at chosen filings. To
-    produce the whole mart use :func:`wide_mart`, which gives the same rows.
+    A hot filing's balance sheet is spread over many tasks. A filter on ``adsh`` reaches all three
+    scans, so this suits looking at chosen filings. To produce the whole mart use
+    :func:`wide_mart`, which gives the same rows and balances them by output.
     """
     left, middle, right = (
         facts.select("adsh", *_wide_columns(code))
         for code, facts in zip(WIDE_PREFIXES, (balance_sheet, income, cashflow), strict=True)
     )
-    return left.join(middle, "adsh", "left").join(right, "adsh", "left")
+    return fan_out(left, [middle, right], ["adsh"])
 
 
 def wide_mart(facts: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -124,9 +125,10 @@ def _wide_tasks(sizes: DataFrame) -> int:
 
 
 def _deal_into_tiles(facts: DataFrame, large: DataFrame, tile_side: int) -> DataFrame:
-    """Copy each fact to every ``tile`` that includes its slice. Most filings are a single tile.
+    """Copy each fact to every ``tile`` that includes its slice.
 
-    A tile names one slice of each statement, or null for a statement that is not sliced.
+    A tile names one slice of each statement, or null for a statement that is not sliced. Filings
+    that are not ``large`` are a single tile, and their facts are neither sorted nor copied.
     """
     slices, n_copies = [], F.lit(1)
     for code, count in COUNT_COLUMNS.items():
@@ -140,8 +142,12 @@ def _deal_into_tiles(facts: DataFrame, large: DataFrame, tile_side: int) -> Data
 
     # Numbering tells identical facts apart. Sorting first makes a retried task number them alike.
     numbered = (
-        spread_join(facts, large, ["adsh"], "left")
+        spread_join(facts, large, ["adsh"])
         .sortWithinPartitions(*facts.columns)
         .withColumns({"number": F.monotonically_increasing_id(), "n_copies": n_copies})
     )
-    return repeat_rows(numbered, "n_copies").select(*facts.columns, F.struct(*slices).alias("tile"))
+    tile = F.struct(*slices).alias("tile")
+    dealt = repeat_rows(numbered, "n_copies").select(*facts.columns, tile)
+    whole = F.struct(*(F.lit(None).cast("bigint").alias(code) for code in COUNT_COLUMNS))
+    ordinary = spread_join(facts, large.select("adsh"), ["adsh"], "left_anti")
+    return ordinary.withColumn("tile", whole).unionByName(dealt)

@@ -7,6 +7,7 @@ in a sample and salt just those. The sample steers the partitioning and never th
 """
 
 import math
+from collections import deque
 from collections.abc import Sequence
 from functools import partial
 
@@ -27,18 +28,32 @@ PIECES_PER_PARTITION = 64
 
 COPIES_PER_SHARE = 500_000
 
+# The hot keys of the inputs last sampled. Stale ones could unbalance a join, but not change it.
+SAMPLES_REMEMBERED = 64
+_sampled: deque[tuple[tuple, dict[int, int]]] = deque(maxlen=SAMPLES_REMEMBERED)
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to the number of pieces into which it should be cut.
 
     A key is hot if it alone would fill more than half of an average shuffle partition. So there
-    are fewer than two hot keys per partition, however large the table is.
+    are fewer than two hot keys per partition, however large the table is. The joins of a job
+    share one sample of the same keys of the same input.
     """
     if is_small(rows):
         return {}
-    partitions = shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(rows), 1)))
-    hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    keyed, partitions = rows.select(*keys), shuffle_partitions(rows.sparkSession)
+    identity = keyed.semanticHash(), input_bytes(rows), partitions
+    hot = dict(_sampled.copy()).get(identity)
+    if hot is None:
+        hot = _sample_hot_keys(keyed, partitions)
+        _sampled.append((identity, hot))
+    return hot
+
+
+def _sample_hot_keys(keyed: DataFrame, partitions: int) -> dict[int, int]:
+    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(keyed), 1)))
+    hashes = keyed.sample(fraction, seed=0).select(F.xxhash64(*keyed.columns).alias("key"))
     largest = hashes.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1)
     counts = {row["key"]: row["count"] for row in largest}
     partition_size = counts.pop(None, 0) / partitions
@@ -70,22 +85,40 @@ def spread_join(
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_like: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    right_like: DataFrame | None = None,
+    left_like: DataFrame | None = None,
 ) -> DataFrame:
     """A many-to-many inner join in which either side may have hot keys. ``right`` is the smaller.
 
     A key that is hot on both sides is spread over a grid: each piece of its left rows meets each
-    piece of its right rows exactly once. ``right_like`` is sampled in place of a costly ``right``.
+    piece of its right rows exactly once. ``left_like`` and ``right_like`` are sampled in place of
+    sides that are costly to compute.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
     if fits_broadcast(left):
         return F.broadcast(left).join(right, list(keys))
-    sampled = (left, right if right_like is None else right_like)
+    sampled = left if left_like is None else left_like, right if right_like is None else right_like
     hot = run_together(left.sparkSession, (partial(hot_keys, side, keys) for side in sampled))
     return _shuffle_join(left, right, keys, "inner", *hot)
 
 
+def fan_out(rows: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left joins with several tables that each multiply ``rows``, which are shuffled only once.
+
+    Hot rows are salted by their content alone, so a later filter on the keys reaches every scan.
+    """
+    hot = hot_keys(rows, keys)
+    salted = partial(_salt, keys=keys, hot=hot, salt="_salt", by_content=True)
+    joined, _, salts = salted(rows, rows)
+    for other in others:
+        joined = joined.join(salted(rows, other)[1], [*keys, *salts], "left")
+    return joined.drop(*salts)
+
+
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive ``count`` says, numbered from 0 in ``copy``.
 
@@ -121,7 +154,12 @@ def _shuffle_join(
 
 
 def _salt(
-    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
+    split: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    hot: dict[int, int],
+    salt: str,
+    by_content: bool = False,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Give each hot row of ``split`` one salt, and each hot row of ``copied`` all of them."""
     if not hot:
@@ -132,7 +170,8 @@ def _salt(
 
     # A retried task must salt its rows as before, so the salt cannot be random. The row's content
     # spreads distinct rows, and the partition it came from spreads identical ones.
-    one_salt = F.pmod(F.xxhash64(*split.columns, F.spark_partition_id()), n_pieces).cast("int")
+    origin = [] if by_content else [F.spark_partition_id()]
+    one_salt = F.pmod(F.xxhash64(*split.columns, *origin), n_pieces).cast("int")
     all_salts = F.explode(F.sequence(F.lit(0), n_pieces - 1))
     split, copied = (
         side.join(F.broadcast(pieces), key_hash == F.col("_hash"), "left")

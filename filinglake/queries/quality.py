@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filinglake.analytics.filings import filing_gaps
 from filinglake.analytics.fundamentals import scale_jumps
 from filinglake.operators import audits, checks
-from filinglake.operators.facts import statement_facts
+from filinglake.operators.facts import statement_totals
 from filinglake.operators.profiling import profile_columns, release_drift
 from filinglake.plans.models import STAGING, build_and_test
 from filinglake.schemas import FACT_NAMES, KINDS
@@ -28,7 +29,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accession numbers that break a uniqueness check, with their numbers of rows."""
     models = _staging(spark, data_dir)
-    models[FACT_NAMES["BS"]] = statement_facts(models["stg_num"], models["stg_pre"], ["BS"])
+    totals = statement_totals(*read_typed(spark, data_dir, "num", "pre"), ["BS"])
+    models[FACT_NAMES["BS"]] = totals.withColumnRenamed("n_facts", checks.COPIES)
     return union_all(checks.violations_of(checks.Unique, models)).drop("column_name")
 
 
@@ -69,6 +71,11 @@ def check_scale_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale_jumps(*read_typed(spark, data_dir, "num", "sub"))
 
 
+def check_filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarters missing from each company's reports, and the figures known for them."""
+    return filing_gaps(*read_typed(spark, data_dir, "num", "sub"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and longest text of every column of the typed tables."""
     return profile_columns(_typed(spark, data_dir))
