@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,16 +16,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder()
+    return (spark.conf.get(CHECKPOINT_SETTING, None) or _default_folder(context)).rstrip("/")
 
 
 @cache
-def _single_machine_folder() -> str:
+def _default_folder(context: SparkContext) -> str:
+    if folder := context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return "file://" + tempfile.mkdtemp(prefix="filinglake-")
 
 
@@ -34,13 +34,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/filinglake/{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them back.
 
     This cuts the lineage. Unlike a checkpoint, the copy is columnar and its true size is known,
-    so later steps prune its columns and broadcast it only if it really is small.
+    so later steps prune its columns and broadcast it only if it really is small. Any columns
+    to ``partition_by`` come last in it.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose order, names or types Parquet would not keep."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

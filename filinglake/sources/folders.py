@@ -1,24 +1,32 @@
 """Real files in a folder, at any depth, in the shapes that the loaders take.
 
 A file's release is the last ``YYYYqN`` in its path, as in ``landing/2023q4/0001/num.txt`` or
-``archives/2023q4.zip``. Files whose path names no release are not part of the feed.
+``archives/2023q4.zip``. Files whose path names no release are not part of the feed, and are
+reported in the log.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+import sys
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filinglake.operators.skew import spread_join
 from filinglake.schemas import FILE_NAMES, QUARTER
 from filinglake.scratch import materialize
-from filinglake.sizing import MIB
-from filinglake.sources.delimited import FILE_COLUMNS, file_blocks
+from filinglake.sources.archives import BLOCK_BYTES
+from filinglake.sources.delimited import FILE_COLUMNS
 
-DATA_FILE_GLOB = "{" + ",".join(FILE_NAMES.values()) + "}"
+logger = logging.getLogger(__name__)
 
-# Text files up to this size are read in one piece; larger ones are split among tasks.
-WHOLE_FILE_BYTES = 32 * MIB
+DATA_FILE_GLOB = "{" + ",".join(FILE_NAMES.values()) + "}"
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 FILE_STREAM_OPTIONS = {
@@ -29,6 +37,9 @@ FILE_STREAM_OPTIONS = {
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Tasks carry their code with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ZIP archive, each of at most 2 GiB."""
@@ -42,59 +53,116 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_data_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with one row per newly landed data file, each of at most 2 GiB."""
+    """A stream with one row per newly landed data file, each of at most 2 GiB.
+
+    Pass its batches through :func:`in_a_release`.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(pathGlobFilter=DATA_FILE_GLOB, **FILE_STREAM_OPTIONS)
     return _with_file_columns(reader.load(folder), F.col("content"))
 
 
+def in_a_release(files: DataFrame) -> DataFrame:
+    """The files whose path names a release. The others are counted in the log."""
+    is_stray = F.col(QUARTER) == ""
+    n_strays, example = files.where(is_stray).agg(F.count("*"), F.min("path")).first()
+    if n_strays:
+        logger.warning("Skipped %d files whose path names no quarter, like %s", n_strays, example)
+    return files.where(~is_stray)
+
+
 def read_text_blocks(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The data files of a folder as blocks, for files of any size.
+    """The data files of a folder as blocks. Files of any size are read alike, split among tasks.
 
     With ``columns``, fields are bound by position and the files' own headers are only skipped.
     """
-    files = _read_whole(spark, folder, DATA_FILE_GLOB)
-    blocks = file_blocks(files.where(F.col("length") <= whole_file_bytes))
-    if not files.where(F.col("length") > whole_file_bytes).isEmpty():
-        blocks = blocks.unionByName(_read_lines(spark, folder, larger_than=whole_file_bytes))
-    return blocks if columns is None else blocks.withColumn("header", F.lit("\t".join(columns)))
-
-
-def _read_lines(spark: SparkSession, folder: str, larger_than: int) -> DataFrame:
-    """Blocks of one line each. A first pass finds the headers, and line numbers stay unknown."""
+    # Listing the files, which reads none of them, is what reports the strays.
+    _read_whole(spark, folder, DATA_FILE_GLOB)
     text = spark.read.text(
         folder, lineSep="\n", pathGlobFilter=DATA_FILE_GLOB, recursiveFileLookup=True
     )
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    lines = (
-        _with_file_columns(text, split_start, F.col("value"))
-        .where(F.col("length") > larger_than)
-        .withColumn("line_id", F.monotonically_increasing_id())
-    )
-    header = F.regexp_replace(F.make_valid_utf8(F.min_by("value", "line_id")), r"\r\z", "")
-    first_lines = (
-        lines.where(F.col("split_start") == 0)
-        .groupBy("path")
-        .agg(header.alias("header"), F.min("line_id").alias("header_id"))
-    )
-    is_header = F.col("line_id") == F.col("header_id")
-    body = F.when(is_header, "").otherwise(F.concat("value", F.lit("\n")))
-    return spread_join(lines, materialize(first_lines, "headers"), ["path"]).select(
+    lines = _with_file_columns(text, split_start, F.col("value").cast("binary").alias("line"))
+    lines = lines.where(F.col(QUARTER) != "").withColumn("line_id", F.monotonically_increasing_id())
+    schema = lines.drop("line").schema.add("n_lines", "long").add("body", "binary")
+    runs = materialize(lines.mapInArrow(_join_lines, schema), "text", "file_name")
+
+    lines_before = F.col("line_id") + F.col("shift")
+    is_last = lines_before + F.col("n_lines") == F.col("file_lines")
+    skipped = F.when(lines_before == 0, F.col("header_bytes")).otherwise(0)
+    end = F.octet_length("body") - (is_last & F.col("is_unended")).cast("int")
+    header = F.col("header") if columns is None else F.lit("\t".join(columns))
+    splits = materialize(_splits(runs), "splits")
+    return spread_join(runs, splits, ["path", "split_start"]).select(
         *FILE_COLUMNS,
-        "header",
-        F.when(is_header, 2).cast("bigint").alias("first_line_no"),
-        body.cast("binary").alias("body"),
+        header.alias("header"),
+        F.greatest(lines_before + 1, F.lit(2)).alias("first_line_no"),
+        F.substr("body", skipped + 1, end - skipped).alias("body"),
+    )
+
+
+def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join consecutive lines of one split, each with an LF, into runs of about a block's size."""
+    for batch in filter(len, batches):
+        lines = batch["line"]
+        marks = [
+            batch["path"].dictionary_encode().indices.to_numpy(),
+            batch["split_start"].to_numpy(),
+            np.cumsum(pc.binary_length(lines).to_numpy() + 1, dtype=np.int64) // BLOCK_BYTES,
+        ]
+        firsts = np.flatnonzero(np.diff(marks, prepend=-1).any(axis=0))
+        texts = lines.to_numpy(zero_copy_only=False)
+        runs = [texts[first:end] for first, end in pairwise([*firsts, len(texts)])]
+        yield (
+            batch.take(firsts)
+            .drop_columns(["line"])
+            .append_column("n_lines", pa.array(map(len, runs), pa.int64()))
+            .append_column("body", pa.array([b"\n".join([*run, b""]) for run in runs]))
+        )
+
+
+def _splits(runs: DataFrame) -> DataFrame:
+    """Per split, the ``shift`` from its line ids to line numbers, and what is known of its file.
+
+    The line reader hides a byte-order mark and a missing last LF. The file's length reveals both.
+    """
+    first_line = F.substring_index(F.col("body").cast("string"), "\n", 1)
+    file = Window.partitionBy("path")
+    so_far = file.orderBy("split_start")
+    hidden = F.col("length") - F.sum("n_bytes").over(file)
+    has_only_open_header = (F.col("file_lines") == 1) & F.col("is_unended")
+    header = F.make_valid_utf8("first_line")
+    return (
+        runs.withColumn("first_line", F.when(F.col("split_start") == 0, first_line))
+        .groupBy("path", "length", "split_start")
+        .agg(
+            F.min("line_id").alias("first_id"),
+            F.sum("n_lines").alias("n"),
+            F.sum(F.octet_length("body")).alias("n_bytes"),
+            F.min_by("first_line", "line_id").alias("first_line"),
+        )
+        .select(
+            "path",
+            "split_start",
+            (F.sum("n").over(so_far) - F.col("n") - F.col("first_id")).alias("shift"),
+            F.sum("n").over(file).alias("file_lines"),
+            hidden.isin(-1, len(BOM_UTF8) - 1).alias("is_unended"),
+            F.first("first_line").over(so_far).alias("first_line"),
+        )
+        .withColumn("header_bytes", F.octet_length("first_line") + 1)
+        .withColumn(
+            "header",
+            F.when(has_only_open_header, header).otherwise(F.regexp_replace(header, r"\r\z", "")),
+        )
+        .drop("first_line")
     )
 
 
 def _read_whole(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(pathGlobFilter=glob, recursiveFileLookup=True)
-    return _with_file_columns(reader.load(folder), F.col("content"))
+    return in_a_release(_with_file_columns(reader.load(folder), F.col("content")))
 
 
 def _with_file_columns(scan: DataFrame, *own: Column) -> DataFrame:
@@ -107,4 +175,4 @@ def _with_file_columns(scan: DataFrame, *own: Column) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_size").alias("length"),
         *own,
-    ).where(F.col(QUARTER) != "")
+    )

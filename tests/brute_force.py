@@ -46,7 +46,7 @@ def decode(line: bytes) -> str:
 
 
 def header_line(file: dict) -> str:
-    return decode(re.split(rb"\r?\n", file["content"])[0])
+    return decode(re.split(rb"\r?\n", file["content"], maxsplit=1)[0]).removeprefix("\ufeff")
 
 
 def header(file: dict) -> list[str]:

@@ -124,7 +124,7 @@ def test_incremental_load(spark, dataset):
     assert_same_rows(streams.incremental_load(spark, dataset), expected)
 
 
-def test_tsv_scan_and_its_nulls(spark, dataset):
+def test_tsv_scan(spark, dataset):
     names = REQUIRED_COLUMNS["num"]
     rows = {
         file["path"]: plain.records(file)
@@ -133,11 +133,14 @@ def test_tsv_scan_and_its_nulls(spark, dataset):
     }
     expected = [(path, *map(row.get, names)) for path in rows for row in rows[path]]
     assert_same_rows(loading.tsv_scan(spark, dataset), expected)
+
+
+def test_nulls_are_counted_in_every_file_even_an_empty_one(spark, dataset):
     nulls = [
-        (path, len(rows[path]), name, sum(name not in row for row in rows[path]))
-        for path in rows
-        for name in names
-        if rows[path]
+        (file["path"], len(rows), name, sum(name not in row for row in rows))
+        for file in plain.landed_files(dataset)
+        for rows in [plain.records(file)]
+        for name in REQUIRED_COLUMNS[file["file_name"][:3]]
     ]
     assert_same_rows(loading.tsv_empty_as_null(spark, dataset), nulls)
 

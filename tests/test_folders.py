@@ -1,11 +1,16 @@
 """Real files in folders. The text is made up for the tests, and deliberately corrupted."""
 
+import random
+from codecs import BOM_UTF8
+
 import pytest
+from pyspark.sql import functions as F
 
 from filinglake.session import session_settings
-from filinglake.sources.delimited import bind_fields, file_counts
-from filinglake.sources.folders import WHOLE_FILE_BYTES, read_archives, read_text_blocks
-from tests.builders import write_files
+from filinglake.sources.delimited import bind_fields, file_blocks, file_counts, records
+from filinglake.sources.folders import read_archives, read_text_blocks
+from tests import brute_force as plain
+from tests.builders import table, write_files
 from tests.comparing import assert_same_rows, rows_of
 
 LINES = {
@@ -21,19 +26,49 @@ LINES = {
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "20", "spark.sql.files.openCostInBytes": "0"}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 30, 0])
-def test_text_reads_alike_whole_and_split(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole", "split"])
+def test_text_reads_alike_whole_and_split(spark, tmp_path, caplog, splits):
     write_files(tmp_path / "2023q4" / "a b", {"num.txt": b"\n".join([b"a\tb\tc\r", b"", *LINES])})
     write_files(tmp_path / "2023q1", {"num.txt": b"c\ta\n3\t1\n", "pre.txt": b"a\n"})
     write_files(tmp_path / "drafts", {"num.txt": b"a\nof no release\n"})
-    with session_settings(spark, TINY_SPLITS):
-        blocks = read_text_blocks(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
-        assert_same_rows(bind_fields(blocks, ["a", "b", "c"]), [*LINES.values(), ("1", None, "3")])
-        assert rows_of(file_counts(blocks).drop("path", "landed_at", "header")) == [
-            ("2023q1", "num.txt", 1, 0, 0, 0),
-            ("2023q1", "pre.txt", 0, 0, 0, 0),
-            ("2023q4", "num.txt", 8, 1, 2, 1),
-        ]
+    with session_settings(spark, splits):
+        blocks = read_text_blocks(spark, str(tmp_path))
+    assert_same_rows(bind_fields(blocks, ["a", "b", "c"]), [*LINES.values(), ("1", None, "3")])
+    assert rows_of(file_counts(blocks).drop("path", "landed_at", "header")) == [
+        ("2023q1", "num.txt", 1, 0, 0, 0),
+        ("2023q1", "pre.txt", 0, 0, 0, 0),
+        ("2023q4", "num.txt", 8, 1, 2, 1),
+    ]
+    assert "Skipped 1 files" in caplog.text and "drafts/num.txt" in caplog.text
+
+
+@pytest.mark.parametrize("split_bytes", [1 << 27, 4_001])
+def test_the_same_bytes_give_the_same_numbered_lines_at_any_size(spark, tmp_path, split_bytes):
+    chance = random.Random(2)
+    long = b"adsh\tuom\r\n" + bytes(chance.choices(b"abcdefgh\t\n\r\xff", k=40_000))
+    contents = [
+        start + body + end
+        for start in (b"", BOM_UTF8)
+        for body in (b"adsh", b"adsh\tuom\nA\tU", long)
+        for end in (b"", b"\r", b"\n", b"\r\n")
+    ]
+    for number, content in enumerate(contents):
+        write_files(tmp_path / "2023q4" / str(number), {"num.txt": content})
+    expected = [
+        (str(number), plain.header_line(file), line_no, plain.decode(line))
+        for number, file in enumerate({"content": content} for content in contents)
+        for line_no, line in plain.numbered_lines(file)
+    ]
+    headers = [(str(n), plain.header_line({"content": own})) for n, own in enumerate(contents)]
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        in_folder = read_text_blocks(spark, str(tmp_path))
+    landed = [(f"{number}/num.txt", "num.txt", content) for number, content in enumerate(contents)]
+    in_table = file_blocks(table(spark, "landing_files", "path file_name content", *landed))
+    for blocks in (in_folder, in_table):
+        numbered = blocks.withColumn("path", F.element_at(F.split("path", "/"), -2))
+        assert_same_rows(records(numbered, "path", "header"), expected)
+        assert_same_rows(numbered.select("path", "header").distinct(), headers)
 
 
 def test_fields_can_be_bound_by_position(spark, tmp_path):
