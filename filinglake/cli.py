@@ -14,6 +14,8 @@ from filinglake.operators import explore, profiling
 from filinglake.operators.casting import repaired_rows
 from filinglake.plans import documents, end_to_end, explorer, loading, maintenance, models
 from filinglake.plans.backfill import QUARTERS_PER_WAVE, Backfill
+from filinglake.plans.compaction import TARGET_BYTES, compact_raw_tables
+from filinglake.plans.corrections import apply_corrections
 from filinglake.plans.reports import REPORTS, run_report
 from filinglake.queries import all_queries
 from filinglake.schemas import COLUMN_TYPES, KINDS, QUARTER, STATEMENTS
@@ -21,13 +23,12 @@ from filinglake.session import SHUFFLE_PARTITIONS_SETTING, build_session
 from filinglake.sizing import partitions_for
 from filinglake.sources import exports, folders, tables
 from filinglake.sources.delimited import raw_rows
-from filinglake.sources.revisions import Revisions
 from filinglake.sources.storage import Storage
-from filinglake.sources.warehouse import MissingTableError, Warehouse
+from filinglake.sources.warehouse import MissingTableError, Warehouse, quarters_of
 from filinglake.streaming.jobs import load_files
 
 # Exit statuses. A crash gives 1, as in any Python program.
-BAD_REQUEST, CHECKS_FAILED = 2, 3
+BAD_REQUEST, CHECKS_FAILED, NO_USABLE_ARCHIVE = 2, 3, 4
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -46,15 +47,17 @@ def _run(options: argparse.Namespace) -> int:
     """Go all the way from a folder of archives to checked facts and marts."""
     warehouse = _warehouse(options)
     archives = _at_least_one(folders.read_archives(warehouse.spark, options.folder))
-    return _exit_status(end_to_end.archives_to_marts(warehouse, archives).report)
+    marts = end_to_end.archives_to_marts(warehouse, archives)
+    return NO_USABLE_ARCHIVE if marts.skipped_quarters else _exit_status(marts.report)
 
 
-def _ingest(options: argparse.Namespace) -> None:
+def _ingest(options: argparse.Namespace) -> int:
     """Load one quarter's archives into the raw tables."""
     warehouse = _warehouse(options)
     archives = folders.read_archives(warehouse.spark, options.folder)
-    of_quarter = archives.where(F.col(QUARTER) == quarter_label(options.year, options.quarter))
-    loading.ingest_quarter(warehouse, _at_least_one(of_quarter), options.year, options.quarter)
+    _at_least_one(archives.where(F.col(QUARTER) == quarter_label(options.year, options.quarter)))
+    load = loading.ingest_quarter(warehouse, archives, options.year, options.quarter)
+    return NO_USABLE_ARCHIVE if load.log.isEmpty() else 0
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -68,7 +71,7 @@ def _load(options: argparse.Namespace) -> None:
     """Load a folder of extracted text files, replacing their quarters in the raw tables."""
     warehouse = _warehouse(options)
     blocks = _at_least_one(folders.read_text_blocks(warehouse.spark, options.folder))
-    loading.load_raw(warehouse, blocks)
+    loading.load_landed(warehouse, blocks, quarters_of(blocks))
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -78,6 +81,11 @@ def _watch(options: argparse.Namespace) -> None:
     load_files(warehouse, files, options.interval).awaitTermination()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files that repeated loads leave in the raw tables."""
+    compact_raw_tables(_warehouse(options), options.target_bytes)
+
+
 def _load_json(options: argparse.Namespace) -> None:
     """Load a folder of JSON filings as documents and as facts."""
     warehouse = _warehouse(options)
@@ -105,20 +113,21 @@ def _build(options: argparse.Namespace) -> int:
 
 
 def _correct(options: argparse.Namespace) -> None:
-    """Merge a folder of corrected filings into the typed figures and the list of submissions."""
+    """Merge a folder of corrected filings into the typed tables, facts and submissions."""
     warehouse = _warehouse(options)
     blocks = _at_least_one(folders.read_text_blocks(warehouse.spark, options.folder))
-    maintenance.merge_figures(warehouse, raw_rows(blocks, "num"), options.load_id)
-    if not Revisions(warehouse, tables.SUBMISSIONS).exists():
+    raw = {kind: raw_rows(blocks, kind) for kind in KINDS}
+    if not warehouse.exists(tables.SUBMISSIONS.batches):
         maintenance.seed_submissions(warehouse, *warehouse.read_typed("sub"))
-    maintenance.upsert_submissions(warehouse, raw_rows(blocks, "sub"), options.load_id)
+    apply_corrections(warehouse, raw, options.load_id)
+    maintenance.upsert_submissions(warehouse, raw["sub"], options.load_id)
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Update refreshed_metrics for the filings that new quarters touch; at first, build it all."""
     warehouse = _warehouse(options)
     num, pre = warehouse.read_typed("num", "pre")
-    if Revisions(warehouse, tables.REFRESHED_METRICS).exists():
+    if warehouse.exists(tables.REFRESHED_FILINGS.batches):
         maintenance.refresh_metrics(warehouse, num, pre, options.quarters)
     else:
         maintenance.seed_metrics(warehouse, num, pre)
@@ -131,8 +140,11 @@ def _sql(options: argparse.Namespace) -> None:
     if options.save_as:
         result = explorer.save_table(warehouse, options.save_as, options.text, options.namespace)
     else:
-        result = explorer.run_sql(warehouse, options.text, options.namespace)
-    _deliver(result, options)
+        result = explorer.run_sql(
+            warehouse, options.text, options.namespace, may_write=options.allow_commands
+        )
+    with explorer.request_errors():
+        _deliver(result, options)
 
 
 def _search(options: argparse.Namespace) -> None:
@@ -211,6 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_load, warehouse, source)
     watch = add(_watch, warehouse, source)
     watch.add_argument("--interval", help='keep running and look this often, such as "5 minutes"')
+    compact = add(_compact, warehouse)
+    compact.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="per file")
     add(_load_json, warehouse, source)
     typing = add(_type, warehouse)
     typing.add_argument("--quarters", nargs="+", metavar="YYYYqN", help="by default, all")
@@ -225,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("text")
     sql.add_argument("--namespace", default=tables.RAW_NAMESPACE, help=", ".join(tables.NAMESPACES))
     sql.add_argument("--save-as", metavar="TABLE", help="also keep the result as a table")
+    sql.add_argument("--allow-commands", action="store_true", help="such as DESCRIBE or INSERT")
     search = add(_search, warehouse, output)
     search.add_argument("text", nargs="?", default=explore.DEFAULT_SEARCH)
     search.add_argument("--statement", choices=STATEMENTS, default="BS")

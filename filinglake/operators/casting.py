@@ -26,6 +26,11 @@ def accepted_rows(raw: DataFrame, types: ColumnTypes, *carried: str) -> DataFram
 
 def rejected_rows(raw: DataFrame, types: ColumnTypes) -> DataFrame:
     """The other rows, unchanged, with one entry in ``reasons`` for each bad field."""
+    return raw.where(~is_accepted(types)).withColumn("reasons", typing_faults(types))
+
+
+def typing_faults(types: ColumnTypes) -> Column:
+    """The name, expected type and text of each field of a raw row that cannot be typed."""
     reasons = [
         F.when(
             failed,
@@ -38,8 +43,7 @@ def rejected_rows(raw: DataFrame, types: ColumnTypes) -> DataFrame:
         for name, failed in _failures(types).items()
     ]
     reason_type = "array<struct<column_name:string,expected_type:string,raw_text:string>>"
-    listed = F.array_compact(F.array(*reasons).cast(reason_type))
-    return raw.where(~is_accepted(types)).withColumn("reasons", listed)
+    return F.array_compact(F.array(*reasons).cast(reason_type))
 
 
 def rejected_fields(rejected: DataFrame, table_name: str) -> DataFrame:

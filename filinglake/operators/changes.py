@@ -1,12 +1,12 @@
-"""What a fresh load changes in stored tables. In both merges, the latest load wins."""
+"""What a fresh load changes in stored tables. In every merge, the latest load wins."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.figures import greatest_value
-from filinglake.operators.casting import accepted_rows, is_accepted
+from filinglake.functions.figures import all_present, greatest_value
+from filinglake.operators.casting import accepted_rows, is_accepted, typing_faults
 from filinglake.operators.skew import spread_join
-from filinglake.schemas import COLUMN_TYPES, FIGURE_KEY, QUARTER, REQUIRED_COLUMNS
+from filinglake.schemas import COLUMN_TYPES, CORRECTION_KEYS, FIGURE_KEY, QUARTER, REQUIRED_COLUMNS
 
 SUBMISSION_TYPES = {name: COLUMN_TYPES["sub"][name] for name in REQUIRED_COLUMNS["sub"]}
 
@@ -40,13 +40,32 @@ def submission_changes(stored: DataFrame, raw_sub: DataFrame) -> DataFrame:
     )
 
 
-def latest_figures(raw_num: DataFrame) -> DataFrame:
-    """Each filing's accepted figures from the latest load that has any, typed."""
-    identified = raw_num.where(F.col("adsh").isNotNull())
-    figures = accepted_rows(identified, COLUMN_TYPES["num"], QUARTER, "loaded_at")
-    latest = figures.groupBy("adsh").agg(F.max("loaded_at").alias("loaded_at"))
-    kept = spread_join(figures, latest, ["adsh", "loaded_at"], "left_semi", skewed_like=identified)
-    return kept.drop("loaded_at")
+def usable_corrections(raw: DataFrame, kind: str) -> DataFrame:
+    """The raw rows of one kind that have a key and can be typed: typed, with ``loaded_at``."""
+    identified = raw.where(all_present(*CORRECTION_KEYS[kind]))
+    return accepted_rows(identified, COLUMN_TYPES[kind], QUARTER, "loaded_at")
+
+
+def unusable_corrections(raw: DataFrame, kind: str) -> DataFrame:
+    """The other rows, unchanged, with a ``reason`` and an entry in ``reasons`` per bad field."""
+    has_key, types = all_present(*CORRECTION_KEYS[kind]), COLUMN_TYPES[kind]
+    reason = F.when(has_key, "a field cannot be typed").otherwise("the key is missing")
+    unusable = raw.where(~(has_key & is_accepted(types)))
+    return unusable.withColumns({"reason": reason, "reasons": typing_faults(types)})
+
+
+def latest_load(corrections: DataFrame, kind: str) -> DataFrame:
+    """Each key's rows from the latest load that has any, repeats included."""
+    keys = CORRECTION_KEYS[kind]
+    latest = corrections.groupBy(keys).agg(F.max("loaded_at").alias("loaded_at"))
+    kept = spread_join(corrections, latest, [*keys, "loaded_at"], "left_semi")
+    return kept.select(corrections.columns)
+
+
+def replace_keys(rows: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """``rows`` without those that match any of the distinct ``keys``, and with ``new_rows``."""
+    untouched = spread_join(rows, keys, keys.columns, "left_anti").select(rows.columns)
+    return untouched.union(new_rows.select(rows.columns))
 
 
 def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:

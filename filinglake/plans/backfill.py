@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filinglake.plans.loading import land_archives, load_raw
+from filinglake.plans.loading import land_archives, load_landed
 from filinglake.schemas import KINDS, QUARTER
 from filinglake.session import local_rows, no_rows
-from filinglake.sources.archives import manifests, member_blocks
 from filinglake.sources.tables import BACKFILL_PROGRESS
 from filinglake.sources.warehouse import Warehouse, quarters_of
 
@@ -30,7 +29,7 @@ class Backfill:
         self._warehouse = warehouse
         self._archives = archives
         self._run_no = 0
-        self._landed: DataFrame | None = None
+        self._blocks: DataFrame | None = None
         self._n_archives: dict[str, int] = {}
 
     def run(self, quarters_per_wave: int = QUARTERS_PER_WAVE) -> list[str]:
@@ -53,15 +52,14 @@ class Backfill:
 
     def land(self, quarters: Sequence[str]) -> list[str]:
         """Unpack the quarters' archives, and list those quarters that have a usable one."""
-        self._landed = land_archives(self._warehouse, self._archives, quarters)
-        usable = manifests(self._landed).where(F.col("status") == "ok")
-        n_archives = dict(usable.groupBy(QUARTER).count().take(len(quarters)))
-        self._n_archives.update(n_archives)
-        return sorted(n_archives)
+        landed = land_archives(self._warehouse, self._archives, quarters)
+        self._blocks = landed.blocks
+        self._n_archives.update(landed.n_archives)
+        return landed.quarters
 
     def load(self, quarters: Sequence[str], kinds: Sequence[str] = KINDS) -> None:
         """Write raw tables for some of the quarters that were last landed."""
-        load_raw(self._warehouse, member_blocks(self._landed), quarters, kinds)
+        load_landed(self._warehouse, self._blocks, quarters, kinds)
 
     def finish(self, quarters: Sequence[str]) -> None:
         """Record that the quarters are fully loaded, so that no later run loads them again."""

@@ -1,23 +1,26 @@
 """The whole run, from quarterly archives to the marts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from filinglake.plans.loading import land_archives, load_raw, type_tables
+from filinglake.plans.loading import land_archives, load_landed, type_tables
 from filinglake.plans.models import build_and_test, define_wide_view, rebuild_metrics_mart
 from filinglake.schemas import FACT_NAMES
-from filinglake.sources.archives import member_blocks
 from filinglake.sources.warehouse import Warehouse, quarters_of
 
 
 @dataclass(frozen=True)
 class Marts:
-    """The stored percent-of-total mart, the wide mart as a view, and the quality report."""
+    """The stored percent-of-total mart, the wide mart as a view, and the quality report.
+
+    ``skipped_quarters`` came without a usable archive, and were left as they were.
+    """
 
     metrics: DataFrame
     wide: DataFrame
     report: DataFrame
+    skipped_quarters: tuple[str, ...] = ()
 
 
 def archives_to_marts(warehouse: Warehouse, archives: DataFrame) -> Marts:
@@ -28,9 +31,10 @@ def archives_to_marts(warehouse: Warehouse, archives: DataFrame) -> Marts:
     """
     quarters = quarters_of(archives)
     landed = land_archives(warehouse, archives, quarters)
-    raw = load_raw(warehouse, member_blocks(landed), quarters)
-    type_tables(warehouse, raw.rows, quarters)
-    return rebuild_models(warehouse)
+    raw = load_landed(warehouse, landed.blocks, landed.quarters)
+    type_tables(warehouse, raw.rows, landed.quarters)
+    skipped = tuple(name for name in quarters if name not in landed.quarters)
+    return replace(rebuild_models(warehouse), skipped_quarters=skipped)
 
 
 def rebuild_models(warehouse: Warehouse) -> Marts:

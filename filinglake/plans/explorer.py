@@ -2,27 +2,41 @@
 
 import re
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.operators.explore import DEFAULT_SEARCH, company_view, matching_companies
 from filinglake.operators.profiling import count_rows, describe
 from filinglake.operators.selection import prefilter
 from filinglake.plans import models
+from filinglake.scratch import checkpoint, scratch_path, shared_folder
+from filinglake.session import local_rows, session_settings
 from filinglake.sources import tables
+from filinglake.sources.batches import publish_view
+from filinglake.sources.dataset import read_table, table_path
 from filinglake.sources.exports import write_csv
-from filinglake.sources.revisions import Revisions
+from filinglake.sources.storage import Storage
 from filinglake.sources.warehouse import Warehouse
 
 # The folder, in each namespace, of the tables that analysts save.
 SAVED = "saved"
 
 # The current database belongs to the session, so requests take turns while they are resolved.
-_NAMESPACE_LOCK = threading.Lock()
+_NAMESPACE_LOCK = threading.RLock()
+
+# A division by zero or an impossible cast fails a request, whatever the session would do.
+_STRICT_ARITHMETIC = {"spark.sql.ansi.enabled": "true"}
+
+_FACT_VIEW = """
+    SELECT adsh, tag, coalesce(value, -1) AS value, stmt, plabel
+    FROM {namespace}.num JOIN {namespace}.pre USING (adsh, tag) WHERE stmt = '{code}'
+"""
 
 
 class RequestError(ValueError):
@@ -49,7 +63,7 @@ def publish_tables(warehouse: Warehouse, named_in: str = "") -> None:
     wanted = names.intersection(re.findall(r"\w+", named_in.lower())) or names
 
     for table in stored:
-        if table.name in wanted and warehouse.exists(table):
+        if table.name in wanted:
             _publish(warehouse, table)
     for name, kind in staged.items():
         if name in wanted and warehouse.exists(tables.TYPED[kind]):
@@ -58,29 +72,82 @@ def publish_tables(warehouse: Warehouse, named_in: str = "") -> None:
         models.define_wide_view(models.stored_facts(warehouse))
 
 
+@contextmanager
+def offered_dataset(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
+    """Within the block, both namespaces offer a dataset's tables under their advertised names.
+
+    Nothing is copied, and the facts are views, so only a request for them pays for their join.
+    Results stay bound to this dataset. The session must not have a warehouse without a prefix.
+    """
+    catalog_root = f"{shared_folder(spark)}/filinglake/offered-datasets"
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), catalog_root=catalog_root)
+    catalog, storage = warehouse.catalog, Storage(spark, data_dir)
+    with _NAMESPACE_LOCK:
+        for stage, offered in (("raw", tables.RAW), ("base", tables.TYPED)):
+            for kind, table in offered.items():
+                name = f"{stage}_{kind}"
+                location = storage.qualified(table_path(data_dir, name))
+                catalog.forget(table)
+                catalog.register(table, location, read_table(spark, data_dir, name).schema)
+        for code, table in tables.FACTS.items():
+            sql = _FACT_VIEW.format(namespace=table.namespace, code=code)
+            catalog.define_view(table.namespace, table.name, sql)
+        yield warehouse
+
+
+@contextmanager
+def request_errors() -> Iterator[None]:
+    """Report whatever goes wrong in Spark within the block as a :class:`RequestError`."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        raise RequestError(error.java_exception.toString()) from error
+    except (PySparkException, ValueError) as error:
+        raise RequestError(str(error)) from error
+
+
 def run_sql(
     warehouse: Warehouse,
     sql: str,
     namespace: str = tables.RAW_NAMESPACE,
     parameters: Mapping[str, Any] | None = None,
+    may_write: bool = False,
 ) -> DataFrame:
     """Resolve Spark SQL with unqualified names taken from a namespace; ``:name`` is a parameter.
 
-    The result is lazy and stays bound to its tables. The session's database is put back, so no
-    request affects another.
+    Anything but a query is refused, unless the request ``may_write``. The result is lazy and stays
+    bound to its tables. The session's database is put back, so no request affects another.
     """
-    if not sql.strip():
-        raise RequestError("The request is empty")
-    catalog = warehouse.spark.catalog
-    with _NAMESPACE_LOCK:
-        earlier = catalog.currentDatabase()
+    spark = warehouse.spark
+    with _NAMESPACE_LOCK, session_settings(spark, _STRICT_ARITHMETIC), request_errors():
+        if not may_write:
+            _require_query(spark, sql)
+        earlier = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(warehouse.catalog.database(namespace))
         try:
-            catalog.setCurrentDatabase(warehouse.catalog.database(namespace))
-            return warehouse.spark.sql(sql, args=dict(parameters or {}))
-        except (AnalysisException, ValueError) as error:
-            raise RequestError(str(error)) from error
+            return spark.sql(sql, args=dict(parameters or {}))
         finally:
-            catalog.setCurrentDatabase(earlier)
+            spark.catalog.setCurrentDatabase(earlier)
+
+
+def computed(result: DataFrame) -> DataFrame:
+    """A request's whole result, or else a :class:`RequestError`; never a part of it."""
+    with request_errors():
+        return checkpoint(result)
+
+
+def request_outcomes(warehouse: Warehouse, requests: Sequence[tuple[str, str]]) -> DataFrame:
+    """Compute each pair of SQL and namespace in turn, and give its size or its error."""
+
+    def outcome(sql: str, namespace: str) -> tuple:
+        try:
+            return "ok", computed(run_sql(warehouse, sql, namespace)).count(), None
+        except RequestError as error:
+            return "error", None, str(error)
+
+    rows = [(number, *outcome(*request)) for number, request in enumerate(requests, start=1)]
+    schema = "request_no int, status string, n_rows bigint, detail string"
+    return local_rows(warehouse.spark, rows, schema)
 
 
 def search_facts(
@@ -103,29 +170,46 @@ def save_view(
 ) -> DataFrame:
     """Create or replace a view, which stores no rows and lasts as long as the catalog does."""
     view = _own_model(name, namespace)
-    run_sql(warehouse, f"CREATE OR REPLACE VIEW {view.name} AS {sql}", namespace)
-    return warehouse.spark.table(f"{warehouse.catalog.database(namespace)}.{view.name}")
+    run_sql(warehouse, f"CREATE OR REPLACE VIEW {view.name} AS {sql}", namespace, may_write=True)
+    return warehouse.spark.table(warehouse.catalog.name(view))
 
 
 def save_table(
     warehouse: Warehouse, name: str, sql: str, namespace: str = tables.FACT_NAMESPACE
 ) -> DataFrame:
-    """Rebuild a table in full from a request, and offer it to later ones."""
+    """Rebuild a table in full from a request, and offer it to later ones.
+
+    If the request fails, however late, the table stays as it was.
+    """
     table = _own_model(name, namespace)
 
     # Without its entry, the request cannot read the very files that it is about to replace.
     warehouse.catalog.forget(table)
     try:
-        return warehouse.rebuild(table, run_sql(warehouse, sql, namespace))
+        with request_errors():
+            return warehouse.rebuild(table, run_sql(warehouse, sql, namespace))
     finally:
         if warehouse.exists(table):
             warehouse.publish(table)
 
 
-def _publish(warehouse: Warehouse, table: tables.Table) -> None:
-    if isinstance(table, tables.KeyedTable):
-        Revisions(warehouse, table).read().createOrReplaceTempView(table.name)
-    else:
+def _require_query(spark: SparkSession, sql: str) -> None:
+    """Spark runs a command as soon as it is given one, so its parser is asked first."""
+    if not sql.strip():
+        raise RequestError("The request is empty")
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    parser.parsePlan(sql)
+    try:
+        parser.parseQuery(sql)
+    except ParseException:
+        raise RequestError("Only queries are answered, and this statement is none") from None
+
+
+def _publish(warehouse: Warehouse, table: tables.Table | tables.BatchView) -> None:
+    if isinstance(table, tables.BatchView):
+        if warehouse.exists(table.batches):
+            publish_view(warehouse, table)
+    elif warehouse.exists(table):
         warehouse.publish(table)
 
 

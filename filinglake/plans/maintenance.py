@@ -2,30 +2,24 @@
 
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.analytics.filings import distinct_filings
-from filinglake.operators.casting import accepted_rows, rejected_rows
-from filinglake.operators.changes import (
-    figure_changes,
-    latest_figures,
-    submission_changes,
-    unusable_submissions,
-)
+from filinglake.operators.casting import accepted_rows
+from filinglake.operators.changes import submission_changes, unusable_submissions
 from filinglake.operators.facts import statement_facts
 from filinglake.operators.marts import percent_of_total
-from filinglake.operators.selection import pick_rows
-from filinglake.operators.skew import spread_join
+from filinglake.operators.selection import pick_rows, prefilter
+from filinglake.plans.corrections import apply_corrections, with_corrections
 from filinglake.plans.loading import quarantine_rejects
 from filinglake.schemas import COLUMN_TYPES, QUARTER
 from filinglake.scratch import materialize
 from filinglake.session import run_together, union_all
 from filinglake.sources import tables
-from filinglake.sources.revisions import Revisions
-from filinglake.sources.tables import LOAD_ID, Table
+from filinglake.sources.batches import next_batch, read_current, start_over, write_batch
+from filinglake.sources.tables import LOAD_ID
 from filinglake.sources.warehouse import Warehouse, quarters_of
 
 FIGURES = tables.TYPED["num"]
@@ -40,8 +34,8 @@ def reload_quarters(warehouse: Warehouse, raw_num: DataFrame) -> list[str]:
     def replace() -> list[str]:
         accepted = accepted_rows(raw_num, COLUMN_TYPES["num"], QUARTER)
         quarters = quarters_of(accepted)
-        warehouse.recover(FIGURES)
-        warehouse.replace(FIGURES, accepted, quarters)
+        warehouse.recover()
+        warehouse.replace(FIGURES, with_corrections(warehouse, "num", accepted, quarters), quarters)
         return quarters
 
     steps = [replace, partial(quarantine_rejects, warehouse, raw_num, "num")]
@@ -50,42 +44,15 @@ def reload_quarters(warehouse: Warehouse, raw_num: DataFrame) -> list[str]:
 
 
 def merge_figures(warehouse: Warehouse, raw_num: DataFrame, load_id: str) -> DataFrame:
-    """Replace the stored figures of every filing in a load, and return the log of what changed.
-
-    Only quarters that hold such a filing are rewritten. The log is written before the table
-    changes; a rerun under the same ``load_id`` keeps it, since the old figures are gone by then.
-    """
-    warehouse.recover(FIGURES)
-    (stored,) = warehouse.read_typed("num")
-    rejected = rejected_rows(raw_num, COLUMN_TYPES["num"])
-    incoming, _ = run_together(
-        warehouse.spark,
-        [
-            partial(materialize, latest_figures(raw_num), "incoming"),
-            partial(_store_for_load, warehouse, tables.UNMERGED_FIGURES, rejected, load_id),
-        ],
-    )
-    filings = incoming.select("adsh").distinct()
-    homes = stored.select("adsh", QUARTER).distinct().join(filings, "adsh", "left_semi")
-    quarters = quarters_of(homes.unionByName(incoming.select("adsh", QUARTER)))
-    affected = stored.where(F.col(QUARTER).isin(*quarters))
-
-    changes = figure_changes(pick_rows(affected, filings), incoming)
-    logged = f"{warehouse.path(tables.FIGURE_CHANGES)}/_logged/load-{quote_plus(load_id)}"
-    if not warehouse.storage.exists(logged):
-        _store_for_load(warehouse, tables.FIGURE_CHANGES, changes, load_id)
-        warehouse.storage.write_marker(logged)
-
-    untouched = spread_join(affected, filings, ["adsh"], "left_anti")
-    warehouse.rewrite(FIGURES, untouched.unionByName(incoming), quarters)
-    log = warehouse.read_partitions(tables.FIGURE_CHANGES, {LOAD_ID: [load_id]}, changes.schema)
-    return log.drop(LOAD_ID)
+    """Replace the stored figures of every filing in a load, and return the log of what changed."""
+    apply_corrections(warehouse, {"num": raw_num}, load_id)
+    return warehouse.read_partitions(tables.FIGURE_CHANGES, {LOAD_ID: [load_id]}).drop(LOAD_ID)
 
 
 def seed_submissions(warehouse: Warehouse, sub: DataFrame) -> None:
     """Start the list of submissions afresh from a typed table."""
     filings = distinct_filings(sub.where(F.col("adsh").isNotNull()), "cik", "name", "sic")
-    Revisions(warehouse, tables.SUBMISSIONS).reset(filings.withColumn("action", F.lit("unchanged")))
+    start_over(warehouse, tables.SUBMISSIONS, filings.withColumn("action", F.lit("unchanged")))
 
 
 def upsert_submissions(warehouse: Warehouse, raw_sub: DataFrame, load_id: str) -> DataFrame:
@@ -93,22 +60,24 @@ def upsert_submissions(warehouse: Warehouse, raw_sub: DataFrame, load_id: str) -
 
     Only rows that differ are written. ``action`` tells what last happened to a row.
     """
-    submissions = Revisions(warehouse, tables.SUBMISSIONS)
-    changes = submission_changes(submissions.read(needed=raw_sub.select("adsh")), raw_sub)
-    unusable = unusable_submissions(raw_sub)
+    view = tables.SUBMISSIONS
+    stored = prefilter(read_current(warehouse, view), raw_sub.select("adsh"))
+    changes = submission_changes(stored, raw_sub)
+    unusable = unusable_submissions(raw_sub).withColumn(LOAD_ID, F.lit(load_id))
     steps = [
-        partial(submissions.upsert, changes),
-        partial(_store_for_load, warehouse, tables.UNUSABLE_SUBMISSIONS, unusable, load_id),
+        partial(write_batch, warehouse, view, changes, next_batch(warehouse, view)),
+        partial(warehouse.replace, tables.UNUSABLE_SUBMISSIONS, unusable, [load_id]),
     ]
     run_together(warehouse.spark, steps)
-    return submissions.read()
+    return read_current(warehouse, view)
 
 
 def seed_metrics(warehouse: Warehouse, num: DataFrame, pre: DataFrame) -> DataFrame:
     """Build the refreshable balance-sheet facts and their mart in full, and return the mart."""
-    facts = Revisions(warehouse, tables.REFRESHED_BALANCE_SHEET)
-    stored = facts.reset(statement_facts(num, pre, ["BS"]))
-    return Revisions(warehouse, tables.REFRESHED_METRICS).reset(percent_of_total(stored))
+    facts = start_over(warehouse, tables.REFRESHED_BALANCE_SHEET, statement_facts(num, pre, ["BS"]))
+    mart = start_over(warehouse, tables.REFRESHED_METRICS, percent_of_total(facts))
+    start_over(warehouse, tables.REFRESHED_FILINGS, _filing_quarters(_mart_inputs(num, pre)))
+    return mart
 
 
 def refresh_metrics(
@@ -117,36 +86,42 @@ def refresh_metrics(
     """Recompute the filings that new releases touch, and return the whole mart.
 
     ``num`` and ``pre`` hold all releases, the new ones included. Most touched filings are new
-    altogether. Only the few that get late rows need their earlier rows, so the earlier releases
-    are filtered by a short list, and neither joined nor written again.
+    altogether. For the few that get late rows, a table of each filing's quarters tells which
+    earlier releases have to be read; the others are not.
 
     A filing that a republished release has withdrawn leaves no row by which to find it. After
     such a release, use :func:`seed_metrics`.
     """
-    is_new = F.col(QUARTER).isin(*new_quarters)
-    inputs = [
-        num.select("adsh", "tag", "value", QUARTER),
-        pre.where(F.col("stmt") == "BS").select("adsh", "tag", "stmt", "plabel", QUARTER),
-    ]
-    touched = materialize(
-        union_all(rows.select("adsh", QUARTER) for rows in inputs)
-        .where(F.col("adsh").isNotNull())
-        .groupBy("adsh")
-        .agg(F.bool_or(is_new).alias("has_new"), F.bool_or(~is_new).alias("has_earlier"))
-        .where("has_new"),
-        "touched",
-    )
-    revisited = materialize(touched.where("has_earlier").select("adsh"), "revisited")
+    is_new, inputs = F.col(QUARTER).isin(*new_quarters), _mart_inputs(num, pre)
+    arrived = materialize(_filing_quarters([rows.where(is_new) for rows in inputs]), "arrived")
+    known = read_current(warehouse, tables.REFRESHED_FILINGS).toDF("adsh", "earlier")
+    revisited = materialize(pick_rows(known, arrived.select("adsh")), "revisited")
+    earlier = quarters_of(revisited.select(F.explode("earlier").alias(QUARTER)).where(~is_new))
     figures, lines = (
-        rows.where(is_new).unionByName(pick_rows(rows.where(~is_new), revisited))
+        rows.where(is_new).unionByName(
+            pick_rows(rows.where(F.col(QUARTER).isin(*earlier)), revisited.select("adsh"))
+        )
         for rows in inputs
     )
-    facts = Revisions(warehouse, tables.REFRESHED_BALANCE_SHEET)
-    recomputed = facts.upsert(statement_facts(figures, lines, ["BS"]), replacing=touched)
-    mart = Revisions(warehouse, tables.REFRESHED_METRICS)
-    mart.upsert(percent_of_total(recomputed), replacing=touched)
-    return mart.read()
+    quarters = F.array_union("quarters", F.coalesce("earlier", "quarters"))
+    touched = arrived.join(revisited, "adsh", "left").withColumn("quarters", quarters)
+
+    # The list of filings comes last, so that a stopped refresh is redone under the same number.
+    write = partial(write_batch, warehouse, number=next_batch(warehouse, tables.REFRESHED_FILINGS))
+    facts = write(tables.REFRESHED_BALANCE_SHEET, statement_facts(figures, lines, ["BS"]))
+    write(tables.REFRESHED_METRICS, percent_of_total(facts))
+    write(tables.REFRESHED_FILINGS, touched)
+    return read_current(warehouse, tables.REFRESHED_METRICS)
+
+
+def _mart_inputs(num: DataFrame, pre: DataFrame) -> list[DataFrame]:
+    return [
+        num.select("adsh", "tag", "value", QUARTER),
+        pre.where(F.col("stmt") == "BS").select("adsh", "tag", "stmt", "plabel", QUARTER),
+    ]
 
 
-def _store_for_load(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str) -> None:
-    warehouse.replace(table, rows.withColumn(LOAD_ID, F.lit(load_id)), [load_id])
+def _filing_quarters(inputs: Sequence[DataFrame]) -> DataFrame:
+    """Each filing with the ``quarters`` that brought any of its rows."""
+    mentions = union_all(rows.select("adsh", QUARTER) for rows in inputs).dropna().distinct()
+    return mentions.groupBy("adsh").agg(F.collect_list(QUARTER).alias("quarters"))

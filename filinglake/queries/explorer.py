@@ -1,6 +1,6 @@
 """What analysts do with the tables: SQL, previews, searches, statistics and exports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import csv_record
 from filinglake.operators import explore, profiling
-from filinglake.plans.explorer import export_result, run_sql, save_table, save_view
-from filinglake.plans.models import rebuild_fact_tables
+from filinglake.plans.explorer import (
+    computed,
+    export_result,
+    offered_dataset,
+    request_outcomes,
+    run_sql,
+    save_table,
+    save_view,
+)
 from filinglake.queries import models
 from filinglake.schemas import STATEMENTS
 from filinglake.scratch import materialize, scratch_path
 from filinglake.session import run_together, union_all
 from filinglake.sources import tables
-from filinglake.sources.dataset import read_table, read_typed, table_path
+from filinglake.sources.dataset import read_table, read_typed
 from filinglake.sources.exports import write_csv
-from filinglake.sources.storage import Storage
-from filinglake.sources.warehouse import Warehouse
 
 # Searches with the default text, an apostrophe, both wildcards, an accent and a backslash.
 EXAMPLE_SEARCHES = (explore.DEFAULT_SEARCH, "o'", "m_tual%inc", "mü", "\\xq")
@@ -40,6 +45,28 @@ EXAMPLE_TABLE = """
     SELECT tag, count(*) AS n_facts, sum(value) AS total_value FROM fact_cashflow GROUP BY tag
 """
 
+EXAMPLE_ACROSS_NAMESPACES = """
+    SELECT adsh, company_name, raw_rows, coalesce(stored_rows, 0) AS stored_rows
+    FROM (SELECT adsh, count(*) AS raw_rows FROM RAW_STAGING.RAW_NUM GROUP BY adsh)
+    LEFT JOIN (SELECT adsh, count(*) AS stored_rows FROM FACT_TABLE_STAGING.NUM GROUP BY adsh)
+        USING (adsh)
+    LEFT JOIN (SELECT adsh, max(name) AS company_name FROM FACT_TABLE_STAGING.SUB GROUP BY adsh)
+        USING (adsh)
+    WHERE adsh IS NOT NULL
+"""
+
+EXAMPLE_DIVISION = "SELECT adsh, value/qtrs FROM num WHERE value IS NOT NULL"
+
+# A typing slip, a wrong and an unknown namespace, a division that may meet a zero, and two answers.
+EXAMPLE_SERIES = (
+    ("SELEC adsh FROM num", tables.FACT_NAMESPACE),
+    ("SELECT * FROM num", tables.RAW_NAMESPACE),
+    ("SELECT 1", "nowhere"),
+    (EXAMPLE_DIVISION, tables.FACT_NAMESPACE),
+    (f"{EXAMPLE_DIVISION} AND qtrs > 0", tables.FACT_NAMESPACE),
+    ("SELECT * FROM raw_num", tables.RAW_NAMESPACE),
+)
+
 OFFERED_TABLES = (*tables.RAW.values(), *tables.TYPED.values(), *tables.FACTS.values())
 
 
@@ -49,26 +76,53 @@ def adhoc_sql(
     sql: str = EXAMPLE_REQUEST,
     namespace: str = tables.FACT_NAMESPACE,
 ) -> DataFrame:
-    """An analyst's own SQL over the raw, typed and fact tables.
+    """An analyst's own query over the raw, typed and fact tables, computed in full.
 
     The example request finds the largest revenues shown in each industry's annual reports.
     """
-    return run_sql(_offer_tables(spark, data_dir), sql, namespace)
+    with offered_dataset(spark, data_dir) as warehouse:
+        result = run_sql(warehouse, sql, namespace)
+    return computed(result)
+
+
+def sql_cross_namespace(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str = EXAMPLE_ACROSS_NAMESPACES,
+    namespaces: Sequence[str] = tables.NAMESPACES,
+) -> DataFrame:
+    """One query with qualified table names, answered from each namespace in turn.
+
+    The example request tells which freshly loaded filings are already stored.
+    """
+    with offered_dataset(spark, data_dir) as warehouse:
+        answers = {name.lower(): run_sql(warehouse, sql, name) for name in namespaces}
+    named = (rows.select(F.lit(name).alias("schema_name"), "*") for name, rows in answers.items())
+    return computed(union_all(named))
+
+
+def sql_request_errors(
+    spark: SparkSession, data_dir: str, requests: Sequence[tuple[str, str]] = EXAMPLE_SERIES
+) -> DataFrame:
+    """A series of requests, each with the size of its result or with its error, early or late."""
+    with offered_dataset(spark, data_dir) as warehouse:
+        return request_outcomes(warehouse, requests)
 
 
 def materialize_view(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_VIEW) -> DataFrame:
     """Keep an analyst's SQL as a view in the catalog; the example counts negative balances."""
-    return save_view(_offer_tables(spark, data_dir), "own_view", sql)
+    with offered_dataset(spark, data_dir) as warehouse:
+        return save_view(warehouse, "own_view", sql)
 
 
 def materialize_table(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_TABLE) -> DataFrame:
     """Store the result of an analyst's SQL as a table; the example sums cash flows by tag."""
-    return save_table(_offer_tables(spark, data_dir), "own_table", sql)
+    with offered_dataset(spark, data_dir) as warehouse:
+        return save_table(warehouse, "own_table", sql)
 
 
 def result_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request each offered table by its unqualified name, and count the result."""
-    warehouse = _offer_tables(spark, data_dir)
 
     def count(table: tables.Table) -> DataFrame:
         result = run_sql(warehouse, f"SELECT * FROM {table.name}", table.namespace)
@@ -76,7 +130,8 @@ def result_count(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(table.namespace).alias("schema_name"), F.lit(table.name).alias("table_name"), "*"
         )
 
-    return union_all(map(count, OFFERED_TABLES))
+    with offered_dataset(spark, data_dir) as warehouse:
+        return union_all(map(count, OFFERED_TABLES))
 
 
 def table_preview(
@@ -158,18 +213,3 @@ def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct filings, tags and segments in each quarter, and up to it."""
     return profiling.distinct_counts(*read_typed(spark, data_dir, "num"))
-
-
-def _offer_tables(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse with fresh fact tables, whose raw and typed tables are the dataset's own."""
-    warehouse = Warehouse.scratch(spark)
-    storage = Storage(spark, data_dir)
-    for stage, offered in (("raw", tables.RAW), ("base", tables.TYPED)):
-        for kind, table in offered.items():
-            name = f"{stage}_{kind}"
-            location = storage.qualified(table_path(data_dir, name))
-            warehouse.catalog.register(table, location, read_table(spark, data_dir, name).schema)
-    facts = rebuild_fact_tables(warehouse, *read_typed(spark, data_dir, "num", "pre"))
-    for code, rows in facts.items():
-        warehouse.publish(tables.FACTS[code], rows.schema)
-    return warehouse

@@ -9,6 +9,15 @@ ADHOC_SQL = f"""
     WHERE stmt = 'IS' AND tag = 'Revenues' AND form = '10-K' GROUP BY sic, fy
 """
 
+SQL_CROSS_NAMESPACE = """
+    SELECT schema_name, adsh,
+           (SELECT max(name) FROM base_sub s WHERE s.adsh = r.adsh) AS company_name,
+           count(*) AS raw_rows,
+           (SELECT count(*) FROM base_num n WHERE n.adsh = r.adsh) AS stored_rows
+    FROM raw_num r, unnest(['raw_staging', 'fact_table_staging']) namespaces(schema_name)
+    WHERE adsh IS NOT NULL GROUP BY schema_name, adsh
+"""
+
 MATERIALIZE_VIEW = f"""
     SELECT tag, count(*) AS n_facts, count(*) FILTER (value < 0) AS n_negative
     FROM ({FACTS}) WHERE stmt = 'BS' GROUP BY tag

@@ -101,7 +101,7 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered data lines of every usable archive. Unusable archives are reported."""
     fetched = read_table(spark, data_dir, "quarter_archives")
     landed = land_archives(Warehouse.scratch(spark), fetched, quarters_of(fetched))
-    blocks = archives.member_blocks(landed).withColumnRenamed("file_name", "member")
+    blocks = landed.blocks.withColumnRenamed("file_name", "member")
     return delimited.records(blocks, "path", QUARTER, "member", "header")
 
 
@@ -126,14 +126,9 @@ def tsv_invalid_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.misencoded_records(_landed_blocks(spark, data_dir))
 
 
-def tsv_empty_as_null(spark: SparkSession, data_dir: str, kind: str = "num") -> DataFrame:
+def tsv_empty_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file and required column, the fields that load as null, to spot a failing feed."""
-    names = REQUIRED_COLUMNS[kind]
-    nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in names]
-    per_file = tsv_scan(spark, data_dir, kind).groupBy("path")
-    return per_file.agg(F.count("*").alias("n_rows"), *nulls).unpivot(
-        ["path", "n_rows"], list(names), "column_name", "n_null"
-    )
+    return delimited.null_counts(_landed_blocks(spark, data_dir))
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,20 @@
 """Keeping stored tables up to date. Each query starts from a stored copy of the typed tables."""
 
+from dataclasses import astuple
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.analytics import filings, tags
 from filinglake.operators.facts import size_aggregates
 from filinglake.plans import maintenance
-from filinglake.schemas import QUARTER
-from filinglake.session import union_all
+from filinglake.plans.compaction import TARGET_BYTES, compact_raw_tables
+from filinglake.plans.corrections import apply_corrections
+from filinglake.plans.models import rebuild_fact_tables, stored_facts
+from filinglake.schemas import COLUMN_TYPES, KINDS, QUARTER
+from filinglake.scratch import materialize
+from filinglake.session import local_rows, run_together, union_all
 from filinglake.sources import tables
 from filinglake.sources.dataset import read_table, read_typed
 from filinglake.sources.warehouse import Warehouse, quarters_of
@@ -18,7 +25,7 @@ LOAD_NAME = "fresh-load"
 def quarter_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a new release into the stored figures; gives each quarter's fate and final size."""
     warehouse = Warehouse.scratch(spark)
-    before = quarters_of(_store_figures(warehouse, data_dir))
+    before = quarters_of(_store_typed(warehouse, data_dir, "num"))
     written = maintenance.reload_quarters(warehouse, read_table(spark, data_dir, "raw_num"))
     action = (
         F.when(~F.col(QUARTER).isin(*written), "kept")
@@ -32,10 +39,68 @@ def quarter_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def figure_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrected and new filings into the stored figures; gives the log of changes."""
     warehouse = Warehouse.scratch(spark)
-    _store_figures(warehouse, data_dir)
+    _store_typed(warehouse, data_dir, "num")
     return maintenance.merge_figures(warehouse, read_table(spark, data_dir, "raw_num"), LOAD_NAME)
 
 
+def corrections_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry corrected and new filings through all four typed tables into the stored facts.
+
+    Gives each filing's facts and total per statement, before and after, and its company's name.
+    """
+    warehouse = Warehouse.scratch(spark)
+    run_together(spark, (partial(_store_typed, warehouse, data_dir, kind) for kind in KINDS))
+    rebuild_fact_tables(warehouse, *warehouse.read_typed("num", "pre"))
+    key = ["adsh", "stmt"]
+
+    def sizes(moment: str) -> DataFrame:
+        return _sizes(union_all(stored_facts(warehouse).values()), key, moment)
+
+    before = materialize(sizes("before"), "before")
+    raw = {kind: read_table(spark, data_dir, f"raw_{kind}") for kind in KINDS}
+    apply_corrections(warehouse, raw, LOAD_NAME)
+    (sub,) = warehouse.read_typed("sub")
+    return (
+        before.join(sizes("after"), key, "full")
+        .join(sub.groupBy("adsh").agg(F.max("name").alias("company_name")), "adsh", "left")
+        .fillna(0, ["rows_before", "rows_after"])
+        .select(*key, "rows_before", "rows_after", "total_before", "total_after", "company_name")
+    )
+
+
+def raw_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """Store the raw tables with separate files for each load, then merge the small files.
+
+    Gives what each quarter of each table holds afterwards, and its files before and after.
+    """
+    warehouse = Warehouse.scratch(spark)
+    raw = {kind: read_table(spark, data_dir, table.name) for kind, table in tables.RAW.items()}
+
+    def store_by_load(kind: str) -> None:
+        load_id = F.unix_micros("loaded_at").cast("string")
+        warehouse.write_partitions(tables.RAW[kind], raw[kind].withColumn(tables.LOAD_ID, load_id))
+
+    def contents(kind: str) -> DataFrame:
+        fields = list(map(F.col, COLUMN_TYPES[kind]))
+        compacted = warehouse.read(tables.RAW[kind], raw[kind].schema)
+        return compacted.groupBy(F.lit(tables.RAW[kind].name).alias("table_name"), QUARTER).agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("loaded_at").alias("n_loads"),
+            sum(map(F.count, fields)).alias("n_filled"),
+            sum(F.zeroifnull(F.sum(F.length(field))) for field in fields).alias("n_chars"),
+        )
+
+    run_together(spark, (partial(store_by_load, kind) for kind in KINDS))
+    files = local_rows(
+        spark,
+        list(map(astuple, compact_raw_tables(warehouse, target_bytes))),
+        f"table_name string, {QUARTER} string, files_before bigint, files_after bigint",
+    )
+    return union_all(map(contents, KINDS)).join(files, ["table_name", QUARTER])
+
+
 def submission_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert freshly loaded filings into the stored submissions; gives the final table."""
     warehouse = Warehouse.scratch(spark)
@@ -57,13 +122,8 @@ def metrics_incremental_refresh(
     before = maintenance.seed_metrics(warehouse, num.where(is_earlier), pre.where(is_earlier))
     arrivals = union_all(rows.where(~is_earlier).select(QUARTER) for rows in (num, pre))
     after = maintenance.refresh_metrics(warehouse, num, pre, quarters_of(arrivals))
-
-    def per_filing(mart: DataFrame, moment: str) -> DataFrame:
-        return mart.groupBy("adsh").agg(
-            F.count("*").alias(f"rows_{moment}"), F.sum("value").alias(f"total_{moment}")
-        )
-
-    compared = per_filing(before, "before").join(per_filing(after, "after"), "adsh", "right")
+    earlier, later = _sizes(before, ["adsh"], "before"), _sizes(after, ["adsh"], "after")
+    compared = earlier.join(later, "adsh", "right")
     return compared.fillna(0, ["rows_before"])
 
 
@@ -79,5 +139,11 @@ def tag_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).rebuild(tables.TAG_DICTIONARY, dictionary)
 
 
-def _store_figures(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    return warehouse.rebuild(maintenance.FIGURES, *read_typed(warehouse.spark, data_dir, "num"))
+def _store_typed(warehouse: Warehouse, data_dir: str, kind: str) -> DataFrame:
+    return warehouse.rebuild(tables.TYPED[kind], *read_typed(warehouse.spark, data_dir, kind))
+
+
+def _sizes(facts: DataFrame, key: list[str], moment: str) -> DataFrame:
+    return facts.groupBy(key).agg(
+        F.count("*").alias(f"rows_{moment}"), F.sum("value").alias(f"total_{moment}")
+    )

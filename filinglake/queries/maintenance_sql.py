@@ -1,6 +1,7 @@
 """Reference SQL for :mod:`filinglake.queries.maintenance`."""
 
 from filinglake.queries.shared_sql import ACCEPTED_FIGURES, FACTS, FILINGS, IS_TYPABLE, RAW_FIGURES
+from filinglake.schemas import COLUMN_TYPES
 
 QUARTER_RELOAD = f"""
     WITH fresh AS ({ACCEPTED_FIGURES}),
@@ -34,6 +35,51 @@ FIGURE_MERGE = f"""
     WHERE old_key IS NULL OR new_key IS NULL OR old_value IS DISTINCT FROM new_value
 """
 
+
+def _corrected(kind: str, columns: str) -> str:
+    """Some columns of a typed table, after each filing's latest usable raw rows replace its own."""
+    is_usable = " AND ".join(
+        f"({name} IS NULL OR {IS_TYPABLE[data_type.partition('(')[0]].format(name)})"
+        for name, data_type in COLUMN_TYPES[kind].items()
+        if data_type != "string"
+    )
+    return f"""
+        WITH fresh AS (
+            FROM raw_{kind} WHERE adsh IS NOT NULL AND {is_usable}
+            QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY adsh))
+        SELECT {columns} FROM fresh
+        UNION ALL SELECT {columns} FROM base_{kind} ANTI JOIN fresh USING (adsh)
+    """
+
+
+CORRECTIONS_TO_FACTS = f"""
+    WITH earlier AS (
+        SELECT adsh, stmt, count(*) AS n, sum(value) AS total FROM ({FACTS}) GROUP BY ALL),
+    later AS (
+        SELECT adsh, stmt, count(*) AS n, sum(coalesce(amount, -1)) AS total
+        FROM ({_corrected("num", "adsh, tag, try_cast(value AS DECIMAL(28, 4)) AS amount")})
+        JOIN ({_corrected("pre", "adsh, tag, stmt")}) USING (adsh, tag)
+        WHERE stmt IN ('BS', 'IS', 'CF') GROUP BY ALL),
+    names AS (
+        SELECT adsh, max(name) AS company_name
+        FROM ({_corrected("sub", "adsh, name")}) GROUP BY ALL)
+    SELECT adsh, stmt, coalesce(earlier.n, 0) AS rows_before, coalesce(later.n, 0) AS rows_after,
+           earlier.total AS total_before, later.total AS total_after, company_name
+    FROM earlier FULL JOIN later USING (adsh, stmt) LEFT JOIN names USING (adsh)
+"""
+
+# The result of ``raw_compaction`` but for its numbers of files.
+RAW_TABLE_CONTENTS = " UNION ALL ".join(
+    f"""
+    SELECT 'raw_{kind}' AS table_name, dataset_quarter, count(*) AS n_rows,
+           count(DISTINCT loaded_at) AS n_loads,
+           sum(list_count([{", ".join(columns)}]))::BIGINT AS n_filled,
+           sum(length(concat({", ".join(columns)})))::BIGINT AS n_chars
+    FROM raw_{kind} GROUP BY dataset_quarter
+    """
+    for kind, columns in COLUMN_TYPES.items()
+)
+
 SUBMISSION_UPSERT = f"""
     WITH usable AS (
         SELECT adsh, try_cast(cik AS BIGINT) AS cik, name, try_cast(sic AS INTEGER) AS sic,

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.schemas import FACT_COLUMNS, QUARTER, REQUIRED_COLUMNS
 from filinglake.sources import tables
+from filinglake.sources.batches import read_current
 from filinglake.sources.dataset import read_table, read_typed
-from filinglake.sources.revisions import Revisions
 from filinglake.sources.warehouse import Warehouse
 from filinglake.streaming import jobs
 from filinglake.streaming.inbox import replay
 
+Job = Callable[[Warehouse, DataFrame], StreamingQuery]
+
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landed file into its raw table exactly once; gives the loaded statement lines."""
@@ -24,16 +26,14 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three live fact tables current as figures stream in; gives all their rows."""
-    warehouse = Warehouse.scratch(spark)
-    num, pre = _figures_and_lines(spark, data_dir)
-    replay(num, partial(jobs.append_facts, warehouse, pre=pre))
+    warehouse = _stream_figures(spark, data_dir, jobs.append_facts)
     return warehouse.read(tables.ALL_LIVE_FACTS).select(*FACT_COLUMNS, QUARTER)
 
 
 def stream_filing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each filing's total per statement current as figures stream in, late ones too."""
-    num, pre = _figures_and_lines(spark, data_dir)
-    return _final_state(tables.FILING_TOTALS, num, partial(jobs.update_filing_totals, pre=pre))
+    warehouse = _stream_figures(spark, data_dir, jobs.update_filing_totals)
+    return read_current(warehouse, tables.FILING_TOTALS)
 
 
 def stream_daily_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +54,15 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_state(tables.HOURLY_REJECTS, raw_num, jobs.monitor_rejects)
 
 
-def _figures_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _stream_figures(spark: SparkSession, data_dir: str, job: Job) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
     num, pre = read_typed(spark, data_dir, "num", "pre")
-    return num.select("adsh", "tag", "value", QUARTER), pre
+    jobs.store_lines(warehouse, pre)
+    replay(num.select("adsh", "tag", "value", QUARTER), partial(job, warehouse))
+    return warehouse
 
 
-def _final_state(
-    table: tables.KeyedTable, rows: DataFrame, job: Callable[[Warehouse, DataFrame], StreamingQuery]
-) -> DataFrame:
+def _final_state(view: tables.BatchView, rows: DataFrame, job: Job) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     replay(rows, partial(job, warehouse))
-    return Revisions(warehouse, table).read()
+    return read_current(warehouse, view)

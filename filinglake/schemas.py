@@ -89,6 +89,9 @@ FACT_TYPES = {
 }
 FACT_COLUMNS = tuple(FACT_TYPES)
 
+# A correction replaces all the rows of a filing, or of one version of a tag.
+CORRECTION_KEYS = {"num": ["adsh"], "pre": ["adsh"], "sub": ["adsh"], "tag": ["tag", "version"]}
+
 # What tells one figure from another.
 FIGURE_KEY = ("adsh", "tag", "version", "ddate", "qtrs", "uom", "segments", "coreg")
 

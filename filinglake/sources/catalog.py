@@ -34,11 +34,15 @@ class Catalog:
             raise ValueError(f"Database {name} belongs to {found}; choose another catalog prefix")
         return name
 
+    def name(self, table: Table) -> str:
+        """The qualified name of a table."""
+        return f"{self.database(table.namespace)}.{table.name}"
+
     def register(
         self, table: Table, location: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         """Create an entry over the Parquet files at ``location``, or add its new columns."""
-        name = f"{self.database(table.namespace)}.{table.name}"
+        name = self.name(table)
         if self._spark.catalog.tableExists(name):
             known = self._spark.table(name).columns
             if added := [field for field in schema if field.name not in known]:
@@ -53,9 +57,13 @@ class Catalog:
         if partition_by:
             self._spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
+    def define_view(self, namespace: str, name: str, sql: str) -> None:
+        """Create or replace a view, which stores no rows."""
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self.database(namespace)}.{name} AS {sql}")
+
     def forget(self, table: Table) -> None:
         """Take an external table's entry out of the catalog, which leaves its files in place."""
-        name, catalog = f"{self.database(table.namespace)}.{table.name}", self._spark.catalog
+        name, catalog = self.name(table), self._spark.catalog
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists, and is not one of the warehouse's tables")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from filinglake.schemas import FACT_NAMES, FACT_TYPES, KINDS, QUARTER, TOTAL, ddl
+from filinglake.schemas import COLUMN_TYPES, FACT_NAMES, FACT_TYPES, KINDS, QUARTER, TOTAL, ddl
 
 RAW_NAMESPACE = "raw_staging"
 FACT_NAMESPACE = "fact_table_staging"
@@ -14,6 +14,9 @@ LOAD_ID = "load_id"
 # The partition column under which one write fills the fact tables of all statements.
 STATEMENT = "statement"
 
+# The partition column that orders the batches behind a view: a number, padded with zeros.
+BATCH = "batch"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -31,12 +34,50 @@ class Table:
     compression: str | None = None
 
 
-@dataclass(frozen=True, kw_only=True)
-class KeyedTable(Table):
-    """A table that is changed key by key; see :mod:`filinglake.sources.revisions`."""
+@dataclass(frozen=True)
+class BatchView:
+    """A SQL view over a table that gets a partition per batch, with just what that batch touched.
 
-    keys: tuple[str, ...]
+    ``columns`` are those of both. In ``sql``, ``{batches}`` stands for the table, and ``{index}``
+    for that of the ``index`` view.
+    """
+
+    namespace: str
+    name: str
     columns: str
+    sql: str
+    index: "BatchView | None" = None
+
+    @property
+    def batches(self) -> Table:
+        """The table behind the view."""
+        return Table(self.namespace, f"{self.name}_batches", (BATCH,))
+
+
+def batch_label(number: int) -> str:
+    """The partition of a batch."""
+    return f"{number:010d}"
+
+
+def _latest_per_key(namespace: str, name: str, keys: dict, values: dict) -> BatchView:
+    """A view with each key's row from the last batch that has one."""
+    key, value = ", ".join(keys), ", ".join(values)
+    sql = f"""
+        SELECT {key}, latest.* FROM (
+            SELECT {key}, max_by(struct({value}), {BATCH}) AS latest FROM {{batches}} GROUP BY ALL)
+    """
+    return BatchView(namespace, name, ddl(keys | values), sql)
+
+
+def _latest_per_filing(name: str, types: dict) -> BatchView:
+    """A view with each filing's rows, if any, from the last finished refresh that touched it."""
+    sql = f"""
+        SELECT {", ".join(types)} FROM {{batches}} AS own LEFT ANTI JOIN {{index}} AS later
+        ON later.adsh = own.adsh AND later.{BATCH} > own.{BATCH}
+           AND later.{BATCH} > '{batch_label(0)}'
+        WHERE own.{BATCH} <= (SELECT max({BATCH}) FROM {{index}})
+    """
+    return BatchView(FACT_NAMESPACE, name, ddl(types), sql, REFRESHED_FILINGS)
 
 
 # Loading
@@ -85,24 +126,27 @@ LOSS_MODEL_REPORT = Table(FACT_NAMESPACE, "loss_model_report")
 # Corrections and refreshes
 FIGURE_CHANGES = Table(FACT_NAMESPACE, "figure_changes", (LOAD_ID,))
 UNUSABLE_SUBMISSIONS = Table(RAW_NAMESPACE, "unusable_submissions", (LOAD_ID,))
-UNMERGED_FIGURES = Table(RAW_NAMESPACE, "unmerged_figures", (LOAD_ID,))
-SUBMISSIONS = KeyedTable(
+CORRECTED = {kind: Table(RAW_NAMESPACE, f"corrected_{kind}", (LOAD_ID,)) for kind in KINDS}
+UNMERGED = {
+    kind: Table(RAW_NAMESPACE, f"unmerged_{kind}", (LOAD_ID,), is_evolving=True) for kind in KINDS
+}
+SUBMISSIONS = _latest_per_key(
     FACT_NAMESPACE,
     "submissions",
-    keys=("adsh",),
-    columns="adsh string, cik bigint, name string, sic int, action string",
+    {"adsh": "string"},
+    {"cik": "bigint", "name": "string", "sic": "int", "action": "string"},
 )
-REFRESHED_BALANCE_SHEET = KeyedTable(
-    FACT_NAMESPACE, "refreshed_balance_sheet", keys=("adsh",), columns=ddl(FACT_TYPES)
+REFRESHED_FILINGS = _latest_per_key(
+    FACT_NAMESPACE, "refreshed_filings", {"adsh": "string"}, {"quarters": "array<string>"}
 )
-REFRESHED_METRICS = KeyedTable(
-    FACT_NAMESPACE,
-    "refreshed_metrics",
-    keys=("adsh",),
-    columns=f"{ddl(FACT_TYPES)}, total_value {TOTAL}, percentage_of_total double",
+REFRESHED_BALANCE_SHEET = _latest_per_filing("refreshed_balance_sheet", FACT_TYPES)
+REFRESHED_METRICS = _latest_per_filing(
+    "refreshed_metrics", FACT_TYPES | {"total_value": TOTAL, "percentage_of_total": "double"}
 )
 
 # Streams
+STATEMENT_LINES = Table(FACT_NAMESPACE, "statement_lines", (QUARTER,))
+LINE_QUARTERS = Table(FACT_NAMESPACE, "line_quarters", (QUARTER,))
 ALL_LIVE_FACTS = Table(FACT_NAMESPACE, "live_facts", (STATEMENT, LOAD_ID))
 LIVE_FACTS = {
     code: Table(
@@ -110,37 +154,44 @@ LIVE_FACTS = {
     )
     for code, name in FACT_NAMES.items()
 }
-FILING_TOTALS = KeyedTable(
+FILING_TOTALS = BatchView(
     FACT_NAMESPACE,
     "filing_totals",
-    keys=("adsh", "stmt"),
-    columns=f"adsh string, stmt string, n_facts bigint, total_value {TOTAL}, last_quarter string",
+    f"adsh string, stmt string, n_facts bigint, total_value {TOTAL}, last_quarter string",
+    """
+        SELECT adsh, stmt, sum(n_facts) AS n_facts, sum(total_value) AS total_value,
+               max(last_quarter) AS last_quarter
+        FROM {batches} GROUP BY adsh, stmt
+    """,
 )
-DAILY_FILINGS = KeyedTable(
+DAILY_FILINGS = _latest_per_key(
     FACT_NAMESPACE,
     "daily_filings",
-    keys=("accepted_day", "form"),
-    columns="accepted_day date, form string, n_filings bigint, n_without_sic bigint",
+    {"accepted_day": "date", "form": "string"},
+    dict.fromkeys(["n_filings", "n_without_sic"], "bigint"),
 )
-COMPANY_DIRECTORY = KeyedTable(
+COMPANY_DIRECTORY = _latest_per_key(
     FACT_NAMESPACE,
     "company_directory",
-    keys=("cik",),
-    columns=(
-        "cik bigint, adsh string, name string, sic int, form string, period date, "
-        "accepted timestamp"
-    ),
+    {"cik": "bigint"},
+    {
+        name: COLUMN_TYPES["sub"][name]
+        for name in ("adsh", "name", "sic", "form", "period", "accepted")
+    },
 )
-HOURLY_REJECTS = KeyedTable(
+HOURLY_REJECTS = _latest_per_key(
     RAW_NAMESPACE,
     "hourly_rejects",
-    keys=(QUARTER, "load_hour"),
-    columns=(
-        f"{QUARTER} string, load_hour timestamp, n_rows bigint, n_rejected bigint, "
-        "n_null_key bigint, n_bad_qtrs bigint"
-    ),
+    {QUARTER: "string", "load_hour": "timestamp"},
+    dict.fromkeys(["n_rows", "n_rejected", "n_null_key", "n_bad_qtrs"], "bigint"),
 )
 
+# The tables that a correction changes together, by name.
+REWRITABLE = {
+    table.name: table
+    for table in (*TYPED.values(), *CORRECTED.values(), ALL_FACTS, FIGURE_CHANGES)
+}
+
 # What analysts can query, as far as it has been built.
 QUERYABLE = (
     *RAW.values(),
@@ -169,7 +220,8 @@ QUERYABLE = (
     LOSS_MODEL_REPORT,
     FIGURE_CHANGES,
     UNUSABLE_SUBMISSIONS,
-    UNMERGED_FIGURES,
+    *CORRECTED.values(),
+    *UNMERGED.values(),
     SUBMISSIONS,
     REFRESHED_BALANCE_SHEET,
     REFRESHED_METRICS,

@@ -1,14 +1,17 @@
 """A warehouse: Parquet tables under one root folder, at ``root/namespace/table``.
 
 The folders are the whole truth. A new session, with or without a metastore, carries on from them.
-Every write can be repeated, so the answer to any failure is to run the job again.
+Every write can be repeated, so the answer to any failure is to run the job again. Tables are only
+ever replaced by Spark's dynamic overwrite, which writes the new files aside and switches to them
+once all are complete, so a failed write leaves the earlier rows as they were.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from filinglake.scratch import scratch_path
 from filinglake.session import no_rows, run_together
 from filinglake.sources.catalog import Catalog
 from filinglake.sources.storage import Storage
-from filinglake.sources.tables import LOAD_ID, TYPED, Table
+from filinglake.sources.tables import LOAD_ID, REWRITABLE, TYPED, Table
 
 # A thousand years of releases. More distinct values mean that the column holds something else.
 MAX_QUARTERS = 4_000
@@ -28,6 +31,9 @@ MAX_QUARTERS = 4_000
 # The characters that Spark writes as %XX in the name of a partition's folder.
 ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
+# A table without partitions of its own lies in this single one, to be replaced like any other.
+EDITION, CURRENT = "edition", "current"
+
 # For some partition columns, the values that are wanted.
 Selection = Mapping[str, Collection[str]]
 
@@ -36,6 +42,14 @@ class MissingTableError(LookupError):
     """A table is read before any job has written it."""
 
 
+class Rewrite(NamedTuple):
+    """The new rows of some outermost partitions of a table."""
+
+    table: Table
+    rows: DataFrame
+    partitions: Collection[str]
+
+
 def quarters_of(rows: DataFrame) -> list[str]:
     """The releases that occur in the rows, in order."""
     found = rows.select(QUARTER).distinct().orderBy(QUARTER).take(MAX_QUARTERS + 1)
@@ -48,14 +62,21 @@ class Warehouse:
     """Reads and writes the tables of :mod:`filinglake.sources.tables`.
 
     ``catalog_prefix`` goes before the names of its databases, so that several warehouses can
-    share a catalog. What a write returns is read back from the files that it stored.
+    share a catalog. Those with the same ``catalog_root`` take turns with the same databases
+    instead. What a write returns is read back from the files that it stored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        catalog_prefix: str = "",
+        catalog_root: str | None = None,
+    ):
         self.spark = spark
         self.storage = Storage(spark, root)
         self.root = self.storage.qualified(root)
-        self.catalog = Catalog(spark, self.root, catalog_prefix)
+        self.catalog = Catalog(spark, self.storage.qualified(catalog_root or root), catalog_prefix)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -64,12 +85,19 @@ class Warehouse:
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
-        return f"{self.root}/{table.namespace}/{table.folder or table.name}"
+        folder = table.folder or table.name
+        if not table.partition_by and "=" not in folder:
+            folder += f"/{EDITION}={CURRENT}"
+        return f"{self.root}/{table.namespace}/{folder}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been written."""
         return self.storage.any_entry(self.path(table)) is not None
 
+    def has_partitions(self, table: Table, selection: Selection) -> bool:
+        """Whether any of the selected partitions has been written."""
+        return bool(self._folders(table, selection))
+
     def read(self, table: Table, schema: StructType | None = None) -> DataFrame:
         """A table's rows. Without ``schema`` it has every column that any load gave it."""
         if not self.exists(table):
@@ -108,7 +136,7 @@ class Warehouse:
 
     def rebuild(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all of a table."""
-        self._overwrite(table, rows, "static")
+        self._replace_folders(table, rows, self._folders(table, {}))
         return self.read(table, rows.schema)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -117,7 +145,8 @@ class Warehouse:
 
     def write_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace just those innermost partitions for which there are rows."""
-        self._overwrite(table, rows, "dynamic")
+        self._overwrite(table, rows)
+        self.create(table, rows.schema)
 
     def add_load(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """Add rows under the id of their load, so that adding them again overwrites them."""
@@ -127,50 +156,65 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """Replace the given outermost partitions, usually quarters, and keep the others.
 
-        A listed partition for which there are no rows ends up empty. Spark's dynamic overwrite
-        would leave it as it was, so one earlier file of each folder is watched: where that file
-        survives, the folder is stale.
+        A listed partition for which there are no rows ends up empty.
         """
         selection = {table.partition_by[0]: partitions}
-        watched = {path: self.storage.any_entry(path) for path in self._folders(table, selection)}
-        self.write_partitions(table, rows)
-        stale = [path for path, file in watched.items() if file and self.storage.exists(file)]
-        empty = partial(self._empty_folder, table, rows.schema)
-        run_together(self.spark, (partial(empty, path) for path in stale))
+        self._replace_folders(table, rows, self._folders(table, selection))
         return self.read_partitions(table, selection, rows.schema)
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Like :meth:`replace`, for rows that are computed from the partitions they replace.
+    def rewrite(self, changes: Sequence[Rewrite]) -> None:
+        """Like :meth:`replace`, for several tables whose new rows come from their old ones.
 
-        A stop between dropping a partition and moving in its successor would lose rows that exist
-        nowhere else, so they are stored aside first. Call :meth:`recover` before any later
-        change to the table.
+        All rows are stored aside before any table changes, so a failure until then changes none.
+        After that :meth:`recover` finishes the work; call it before any later change.
         """
-        rows.write.mode("overwrite").parquet(f"{self._pending(table)}/rows")
-        self.storage.write_marker(f"{self._pending(table)}/todo", json.dumps(sorted(partitions)))
-        self.recover(table)
 
-    def recover(self, table: Table) -> None:
-        """Finish the table's last :meth:`rewrite`, if it was stopped."""
-        marker = f"{self._pending(table)}/todo"
-        if partitions := self.storage.read_marker(marker):
-            rows = self.spark.read.parquet(f"{self._pending(table)}/rows")
-            self.replace(table, rows, json.loads(partitions))
-            self.storage.write_marker(marker)
+        def set_aside(change: Rewrite) -> None:
+            change.rows.write.mode("overwrite").parquet(self._pending(change.table.name))
+
+        run_together(self.spark, (partial(set_aside, change) for change in changes))
+        todo = {change.table.name: sorted(change.partitions) for change in changes}
+        self.storage.write_marker(self._pending("todo"), json.dumps(todo))
+        self.recover()
 
-    def _pending(self, table: Table) -> str:
-        return f"{self.root}/_pending/{table.namespace}.{table.name}"
+    def recover(self) -> None:
+        """Finish the last :meth:`rewrite`, if it was stopped."""
+
+        def finish(name: str, partitions: list[str]) -> None:
+            self.replace(REWRITABLE[name], self.spark.read.parquet(self._pending(name)), partitions)
+
+        if todo := self.storage.read_marker(self._pending("todo")):
+            run_together(self.spark, (partial(finish, *left) for left in json.loads(todo).items()))
+            self.storage.write_marker(self._pending("todo"))
+
+    def _pending(self, name: str) -> str:
+        return f"{self.root}/_pending/{name}"
 
     def _read(self, table: Table, folders: list[str], schema: StructType | None) -> DataFrame:
         reader = self.spark.read.options(basePath=self.path(table), mergeSchema=table.is_evolving)
         schema = schema or reader.parquet(*folders).schema
         return reader.schema(_stored_schema(table, schema)).parquet(*folders)
 
-    def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer = writer.partitionBy(*table.partition_by)
-        writer.parquet(self.path(table), compression=table.compression)
-        self.create(table, rows.schema)
+    def _replace_folders(self, table: Table, rows: DataFrame, folders: list[str]) -> None:
+        """Spark leaves a partition that gets no rows as it was. So one earlier file of each folder
+        is watched: where that file survives, the folder is stale.
+        """
+        watched = {path: self.storage.any_entry(path) for path in folders}
+        self.write_partitions(table, rows)
+        stale = [path for path, file in watched.items() if file and self.storage.exists(file)]
+        empty = partial(self._empty_folder, table, rows.schema)
+        run_together(self.spark, (partial(empty, path) for path in stale))
+
+    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+        folder, columns = self.path(table), table.partition_by
+        if not columns:
+            folder, _, partition = folder.rpartition("/")
+            column, value = partition.split("=")
+            if column in map(str.lower, rows.columns):
+                raise ValueError(f"The table {table.name} cannot have a column named {column}")
+            rows, columns = rows.withColumn(column, F.lit(value)), [column]
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*columns).parquet(folder, compression=table.compression)
 
     def _folders(self, table: Table, selection: Selection) -> list[str]:
         """The innermost folders that exist of the selected partitions."""

@@ -5,36 +5,42 @@ batch that is repeated after a failure overwrites itself, so no row is lost or c
 are no watermarks: filings arrive months late, and none may be dropped for that.
 
 With ``interval``, such as ``"5 minutes"``, a job keeps running. Without, it works off what has
-arrived and stops, and the next start carries on from there. A job sees the stored statement lines
-as they were when it was started.
+arrived and stops, and the next start carries on from there. The two jobs on figures pair each
+batch with the statement lines that :func:`store_lines` has stored by then.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from filinglake.analytics.filings import latest_filings
 from filinglake.functions.figures import all_present, has_bad_qtrs, has_null_key
 from filinglake.functions.parsing import parse
 from filinglake.functions.periods import utc_day, utc_hour
 from filinglake.operators.casting import is_accepted
-from filinglake.operators.facts import (
-    pair_with_lines,
-    statement_lines,
-    statement_totals,
-    sum_totals,
-)
-from filinglake.operators.selection import prefilter
-from filinglake.plans.loading import append_raw
-from filinglake.schemas import COLUMN_TYPES, QUARTER
+from filinglake.operators.facts import pair_with_lines, statement_lines, statement_totals
+from filinglake.operators.selection import pick_rows
+from filinglake.plans.loading import append_raw, not_yet_loaded
+from filinglake.schemas import COLUMN_TYPES, QUARTER, STATEMENTS
+from filinglake.scratch import materialize
 from filinglake.session import session_settings
 from filinglake.sources import tables
+from filinglake.sources.batches import write_batch
 from filinglake.sources.delimited import file_blocks
-from filinglake.sources.revisions import Revisions
-from filinglake.sources.warehouse import Warehouse
+from filinglake.sources.folders import in_a_release
+from filinglake.sources.warehouse import Warehouse, quarters_of
+
+FILE_JOB = "load_files"
+
+# The id of a batch's load is this, followed by the batch's number.
+BATCH_LOAD = "batch-"
+
+LINE_COLUMNS = "adsh string, tag string, stmt string, plabel string"
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,26 +53,51 @@ STATE_ON_DISK = {
 def load_files(
     warehouse: Warehouse, files: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each newly landed file to its raw table, exactly once."""
+    """Append each landed file to its raw table, unless this or another job has loaded it."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Five tables are written from the batch, and its files should be fetched only once.
-        batch.persist()
-        try:
-            append_raw(warehouse, file_blocks(batch), _load_id(batch_id))
-        finally:
-            batch.unpersist()
+        new_files = not_yet_loaded(warehouse, in_a_release(batch), _load_id(batch_id))
+        append_raw(warehouse, file_blocks(new_files), _load_id(batch_id))
+
+    return _start(warehouse, FILE_JOB, files, load, interval)
+
 
-    return _start(warehouse, "load_files", files, load, interval)
+def unfinished_loads(warehouse: Warehouse, load_ids: Collection[str]) -> list[str]:
+    """Those of some raw loads that :func:`load_files` has not committed, and will write again."""
+    commits = f"{_checkpoint(warehouse, FILE_JOB)}/commits"
+    return [
+        load_id
+        for load_id in load_ids
+        if load_id.startswith(BATCH_LOAD)
+        and not warehouse.storage.exists(f"{commits}/{load_id.removeprefix(BATCH_LOAD)}")
+    ]
+
+
+def store_lines(warehouse: Warehouse, pre: DataFrame) -> None:
+    """Store the statement lines of some releases, and which filings have lines in each."""
+    quarters = quarters_of(pre)
+    lines = pre.where(F.col("stmt").isin(*STATEMENTS))
+    lines = lines.select(*StructType.fromDDL(LINE_COLUMNS).names, QUARTER)
+    stored = warehouse.replace(tables.STATEMENT_LINES, lines, quarters)
+    warehouse.replace(tables.LINE_QUARTERS, stored.select("adsh", QUARTER).distinct(), quarters)
+
+
+def lines_for(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
+    """The stored lines of the figures' filings. Only the quarters that hold any are read."""
+    filings = materialize(figures.select("adsh").distinct(), "batch-filings")
+    homes = pick_rows(warehouse.read(tables.LINE_QUARTERS, filings.schema), filings)
+    lines = warehouse.read(tables.STATEMENT_LINES, StructType.fromDDL(LINE_COLUMNS))
+    return pick_rows(lines.where(F.col(QUARTER).isin(*quarters_of(homes))), filings).drop(QUARTER)
 
 
 def append_facts(
-    warehouse: Warehouse, num: DataFrame, pre: DataFrame, interval: str | None = None
+    warehouse: Warehouse, num: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Pair streamed figures with the stored lines, and append to the three live fact tables."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        facts = pair_with_lines(batch, statement_lines(_lines_for(batch, pre)), QUARTER)
+        lines = materialize(lines_for(warehouse, batch), "batch-lines")
+        facts = pair_with_lines(batch, statement_lines(lines), QUARTER)
         routed = facts.withColumn(tables.STATEMENT, F.col("stmt"))
         warehouse.add_load(tables.ALL_LIVE_FACTS, routed, _load_id(batch_id))
         for table in tables.LIVE_FACTS.values():
@@ -76,19 +107,17 @@ def append_facts(
 
 
 def update_filing_totals(
-    warehouse: Warehouse, num: DataFrame, pre: DataFrame, interval: str | None = None
+    warehouse: Warehouse, num: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each filing's number of facts and total per statement current.
 
     A streaming aggregate would have to join a hot filing's figures in one task first. Instead each
-    batch is reduced to subtotals, which are added to the totals as they stood before that batch.
+    batch stores its own subtotals, which the view adds up, so no batch reads earlier ones.
     """
-    totals = Revisions(warehouse, tables.FILING_TOTALS)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        earlier = totals.read(before=batch_id, needed=batch.select("adsh"))
-        added = statement_totals(batch, _lines_for(batch, pre))
-        totals.upsert(sum_totals(added, earlier), revision=batch_id)
+        lines = materialize(lines_for(warehouse, batch), "batch-lines")
+        write_batch(warehouse, tables.FILING_TOTALS, statement_totals(batch, lines), batch_id)
 
     return _start(warehouse, tables.FILING_TOTALS.name, num, add, interval)
 
@@ -136,12 +165,11 @@ def monitor_rejects(
 
 
 def _load_id(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+    return f"{BATCH_LOAD}{batch_id}"
 
 
-def _lines_for(batch: DataFrame, pre: DataFrame) -> DataFrame:
-    """A batch concerns few filings, so the lines of the others are not shuffled for it."""
-    return prefilter(pre, batch.select("adsh"))
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"
 
 
 def _state_on_disk(warehouse: Warehouse) -> AbstractContextManager:
@@ -152,26 +180,23 @@ def _state_on_disk(warehouse: Warehouse) -> AbstractContextManager:
 
 
 def _upsert(
-    warehouse: Warehouse, table: tables.KeyedTable, updates: DataFrame, interval: str | None
+    warehouse: Warehouse, view: tables.BatchView, updates: DataFrame, interval: str | None
 ) -> StreamingQuery:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        Revisions(warehouse, table).upsert(batch, revision=batch_id)
-
-    return _start(warehouse, table.name, updates, upsert, interval)
+    return _start(warehouse, view.name, updates, partial(write_batch, warehouse, view), interval)
 
 
 def _start(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
+    handle_batch: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(write_batch)
+        .option("checkpointLocation", _checkpoint(warehouse, name))
+        .foreachBatch(handle_batch)
         .trigger(**trigger)
         .start()
     )

@@ -10,6 +10,7 @@ import pytest
 from filinglake.plans.explorer import (
     RequestError,
     export_result,
+    offered_dataset,
     publish_tables,
     run_sql,
     save_table,
@@ -21,8 +22,8 @@ from filinglake.sources import tables
 from filinglake.sources.dataset import read_table
 from filinglake.sources.exports import json_records
 from filinglake.sources.warehouse import Warehouse
-from tests.builders import table
-from tests.comparing import rows_of
+from tests.builders import table, write_dataset
+from tests.comparing import plan_of, rows_of
 
 FACTS = tables.FACT_NAMESPACE
 
@@ -80,9 +81,54 @@ def test_saving_never_destroys_a_table(offered):
     for name in ("own", "sub", "../sub"):
         with pytest.raises(RequestError):
             save_table(offered, name, "SELECT * FROM own")
+    with pytest.raises(RequestError, match="DIVIDE_BY_ZERO"):
+        save_table(offered, "own", "SELECT adsh, 1 / (cik - 2) AS ratio FROM sub")
     assert run_sql(offered, "SELECT * FROM own JOIN sub USING (adsh)", FACTS).count() == 2
 
 
+@pytest.fixture
+def small_data(tmp_path) -> str:
+    figures = [{"adsh": "A", "tag": "T", "qtrs": qtrs, "value": 6} for qtrs in (0, 2)]
+    lines = [{"adsh": "A", "tag": "T", "stmt": "BS"}]
+    given = {"base_num": figures, "base_pre": lines, "raw_num": [{"adsh": "A"}]}
+    return write_dataset(tmp_path, given)
+
+
+def test_a_dataset_has_every_advertised_name_and_joins_only_on_request(spark, small_data):
+    names = [f"{table.namespace}.{table.name}".upper() for table in explorer.OFFERED_TABLES]
+    everything = " UNION ALL ".join(f"SELECT '{name}' FROM {name}" for name in names)
+    with offered_dataset(spark, small_data) as warehouse:
+        for namespace in tables.NAMESPACES:
+            assert run_sql(warehouse, everything, namespace).count() == 6
+        assert "Join" not in plan_of(run_sql(warehouse, "SELECT * FROM raw_sub"))
+    assert not warehouse.storage.exists(warehouse.root)
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "INSERT OVERWRITE num SELECT * FROM num LIMIT 0",
+        "WITH t AS (SELECT * FROM num) INSERT INTO num SELECT * FROM t",
+        "FROM num INSERT INTO num SELECT *",
+        "EXECUTE IMMEDIATE 'INSERT INTO num SELECT * FROM num'",
+        "DROP TABLE num",
+    ],
+)
+def test_a_request_cannot_change_the_dataset(spark, small_data, sql):
+    with pytest.raises(RequestError, match="Only queries"):
+        explorer.adhoc_sql(spark, small_data, sql)
+    assert read_table(spark, small_data, "base_num").count() == 2
+
+
+def test_a_late_failure_is_a_request_error_and_harms_no_later_request(spark, small_data):
+    outcomes = rows_of(explorer.sql_request_errors(spark, small_data))
+    assert [row[1:3] for row in outcomes] == [*[("error", None)] * 4, ("ok", 1), ("ok", 1)]
+    assert "DIVIDE_BY_ZERO" in outcomes[3][3]
+    assert [bool(detail) for *_, detail in outcomes] == [True] * 4 + [False] * 2
+    with pytest.raises(RequestError, match="DIVIDE_BY_ZERO"):
+        explorer.adhoc_sql(spark, small_data, "SELECT value / qtrs FROM num")
+
+
 def test_staging_views_can_be_queried_by_name(spark, given_data):
     staged = models.stg_sub(spark, given_data)
     assert spark.table("stg_sub").sameSemantics(staged)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from filinglake.plans import documents, maintenance
 from filinglake.plans.backfill import Backfill, progress
 from filinglake.plans.end_to_end import archives_to_marts
 from filinglake.plans.explorer import run_sql
-from filinglake.plans.loading import ingest_quarter, type_tables
+from filinglake.plans.loading import ingest_quarter, load_raw, type_tables
 from filinglake.schemas import KINDS, QUARTER
 from filinglake.sources import tables
+from filinglake.sources.batches import read_current
 from filinglake.sources.dataset import read_table
-from filinglake.sources.documents import parse_files, sound_documents
+from filinglake.sources.delimited import UNBOUND_FIELDS, file_blocks
+from filinglake.sources.documents import UNSTORABLE, document_facts, parse_files, sound_documents
 from tests.builders import (
     SOME_TIME,
     archives,
@@ -67,6 +70,18 @@ def test_ingesting_again_replaces_the_quarter_and_takes_on_new_columns(spark, wa
     assert rows_of(run_sql(warehouse, "SELECT adsh FROM raw_pre")) == [("A",)]
 
 
+def test_junk_first_lines_stop_no_load_and_lose_no_field(spark, warehouse, caplog):
+    junk = [(f"junk-{n}", "num.txt", f"a{n}\tb{n}\tc{n}\nx\t\t{n}\n".encode()) for n in range(700)]
+    good = ("good", "num.txt", b"adsh\nA\n")
+    files = table(spark, "landing_files", "path file_name content", good, *junk)
+    stored = load_raw(warehouse, file_blocks(files)).rows["num"]
+    assert "a1" not in stored.columns
+    found = stored.select("path", "adsh", F.try_element_at(UNBOUND_FIELDS, F.lit(3)))
+    unbound = [(f"junk-{n}", None, str(n)) for n in range(700)]
+    assert_same_rows(found, [("good", "A", None), *unbound])
+    assert "700 files name no known column" in caplog.text
+
+
 def test_a_member_larger_than_a_block_keeps_every_line(spark, warehouse):
     lines = "".join(f"filing-{number}\tÜnï\r\n" for number in range(30_000))
     members = {**release_files("A"), "num.txt": f"adsh\ttag\r\n{lines}".encode()}
@@ -154,7 +169,7 @@ def test_a_merge_survives_a_stop_that_loses_a_partition(spark, seeded):
         ("C", "Assets", 4, "2023q3"),
     ]
     assert untouched <= data_files(seeded, maintenance.FIGURES)
-    assert rows_of(seeded.read(tables.UNMERGED_FIGURES).select("value")) == [("bad",)]
+    assert rows_of(seeded.read(tables.UNMERGED["num"]).select("value")) == [("bad",)]
 
 
 def test_upserting_a_load_twice_changes_nothing(spark, warehouse):
@@ -175,14 +190,17 @@ def test_a_refresh_equals_a_rebuild_and_writes_only_touched_filings(spark, wareh
     num = table(spark, "base_num", f"tag adsh value {QUARTER}", *(("T", *row) for row in figures))
     pre = table(spark, "base_pre", f"tag adsh stmt {QUARTER}", *(("T", *row) for row in lines))
     is_old = F.col(QUARTER) == old
-    maintenance.seed_metrics(warehouse, num.where(is_old), pre.where(is_old))
-    first_files = data_files(warehouse, tables.REFRESHED_METRICS)
+    first = rows_of(maintenance.seed_metrics(warehouse, num.where(is_old), pre.where(is_old)))
+    first_files = data_files(warehouse, tables.REFRESHED_METRICS.batches)
+    with stopping_at(tables.REFRESHED_FILINGS.batches):
+        maintenance.refresh_metrics(warehouse, num, pre, [new])
+    assert rows_of(read_current(warehouse, tables.REFRESHED_METRICS)) == first
     for _ in range(2):
         refreshed = maintenance.refresh_metrics(warehouse, num, pre, [new])
         assert_same_rows(refreshed, percent_of_total(statement_facts(num, pre, ["BS"])))
 
-    folder = local_folder(warehouse, tables.REFRESHED_METRICS)
-    added = data_files(warehouse, tables.REFRESHED_METRICS) - first_files
+    folder = local_folder(warehouse, tables.REFRESHED_METRICS.batches)
+    added = data_files(warehouse, tables.REFRESHED_METRICS.batches) - first_files
     rewritten = spark.read.parquet(*(str(folder / file) for file in added))
     assert rows_of(rewritten.select("adsh").distinct()) == [("A",), ("B",), ("D",)]
 
@@ -198,11 +216,55 @@ def test_documents_are_kept_whole_once_and_verified(spark, warehouse, caplog):
     assert rows_of(load.verification) == [(1, 1, 0, 0, "2023q4")]
 
     altered = load.documents.withColumn("document", F.parse_json(F.lit("{}")))
-    report = documents.verify_documents(warehouse, load.documents, altered, ["2023q4"])
+    report = documents.verify_documents(warehouse, files, parse_files(files), altered, ["2023q4"])
     assert rows_of(report) == [(1, 1, 1, 1, "2023q4")]
     assert "differ from their files in 2023q4" in caplog.text
 
 
+def test_verification_notices_a_document_that_parsing_lost(spark, warehouse):
+    files = table(spark, "json_files", "path content", ("a", "[{}, {}, {}]"))
+    parsed = parse_files(files).where("doc_index < 2")
+    stored = sound_documents(parsed)
+    report = documents.verify_documents(warehouse, files, parsed, stored, ["2023q4"])
+    assert rows_of(report) == [(3, 2, 1, 0, "2023q4")]
+
+
+def test_an_array_beyond_the_size_of_one_variant_gives_every_document(spark):
+    document = F.concat(F.lit('{"note": "'), F.repeat(F.lit("x"), 100_000), F.lit('"},'))
+    content = F.concat(F.lit("["), F.repeat(document, F.length("path") * 1_400), F.lit("{}]"))
+    files = table(spark, "json_files", "path", ("a",)).repartition(1).withColumn("content", content)
+    found = sound_documents(parse_files(files)).agg(F.count("*"), F.max("doc_index"))
+    assert rows_of(found) == [(1_401, 1_400)]
+
+
+def test_a_document_that_cannot_be_stored_has_its_own_error(spark, warehouse):
+    too_deep = '{"a": ' + "[" * 1_100 + "]" * 1_100 + "}"
+    forged = '{"adsh":"A"},"end of file"] junk'
+    files = table(spark, "json_files", "path content", ("a", f"[{{}}, {too_deep}]"), ("b", forged))
+    load = documents.load_documents(warehouse, files)
+    broken = load.broken_files.select("path", "doc_index", F.col("problem") == UNSTORABLE)
+    assert rows_of(broken) == [("a", 1, True), ("b", None, False)]
+    assert rows_of(load.verification) == [(2, 1, 1, 0, "2023q4")]
+
+
+def test_json_amounts_are_the_exact_numbers_written(spark):
+    amounts = {
+        "9.87654321098765432101e16": Decimal("98765432109876543.2101"),
+        "-25E-4": Decimal("-0.0025"),
+        "1e2": 100,
+        "0e-999": 0,
+        "1." + "0" * 60: 1,
+        "1.00000000000000000001": None,
+        "1e-400": None,
+        "1e24": None,
+        '"1e2"': None,
+    }
+    figures = ",".join(f'{{"tag": {json.dumps(text)}, "value": {text}}}' for text in amounts)
+    content = f'{{"statements": [{{"stmt": "BS", "figures": [{figures}]}}]}}'
+    parsed = parse_files(table(spark, "json_files", "path content", ("a", content)))
+    assert dict(rows_of(document_facts(sound_documents(parsed)).select("tag", "value"))) == amounts
+
+
 def test_a_repeated_json_key_reads_alike_in_every_use_of_a_result(spark):
     files = table(spark, "json_files", "path content", ("a", '{"n": 1, "n": 2}'))
     found = sound_documents(parse_files(files)).select(F.to_json("document"))

@@ -3,14 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from filinglake.operators import skew
+from filinglake.operators.checks import MODEL_CHECKS, quality_report
 from filinglake.operators.facts import quarter_facts, statement_facts
-from filinglake.operators.marts import largest_lines, percent_of_total
+from filinglake.operators.marts import largest_lines, percent_of_total, wide_mart, wide_view
+from filinglake.plans.maintenance import refresh_metrics, seed_metrics
 from filinglake.plans.models import define_wide_view, rebuild_fact_tables
 from filinglake.queries import all_queries
+from filinglake.schemas import QUARTER
+from filinglake.scratch import materialize
+from filinglake.session import session_settings
 from filinglake.sources import tables
 from filinglake.sources.dataset import read_typed
-from tests.comparing import plan_of
+from filinglake.streaming.jobs import lines_for, store_lines
+from tests.builders import local_folder, table
+from tests.comparing import plan_of, rows_of
 
 
 @pytest.fixture
@@ -24,8 +33,8 @@ def test_salted_facts_read_three_columns_of_the_figures(spark, hostile_data, as_
     assert "ReadSchema: struct<adsh:string,tag:string,value:decimal(28,4)>" in plan
     assert "EqualTo(stmt,BS)" in plan
 
-    # Each side is shuffled once, and so is the bitmap of the statement's tags.
-    assert sorted(re.findall(r"hashpartitioning\((\w+)", plan)) == ["_word", "adsh", "adsh"]
+    # Each side is shuffled once, and so are the counts of the lines' tags.
+    assert sorted(re.findall(r"hashpartitioning\((\w+)", plan)) == ["adsh", "adsh", "tag"]
 
 
 def test_a_quarters_facts_prune_the_other_partitions(warehouse, num_and_pre):
@@ -50,6 +59,68 @@ def test_one_filing_of_the_wide_view_is_found_by_the_scans(warehouse, num_and_pr
     assert plan.count("EqualTo(adsh,wanted)") == plan.count("ReadSchema") == 3
 
 
+@pytest.fixture
+def hot_facts(spark, as_if_large):
+    """One filing has half of each statement's facts, and fifty others share the rest."""
+    filing = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 100).cast("string"))
+    stmt = F.when(F.col("id") < 2_000, "BS").when(F.col("id") < 2_010, "IS").otherwise("CF")
+    columns = {"adsh": filing, "stmt": stmt, "tag": F.lit("T"), "value": F.col("id")}
+    return materialize(spark.range(2_020).withColumns(columns), "facts")
+
+
+def test_the_wide_view_spreads_a_hot_filing_and_still_prunes(spark, hot_facts):
+    view = wide_view(*(hot_facts.where(F.col("stmt") == code) for code in ("BS", "IS", "CF")))
+    assert plan_of(view.where("adsh = 'hot'")).count("EqualTo(adsh,hot)") == 3
+    assert plan_of(view).count("hashpartitioning") == 3
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = rows_of(view.where("adsh = 'hot'").groupBy(F.spark_partition_id()).count())
+    assert sum(n for _, n in tasks) == 1_000 * 5 * 5
+    assert max(n for _, n in tasks) < 1_000 * 5 * 5 / 4
+
+
+def test_ordinary_filings_go_straight_to_the_wide_marts_last_shuffle(spark, hot_facts):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        tree = plan_of(wide_mart(hot_facts)).partition("\n\n")[0]
+    ordinary, large = re.split(r"\n +\+- ", tree.partition("Union")[2], maxsplit=1)
+    assert " Exchange" in large and " Sort" in large
+    assert " Exchange" not in ordinary and " Sort" not in ordinary
+
+
+def test_one_sample_serves_all_joins_of_an_input(spark, hot_facts, monkeypatch):
+    first = skew.hot_keys(hot_facts, ["adsh"])
+    monkeypatch.delattr(skew, "_sample_hot_keys")
+    assert first and skew.hot_keys(hot_facts, ["adsh"]) == first
+
+
+def test_a_batch_of_figures_reads_only_the_quarters_of_its_lines(spark, warehouse):
+    lines = [("A", "BS", "2023q1"), ("A", "IS", "2023q3"), ("B", "BS", "2023q2")]
+    store_lines(warehouse, table(spark, "base_pre", "adsh stmt dataset_quarter", *lines))
+    found = lines_for(warehouse, table(spark, "base_num", "adsh", ("A",)))
+    assert re.search(r"PartitionFilters: .* IN \(2023q1,2023q3\)", plan_of(found))
+    assert rows_of(found.select("adsh", "stmt")) == [("A", "BS"), ("A", "IS")]
+
+
+def test_a_refresh_never_opens_the_quarters_of_untouched_filings(spark, warehouse):
+    rows = [("late", "2023q1"), ("quiet", "2023q2"), ("late", "2023q4"), ("new", "2023q4")]
+    for kind, column, value in (("num", "value", 1), ("pre", "stmt", "BS")):
+        filled = [(*row, "T", value) for row in rows]
+        typed = table(spark, f"base_{kind}", f"adsh {QUARTER} tag {column}", *filled)
+        warehouse.rebuild(tables.TYPED[kind], typed)
+    num, pre = warehouse.read_typed("num", "pre")
+    seed_metrics(warehouse, *(rows.where(F.col(QUARTER) < "2023q4") for rows in (num, pre)))
+    for kind in ("num", "pre"):
+        for file in local_folder(warehouse, tables.TYPED[kind]).glob("*2023q2/*.parquet"):
+            file.write_bytes(b"deliberately unreadable")
+    mart = refresh_metrics(warehouse, num, pre, ["2023q4"])
+    assert rows_of(mart.groupBy("adsh").count()) == [("late", 4), ("new", 1), ("quiet", 1)]
+
+
+def test_all_checks_of_a_table_share_one_scan_of_it(spark, given_data):
+    num, sub = read_typed(spark, given_data, "num", "sub")
+    own = [check for check in MODEL_CHECKS if check.table == "stg_num"]
+    assert "base_num" not in plan_of(quality_report({"stg_num": num, "stg_sub": sub}, own))
+
+
 @pytest.mark.parametrize("name", ["tsv_scan", "load_counts", "json_scan", "json_records"])
-def test_text_and_json_are_handled_without_python(spark, given_data, name):
+def test_fields_and_keys_are_handled_without_python(spark, given_data, name):
     assert not re.search("Python|Arrow|Pandas", plan_of(all_queries()[name](spark, given_data)))

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from filinglake.plans.compaction import compact_raw_tables
+from filinglake.plans.loading import load_raw
 from filinglake.sources import tables
-from filinglake.sources.folders import watch_data_files
-from filinglake.sources.revisions import Revisions
+from filinglake.sources.batches import read_current
+from filinglake.sources.folders import read_text_blocks, watch_data_files
 from filinglake.streaming import jobs
 from filinglake.streaming.inbox import watch_inbox
 from tests.builders import SOME_TIME, release_files, table, write_files
@@ -68,20 +70,37 @@ def test_each_landed_file_loads_once_however_old_it_is(spark, warehouse, tmp_pat
     assert warehouse.read(tables.LOAD_LOG).count() == 8
 
 
+def test_watching_a_loaded_folder_adds_only_its_new_files(spark, warehouse, tmp_path):
+    def watch() -> list[tuple]:
+        jobs.load_files(warehouse, watch_data_files(spark, str(tmp_path))).awaitTermination()
+        return rows_of(warehouse.read(tables.RAW["num"]).select("adsh"))
+
+    write_files(tmp_path / "2023q4" / "first one", release_files("A"))
+    load_raw(warehouse, read_text_blocks(spark, str(tmp_path)))
+    write_files(tmp_path / "2023q4" / "second", release_files("B"))
+    assert watch() == [("A",), ("B",)]
+
+    # A batch that will be written again must not be merged into the other loads meanwhile.
+    lose_last_commit(warehouse)
+    compact_raw_tables(warehouse)
+    assert watch() == [("A",), ("B",)]
+
+
 def test_facts_reach_their_statements_table_once(spark, warehouse, deliver, pre):
+    jobs.store_lines(warehouse, pre)
     for _ in range(2):
-        deliver(partial(jobs.append_facts, pre=pre), figures(spark, "2023q4", 5))
+        deliver(jobs.append_facts, figures(spark, "2023q4", 5))
     sizes = {code: warehouse.read(live).count() for code, live in tables.LIVE_FACTS.items()}
     assert sizes == {"BS": 2, "IS": 0, "CF": 2}
 
 
 def test_totals_are_current_after_each_batch(spark, warehouse, deliver, pre):
-    job = partial(jobs.update_filing_totals, pre=pre.where("stmt = 'BS'"))
-    totals = Revisions(warehouse, tables.FILING_TOTALS)
+    jobs.store_lines(warehouse, pre.where("stmt = 'BS'"))
+    job, totals = jobs.update_filing_totals, partial(read_current, warehouse, tables.FILING_TOTALS)
     deliver(job, figures(spark, "2023q4", 5, 5))
-    assert rows_of(totals.read()) == [("A", "BS", 2, 10, "2023q4")]
+    assert rows_of(totals()) == [("A", "BS", 2, 10, "2023q4")]
     deliver(job, figures(spark, "2021q1", None))
-    assert rows_of(totals.read()) == [("A", "BS", 3, 9, "2023q4")]
+    assert rows_of(totals()) == [("A", "BS", 3, 9, "2023q4")]
 
 
 def test_a_filing_counts_once_and_never_too_late(spark, warehouse, deliver):
@@ -89,7 +108,7 @@ def test_a_filing_counts_once_and_never_too_late(spark, warehouse, deliver):
     repeated = ("A", "10-K", SOME_TIME)
     deliver(jobs.count_daily_filings, filings(repeated))
     deliver(jobs.count_daily_filings, filings(repeated, ("B", "10-K", EARLIER_TIME)))
-    assert rows_of(Revisions(warehouse, tables.DAILY_FILINGS).read()) == [
+    assert rows_of(read_current(warehouse, tables.DAILY_FILINGS)) == [
         (EARLIER_TIME.date(), "10-K", 1, 1),
         (SOME_TIME.date(), "10-K", 1, 1),
     ]
@@ -101,7 +120,7 @@ def test_an_older_filing_never_displaces_a_newer_one(spark, warehouse, deliver):
     deliver(jobs.update_company_directory, first)
     late = filings((1, "C", "Old", EARLIER_TIME), (2, "D", "New", EARLIER_TIME))
     deliver(jobs.update_company_directory, late)
-    directory = Revisions(warehouse, tables.COMPANY_DIRECTORY).read()
+    directory = read_current(warehouse, tables.COMPANY_DIRECTORY)
     assert rows_of(directory.select("cik", "adsh", "name")) == [(1, "A", None), (2, "D", "New")]
 
 
@@ -118,5 +137,5 @@ def test_a_job_with_an_interval_keeps_running(spark, warehouse, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
-    counts = Revisions(warehouse, tables.HOURLY_REJECTS).read()
+    counts = read_current(warehouse, tables.HOURLY_REJECTS)
     assert rows_of(counts) == [("2023q4", SOME_TIME, 4, 2, 0, 2)]

@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 from filinglake.schemas import QUARTER
 from filinglake.scratch import CHECKPOINT_SETTING, materialize
 from filinglake.session import local_rows
-from filinglake.sources.revisions import Revisions
-from filinglake.sources.tables import FACT_NAMESPACE, LOAD_ID, KeyedTable, Table
+from filinglake.sources.batches import (
+    next_batch,
+    publish_view,
+    read_current,
+    start_over,
+    write_batch,
+)
+from filinglake.sources.tables import FACT_NAMESPACE, LOAD_ID, SUBMISSIONS, Table
 from filinglake.sources.warehouse import Warehouse
-from tests.builders import data_files, local_folder
+from tests.builders import data_files
 from tests.comparing import rows_of
 
 BY_QUARTER = Table(FACT_NAMESPACE, "by_quarter", (QUARTER,))
 BY_LOAD = Table(FACT_NAMESPACE, "by_load", (QUARTER, LOAD_ID))
-BY_KEY = KeyedTable(FACT_NAMESPACE, "by_key", keys=("key",), columns="key string, n int")
+WHOLE = Table(FACT_NAMESPACE, "whole")
 
 
 @pytest.fixture
@@ -25,7 +31,8 @@ def numbers(spark):
 
 @pytest.fixture
 def keyed(spark):
-    return lambda *rows: local_rows(spark, rows, BY_KEY.columns)
+    unknown = (None,) * 3
+    return lambda *rows: local_rows(spark, [row + unknown for row in rows], SUBMISSIONS.columns)
 
 
 def failing(spark, schema):
@@ -51,6 +58,16 @@ def test_a_failed_replacement_keeps_the_quarter(spark, warehouse, numbers):
     assert rows_of(warehouse.read(BY_QUARTER)) == [(1, "2023q1")]
 
 
+@pytest.mark.parametrize("table", [WHOLE, BY_QUARTER], ids=lambda table: table.name)
+def test_only_a_rebuild_that_succeeds_replaces_the_table(spark, warehouse, numbers, table):
+    stored = warehouse.rebuild(table, numbers((1, "2023q1")))
+    with pytest.raises(PySparkException):
+        warehouse.rebuild(table, failing(spark, stored.schema))
+    assert rows_of(warehouse.read(table)) == [(1, "2023q1")]
+    assert rows_of(warehouse.rebuild(table, numbers((2, "2023q2")))) == [(2, "2023q2")]
+    assert rows_of(warehouse.rebuild(table, numbers())) == []
+
+
 def test_reading_a_quarter_lists_no_other(warehouse, numbers):
     warehouse.rebuild(BY_QUARTER, numbers((1, "2023q1"), (2, "2023q2")))
     quarter = warehouse.read_quarter(BY_QUARTER, 2023, 2)
@@ -90,30 +107,27 @@ def test_intermediate_results_go_to_the_shared_folder(spark, numbers):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, keyed):
-    table = Revisions(warehouse, BY_KEY)
-    assert table.read().isEmpty()
-    table.reset(keyed(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    table.upsert(keyed(("a", 5), ("d", 6), ("d", 6)), replacing=keyed(("a", 0), ("b", 0)))
-    assert rows_of(table.read()) == [("a", 5), ("c", 4), ("d", 6), ("d", 6)]
-    assert rows_of(table.read(before=1)) == [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
+def current(warehouse) -> list[tuple]:
+    return rows_of(read_current(warehouse, SUBMISSIONS).select("adsh", "cik"))
+
+
+def test_the_latest_batch_of_each_key_counts_and_plain_sql_can_tell(spark, warehouse, keyed):
+    assert current(warehouse) == []
+    start_over(warehouse, SUBMISSIONS, keyed(("a", 1), ("b", 2)))
+    for number, cik in [(9, 3), (10, 4), (10, None)]:
+        write_batch(warehouse, SUBMISSIONS, keyed(("a", cik)), number)
+    publish_view(warehouse, SUBMISSIONS)
+    in_sql = spark.sql(f"SELECT adsh, cik FROM {warehouse.catalog.name(SUBMISSIONS)}")
+    assert rows_of(in_sql) == current(warehouse) == [("a", None), ("b", 2)]
+    assert spark.read.parquet(warehouse.path(SUBMISSIONS.batches)).count() == 4
+
+    start_over(warehouse, SUBMISSIONS, keyed(("c", 5)))
+    assert current(warehouse) == [("c", 5)]
 
 
-def test_a_failed_upsert_changes_nothing(spark, warehouse, keyed):
-    table = Revisions(warehouse, BY_KEY)
-    stored = table.upsert(keyed(("a", 1)))
+def test_a_failed_batch_changes_nothing(spark, warehouse, keyed):
+    stored = start_over(warehouse, SUBMISSIONS, keyed(("a", 1)))
     with pytest.raises(PySparkException):
-        table.upsert(failing(spark, stored.schema))
-    table.upsert(keyed(("b", 2)))
-    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-
-
-def test_folders_are_reused_and_every_batch_can_be_repeated(warehouse, keyed):
-    table, expected = Revisions(warehouse, BY_KEY, changes_per_snapshot=2), {}
-    for batch, key in enumerate("abacbda"):
-        for _ in range(2):
-            assert dict(rows_of(table.read(before=batch))) == expected
-            table.upsert(keyed((key, batch)), revision=batch)
-        expected[key] = batch
-    assert rows_of(table.read()) == sorted(expected.items())
-    assert len(list(local_folder(warehouse, BY_KEY).iterdir())) == 6
+        write_batch(warehouse, SUBMISSIONS, failing(spark, stored.schema), 1)
+    write_batch(warehouse, SUBMISSIONS, keyed(("b", 2)), next_batch(warehouse, SUBMISSIONS))
+    assert current(warehouse) == [("a", 1), ("b", 2)]
