@@ -50,15 +50,15 @@ def fits_hash_tables(rows: DataFrame) -> bool:
     return stored * EXPANSION_IN_MEMORY <= HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession)
 
 
-def across_idle_cores(files: DataFrame) -> DataFrame:
-    """Deal files among more tasks, if they are so few that reading them leaves cores idle.
+def across_idle_cores(files: DataFrame, key: str = "path") -> DataFrame:
+    """Deal files or texts among more tasks, if so few that reading them leaves cores idle.
 
     Large loads have splits enough, and are returned as they are.
     """
     stored, cores = input_bytes(files), files.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(cores, stored // PARSED_BYTES_PER_TASK)
     n_splits = stored // SMALLEST_SPLIT_BYTES + 1
-    return files.repartition(n_tasks, "path") if n_tasks >= 2 * n_splits else files
+    return files.repartition(n_tasks, key) if n_tasks >= 2 * n_splits else files
 
 
 def partitions_for(spark: SparkSession, stored_bytes: int) -> int:
