@@ -7,6 +7,10 @@
    bounded size, a text travels once to each block in which it has a candidate, and there its
    shingles are compared word for word.
 5. Only one link per text leaves such a tile, and these are merged into components.
+
+A crowd of near copies fills many blocks. Each is first compared with just two of the others, and
+texts that this connects are never compared again, so the crowd's cost follows its size.
+Only candidates that really are not connected must all be compared, tile by tile.
 """
 
 from fractions import Fraction
@@ -25,6 +29,7 @@ from filinglake.llm.tasks import add_columns, named, shuffles_sized_for, store,
 from filinglake.llm.texts import frequent, mix, offsets_of, ranges, salt
 from filinglake.operators.components import component_roots
 from filinglake.operators.skew import spread_join
+from filinglake.session import union_all
 
 WIDTH = 5
 THRESHOLD = 0.8
@@ -42,17 +47,50 @@ def similar_groups(
     threshold: float = THRESHOLD,
     doc_id: str = "doc_id",
     text: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of shingles, with A to Z in lower case, are at least so similar.
 
-    Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
-    lead to) and ``n_links`` (the other rows that it is linked with). No link is missed.
+    Returns for each row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that any
+    chain of links leads to. ``count_links`` adds ``n_links``, the other rows that it is linked
+    with, for which every link within a crowd has to be verified too.
 
     A text of fewer than ``width`` words is one shingle. A null or wordless text has none and is
     linked with nothing. Repeated rows are copies like any others. Ids only label rows: a null id
     never names a component, and equal ids link nothing. Other columns are ignored, and an empty
     table stays empty.
     """
+    groups = _groups(docs, width, threshold, doc_id, text, count_links).drop("digest")
+    return groups if count_links else groups.drop("n_links")
+
+
+def drop_similar(
+    docs: DataFrame,
+    width: int = WIDTH,
+    threshold: float = THRESHOLD,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Keep the document with the smallest id of each of the :func:`similar_groups`, whole.
+
+    Of rows with that id and the same text, one stays. Rows with a null id all stay, and so do null
+    and wordless texts, which are in no group. An empty table stays empty.
+    """
+    key, digest = unused_name(docs, "key"), unused_name(docs, "digest")
+    groups = _groups(docs, width, threshold, doc_id, text, count_links=False)
+    firsts = groups.where("doc_id = component_id").select("doc_id", "digest").toDF(key, digest)
+    return (
+        docs.withColumns({key: named(doc_id), digest: _digest(text)})
+        .join(firsts, [key, digest], "left_semi")
+        .dropDuplicates([key, digest])
+        .drop(key, digest)
+        .union(docs.where(named(doc_id).isNull()))
+    )
+
+
+def _groups(
+    docs: DataFrame, width: int, threshold: float, doc_id: str, text: str, count_links: bool
+) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
     holes = Pigeonholes(width, Fraction(threshold).limit_denominator(10_000))
@@ -67,8 +105,7 @@ def similar_groups(
         entries = store(_shared_entries(texts, holes, n_bytes), "entries")
         probes = store(_cheapest_probes(entries, texts, holes), "probes")
         postings = store(_probed_lists(probes, entries, texts, holes), "postings")
-        links = store(_verified_links(_visits(postings, texts), texts, holes), "links")
-        classes = store(_classes(texts, links), "classes")
+        classes = store(_classes(texts, _links(postings, texts, holes, count_links)), "classes")
 
     has_words = F.col("n_shingles") > 0
     return spread_join(members, classes, ["digest"]).select(
@@ -76,30 +113,7 @@ def similar_groups(
         "n_shingles",
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
-    )
-
-
-def drop_similar(
-    docs: DataFrame,
-    width: int = WIDTH,
-    threshold: float = THRESHOLD,
-    doc_id: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """Keep the document with the smallest id of each of the :func:`similar_groups`, whole.
-
-    Of rows with that id and the same text, one stays. Rows with a null id all stay, and so do null
-    and wordless texts, which are in no group. An empty table stays empty.
-    """
-    key, digest = unused_name(docs, "key"), unused_name(docs, "digest")
-    groups = similar_groups(docs, width, threshold, doc_id, text)
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
-    return (
-        docs.withColumns({key: named(doc_id), digest: _digest(text)})
-        .join(firsts, key, "left_semi")
-        .dropDuplicates([key, digest])
-        .drop(key, digest)
-        .union(docs.where(named(doc_id).isNull()))
+        "digest",
     )
 
 
@@ -176,9 +190,8 @@ def _cheapest_probes(entries: DataFrame, texts: DataFrame, holes: Pigeonholes) -
     )
     # The first unit looks for equal segments, and the second for those one shingle apart.
     first_cost = F.when(~deleted, F.col("n_whole") - (~lower).cast("int")).otherwise(0)
-    second_cost = (
-        F.when(deleted, F.col("n_whole")).when(_flag(HAS_TWO_UNITS), F.col("n_deleted")).otherwise(0)
-    )
+    n_supersets = F.when(_flag(HAS_TWO_UNITS), F.col("n_deleted")).otherwise(0)
+    second_cost = F.when(deleted, F.col("n_whole")).otherwise(n_supersets)
     probing = ["text_id", "lower"]
     segments = (
         spread_join(entries, lengths, ["signature"])
@@ -227,41 +240,84 @@ def _whole_band_probes(entries: DataFrame, texts: DataFrame, holes: Pigeonholes)
 def _probed_lists(
     probes: DataFrame, entries: DataFrame, texts: DataFrame, holes: Pigeonholes
 ) -> DataFrame:
-    """The probes and the index entries of every probed list, with its least prober as ``leader``."""
+    """The probes and index entries of every probed list, with its least prober as ``leader``."""
     indexed = entries.where(~_flag(IN_LOWER_BAND)).select(_list_of(_flag(ONE_DELETED)), "text_id")
     if not entries.where("spare < 0").isEmpty():
         indexed = indexed.union(_band_lists(texts, holes))
-    both = probes.withColumn("probes", F.lit(True)).union(indexed.withColumn("probes", F.lit(False)))
+    both = probes.withColumn("probes", F.lit(True)).union(indexed.select("*", F.lit(False)))
     return spread_join(both, probes.groupBy("list").agg(F.min("text_id").alias("leader")), ["list"])
 
 
-def _visits(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text with its ``block``, once for every ``tile`` in which it meets a candidate."""
+def _links(postings: DataFrame, texts: DataFrame, holes: Pigeonholes, every: bool) -> DataFrame:
+    """Verify ``every`` candidate, or else just as many as it takes to know the components."""
     homes = postings.groupBy("text_id").agg(F.min("leader").alias("home"))
-    homes = store(homes.join(texts.select("text_id", "n_shingles"), "text_id"), "homes")
+    homes = _in_parts(homes.join(texts.select("text_id", "n_shingles"), "text_id"))
+    crowded, links = homes.where("n_parts > 1"), []
+    if not every and not crowded.isEmpty():
+        links.append(_verified_links(_neighbour_visits(crowded), texts, holes))
+        homes = _in_parts(_settle(homes, links[0]))
+    return union_all([*links, _verified_links(_candidate_visits(postings, homes), texts, holes)])
+
+
+def _in_parts(homes: DataFrame) -> DataFrame:
+    """Cut each ``home`` into ``n_parts``, so that a ``part`` is of a size to be a block."""
+    homes = store(homes.select("text_id", "home", "n_shingles"), "homes")
     load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = homes.groupBy("home").agg(F.ceil(load).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("text_id"), F.col("n_blocks")))
-    blocks = spread_join(homes, sizes, ["home"]).select("text_id", block.alias("block"))
+    crowds = homes.groupBy("home").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1")
+    sized = spread_join(homes, store(crowds, "crowds"), ["home"], "left").fillna(1, ["n_parts"])
+    return sized.withColumn("part", F.pmod(F.xxhash64("text_id"), F.col("n_parts")))
+
+
+def _block(step: Column | int = 0) -> Column:
+    return F.xxhash64("home", F.pmod(F.col("part") + step, F.col("n_parts")))
+
+
+def _tile(other: Column) -> Column:
+    ends = F.least("block", other).alias("low"), F.greatest("block", other).alias("high")
+    return F.struct(*ends).alias("tile")
+
+
+def _neighbour_visits(homes: DataFrame) -> DataFrame:
+    """Each text in the tiles that its block has with the blocks before and after it, in a ring."""
+    both_ways = homes.withColumn("block", _block()).withColumn("step", F.explode(F.lit([-1, 1])))
+    return both_ways.select("text_id", "block", _tile(_block(F.col("step")))).distinct()
+
 
+def _settle(homes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each large group that is known to be connected a home of its own, below zero."""
+    roots = component_roots(links, "text_id", "root").withColumnRenamed("node", "text_id")
+    large = roots.groupBy("root").count().where(F.col("count") > BLOCK_TEXTS // 10).select("root")
+    settled = spread_join(roots, store(large, "large-groups"), ["root"])
+    home = F.coalesce(-1 - F.col("root"), F.col("home"))
+    return homes.join(settled, "text_id", "left").withColumn("home", home)
+
+
+def _candidate_visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each text with its ``block``, once for every ``tile`` in which it meets a candidate.
+
+    A list's members are matched by ``group`` before they are by block, so that the pairs within a
+    connected group never come into being.
+    """
+    group = F.least("home", F.lit(0)).alias("group")
+    blocks = homes.select("text_id", _block().alias("block"), group)
     placed = store(postings.drop("leader").join(blocks, "text_id"), "placed")
-    others = placed.select("list", (~F.col("probes")).alias("probes"), F.col("block").alias("other"))
-    ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return (
-        spread_join(placed, others.distinct(), ["list", "probes"])
-        .select("text_id", "block", F.struct(*ends).alias("tile"))
-        .distinct()
-    )
+    key = ["list", "probes", "other_group"]
+    others = placed.select("list", ~F.col("probes"), "group", "block").toDF(*key, "other")
+    others = store(others.distinct(), "list-blocks")
+    met = spread_join(placed, others.select(key).distinct(), ["list", "probes"])
+    undecided = met.where((F.col("group") == 0) | (F.col("group") != F.col("other_group")))
+    visits = spread_join(undecided, others, key)
+    return visits.select("text_id", "block", _tile(F.col("other"))).distinct()
 
 
 def _verified_links(visits: DataFrame, texts: DataFrame, holes: Pigeonholes) -> DataFrame:
     verify = partial(overlaps.verify_tiles, width=holes.width, threshold=holes.threshold)
-    return (
+    tiles = (
         visits.join(texts.select("text_id", "text", "n_copies"), "text_id")
         .repartition("tile")
         .sortWithinPartitions("tile.low", "tile.high")
-        .mapInArrow(verify, overlaps.SCHEMA)
     )
+    return store(tiles.mapInArrow(verify, overlaps.SCHEMA), "links")
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:

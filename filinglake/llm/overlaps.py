@@ -1,4 +1,4 @@
-"""Exact verification of the candidates in one tile: two small blocks of texts, or one with itself."""
+"""Exact verification of the candidates in one tile: two blocks of texts, or one with itself."""
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
@@ -60,8 +60,7 @@ def _verify(tile: pa.RecordBatch, width: int, threshold: Fraction) -> pa.RecordB
     root = ids.copy()
     while (root[one] != root[other]).any():
         np.minimum.at(root, one, root[other])
-    linked = n_links > 0
-    return pa.record_batch({"text_id": ids[linked], "root": root[linked], "n_links": n_links[linked]})
+    return pa.record_batch({"text_id": ids, "root": root, "n_links": n_links}).filter(n_links > 0)
 
 
 def _numbered_shingles(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,11 @@
 """Signatures that two similar sets of shingles must share, by the pigeonhole principle.
 
 After Deng, Li, Wen and Feng, "An Efficient Partition Based Method for Exact Set Similarity Joins"
-(2015). Each band of set sizes hashes the universe of shingles into segments. Two similar sets differ
-in at most some number ``H`` of shingles. A segment on which they are not equal shows one of these
-differences, and shows two if they are not within one deletion of each other either. So a set finds
-all its smaller partners by any probes that add up to ``H + 1`` such *units*. There are more units
-than that, and the join leaves out the ones that would cost most.
+(2015). Each band of set sizes hashes the universe of shingles into segments. Two similar sets
+differ in at most some number ``H`` of shingles. A segment on which they are not equal shows one of
+these differences, and shows two if they are not within one deletion of each other either. So a set
+finds all its smaller partners by any probes that add up to ``H + 1`` such *units*. There are more
+units than that, and the join leaves out the ones that would cost most.
 """
 
 import math
@@ -62,7 +62,7 @@ class Pigeonholes:
         return distinct_per_text(mix(hashes), counts)
 
     def entries(self, text: pa.Array, text_id: pa.Array) -> np.ndarray:
-        """Each text's signatures in its own band, and in the one below if partners can lie there."""
+        """Each text's signatures in its own band, and below it if partners can lie there."""
         hashes, sizes = self.shingles(text)
         above, below = self.threshold.numerator, self.threshold.denominator
         tops = np.array(self.band_tops())

@@ -6,13 +6,22 @@ The results have digests in place of texts and ids, so that runs can be audited
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake.llm import jaccard, packing, quality_rules, sharding, substrings, tokenizing, toxicity
+from filinglake.llm import (
+    jaccard,
+    packing,
+    quality_rules,
+    sharding,
+    substrings,
+    tokenizing,
+    toxicity,
+)
 from filinglake.llm.corpus import in_fold, read_corpus, tokenizer_file
 from filinglake.llm.measurements import measure
 from filinglake.llm.quality_model import fit_quality
 from filinglake.llm.tasks import store, utf8
 from filinglake.llm.toxicity_svm import ToxicityModel
 from filinglake.llm.vocabulary import Vocabulary
+from filinglake.sizing import across_idle_cores
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 MODEL_FILE = "byte_bpe_50k.json"
@@ -40,7 +49,7 @@ def token_round_trip(
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at 80% similarity of five-word shingles."""
+    """Each document's group of near copies, at 80% similarity of five-word shingles."""
     return jaccard.similar_groups(_texts(spark, data_dir))
 
 
@@ -82,7 +91,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, in_fold(*TOXICITY_FOLD), toxicity.THRESHOLD)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document among the training sequences."""
     return packing_manifest(_texts(spark, data_dir), tokenizer_dir)
 
@@ -91,7 +102,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Tokenize, cut and pack documents, giving each piece a checksum in place of its ids."""
     vocabulary = Vocabulary.from_json(tokenizer_file(MODEL_FILE, tokenizer_dir))
     pieces = packing.cut_pieces(tokenizing.encode(docs.select("doc_id", "text"), vocabulary))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack_pieces(summed)
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,17 +132,17 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good, learned only from good ones outside the held-out fold."""
+    """Each document's chance of being good, learned from good ones that are not held out."""
     measured = store(measure(_texts(spark, data_dir)).drop("text"), "measurements")
-    good = read_corpus(spark, data_dir, "labels").where("quality = 1").where(~in_fold(*QUALITY_FOLD))
-    model = fit_quality(measured, measured.join(good, "doc_id", "left_semi"))
+    labels = read_corpus(spark, data_dir, "labels").where(~in_fold(*QUALITY_FOLD))
+    model = fit_quality(measured, measured.join(labels.where("quality = 1"), "doc_id", "left_semi"))
     return _predictions(model.score(measured), in_fold(*QUALITY_FOLD), 0.5)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir).select("doc_id", "text")
+    return across_idle_cores(read_corpus(spark, data_dir).select("doc_id", "text"), "doc_id")
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
