@@ -52,7 +52,9 @@ class QualityModel:
         return measured.withColumn("score", 1 / (1 + F.exp(-sum(parts))))
 
 
-def fit_quality(measured: DataFrame, trusted: DataFrame, prior: float | None = None) -> QualityModel:
+def fit_quality(
+    measured: DataFrame, trusted: DataFrame, prior: float | None = None
+) -> QualityModel:
     """Learn from the measurements of a corpus, all unlabelled, and of texts known to be good.
 
     Both come from :func:`filinglake.llm.measurements.measure`, and may overlap. ``prior``, the

@@ -18,7 +18,7 @@ _SPELLED_OUT = re.compile(r" \w(?: \w){2,}\b")
 
 
 class Sentences(NamedTuple):
-    """``tokens`` index the distinct ``words``. Offsets cut tokens into sentences, these into texts."""
+    """``tokens`` index the distinct ``words``; offsets group them into sentences and texts."""
 
     words: pa.Array
     tokens: np.ndarray
@@ -27,7 +27,7 @@ class Sentences(NamedTuple):
 
     @classmethod
     def of(cls, raw: Iterable[bytes]) -> "Sentences":
-        """Split UTF-8 texts. A sentence ends with a line, or at ``.``, ``!`` or ``?`` and a space."""
+        """Split UTF-8 texts at line ends, and at ``.``, ``!`` or ``?`` before a space."""
         texts = Texts.of([_plain(text) for text in raw])
         spans = texts.words()
         lengths = spans.ends - spans.starts

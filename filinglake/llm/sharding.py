@@ -59,7 +59,7 @@ def assign_shards(
     bits: int = BITS,
     doc_id: str = "doc_id",
 ) -> DataFrame:
-    """Add ``curve_index``, ``shard`` and ``slot``: runs of the curve, at most one row apart in size.
+    """Add ``curve_index``, ``shard`` and ``slot``: runs of the curve, equal to within one row.
 
     Slots count from 0 within a shard. Dimensions are numbers, texts or dates, and a null lies in
     the first cell. Rows of one cell follow their ids, nulls first, so a crowded cell is spread over
@@ -82,9 +82,10 @@ def assign_shards(
     position = unused_name(docs, "position")
     on_curve = docs.withColumn("curve_index", curve_index(F.array(*cells)))
     ranked, total = with_position(on_curve, position, [F.col("curve_index"), named(doc_id)])
+    shard_start = F.expr(f"(shard * {total}L + {n_shards - 1}) div {n_shards}")
     return (
         ranked.withColumn("shard", F.expr(f"int({position} * {n_shards} div {max(total, 1)})"))
-        .withColumn("slot", F.expr(f"{position} - (shard * {total}L + {n_shards - 1}) div {n_shards}"))
+        .withColumn("slot", F.col(position) - shard_start)
         .drop(position)
     )
 

@@ -65,7 +65,7 @@ class Landmarks:
 
 
 def _subsequences(words: Texts) -> Iterator[tuple[np.ndarray, ...]]:
-    """For some words of one length: their indexes, subsequences, the bytes these skip, and norms."""
+    """For some words of one length: indexes, subsequences, the bytes these skip, and norms."""
     lengths = np.diff(words.offsets)
     for length in np.unique(lengths).tolist():
         steps = list(combinations(range(1, MAX_SKIPPED + 3), 2))

@@ -90,7 +90,8 @@ def add_columns(
     @F.arrow_udf(struct)
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in blocks(map(pa.RecordBatch.from_struct_array, batches), block_bytes):
-            yield pa.RecordBatch.from_pydict(compute(*block.columns), arrow_schema).to_struct_array()
+            columns = compute(*block.columns)
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array()
 
     result = unused_name(rows, "result")
     arguments = F.struct(*(column.alias(f"input{n}") for n, column in enumerate(inputs)))

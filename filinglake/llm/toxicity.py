@@ -38,8 +38,9 @@ def fit_toxicity(
     ``max_bytes``. Null ids and null labels are left out, and copies of a text count once. If either
     class has no words, every text gets the same score: the smoothed share of toxic labels.
     """
-    marks = labels.select(named(doc_id).alias("id"), named(label).cast("int").alias("label")).dropna()
-    sizes = dict(marks.where("label IN (0, 1)").groupBy("label").count().collect())
+    marks = labels.select(named(doc_id).alias("id"), named(label).cast("int").alias("label"))
+    marks = marks.where("id IS NOT NULL AND label IN (0, 1)")
+    sizes = dict(marks.groupBy("label").count().collect())
     order = F.xxhash64("id"), "id"
     chosen = union_all(marks.where(f"label = {n}").orderBy(*order).limit(max_texts) for n in (0, 1))
     sample = (

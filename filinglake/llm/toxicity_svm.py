@@ -201,8 +201,8 @@ def _fit_svm(features: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, fl
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
     """Platt's logistic fit, with the classes weighted back to their shares in the corpus."""
-    sampled_share = is_toxic.mean()
-    weight = np.where(is_toxic, toxic_share / sampled_share, (1 - toxic_share) / (1 - sampled_share))
+    sampled = is_toxic.mean()
+    weight = np.where(is_toxic, toxic_share / sampled, (1 - toxic_share) / (1 - sampled))
     ridge = np.diag([1.0] * TOP_SENTENCES + [1e-2])
     calibration = np.zeros(evidence.shape[1])
     for _ in range(25):

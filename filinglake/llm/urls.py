@@ -21,7 +21,7 @@ from filinglake.sizing import MIB
 WORDS_PER_BLOCK = 8
 BITS_PER_URL = 16
 
-# A longer list fills the filter further, which lets more pages into the join but changes no verdict.
+# A longer list fills the filter further. More pages then reach the join, but no verdict changes.
 MAX_FILTER_BYTES = 64 * MIB
 
 # Query parameters that tell where a visitor came from, not which page is meant.
