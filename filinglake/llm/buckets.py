@@ -2,7 +2,8 @@
 
 As Spark rows they would weigh several times their content. So all the records that a block of
 texts has for one bucket travel as one binary value, and there are as many buckets as it takes for
-each to fit a task's memory. Callers spread the records of a crowded key over other buckets.
+each to fit a task's memory. Callers spread the records of a crowded key over other buckets. A value
+has its records' first bytes, then their second bytes and so on, since that compresses far better.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -14,14 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filinglake.llm.tasks import blocks
-from filinglake.llm.texts import Texts, run_offsets
+from filinglake.llm.texts import Texts, ranges, run_offsets
 from filinglake.session import shuffle_partitions
 
 RECORDS_PER_BUCKET = 400_000
 
-# Hashing deals a few buckets unevenly, so an average partition gets at least this many.
-BUCKETS_PER_PARTITION = 4
-
 # A key with this many records in one block of texts is crowded.
 CROWD = 4
 
@@ -39,8 +37,8 @@ def map_buckets(
     ``emit`` gets the columns of a block of rows, the binary text first, and returns records with
     an unsigned hash for each as its address. ``reduce`` gets all the records of one bucket.
     """
-    least = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    n_buckets = max(least, expected_records // RECORDS_PER_BUCKET)
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    n_buckets = n_partitions * (expected_records // (RECORDS_PER_BUCKET * n_partitions) + 1)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,17 +47,30 @@ def map_buckets(
             bucket = (addresses % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(bucket, kind="stable")
             offsets = run_offsets(bucket[order])
-            packed = Texts(records.take(order).view(np.uint8), offsets * record.itemsize)
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[order[offsets[:-1]]].astype(np.int64),
-                    "records": packed.to_arrow().cast(pa.binary()),
-                }
-            )
+            planes = np.empty(records.nbytes, np.uint8)
+            table = records.take(order).view(np.uint8).reshape(-1, record.itemsize)
+            for byte, places in enumerate(_byte_places(offsets, record.itemsize)):
+                planes[places] = table[:, byte]
+            values = Texts(planes, offsets * record.itemsize).to_arrow().cast(pa.binary())
+            numbers = bucket[order[offsets[:-1]]].astype(np.int32)
+            yield pa.record_batch({"bucket": numbers, "records": values})
 
     def unpack(bucket: pa.Table) -> pa.Table:
-        records = Texts.of(bucket["records"].combine_chunks()).data.view(record)
-        return pa.Table.from_pydict(reduce(records), arrow_schema)
+        planes, offsets = Texts.of(bucket["records"].combine_chunks())
+        table = np.empty((len(planes) // record.itemsize, record.itemsize), np.uint8)
+        for byte, places in enumerate(_byte_places(offsets // record.itemsize, record.itemsize)):
+            table[:, byte] = planes[places]
+        return pa.Table.from_pydict(reduce(table.ravel().view(record)), arrow_schema)
+
+    packed = rows.mapInArrow(pack, "bucket int, records binary")
+    dealt = packed.repartitionById(n_partitions, packed["bucket"])
+    return dealt.groupBy("bucket").applyInArrow(unpack, schema)
+
 
-    packed = rows.mapInArrow(pack, "bucket bigint, records binary")
-    return packed.groupBy("bucket").applyInArrow(unpack, schema)
+def _byte_places(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """For each byte of a record in turn, where the records of consecutive values keep it."""
+    counts = np.diff(offsets)
+    places, stride = ranges(offsets[:-1] * width, counts), np.repeat(counts, counts)
+    for _ in range(width):
+        yield places
+        places += stride

@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already has, by de Bruijn compaction.
 
 1. Every window of words is an edge of the de Bruijn graph, between the windows one word shorter.
-   Its first occurrence in the corpus is its source, and names it in all later steps.
+   The first document that has it is its source, whose coordinates name it in all later steps.
 2. Where a document runs along repeated edges without branching off from their source, a join of
    the edges on their common nodes leaves just the two ends of the path.
 3. The source's coordinates fetch the path's words, and only words that really match are removed.
@@ -10,6 +10,7 @@ Edges are matched by two 64-bit hashes. A collision cannot remove a word, becaus
 """
 
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,17 @@ from filinglake.llm.tasks import (
     unused_name,
     utf8,
 )
-from filinglake.llm.texts import Texts, frequent, mix, offsets_of, owners, salt, window_hashes
+from filinglake.llm.texts import (
+    Texts,
+    frequent,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    salt,
+    window_hashes,
+)
 from filinglake.operators.skew import spread_join
 
 WINDOW = 13
@@ -79,7 +90,7 @@ def remove_repeated_passages(
 
 
 def repeated_edges(texts: DataFrame, window: int, n_bytes: int) -> DataFrame:
-    """Each occurrence of an edge whose source is an earlier document, ``shift`` words further on."""
+    """Each occurrence of an edge that an earlier document has, ``shift`` words further on."""
     return map_buckets(
         texts,
         partial(_occurrences, window=window),
@@ -172,20 +183,26 @@ def _point_at_sources(records: np.ndarray) -> dict[str, np.ndarray]:
 def _after_first(
     records: np.ndarray, edges: np.ndarray, at_least: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For edges seen so often: each occurrence after the first document, and the very first."""
+    """For edges seen so often: each occurrence after the first document, and its source there.
+
+    A document's n-th pass along an edge gets the source's n-th, so that a loop stays one path.
+    """
     at, counts = frequent(edges, at_least)
-    edge, doc_ids = owners(counts), records["doc_id"]
-    at = at[np.lexsort((records["position"][at], doc_ids[at], edge))]
-    first = at[offsets_of(counts)[edge]]
-    is_later = doc_ids[at] > doc_ids[first]
-    return at[is_later], first[is_later]
+    edge = owners(counts)
+    at = at[np.lexsort((records["position"][at], records["doc_id"][at], edge))]
+    doc_ids, first = records["doc_id"][at], offsets_of(counts)[edge]
+    n_passes = np.diff(np.union1d(run_offsets(edge), run_offsets(doc_ids)))
+    nth = ranges(np.zeros_like(n_passes), n_passes)
+    source = first + np.minimum(nth, np.repeat(n_passes, n_passes)[first] - 1)
+    is_later = doc_ids > doc_ids[first]
+    return at[is_later], at[source[is_later]]
 
 
 def _passages(text: pa.Array, requests: pa.Array) -> dict[str, list]:
-    sources = map(bytes.split, text.to_pylist())
+    sources, coordinates = map(bytes.split, text.to_pylist()), itemgetter("source_start", "n_words")
     return {
         "passage": [
-            [b" ".join(words[start : start + n]) for start, n in map(dict.values, asked)]
+            [b" ".join(words[start : start + n]) for start, n in map(coordinates, asked)]
             for words, asked in zip(sources, requests.to_pylist())
         ]
     }
@@ -199,7 +216,7 @@ def _cut(text: pa.Array, claims: pa.Array, window: int) -> tuple[list, np.ndarra
     for row in np.flatnonzero(claims.is_valid()):
         words = text[row].as_py().split()
         removed = np.zeros(len(words), bool)
-        for start, passage in map(dict.values, claims[row].as_py()):
+        for start, passage in map(itemgetter("start", "passage"), claims[row].as_py()):
             source = passage.split()
             for first, end in _equal_runs(words[start : start + len(source)], source):
                 removed[start + first : start + end] |= end - first >= window
