@@ -4,6 +4,7 @@ As Spark rows they would weigh several times their content. So all the records t
 texts has for one bucket travel as one binary value, and there are as many buckets as it takes for
 each to fit a task's memory. Callers spread the records of a crowded key over other buckets. A value
 has its records' first bytes, then their second bytes and so on, since that compresses far better.
+With more buckets than a block has records, values hold one each and weigh what plain rows would.
 """
 
 from collections.abc import Callable, Iterator, Mapping

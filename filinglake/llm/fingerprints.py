@@ -48,7 +48,8 @@ def with_fingerprint(
     """Add the :func:`signature` of each whole text, as an array. Nothing is shuffled.
 
     Equal texts get equal fingerprints, and a null or empty text gets an empty one. Rows are read
-    one by one, so repeated rows stay repeated and an empty table stays empty.
+    one by one, so repeated rows stay repeated and an empty table stays empty. The dictionary has no
+    size limit, however long the text. Other columns pass through, but for one called ``name``.
     """
 
     @F.arrow_udf("array<int>")

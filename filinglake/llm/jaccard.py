@@ -57,8 +57,8 @@ def similar_groups(
 
     A text of fewer than ``width`` words is one shingle. A null or wordless text has none and is
     linked with nothing. Repeated rows are copies like any others. Ids only label rows: a null id
-    never names a component, and equal ids link nothing. Other columns are ignored, and an empty
-    table stays empty.
+    never names a component, and equal ids link nothing. Other columns are ignored, an empty
+    table stays empty, and a text of any length is read whole.
     """
     groups = _groups(docs, width, threshold, doc_id, text, count_links).drop("digest")
     return groups if count_links else groups.drop("n_links")
@@ -74,7 +74,8 @@ def drop_similar(
     """Keep the document with the smallest id of each of the :func:`similar_groups`, whole.
 
     Of rows with that id and the same text, one stays. Rows with a null id all stay, and so do null
-    and wordless texts, which are in no group. An empty table stays empty.
+    and wordless texts, which are in no group. An empty table stays empty, and all other columns
+    pass through, whatever their names.
     """
     key, digest = unused_name(docs, "key"), unused_name(docs, "digest")
     groups = _groups(docs, width, threshold, doc_id, text, count_links=False)

@@ -53,7 +53,8 @@ def pack_pieces(
 
     Equal lengths are placed in the order of ``ties``, nulls first, and each of some repeated rows
     gets a place of its own. A row whose length is null, below 1 or above the capacity stays, with
-    null for both. An empty table stays empty.
+    null for both. An empty table stays empty. Other columns pass through, unless they are named
+    like the added ones.
     """
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))

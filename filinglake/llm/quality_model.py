@@ -47,7 +47,10 @@ class QualityModel:
     weights: tuple[tuple[float, ...], ...]
 
     def score(self, measured: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, to measured rows. Null and empty texts get one too."""
+        """Add ``score``, from 0 to 1, to measured rows. Null and empty texts get one too.
+
+        Every row stays, repeated or not, with all its columns but an earlier ``score``.
+        """
         parts = (F.get(F.lit(list(own)), bin_) for own, bin_ in zip(self.weights, _bins()))
         return measured.withColumn("score", 1 / (1 + F.exp(-sum(parts))))
 

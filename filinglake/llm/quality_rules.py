@@ -63,7 +63,8 @@ def evaluate_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add each whole text's measurements, and in ``failures`` a bit for each rule that it fails.
 
     A null or empty text fails only ``too_short``. Rows are judged one by one, so null ids and
-    repeated rows stay and an empty table stays empty.
+    repeated rows stay and an empty table stays empty. No length is too long. Other columns pass
+    through, unless they are named like the added ones.
     """
     bits = (F.when(F.expr(fails), mask([rule])).otherwise(0) for rule, fails in RULES.items())
     return measure(docs, text).withColumn("failures", sum(bits, F.lit(0).cast("bigint")))

@@ -63,7 +63,8 @@ def assign_shards(
 
     Slots count from 0 within a shard. Dimensions are numbers, texts or dates, and a null lies in
     the first cell. Rows of one cell follow their ids, nulls first, so a crowded cell is spread over
-    several shards. Repeated rows get a slot each. With fewer rows than shards some stay empty.
+    several shards. Repeated rows get a slot each. With fewer rows than shards some stay empty, and
+    so does an empty table. Other columns pass through, unless they are named like the added ones.
     """
     if n_shards < 1 or not 1 <= bits <= 12 or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError("There must be a shard, a dimension, at most 12 bits each and 63 in all")

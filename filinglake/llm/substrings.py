@@ -61,7 +61,8 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are, and so do repeats within one document. Rows with
     equal ids are not earlier than one another. A row with a null id is neither cut nor a source.
-    An empty table stays empty. The id column must hold integers.
+    An empty table stays empty, and a text of any length is read whole. Other columns pass through,
+    unless they are named like the added ones. The id column must hold integers.
     """
     if window < 1:
         raise ValueError("A window has at least one word")

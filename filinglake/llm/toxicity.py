@@ -64,7 +64,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """Add ``score``, from 0 to 1, which rises with the margins of a text's worst sentences.
 
     Length does not dilute it. A null or empty text gets the score of a wholly clean one. Rows are
-    scored one by one, so repeated rows stay repeated and an empty table stays empty.
+    scored one by one, so repeated rows stay repeated and an empty table stays empty. Other columns
+    pass through, but for an earlier ``score``.
     """
     shared = PerWorker(docs.sparkSession, (model, WordMemo(pa.float32())))
 

@@ -79,14 +79,15 @@ def filter_urls(
     url: str = "url",
     max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` to every page.
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``listed`` and ``possible_hit`` to pages.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a page is
     blocked if its canonical URL is that of some URL in the first column of ``listed``.
 
     A URL that is null or lacks ``://`` has an empty host and path, is never listed, and is allowed.
     Such entries of the list are ignored, as are its repeats. Repeated pages stay repeated, and
-    either table may be empty.
+    either table may be empty. A URL of any length is read whole. Other columns pass through,
+    unless they are named like the added ones.
     """
     judged = with_listed(pages, listed, url, max_filter_bytes)
     address = named(url).cast("string")
