@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
 that the stage before kept. All but the last return documents, with the columns they were given.
 A null or empty text passes the first stage and is rejected by the second. Null ids, nulls in other
-columns and extra columns pass through, and an empty table stays empty.
+columns and extra columns of any name pass through, and an empty table stays empty. Texts of any
+length are read whole. Repeated rows are treated alike, until the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
