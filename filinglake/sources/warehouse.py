@@ -32,7 +32,7 @@ MAX_QUARTERS = 4_000
 ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 # A table without partitions of its own lies in this single one, to be replaced like any other.
-EDITION, CURRENT = "edition", "current"
+EDITION, CURRENT = "table_edition", "current"
 
 # For some partition columns, the values that are wanted.
 Selection = Mapping[str, Collection[str]]
