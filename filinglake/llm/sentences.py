@@ -48,13 +48,15 @@ class Sentences(NamedTuple):
 
     def pool(self, per_word: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
         """Combine the values of each sentence's words."""
-        return how.reduceat(per_word[self.tokens].astype(np.float32), self.sentence_offsets[:-1])
+        return how.reduceat(per_word[self.tokens], self.sentence_offsets[:-1])
 
     def select(self, chosen: np.ndarray) -> "Sentences":
-        """Some of the sentences, each as a text of its own."""
+        """Some of the sentences, each as a text of its own, with just their words."""
         starts, ends = self.sentence_offsets[chosen], self.sentence_offsets[chosen + 1]
         tokens = self.tokens[ranges(starts, ends - starts)]
-        return Sentences(self.words, tokens, offsets_of(ends - starts), np.arange(len(chosen) + 1))
+        used, tokens = np.unique(tokens, return_inverse=True)
+        each_alone = np.arange(len(chosen) + 1)
+        return Sentences(self.words.take(used), tokens, offsets_of(ends - starts), each_alone)
 
 
 def _plain(raw: bytes) -> bytes:

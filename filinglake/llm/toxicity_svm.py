@@ -20,8 +20,10 @@ from filinglake.llm.texts import Texts
 LANDMARKS = 384
 REGULARISATION = 0.02
 
-# Each pass adds this many clean sentences to the training set: those that score highest so far.
+# Each pass adds this many clean sentences to the training set: those that score highest so far,
+# judged by the words that are most like an insult.
 CLEAN_SENTENCES_PER_PASS = 3_000
+MINED_WORDS = 30_000
 MINING_PASSES = 3
 MAX_TOXIC_SENTENCES = 8_000
 
@@ -102,11 +104,15 @@ def train(
 
     landmarks, word_margins = _choose_landmarks(sentences, in_toxic, blame, n_landmarks)
     whitening = landmarks.whitening()
-    embedded = landmarks.project(Texts.of(sentences.words), whitening, np.float16)
-    insults = sentences.select(toxic).tokens
+    confusable = np.argsort(-word_margins)[:MINED_WORDS]
+
+    def embed(some: Sentences) -> np.ndarray:
+        return some.pool(landmarks.project(Texts.of(some.words), whitening))
+
+    insults = sentences.tokens[np.repeat(in_toxic, np.diff(sentences.sentence_offsets))]
     insults = insults[suspicion[insults] >= SUSPECT]
     disguised = _disguise(sentences, insults, np.resize(clean, DISGUISED_SENTENCES), random)
-    features = disguised.pool(landmarks.project(Texts.of(disguised.words), whitening))
+    features = embed(disguised)
     targets = np.ones(len(features), bool)
 
     is_used = np.zeros(len(text_of), bool)
@@ -116,13 +122,14 @@ def train(
         wanted = np.union1d(wanted, clean[hardest])
         new = wanted[~is_used[wanted]]
         is_used[new] = True
-        parts = (sentences.select(part).pool(embedded) for part in _slices(new))
+        parts = (embed(sentences.select(part)) for part in _slices(new))
         features, targets = np.concatenate([features, *parts]), np.append(targets, in_toxic[new])
         weights, bias = _fit_svm(features, targets)
-        word_margins = np.concatenate([part @ weights for part in _slices(embedded)])
+        model = ToxicityModel(landmarks, whitening @ weights, bias, np.zeros(TOP_SENTENCES + 1))
+        word_margins = np.zeros_like(word_margins)
+        word_margins[confusable] = model.word_margins(sentences.words.take(confusable))
 
-    model = ToxicityModel(landmarks, whitening @ weights, bias, np.zeros(TOP_SENTENCES + 1))
-    evidence = model.evidence(sentences, word_margins)
+    evidence = model.evidence(sentences, model.word_margins(sentences.words))
     return replace(model, calibration=_calibrate(evidence, is_toxic, toxic_share))
 
 
@@ -187,7 +194,8 @@ def _choose_landmarks(
 def _fit_svm(features: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and the bias under the squared hinge loss, by Newton steps in the primal."""
     sign = np.where(is_toxic, 1, -1).astype(np.float32)[:, None]
-    signed = np.hstack([features * sign, sign])
+    signed = np.hstack([features, np.ones_like(sign)])
+    signed *= sign
     ridge = REGULARISATION * np.eye(signed.shape[1])
     support = np.ones(len(signed), bool)
     for _ in range(30):
