@@ -252,7 +252,8 @@ def _probed_lists(
 def _links(postings: DataFrame, texts: DataFrame, holes: Pigeonholes, every: bool) -> DataFrame:
     """Verify ``every`` candidate, or else just as many as it takes to know the components."""
     homes = postings.groupBy("text_id").agg(F.min("leader").alias("home"))
-    homes = _in_parts(homes.join(texts.select("text_id", "n_shingles"), "text_id"))
+    texts = store(homes.join(texts.drop("digest", "first_id"), "text_id"), "candidates")
+    homes = _in_parts(texts.select("text_id", "home", "n_shingles"))
     crowded, links = homes.where("n_parts > 1"), []
     if not every and not crowded.isEmpty():
         links.append(_verified_links(_neighbour_visits(crowded), texts, holes))
@@ -262,7 +263,6 @@ def _links(postings: DataFrame, texts: DataFrame, holes: Pigeonholes, every: boo
 
 def _in_parts(homes: DataFrame) -> DataFrame:
     """Cut each ``home`` into ``n_parts``, so that a ``part`` is of a size to be a block."""
-    homes = store(homes.select("text_id", "home", "n_shingles"), "homes")
     load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
     crowds = homes.groupBy("home").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1")
     sized = spread_join(homes, store(crowds, "crowds"), ["home"], "left").fillna(1, ["n_parts"])
@@ -290,7 +290,8 @@ def _settle(homes: DataFrame, links: DataFrame) -> DataFrame:
     large = roots.groupBy("root").count().where(F.col("count") > BLOCK_TEXTS // 10).select("root")
     settled = spread_join(roots, store(large, "large-groups"), ["root"])
     home = F.coalesce(-1 - F.col("root"), F.col("home"))
-    return homes.join(settled, "text_id", "left").withColumn("home", home)
+    moved = homes.join(settled, "text_id", "left")
+    return store(moved.select("text_id", home.alias("home"), "n_shingles"), "homes")
 
 
 def _candidate_visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
