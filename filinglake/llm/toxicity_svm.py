@@ -211,7 +211,8 @@ def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -
     """Platt's logistic fit, with the classes weighted back to their shares in the corpus."""
     sampled = is_toxic.mean()
     weight = np.where(is_toxic, toxic_share / sampled, (1 - toxic_share) / (1 - sampled))
-    ridge = np.diag([1.0] * TOP_SENTENCES + [1e-2])
+    # Where the labels leave it open, the worst sentence counts most, so that one insult is enough.
+    ridge = np.diag([*np.arange(1, TOP_SENTENCES + 1) ** 2, 1e-2])
     calibration = np.zeros(evidence.shape[1])
     for _ in range(25):
         chance = _sigmoid(evidence @ calibration)
