@@ -141,7 +141,8 @@ def request_outcomes(warehouse: Warehouse, requests: Sequence[tuple[str, str]])
 
     def outcome(sql: str, namespace: str) -> tuple:
         try:
-            return "ok", computed(run_sql(warehouse, sql, namespace)).count(), None
+            with request_errors():
+                return "ok", _count_computed(run_sql(warehouse, sql, namespace)), None
         except RequestError as error:
             return "error", None, str(error)
 
@@ -193,6 +194,11 @@ def save_table(
             warehouse.publish(table)
 
 
+def _count_computed(result: DataFrame) -> int:
+    """The rows of a result. Unlike ``count``, this computes their values; it stores none."""
+    return result._jdf.queryExecution().toRdd().count()
+
+
 def _require_query(spark: SparkSession, sql: str) -> None:
     """Spark runs a command as soon as it is given one, so its parser is asked first."""
     if not sql.strip():

@@ -18,7 +18,7 @@ from filinglake.schemas import KINDS, QUARTER
 from filinglake.sources import tables
 from filinglake.sources.batches import read_current
 from filinglake.sources.dataset import read_table
-from filinglake.sources.delimited import UNBOUND_FIELDS, file_blocks
+from filinglake.sources.delimited import UNBOUND_LINE, file_blocks
 from filinglake.sources.documents import UNSTORABLE, document_facts, parse_files, sound_documents
 from tests.builders import (
     SOME_TIME,
@@ -76,8 +76,8 @@ def test_junk_first_lines_stop_no_load_and_lose_no_field(spark, warehouse, caplo
     files = table(spark, "landing_files", "path file_name content", good, *junk)
     stored = load_raw(warehouse, file_blocks(files)).rows["num"]
     assert "a1" not in stored.columns
-    found = stored.select("path", "adsh", F.try_element_at(UNBOUND_FIELDS, F.lit(3)))
-    unbound = [(f"junk-{n}", None, str(n)) for n in range(700)]
+    found = stored.select("path", "adsh", UNBOUND_LINE)
+    unbound = [(f"junk-{n}", None, f"x\t\t{n}") for n in range(700)]
     assert_same_rows(found, [("good", "A", None), *unbound])
     assert "700 files name no known column" in caplog.text
 

@@ -84,6 +84,9 @@ def test_watching_a_loaded_folder_adds_only_its_new_files(spark, warehouse, tmp_
     lose_last_commit(warehouse)
     compact_raw_tables(warehouse)
     assert watch() == [("A",), ("B",)]
+    outcomes = compact_raw_tables(warehouse)
+    assert [(own.files_before, own.files_after) for own in outcomes] == [(2, 1)] * 4
+    assert watch() == [("A",), ("B",)]
 
 
 def test_facts_reach_their_statements_table_once(spark, warehouse, deliver, pre):
