@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from filinglake.sizing import MIB
 
-MEMO_BYTES = 24 * MIB
+MEMO_BYTES = 40 * MIB
 
 
 class WordMemo:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from filinglake.sizing import MIB
 # Each match of this pattern is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The first bytes of all white-space characters. A space before any other byte starts a match.
+# The first bytes of all white-space characters.
 _MAY_START_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
 
 # Known words are looked up once per block, so larger blocks save work.
@@ -42,13 +43,8 @@ class Tokenizer:
 
     def encode(self, texts: Texts) -> Texts:
         """The packed ids of each text."""
-        data = texts.data
-        cuts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        cuts[spaces] = ~_MAY_START_BLANK[data[spaces + 1]]
-        cuts[texts.offsets] = True
-        offsets = np.flatnonzero(cuts)
-        words = Texts(data, offsets).to_arrow().dictionary_encode()
+        offsets = _sure_cuts(texts)
+        words = Texts(texts.data, offsets).to_arrow().dictionary_encode()
         ids = Texts.of(self._memo.values(words.dictionary, self._encode_words).take(words.indices))
         return Texts(ids.data, ids.offsets[np.searchsorted(offsets, texts.offsets)])
 
@@ -78,13 +74,19 @@ class Tokenizer:
         return [b"".join(self.decode_stream([chunk])) for chunk in ids]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        output, ends = bytearray(), [0]
+        # In sorted order, a word mostly takes the moves of the one before, which are still cached.
+        order, output, ends = pc.sort_indices(words), bytearray(), [0]
         split, encode = self._pattern.findall, self._transducer.encode
-        for word in words.to_numpy(zero_copy_only=False):
-            for piece in split(word.decode(errors="replace")):
-                encode(piece.encode(), output)
+        for word in words.take(order).to_numpy(zero_copy_only=False):
+            text = word.decode(errors="replace")
+            if text.removeprefix(" ").isalpha():
+                encode(word, output)
+            else:
+                for piece in split(text):
+                    encode(piece.encode(), output)
             ends.append(len(output))
-        return Texts(np.frombuffer(output, np.uint8), np.array(ends)).to_arrow()
+        ids = Texts(np.frombuffer(output, np.uint8), np.array(ends)).to_arrow()
+        return ids.take(pc.sort_indices(order))
 
 
 def encode(
@@ -131,3 +133,16 @@ def unpack_ids(packed: Column) -> Column:
         digits,
         lambda id_: F.conv(F.regexp_replace(id_, "(..)" * 4, "$4$3$2$1"), 16, 10).cast("bigint"),
     )
+
+
+def _sure_cuts(texts: Texts) -> np.ndarray:
+    """Places where the split pattern starts a match whatever came before, found without it.
+
+    They are the last blank before something else, and what is no letter after a letter.
+    """
+    is_letter = texts.lower().between("a", "z")
+    cuts = np.zeros(len(texts.data) + 1, bool)
+    cuts[1:-1] = is_letter[:-1] & ~is_letter[1:] & (texts.data[1:] < 0x80)
+    blanks = np.flatnonzero(texts.blanks()[:-1])
+    cuts[blanks[~_MAY_START_BLANK[texts.data[blanks + 1]]]] = cuts[texts.offsets] = True
+    return np.flatnonzero(cuts)

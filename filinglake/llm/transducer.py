@@ -8,8 +8,6 @@ paths still alive, and a token is emitted as soon as all of them agree on it. So
 bounded by the vocabulary, however long the input is.
 """
 
-from os.path import commonprefix
-
 from filinglake.llm.vocabulary import Vocabulary
 
 # Ids are packed as little-endian unsigned integers of this size.
@@ -61,21 +59,24 @@ class Transducer:
             state = self._state(held)
         held += bytes([byte])
 
-        paths = [self._closed(held[:n]) for n in range(len(held)) if held[n:] in self._unfinished]
-        agreed = commonprefix([*paths, self._close(held)])
-        agreed = agreed[: len(agreed) - len(agreed) % ID_BYTES]
+        agreed = closed = self._close(held)
+        for n in range(len(held)):
+            if agreed and held[n:] in self._unfinished:
+                rival = self._closed(held[:n])
+                while not rival.startswith(agreed):
+                    agreed = agreed[:-ID_BYTES]
         for at in range(0, len(agreed), ID_BYTES):
             token = int.from_bytes(agreed[at : at + ID_BYTES], "little")
             held = held[len(self._vocabulary.tokens[token]) :]
 
-        move = self._state(held), self._outputs.setdefault(agreed, agreed)
+        move = self._state(held, closed[len(agreed) :]), self._outputs.setdefault(agreed, agreed)
         self._moves[state + byte] = move
         return move
 
-    def _state(self, held: bytes) -> int:
+    def _state(self, held: bytes, final_output: bytes = b"") -> int:
         state = self._states.get(held)
         if state is None:
-            final_output = self._close(held)
+            final_output = final_output or self._close(held)
             state = self._states[held] = len(self._held_bytes) << 8
             self._held_bytes.append(held)
             self._final_outputs.append(final_output)
