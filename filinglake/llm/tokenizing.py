@@ -23,6 +23,17 @@ from filinglake.sizing import MIB
 # Each match of this pattern is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that came after Unicode 16. The tiktoken and tokenizers libraries do not know
+# them and split them as symbols, whereas the regex module does.
+_RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # The first bytes of all white-space characters.
 _MAY_START_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
 
@@ -35,7 +46,7 @@ class Tokenizer:
 
     def __init__(self, vocabulary: Vocabulary):
         self._transducer = Transducer(vocabulary)
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern = _compile_split_pattern()
         self._memo = WordMemo(pa.large_binary())
         self._spellings = [*vocabulary.tokens, REPLACEMENT]
         self._spelling_array = pa.array(self._spellings, pa.large_binary())
@@ -135,6 +146,16 @@ def unpack_ids(packed: Column) -> Column:
     )
 
 
+def _compile_split_pattern() -> regex.Pattern:
+    """The split pattern, with the recent code points taken as symbols."""
+    recent = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS)
+    symbols = r"[^\s\p{L}\p{N}]"
+    pattern = SPLIT_PATTERN.replace(symbols, f"[{symbols}{recent}]")
+    for kind in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(f"{kind}+", f"[{kind}--[{recent}]]+")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def _sure_cuts(texts: Texts) -> np.ndarray:
     """Places where the split pattern starts a match whatever came before, found without it.
 

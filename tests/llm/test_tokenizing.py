@@ -2,9 +2,11 @@
 
 import struct
 from hashlib import sha256
+from unicodedata import category
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +55,13 @@ def test_any_text_is_split_and_encoded_like_the_library(tokenizer, expected_ids,
     assert found == [packed(expected_ids(text)) for text in texts]
 
 
+def test_letters_and_numbers_of_recent_unicode_versions_are_split_alike(tokenizer, expected_ids):
+    unknown = "".join(filter(lambda mark: category(mark) == "Cn", map(chr, range(0x110000))))
+    texts = [f"{mark}'s {mark}1 -{mark}'ll" for mark in regex.findall(r"[\p{L}\p{N}]", unknown)]
+    found = tokenizer.encode(Texts.of([text.encode() for text in texts])).to_arrow().to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != packed(expected_ids(text))] == []
+
+
 def test_random_merges_are_followed_even_if_the_table_keeps_restarting(chance):
     for _ in range(40):
         tokens = list(BYTES)
