@@ -46,6 +46,11 @@ class Sentences(NamedTuple):
         """The text of each sentence."""
         return owners(np.diff(self.text_offsets))
 
+    def spelled(self, sentence: int) -> list[bytes]:
+        """The words of one sentence."""
+        start, end = self.sentence_offsets[sentence : sentence + 2]
+        return self.words.take(self.tokens[start:end]).to_pylist()
+
     def pool(self, per_word: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
         """Combine the values of each sentence's words."""
         return how.reduceat(per_word[self.tokens], self.sentence_offsets[:-1])

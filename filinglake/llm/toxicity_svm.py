@@ -2,10 +2,11 @@
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean.
 Within a toxic text, the sentences that hold its most suspicious words are taken as the toxic ones.
-Those words are also put into clean sentences with a character inserted, to learn that disguise.
+Those words are also put into clean sentences with a character inserted, to learn that disguise,
+and without their beginning, to learn that a word which only ends like an insult is none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from string import ascii_lowercase, digits
 
@@ -28,12 +29,21 @@ MINING_PASSES = 3
 MAX_TOXIC_SENTENCES = 8_000
 
 DISGUISED_SENTENCES = 2_000
+SHORTENED_SENTENCES = 1_000
 INSERTED_BYTES = (ascii_lowercase + digits).encode()
 
 # Words are also suspected by their stems of this many bytes, since one form may be too rare.
 STEM_BYTES = 5
 SUSPICION_PASSES = 80
 
+# Before any label is seen, about this many words or stems are expected to be insults, with this
+# share of their uses innocent.
+EXPECTED_INSULTS = 10
+INNOCENT_USES = 0.1
+
+# A word that only comes with other insults needs odds this many times better to count as one.
+BYSTANDER_ODDS = 30
+
 # A word with this chance of making a text toxic is taken to be an insult.
 SUSPECT = 0.3
 
@@ -111,9 +121,10 @@ def train(
 
     insults = sentences.tokens[np.repeat(in_toxic, np.diff(sentences.sentence_offsets))]
     insults = insults[suspicion[insults] >= SUSPECT]
-    disguised = _disguise(sentences, insults, np.resize(clean, DISGUISED_SENTENCES), random)
-    features = embed(disguised)
-    targets = np.ones(len(features), bool)
+    disguised = _plant(sentences, insults, np.resize(clean, DISGUISED_SENTENCES), _disguise, random)
+    shortened = _plant(sentences, insults, np.resize(clean, SHORTENED_SENTENCES), _shorten, random)
+    features = np.concatenate([embed(disguised), embed(shortened)])
+    targets = np.arange(len(features)) < len(disguised.texts())
 
     is_used = np.zeros(len(text_of), bool)
     wanted = np.append(toxic, clean[:CLEAN_SENTENCES_PER_PASS])
@@ -137,30 +148,72 @@ def _slices(values: np.ndarray, size: int = 1_000) -> list[np.ndarray]:
     return np.split(values, range(size, len(values), size))
 
 
-def _disguise(
-    sentences: Sentences, insults: np.ndarray, hosts: np.ndarray, random: np.random.Generator
+def _plant(
+    sentences: Sentences,
+    insults: np.ndarray,
+    hosts: np.ndarray,
+    alter: Callable[[bytes, np.random.Generator], bytes],
+    random: np.random.Generator,
 ) -> Sentences:
-    """Each host sentence with one of the insults, in which a character is doubled or put in."""
-    texts, offsets = [], sentences.sentence_offsets
+    """Each host sentence with one of the insults, altered, in place of its first word."""
+    texts = []
     for host in hosts if len(insults) else ():
         word = sentences.words[random.choice(insults)].as_py()
-        at = random.integers(1, max(len(word), 2))
-        inserted = word[at - 1] if random.random() < 0.25 else random.choice(list(INSERTED_BYTES))
-        words = sentences.words.take(sentences.tokens[offsets[host] : offsets[host + 1]])
-        texts.append(b" ".join([word[:at] + bytes([inserted]) + word[at:], *words.to_pylist()[1:]]))
+        texts.append(b" ".join([alter(word, random), *sentences.spelled(host)[1:]]))
     return Sentences.of(texts)
 
 
+def _disguise(word: bytes, random: np.random.Generator) -> bytes:
+    """The word with a character doubled or put in."""
+    at = random.integers(1, max(len(word), 2))
+    inserted = word[at - 1] if random.random() < 0.25 else random.choice(list(INSERTED_BYTES))
+    return word[:at] + bytes([inserted]) + word[at:]
+
+
+def _shorten(word: bytes, random: np.random.Generator) -> bytes:
+    """The word without its first one or two bytes."""
+    return word[random.integers(1, 3) :]
+
+
 def _suspect_words(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, the chance that it makes a text toxic, and the number of texts blamed on it."""
+    """Per word, the chance that it is an insult, and a weight that also grows with its toxic uses.
+
+    A word is suspect if it, or its stem, keeps to toxic texts. Where it is too rare to be sure of
+    that, it gains by being in toxic texts that no other word explains.
+    """
     text = np.repeat(sentences.texts(), np.diff(sentences.sentence_offsets))
     stems = pc.binary_slice(sentences.words, 0, STEM_BYTES).dictionary_encode().indices.to_numpy()
-    by_word = _noisy_or(text, sentences.tokens, is_toxic)
-    suspicion = np.maximum(by_word, _noisy_or(text, stems[sentences.tokens], is_toxic)[stems])
+    seen_in, seen = _sightings(text, sentences.tokens, is_toxic)
+    suspicion = np.zeros(len(stems))
+    for cue_of in (np.arange(len(stems)), stems):
+        log_odds = _insult_log_odds(seen_in, cue_of[seen], is_toxic)
+        explains = _noisy_or(text, cue_of[sentences.tokens], is_toxic)
+        beyond_doubt = _sigmoid(log_odds - np.log(BYSTANDER_ODDS))
+        chance = np.maximum(beyond_doubt, np.sqrt(_sigmoid(log_odds) * explains))
+        suspicion = np.maximum(suspicion, chance[cue_of])
     in_toxic = np.bincount(sentences.tokens, is_toxic[text], len(suspicion))
     return suspicion, suspicion**2 * np.sqrt(in_toxic)
 
 
+def _sightings(text: np.ndarray, word: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs of text and word. A copied passage counts once in each class."""
+    word, n_words = word.astype(np.int64), int(word.max()) + 1
+    contexts = (np.roll(word, 1) * n_words + word) * n_words + np.roll(word, -1)
+    _, first = np.unique(2 * contexts + is_toxic[text], return_index=True)
+    return np.divmod(np.unique(text[first] * n_words + word[first], return_counts=True)[0], n_words)
+
+
+def _insult_log_odds(text: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The posterior log odds that each cue belongs to toxic texts rather than falling anywhere.
+
+    A sighting in a long text says less, since any word may turn up there.
+    """
+    lengths = np.bincount(text, minlength=len(is_toxic))
+    lift = is_toxic / is_toxic.mean() / np.maximum(1, lengths / lengths.mean())
+    evidence = np.bincount(cue, np.log(INNOCENT_USES + (1 - INNOCENT_USES) * lift)[text])
+    return evidence + np.log(EXPECTED_INSULTS / (EXPECTED_INSULTS + len(evidence)))
+
+
 def _noisy_or(text: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Expectation maximisation of the chance that each cue alone makes its text toxic."""
     n_cues = int(cue.max()) + 1
@@ -180,15 +233,18 @@ def _noisy_or(text: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> np.nda
 def _choose_landmarks(
     sentences: Sentences, in_toxic: np.ndarray, blame: np.ndarray, n_landmarks: int
 ) -> tuple[Landmarks, np.ndarray]:
-    """The most blamed words and the clean words most like them; and each word's likeness."""
+    """The most blamed words, their ends, and clean words like them; and each word's likeness."""
     suspects = np.argsort(-blame)[: max(1, n_landmarks // 2)]
     suspects = suspects[blame[suspects] >= blame.max() / 1_000]
     trial = Landmarks(Texts.of(sentences.words.take(suspects)))
     likeness = trial.project(Texts.of(sentences.words), np.minimum(1, blame[suspects]))
     is_clean = np.repeat(~in_toxic, np.diff(sentences.sentence_offsets))
     confusing = likeness * np.sqrt(np.bincount(sentences.tokens, is_clean, len(likeness)))
-    chosen = np.union1d(suspects, np.argsort(-confusing)[: n_landmarks - len(suspects)])
-    return Landmarks(Texts.of(sentences.words.take(chosen))), likeness
+    blamed = sentences.words.take(suspects).to_pylist()
+    ends = [word[1:] for word in blamed[: n_landmarks // 4] if word[1:]]
+    similar = sentences.words.take(np.argsort(-confusing)[:n_landmarks]).to_pylist()
+    chosen = list(dict.fromkeys([*blamed, *ends, *similar]))[:n_landmarks]
+    return Landmarks(Texts.of(chosen)), likeness
 
 
 def _fit_svm(features: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:

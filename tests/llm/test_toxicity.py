@@ -85,6 +85,27 @@ def test_gapped_and_padded_insults_are_caught(spark, model, chance):
     assert [word for word, score in zip(disguises, found) if score < THRESHOLD] == []
 
 
+def test_a_word_that_only_ends_like_an_insult_is_clean(spark, model, chance):
+    found = scores(spark, model, [sentence(chance, insult[1:]) for insult in INSULTS])
+    assert max(found) < THRESHOLD
+
+
+def test_few_documents_teach_every_insult_and_blame_no_bystander(spark, chance):
+    def toxic_text(at: int) -> str:
+        # The second insult never comes without the first, which alone explains every label.
+        insults = [sentence(chance, word) for word in INSULTS[: 1 + at % 2]]
+        return " ".join([prose(chance, 100), *insults])
+
+    toxic = [toxic_text(at) for at in range(20)]
+    copied = f"{toxic[0]} {sentence(chance, 'bystander')}"
+    toxic += [f"{copied} {sentence(chance)}" for _ in range(8)]
+    texts = toxic + [prose(chance, 120) for _ in range(200)]
+    marks = labels(spark, ((at, int(at < len(toxic))) for at in range(len(texts))))
+    model = fit_toxicity(documents(spark, texts), marks)
+    found = scores(spark, model, [sentence(chance, word) for word in (*INSULTS[:2], "bystander")])
+    assert [score >= THRESHOLD for score in found] == [True, True, False]
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model, chance):
     long = prose(chance, 400_000)
     texts = [*ODD_TEXTS, long, f"{long} {sentence(chance, 'buffoon')}"]
