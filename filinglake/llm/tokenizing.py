@@ -146,7 +146,7 @@ def unpack_ids(packed: Column) -> Column:
     )
 
 
-def _compile_split_pattern() -> regex.Pattern:
+def _compile_split_pattern() -> "regex.Pattern":
     """The split pattern, with the recent code points taken as symbols."""
     recent = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS)
     symbols = r"[^\s\p{L}\p{N}]"
