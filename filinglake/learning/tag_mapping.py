@@ -5,20 +5,23 @@ on which it is shown. Features are weighted by TF-IDF, with the standard tags as
 and tags that measure the same kind of thing are compared by cosine.
 
 An inverted index gives each custom tag its product with every standard tag that shares a feature
-with it. The standard taxonomy does not grow with the filings, so neither does the work per tag.
+with it. Most pairs share one, so pairs never become rows: the vectors meet in tiles of bounded
+size, and only each custom tag's two closest leave a tile. The standard taxonomy does not grow with
+the filings, so neither does the work per tag.
 """
 
+import math
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from filinglake.learning.cosines import CANDIDATE_SCHEMA, DECIMALS, N_CANDIDATES, closest_tags
 from filinglake.operators.ordering import top_per_group
 from filinglake.operators.skew import spread_join
 from filinglake.schemas import QUARTER
 from filinglake.scratch import materialize
+from filinglake.sizing import tasks_for
 
 # How much each source of features counts. Names are written with care; definitions ramble.
 WEIGHTS = {"tag": 1.0, "tlabel": 1.0, "plabel": 0.5, "stmt": 0.5, "doc": 0.15}
@@ -28,8 +31,14 @@ WORD_PATTERN = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|\p{Lo}+"
 KEY = ["tag", "version"]
 KIND_COLUMNS = ["abstract", "datatype", "iord"]
 
+# A tile has about this many custom tags at most, and as many standard ones.
+TILE_SIDE = 10_000
 
-def map_custom_tags(pre: DataFrame, tag: DataFrame) -> DataFrame:
+# Each definition or line unfolds into dozens of features.
+MENTIONS_PER_TASK = 50_000
+
+
+def map_custom_tags(pre: DataFrame, tag: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """One row per custom tag and version: the closest ``standard_tag`` and their ``similarity``,
     and likewise the ``runner_up``. A low score or a close runner-up makes the choice doubtful.
 
@@ -41,12 +50,14 @@ def map_custom_tags(pre: DataFrame, tag: DataFrame) -> DataFrame:
     standard = features.where(~is_custom)
     n_standard = definitions.where(~is_custom).select("tag").distinct().count()
     users = materialize(standard.groupBy("feature").count(), "feature-users")
-    standard_vectors = _unit_vectors(standard, users, n_standard)
-    index = _standard_index(standard_vectors, definitions.where(~is_custom))
+    standard_vectors = _vectors(standard, users, n_standard)
+    taxonomy = _with_latest_kind(standard_vectors, definitions.where(~is_custom))
 
     custom = definitions.where(is_custom)
-    vectors = _unit_vectors(features.where(is_custom), users, n_standard)
-    matches = _best_matches(vectors.join(custom.select(*KEY, "kind"), KEY), index)
+    vectors = _vectors(features.where(is_custom), users, n_standard)
+    vectors = vectors.join(custom.select(*KEY, "kind"), KEY)
+    n_slices = (max(1, math.ceil(n / tile_side)) for n in (custom.count(), n_standard))
+    matches = _best_matches(_closest_per_tile(vectors, taxonomy, *n_slices))
     return custom.select(*KEY, "tlabel").join(matches, KEY, "left")
 
 
@@ -88,8 +99,12 @@ def _features(pre: DataFrame, definitions: DataFrame) -> DataFrame:
     )
     mentioned = materialize(mentioned, "tag-mentions")
     totals = mentioned.groupBy(*described, "origin").agg(F.sum("n").alias("total"))
+    n_tasks = tasks_for(pre.sparkSession, mentioned.count(), MENTIONS_PER_TASK)
+
+    # A custom tag's few mentions stay together, while a standard tag's many labels are spread.
     return (
         spread_join(mentioned, totals, [*described, "origin"])
+        .repartition(n_tasks, *KEY, F.when(~F.col("is_custom"), F.col("sources")))
         .select(*described, (F.col("n") / F.col("total")).alias("share"), F.inline("sources"))
         .withColumn("feature", F.explode("features"))
         .where(F.col("feature") != "")
@@ -104,48 +119,67 @@ def _words(text: str) -> Column:
     return F.array_distinct(F.split(F.lower(words), " "))
 
 
-def _unit_vectors(features: DataFrame, users: DataFrame, n_standard: int) -> DataFrame:
-    """Each feature's TF-IDF ``weight`` in its tag's vector of length 1.
+def _vectors(features: DataFrame, users: DataFrame, n_standard: int) -> DataFrame:
+    """Per tag, the ``vector`` of its features with their TF-IDF weights, and its ``length``.
 
     A feature that no standard tag has weighs as much as the rarest, so that unrelated words lower
     every similarity of their tag.
     """
     rarity = F.log((n_standard + 1) / F.coalesce("count", F.lit(1)))
-    weighted = spread_join(features, users, ["feature"], "left")
-    weighted = weighted.select(*KEY, "feature", (F.col("strength") * rarity).alias("weight"))
-    lengths = weighted.groupBy(KEY).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    scaled = spread_join(weighted, lengths, KEY, skewed_like=features)
-    return scaled.withColumn("weight", F.try_divide("weight", "length")).drop("length")
-
-
-def _standard_index(vectors: DataFrame, definitions: DataFrame) -> DataFrame:
-    """One row per standard tag and feature, with its weight and the tag's latest kind."""
-    latest_kind = F.max_by("kind", F.struct(QUARTER, "version")).alias("standard_kind")
-    index = vectors.join(definitions.groupBy("tag").agg(latest_kind), "tag").select(
-        "feature",
-        F.col("tag").alias("standard_tag"),
-        F.col("weight").alias("standard_weight"),
-        "standard_kind",
+    return (
+        spread_join(features, users, ["feature"], "left")
+        .select(*KEY, "feature", (F.col("strength") * rarity).alias("weight"))
+        .repartition(*KEY)
+        .groupBy(KEY)
+        .agg(
+            F.collect_list(F.struct("feature", "weight")).alias("vector"),
+            F.sqrt(F.sum(F.pow("weight", 2))).alias("length"),
+        )
+        .select(*KEY, "vector", "length")
     )
-    return materialize(index, "tag-index")
 
 
-def _best_matches(vectors: DataFrame, index: DataFrame) -> DataFrame:
-    """Per custom tag, the two closest standard tags whose kind does not contradict its own."""
-    agrees = (F.col("kind")[n] == F.col("standard_kind")[n] for n in range(len(KIND_COLUMNS)))
-    similarities = (
-        spread_join(materialize(vectors, "tag-vectors"), index, ["feature"])
-        .where(F.coalesce(reduce(and_, agrees), F.lit(True)))
-        .groupBy(*KEY, "standard_tag")
-        .agg(F.round(F.sum(F.col("weight") * F.col("standard_weight")), 9).alias("similarity"))
+def _with_latest_kind(vectors: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Add the ``kind`` that each standard tag has in its latest definition."""
+    latest_kind = F.max_by("kind", F.struct(QUARTER, "version")).alias("kind")
+    return materialize(vectors.join(definitions.groupBy("tag").agg(latest_kind), "tag"), "taxonomy")
+
+
+def _closest_per_tile(
+    custom: DataFrame, standard: DataFrame, custom_slices: int, standard_slices: int
+) -> DataFrame:
+    """Per custom tag and slice of the standard tags, the closest whose kind does not contradict
+    its own. Each slice of the custom tags meets each slice of the standard ones in one tile.
+    """
+    n_tasks = custom_slices * standard_slices
+
+    def one_of(n_slices: int) -> Column:
+        return F.pmod(F.xxhash64(*KEY), F.lit(n_slices)).cast("int")
+
+    def each_of(n_slices: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1)))
+
+    def tiles(tags: DataFrame, across: Column, down: Column) -> GroupedData:
+        dealt = tags.select("*", across.alias("across"), down.alias("down"))
+        return dealt.repartition(n_tasks, "across", "down").groupBy("across", "down")
+
+    return (
+        tiles(custom, one_of(custom_slices), each_of(standard_slices))
+        .cogroup(tiles(standard, each_of(custom_slices), one_of(standard_slices)))
+        .applyInArrow(closest_tags, CANDIDATE_SCHEMA)
+        .withColumn("similarity", F.round("similarity", DECIMALS))
     )
 
+
+def _best_matches(similarities: DataFrame) -> DataFrame:
+    """Per custom tag, the two closest standard tags side by side."""
+
     def at_rank(rank: int, column: str) -> Column:
         return F.max(F.when(F.col("rank") == rank, F.col(column)))
 
     closest = [F.desc("similarity"), F.asc("standard_tag")]
     return (
-        top_per_group(similarities, KEY, closest, 2, "rank")
+        top_per_group(similarities, KEY, closest, N_CANDIDATES, "rank")
         .groupBy(KEY)
         .agg(
             at_rank(1, "standard_tag").alias("standard_tag"),

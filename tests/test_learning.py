@@ -1,7 +1,9 @@
 """Learned models are measured on data that they have not seen, and never peek at the answer."""
 
+import re
 from collections import Counter
 from datetime import date
+from itertools import product
 from statistics import mean
 
 import numpy as np
@@ -16,7 +18,7 @@ from filinglake.queries.learning_sql import COMPANY_PROFILES, LATER_REPORTS, SEC
 from filinglake.sources import tables
 from filinglake.sources.dataset import read_typed
 from tests.builders import table
-from tests.comparing import assert_same_rows, rows_of, run_reference_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_reference_sql
 
 CUTOFF = date(2023, 1, 1)
 
@@ -205,6 +207,30 @@ def test_a_tag_maps_only_to_one_that_measures_the_same(spark):
     assert [row[3] for row in rows_of(mapped)] == ["LeaseCost", None, "LeaseCost", None]
 
 
+@pytest.fixture
+def related_tags(spark):
+    """Made-up tags that all share a word. Three standard ones tie for each custom one."""
+    words = ["Lease", "Loan", "Rent", "Tax"]
+    rows = [(f"{a}{b}Cost", "gaap", "0") for a, b in product(words, ["Net", "Gross", "Due"])]
+    rows += [(f"Our{word}Cost", filing, "1") for word, filing in product(words, "ABC")]
+    return table(spark, "base_pre", "adsh"), table(spark, "base_tag", "tag version custom", *rows)
+
+
+def test_pairs_of_tags_are_never_shuffled(related_tags, as_if_large):
+    shuffles = re.findall(r"hashpartitioning\(.*", plan_of(map_custom_tags(*related_tags)))
+    assert shuffles and not any("standard_tag" in keys for keys in shuffles)
+
+
+def test_tiles_change_no_match_and_ties_go_to_the_first_name(related_tags):
+    tiled = rows_of(map_custom_tags(*related_tags, tile_side=3))
+    assert len(tiled) == 12
+    for name, _, _, closest, similarity, runner_up, runner_up_similarity in tiled:
+        word = name.removeprefix("Our").removesuffix("Cost")
+        assert (closest, runner_up) == (f"{word}DueCost", f"{word}GrossCost")
+        assert similarity == runner_up_similarity
+    assert tiled == rows_of(map_custom_tags(*related_tags))
+
+
 def test_filings_given_in_the_wrong_unit_rank_high(spark, given_data):
     num, pre, sub = read_typed(spark, given_data, "num", "pre", "sub")
     before = dict(rows_of(anomalies.anomaly_scores(num, pre, sub).select("adsh", "anomaly_score")))
