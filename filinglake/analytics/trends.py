@@ -16,9 +16,12 @@ from filinglake.functions.arithmetic import ratio
 from filinglake.functions.figures import all_present, greatest_value, is_company_wide, is_headline
 from filinglake.functions.periods import month_number
 from filinglake.schemas import TOTAL
+from filinglake.sizing import tasks_for
 
 CASH_FLOW_TAGS = ("OperatingCashFlow", "InvestingCashFlow", "FinancingCashFlow")
 
+FIGURES_PER_TASK = 400_000
+
 
 def latest_reported(
     num: DataFrame, sub: DataFrame, tags: Sequence[str], durations: Sequence[int]
@@ -88,13 +91,19 @@ def trailing_revenue(num: DataFrame, sub: DataFrame) -> DataFrame:
 
 
 def restated_figures(num: DataFrame, sub: DataFrame) -> DataFrame:
-    """Company-wide figures whose value in the newest filing differs from that in the first."""
+    """Company-wide figures whose value in the newest filing differs from that in the first.
+
+    Few filings report any one figure, so grouping before the shuffle would fill memory and save
+    nothing. The rows are dealt by figure first, among a number of tasks that grows with them.
+    """
+    n_tasks = tasks_for(num.sparkSession, num.count(), FIGURES_PER_TASK)
     figure = ["tag", "ddate", "qtrs", "uom"]
     usable = num.where(is_company_wide() & all_present(*figure, "value"))
     report = F.struct(*FILING_ORDER, "value")
     original, latest = F.col("original_value"), F.col("latest_value")
     return (
         with_filer(usable.select("adsh", *figure, "value"), sub)
+        .repartition(n_tasks, "cik", *figure)
         .groupBy("cik", *figure, *FILING_ORDER)
         .agg(F.max("value").alias("value"))
         .groupBy("cik", *figure)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from filinglake.analytics import trends
 from filinglake.operators import skew
 from filinglake.operators.checks import MODEL_CHECKS, quality_report
 from filinglake.operators.facts import quarter_facts, statement_facts
@@ -86,6 +87,22 @@ def test_ordinary_filings_go_straight_to_the_wide_marts_last_shuffle(spark, hot_
     assert " Exchange" not in ordinary and " Sort" not in ordinary
 
 
+def test_restatements_are_grouped_in_as_many_tasks_as_the_figures_need(spark):
+    sub = table(spark, "base_sub", "adsh cik", ("A", 1))
+    figure = table(spark, "base_num", "adsh tag qtrs uom value", ("A", "Cash", 0, "USD", 1))
+    day = F.date_from_unix_date(F.col("id").cast("int"))
+
+    def tasks(n_figures: int) -> list[int]:
+        num = spark.range(n_figures).crossJoin(figure).withColumn("ddate", day)
+        plan = plan_of(trends.restated_figures(num, sub))
+        return [int(n) for n in re.findall(r"hashpartitioning\(cik.*, (\d+)\)", plan)]
+
+    many = 2_000_000 * spark.sparkContext.defaultParallelism
+    (n_tasks,) = tasks(many)
+    assert many / n_tasks <= 500_000
+    assert tasks(3 * many) == [3 * n_tasks]
+
+
 def test_one_sample_serves_all_joins_of_an_input(spark, hot_facts, monkeypatch):
     first = skew.hot_keys(hot_facts, ["adsh"])
     monkeypatch.delattr(skew, "_sample_hot_keys")
