@@ -1,12 +1,14 @@
 """Tables are replaced by quarter or by key, and a stopped write harms nothing."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from filinglake.schemas import QUARTER
 from filinglake.scratch import CHECKPOINT_SETTING, materialize
-from filinglake.session import local_rows
+from filinglake.session import SharedSettings, local_rows
 from filinglake.sources.batches import (
     next_batch,
     publish_view,
@@ -15,7 +17,7 @@ from filinglake.sources.batches import (
     write_batch,
 )
 from filinglake.sources.tables import FACT_NAMESPACE, LOAD_ID, SUBMISSIONS, Table
-from filinglake.sources.warehouse import Warehouse
+from filinglake.sources.warehouse import OPEN_FILES_PER_TASK, Warehouse
 from tests.builders import data_files
 from tests.comparing import rows_of
 
@@ -51,6 +53,22 @@ def test_replacing_quarters_touches_no_other(warehouse, numbers):
     assert kept and kept <= data_files(warehouse, BY_QUARTER)
 
 
+def test_a_task_may_meet_more_quarters_than_it_keeps_files_open(warehouse, numbers):
+    rows = [(n, f"{1990 + n % (OPEN_FILES_PER_TASK + 5)}q1") for n in range(100)]
+    assert rows_of(warehouse.rebuild(BY_QUARTER, numbers(*rows).coalesce(1))) == rows_of(rows)
+
+
+def test_overlapping_writes_keep_their_settings_until_the_last_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    settings, earlier = SharedSettings({key: "7"}), spark.conf.get(key)
+    with ExitStack() as first:
+        first.enter_context(settings.applied(spark))
+        with settings.applied(spark):
+            first.close()
+            assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key) == earlier
+
+
 def test_a_failed_replacement_keeps_the_quarter(spark, warehouse, numbers):
     stored = warehouse.rebuild(BY_QUARTER, numbers((1, "2023q1")))
     with pytest.raises(PySparkException):
