@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pytest
 
-from filinglake.queries import maintenance
+from filinglake.queries import loading, maintenance
 from filinglake.schemas import QUARTER
 from tests.builders import write_dataset
 from tests.comparing import rows_of
@@ -38,3 +38,9 @@ def test_reloading_quarters_sorts_no_figures(spark, releases, writes):
         ("2024q1", "added", 1, 1, 7),
     ]
     assert writes() and not any("Sort" in plan for plan in writes())
+
+
+def test_storing_by_quarter_sorts_no_figures(spark, releases, writes):
+    quarter = loading.quarter_scan(spark, releases)
+    assert rows_of(quarter.select("value", QUARTER)) == [(1, "2023q4"), (3, "2023q4")]
+    assert writes() and not any("Sort" in plan for plan in writes())
