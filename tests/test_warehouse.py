@@ -86,6 +86,14 @@ def test_only_a_rebuild_that_succeeds_replaces_the_table(spark, warehouse, numbe
     assert rows_of(warehouse.rebuild(table, numbers())) == []
 
 
+def test_a_failed_first_build_leaves_no_table(spark, warehouse, numbers):
+    rows = numbers((1, "2023q1"))
+    with pytest.raises(PySparkException):
+        warehouse.rebuild(WHOLE, rows.union(failing(spark, rows.schema)))
+    assert not warehouse.exists(WHOLE)
+    assert rows_of(warehouse.rebuild(WHOLE, rows)) == [(1, "2023q1")]
+
+
 def test_reading_a_quarter_lists_no_other(warehouse, numbers):
     warehouse.rebuild(BY_QUARTER, numbers((1, "2023q1"), (2, "2023q2")))
     quarter = warehouse.read_quarter(BY_QUARTER, 2023, 2)

@@ -1,14 +1,20 @@
 """Rows stream into their tables' files: a writing task neither gathers nor sorts them."""
 
 from collections.abc import Callable
+from decimal import Decimal
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from filinglake.queries import loading, maintenance
+from filinglake.queries import loading, maintenance, models
 from filinglake.schemas import QUARTER
+from filinglake.sources.warehouse import CURRENT, EDITION
 from tests.builders import write_dataset
 from tests.comparing import rows_of
 
+GREATEST_AMOUNT = Decimal("9" * 24 + ".9999")
+
 
 @pytest.fixture
 def writes(spark) -> Callable[[], list[str]]:
@@ -44,3 +50,32 @@ def test_storing_by_quarter_sorts_no_figures(spark, releases, writes):
     quarter = loading.quarter_scan(spark, releases)
     assert rows_of(quarter.select("value", QUARTER)) == [(1, "2023q4"), (3, "2023q4")]
     assert writes() and not any("Sort" in plan for plan in writes())
+
+
+@pytest.fixture
+def statements(tmp_path) -> str:
+    shown = [("A", "BS", "Cash", GREATEST_AMOUNT), ("A", "IS", "Sales", 2), ("B", "BS", "Debt", 3)]
+    num = [{"adsh": adsh, "tag": tag, "value": value} for adsh, _, tag, value in shown]
+    pre = [{"adsh": adsh, "tag": tag, "stmt": stmt} for adsh, stmt, tag, _ in shown]
+    return write_dataset(tmp_path, {"base_num": num, "base_pre": pre})
+
+
+def test_a_new_wide_mart_is_written_without_a_partition_column(spark, statements, writes):
+    assert rows_of(models.statements_wide(spark, statements)) == [
+        ("A", "Cash", GREATEST_AMOUNT, "Sales", 2, None, None),
+        ("B", "Debt", 3, None, None, None, None),
+    ]
+    (plan,) = [plan for plan in writes() if "cashflow_value" in plan]
+    assert f"{CURRENT} AS {EDITION}" not in plan
+
+
+def test_the_wide_mart_keeps_ranges_of_filings_only_and_filters_by_any_column(spark, statements):
+    mart = models.statements_wide(spark, statements)
+    files = [pq.read_metadata(urlparse(file).path) for file in mart.inputFiles()]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    chunks = [group.column(n) for group in groups for n in range(group.num_columns)]
+    assert {chunk.path_in_schema for chunk in chunks if chunk.is_stats_set} == {"adsh"}
+    assert {chunk.compression for chunk in chunks} == {"ZSTD"}
+    filters = "balance_sheet_tag = 'Debt'", "balance_sheet_value < 4", "income_stmt_tag IS NULL"
+    for wanted in filters:
+        assert rows_of(mart.where(wanted).select("adsh")) == [("B",)]
