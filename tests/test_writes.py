@@ -2,15 +2,19 @@
 
 from collections.abc import Callable
 from decimal import Decimal
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from filinglake.queries import loading, maintenance, models
 from filinglake.schemas import QUARTER
-from filinglake.sources.warehouse import CURRENT, EDITION
-from tests.builders import write_dataset
+from filinglake.session import session_settings
+from filinglake.sources.tables import TYPED
+from filinglake.sources.warehouse import CURRENT, EDITION, OPEN_FILES_PER_TASK, Warehouse
+from tests.builders import arrow_table, write_dataset
 from tests.comparing import rows_of
 
 GREATEST_AMOUNT = Decimal("9" * 24 + ".9999")
@@ -79,3 +83,27 @@ def test_the_wide_mart_keeps_ranges_of_filings_only_and_filters_by_any_column(sp
     filters = "balance_sheet_tag = 'Debt'", "balance_sheet_value < 4", "income_stmt_tag IS NULL"
     for wanted in filters:
         assert rows_of(mart.where(wanted).select("adsh")) == [("B",)]
+
+
+def most_files_per_task(warehouse: Warehouse, folder: Path, n_files: int, split: str) -> int:
+    """Store files with more quarters than a task keeps open. Spark counts each as 8 MiB."""
+    quarters = [f"{1950 + n}q1" for n in range(OPEN_FILES_PER_TASK + 1)]
+    for n in range(n_files):
+        rows = arrow_table("base_num", [{"adsh": str(n), QUARTER: name} for name in quarters])
+        pq.write_table(rows, folder / f"{n}.parquet")
+    spark, key = warehouse.spark, "spark.sql.files.maxPartitionBytes"
+    settings = {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, {**settings, key: split}):
+        stored = warehouse.rebuild(TYPED["num"], spark.read.parquet(str(folder)))
+        assert spark.conf.get(key) == split
+    assert stored.count() == n_files * len(quarters)
+    task = F.substring_index("_metadata.file_name", "-", 2)
+    return max(n for _, n in rows_of(stored.groupBy(task).agg(F.count_distinct("adsh"))))
+
+
+def test_what_a_task_may_have_to_sort_does_not_grow_with_the_table(warehouse, tmp_path):
+    assert [most_files_per_task(warehouse, tmp_path, n, "128m") for n in (4, 12)] == [4, 4]
+
+
+def test_a_write_keeps_the_sessions_shorter_splits(warehouse, tmp_path):
+    assert most_files_per_task(warehouse, tmp_path, 4, "16m") == 2
